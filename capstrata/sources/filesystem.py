@@ -1,0 +1,26 @@
+"""Looking at folders on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system of ``location``, with the session's settings, and its path object."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def partition_values(spark: SparkSession, root: str, column: str, holding: str = "") -> list[str]:
+    """The values of the ``column=value`` folders under ``root``; none if ``root`` does not exist.
+
+    With ``holding``, only folders that contain a file or folder of that name count.
+    """
+    filesystem, pattern = hadoop_path(spark, f"{root}/{column}=*/{holding}")
+    matches = [status.getPath().toString() for status in filesystem.globStatus(pattern) or []]
+    folders = (match.split("/")[-2 if holding else -1] for match in matches)
+    return [folder.removeprefix(f"{column}=") for folder in folders]
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    filesystem, path = hadoop_path(spark, location)
+    filesystem.create(path).close()

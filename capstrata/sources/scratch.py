@@ -1,0 +1,56 @@
+"""Intermediate tables in the cluster's shared folder, where losing an executor loses nothing."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from capstrata.sources.filesystem import hadoop_path
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="capstrata-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/capstrata/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from the stored result.
+
+    Parquet is used rather than ``checkpoint()`` because later steps mostly read a few columns only.
+    Inside ``scratch_space`` the result lasts until the block ends; outside, it stays.
+    """
+    spark = rows.sparkSession
+    job_folder = _job_folder.get()
+    path = f"{job_folder}/{uuid4().hex}" if job_folder else new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep everything that the block materializes in a new folder, and remove that afterwards."""
+    own_folder = new_folder(spark, "job")
+    outer = _job_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        filesystem, path = hadoop_path(spark, own_folder)
+        filesystem.delete(path, True)
