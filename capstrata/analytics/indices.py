@@ -92,9 +92,9 @@ def closest_leaders(snapshots: DataFrame, n_leaders: int = MOST_TRADED, n: int =
     id beforehand, so their pairs with the leaders are aggregated where they arise and never shuffled.
     """
     traded = identified(newest_run(snapshots)).where(F.col("total_volume").isNotNull())
-    leaders = traded.orderBy(*volume_order(traded)).limit(n_leaders).select("id")
+    leaders = traded.orderBy(*volume_order(traded)).limit(n_leaders).select(F.col("id").alias("leader_id"))
     changes = identified(snapshots).select("ds", "id", F.col("price_change_pct_24h").alias("change"))
-    leading = changes.join(F.broadcast(leaders), "id").withColumnsRenamed({"id": "leader_id", "change": "leader_change"})
+    leading = changes.toDF("ds", "leader_id", "leader_change").join(F.broadcast(leaders), "leader_id")
     by_asset = Window.partitionBy("id")
     followed = changes.withColumn("n_obs", F.count("*").over(by_asset)).where(F.col("n_obs") >= MIN_SHARED_RUNS)
     pairs = (

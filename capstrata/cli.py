@@ -11,11 +11,10 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.operators.runs import runs_on
+from capstrata.operators.runs import on_dates, runs_on
 from capstrata.plans import extraction, repairs, routing, staging, state_load, summaries, weekly_load
 from capstrata.plans.backfill import backfill
 from capstrata.queries.catalog import all_queries
@@ -48,8 +47,8 @@ def weekly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def land_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land an archive of JSON array files, kept in one folder per run date, in the raw zone."""
-    landing = extraction.land_array_files(args.input, _warehouse(spark, args))
-    log.info("landed %d runs, refused %d", len(landing.landed), len(landing.unfetched))
+    runs = extraction.land_array_files(args.input, _warehouse(spark, args))
+    log.info("landed %d runs, refused %d", len(runs.accepted), len(runs.refused))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -261,4 +260,4 @@ def _rules(args: argparse.Namespace) -> Rules:
 
 def _input(spark: SparkSession, args: argparse.Namespace, schema: StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(args.input)
-    return rows.where(F.col("ds").isin(args.date)) if args.date else rows
+    return rows.where(on_dates(args.date)) if args.date else rows

@@ -10,30 +10,38 @@ The group keys must therefore be ``ds`` and, at most, labels from a fixed list.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from capstrata.operators.runs import pinned
 from capstrata.sources.scratch import materialize
 
 _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+# A quantile sketch is off by at most one in this many rows; a median is bracketed five times as wide.
 _SKETCH_ACCURACY = 10_000
+_BRACKET = 5 / _SKETCH_ACCURACY
 
+# The most rows per group that may be left to an ordinary window.
+ONE_TASK_ROWS = 100_000
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    """Add each row's position from 1 within its group, like ``row_number`` but without a window.
 
-    ``order`` should end in a unique column, since rows that tie cannot be split across slices.
-    The result is stored in sorted slices, so it can be written by date without another shuffle.
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows sorted across all partitions, each noting its partition in ``_slice``.
+
+    ``order`` should end in a unique column, since rows that tie cannot be split across slices. The
+    bounds of the slices are sampled, so the result must be stored before it is used twice.
     """
-    ordered = _sliced(rows, keys, order).sortWithinPartitions(*keys, *order)
-    numbered = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    slices = numbered.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
-    )
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return ordered.withColumn("_slice", F.spark_partition_id())
+
+
+def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of ``in_slices`` from 1 within each group, in the order that they stand in."""
+    numbered = materialize(sliced.withColumn("_serial", F.monotonically_increasing_id()))
+    slices = numbered.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shift = _total_before("_rows", keys) - F.col("_first") + 1
-    shifts = slices.select(*keys, "_slice", shift.alias("_shift"))
+    shifts = pinned(slices.select(*keys, "_slice", shift.alias("_shift")))
     return (
         _join_groups(numbered, shifts, [*keys, "_slice"])
         .withColumn(name, F.col("_serial") + F.col("_shift"))
@@ -41,22 +49,22 @@ def with_position(
     )
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's position from 1 within its group, like ``row_number`` but without a window.
+
+    The result lies in sorted slices, so it can be written by date without another shuffle.
+    """
+    return number_slices(in_slices(rows, keys, order), keys, name)
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Mapping[str, str]
 ) -> DataFrame:
     """Add running sums up to and including each row; ``totals`` maps new names to summed columns."""
-    sliced = materialize(_sliced(rows, keys, order))
-    slices = sliced.groupBy(*keys, "_slice").agg(
-        *(F.sum(column).alias(name) for name, column in totals.items())
-    )
-    carried = slices.select(
-        *keys, "_slice", *(_total_before(name, keys).alias(name) for name in totals)
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    sliced = materialize(in_slices(rows, keys, order))
+    slices = sliced.groupBy(*keys, "_slice").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    carried = slices.select(*keys, "_slice", *(_total_before(name, keys).alias(name) for name in totals))
+    so_far = _so_far([*keys, "_slice"], order)
     sums = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
     return _join_groups(sliced, carried, [*keys, "_slice"]).withColumns(sums).drop("_slice")
 
@@ -85,36 +93,43 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], column: str, name: str, one_task_rows: int = ONE_TASK_ROWS
+) -> DataFrame:
     """The median of each group's non-null values: the middle one, or the mean of the middle two.
 
     Spark's ``median`` gathers a whole group in one task. Instead, a quantile sketch with a
     guaranteed rank error brackets the middle. Pulling all other values in to the ends of that
-    bracket leaves the median as it is, and leaves few distinct values to count through.
+    bracket leaves the median as it is, and about a thousandth of the values to count through. If
+    even that is more than ``one_task_rows``, they are counted in slices.
     """
-    values = rows.select(*keys, F.col(column).alias("_value")).where(F.col("_value").isNotNull())
-    margin = 5 / _SKETCH_ACCURACY
-    brackets = values.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY).alias("_ends"),
+    value, n = F.col("_value"), F.col("_n")
+    values = rows.select(*keys, F.col(column).alias("_value")).where(value.isNotNull())
+    ends = F.percentile_approx(value, [0.5 - _BRACKET, 0.5 + _BRACKET], _SKETCH_ACCURACY)
+    # In a small group the bracket would be less than a row wide, so it is left open.
+    brackets = pinned(
+        values.groupBy(*keys).agg(
+            F.count("*").alias("_n"), F.when(F.count("*") >= _SKETCH_ACCURACY, ends).alias("_ends")
+        )
     )
-    pulled_in = F.least(F.greatest("_value", F.col("_ends")[0]), F.col("_ends")[1])
-    # The margin is five times the sketch's error, but only in a large group is it many rows wide.
     counted = (
         _join_groups(values, brackets, keys)
-        .withColumn("_value", F.when(F.col("_n") >= _SKETCH_ACCURACY, pulled_in).otherwise(F.col("_value")))
+        .withColumn("_value", F.least(F.greatest(value, F.col("_ends")[0]), F.col("_ends")[1]))
         .groupBy(*keys, "_n", "_value")
         .agg(F.count("*").alias("_copies"))
     )
-    running = with_running_totals(counted, keys, [F.col("_value")], {"_upto": "_copies"})
-    lower = F.min(F.when(F.col("_upto") * 2 >= F.col("_n"), F.col("_value")))
-    upper = F.min(F.when(F.col("_upto") * 2 > F.col("_n"), F.col("_value")))
+    largest_group = max((group["_n"] for group in brackets.select("_n").collect()), default=0)
+    if max(_SKETCH_ACCURACY, 3 * _BRACKET * largest_group) <= one_task_rows:
+        running = counted.withColumn("_upto", F.sum("_copies").over(_so_far(keys, [value])))
+    else:
+        running = with_running_totals(counted, keys, [value], {"_upto": "_copies"})
+    lower = F.min(F.when(F.col("_upto") * 2 >= n, value))
+    upper = F.min(F.when(F.col("_upto") * 2 > n, value))
     return running.groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Range-partition and note the partition. The bounds are sampled, so store before reusing."""
-    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+def _so_far(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _total_before(column: str, keys: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.functions.json_text import array_elements
-from capstrata.operators.ordering import first_rows, with_position
+from capstrata.operators.ordering import first_rows, in_slices, number_slices
 
 HTTP_OK = 200
 
@@ -29,10 +29,9 @@ def best_responses(counted: DataFrame) -> DataFrame:
     return first_rows(counted, ["ds", "page"], preference)
 
 
-def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """Per run, from its best responses: how many pages never arrived, and whether all did."""
-    dead_pages = F.count_if(~is_usable())
-    return pages.groupBy("ds").agg(dead_pages.alias("dead_pages"), (dead_pages == 0).alias("complete"))
+def count_dead_pages(pages: DataFrame) -> DataFrame:
+    """Per run, from its best responses: ``n_faults``, the number of pages that never arrived."""
+    return pages.groupBy("ds").agg(F.count_if(~is_usable()).alias("n_faults"))
 
 
 def explode_elements(arrays: DataFrame, column: str) -> DataFrame:
@@ -47,6 +46,6 @@ def explode_elements(arrays: DataFrame, column: str) -> DataFrame:
 
 def pages_to_records(pages: DataFrame) -> DataFrame:
     """Every element of the pages, unchecked, with ``src_pos`` counting from 0 through its run."""
-    records = explode_elements(pages.select("ds", "page", "body"), "body")
-    numbered = with_position(records, ["ds"], [F.col("page"), F.col("pos")], "number")
+    in_order = in_slices(pages.select("ds", "page", "body"), ["ds"], [F.col("page")])
+    numbered = number_slices(explode_elements(in_order, "body"), ["ds"], "number")
     return numbered.select("ds", (F.col("number") - 1).alias("src_pos"), "page", "record")

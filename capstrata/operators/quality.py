@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from capstrata.functions.labels import those_that_apply
 from capstrata.functions.numbers import percent_text
 from capstrata.operators.cleaning import is_kept
-from capstrata.operators.runs import except_runs, only_runs
+from capstrata.operators.runs import dates_of, on_dates
 from capstrata.settings import DEFAULT_RULES, FAILED, MAX_NULL_CAP_RATE, PROCESSED, Rules
 
 # The texts of the three issues, as alerts and the audit show them.
@@ -94,8 +94,8 @@ def zone_of_verdict() -> Column:
 
 def route_by_quality(rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of passing runs, and all others. A run without a verdict is never published."""
-    passing = verdicts.where("qc_passed")
-    return only_runs(rows, passing), except_runs(rows, passing)
+    passed = on_dates(dates_of(verdicts.where("qc_passed")))
+    return rows.where(passed), rows.where(~passed)
 
 
 def quarantine_issues(verdicts: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from capstrata.functions.json_text import is_object, json_type, object_fields
 from capstrata.functions.labels import names_where
 from capstrata.functions.times import parse_instant
-from capstrata.schemas import DOUBLE, RECORD_FIELDS
+from capstrata.schemas import DOUBLE, RECORD_FIELDS, STRING
 from capstrata.settings import REQUIRED_KEYS
 
+_JSON_TYPES = {STRING: "string", DOUBLE: "number"}
+
 
 def parse_records(records: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
     """Replace the ``record`` text by its typed fields, parsing it once and coercing nothing.
@@ -20,20 +22,18 @@ def parse_records(records: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -
     become null. ``missing`` lists the ``required`` keys that are absent, which a null value is not.
     """
     carried = [name for name in records.columns if name != "record"]
-    keys = dict.fromkeys([*RECORD_FIELDS.names, *required])
     fields = F.col("_fields")
+    keys = dict.fromkeys([*RECORD_FIELDS.names, *required])
     parsed = records.select(*carried, object_fields(F.col("record"), keys).alias("_fields"))
     typed = parsed.withColumns({f"_{key}_type": json_type(fields[key]) for key in RECORD_FIELDS.names})
 
-    def accepted(key: str) -> Column:
+    def if_rightly_typed(key: str) -> Column:
         kind = RECORD_FIELDS[key].dataType
-        value = fields[key].try_cast(kind)
-        fits = F.col(f"_{key}_type") == ("number" if kind == DOUBLE else "string")
-        if key == "last_updated":
-            fits &= parse_instant(value).isNotNull()
-        return F.when(fits, value)
+        return F.when(F.col(f"_{key}_type") == _JSON_TYPES[kind], fields[key].try_cast(kind))
 
-    valued = typed.withColumns({key: accepted(key) for key in RECORD_FIELDS.names})
+    time_text = F.col("last_updated")
+    valued = typed.withColumns({key: if_rightly_typed(key) for key in RECORD_FIELDS.names})
+    valued = valued.withColumn("last_updated", F.when(parse_instant(time_text).isNotNull(), time_text))
     refused = {
         key: (F.col(f"_{key}_type") != "null") & F.col(key).isNull()
         for key in sorted(RECORD_FIELDS.names)

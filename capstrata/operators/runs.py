@@ -9,7 +9,8 @@ broadcast, collected or put into a window of their own. It also spares the large
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -18,15 +19,30 @@ def distinct_runs(rows: DataFrame) -> DataFrame:
     return rows.select("ds").distinct()
 
 
+def pinned(per_run: DataFrame) -> DataFrame:
+    """Compute a per-run frame once and keep its rows in the plan, where no executor can lose them."""
+    return per_run.sparkSession.createDataFrame(per_run.toArrow(), per_run.schema)
+
+
+def dates_of(per_run: DataFrame) -> list[date]:
+    """The dates of a per-run frame, oldest first."""
+    return sorted({row.ds for row in per_run.select("ds").collect()})
+
+
 def run_dates(rows: DataFrame) -> list[date]:
-    """The dates that occur, oldest first."""
-    return sorted(row.ds for row in distinct_runs(rows).collect())
+    """The dates that occur in a frame of any size, oldest first."""
+    return dates_of(distinct_runs(rows))
 
 
 def runs_on(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
     """The given dates as a per-run frame."""
-    texts = F.lit([ds.isoformat() for ds in dates]).cast("array<date>")
-    return spark.range(1, numPartitions=1).select(F.explode(texts).alias("ds"))
+    return spark.createDataFrame(pa.table({"ds": pa.array(dates, pa.date32())}))
+
+
+def on_dates(dates: Iterable[date], column: str = "ds") -> Column:
+    """Whether a row belongs to one of ``dates``. Unlike a join, this prunes files and row groups."""
+    literals = ", ".join(f"DATE '{ds.isoformat()}'" for ds in dates)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
 def with_run_facts(rows: DataFrame, per_run: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstrata.functions.labels import names_where
 from capstrata.functions.numbers import overflows, to_decimal
 from capstrata.functions.times import clock_instant, from_utc_time, parse_instant
 from capstrata.operators.ordering import first_rows
-from capstrata.operators.runs import except_runs
+from capstrata.operators.runs import distinct_runs, except_runs
 from capstrata.schemas import STATE_DECIMALS, STATE_NOT_NULL, STATE_TEXT_LIMITS
 
 
@@ -39,18 +40,18 @@ def check_table_constraints(snapshots: DataFrame) -> DataFrame:
     return offending.select("ds", "id", F.inline(F.array_compact(F.array(*findings))))
 
 
-def refused_runs(snapshots: DataFrame) -> DataFrame:
-    """One row per run that holds a value beyond the limits, naming the constraints that it breaks."""
-    constraint = F.concat_ws(" ", "column_name", "rule")
-    return check_table_constraints(snapshots).groupBy("ds").agg(
-        F.array_join(F.array_sort(F.collect_set(constraint)), ", ").alias("reason"),
-        F.count("*").alias("n_faults"),
+def limit_check(snapshots: DataFrame) -> DataFrame:
+    """Per run: ``n_faults``, its values beyond the limits, and the constraints broken as ``reason``."""
+    counts = {f"{name} {rule}": F.count_if(is_broken) for name, rule, is_broken in _constraints(snapshots)}
+    broken = names_where({constraint: count > 0 for constraint, count in counts.items()})
+    return snapshots.groupBy("ds").agg(
+        F.array_join(broken, ", ").alias("reason"), sum(counts.values()).alias("n_faults")
     )
 
 
 def loadable_rows(snapshots: DataFrame) -> DataFrame:
     """The rows of the runs that keep the limits throughout."""
-    return except_runs(snapshots, refused_runs(snapshots))
+    return except_runs(snapshots, distinct_runs(snapshots.where(breaks_limits(snapshots))))
 
 
 def cast_to_state_types(snapshots: DataFrame) -> DataFrame:

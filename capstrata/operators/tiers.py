@@ -11,16 +11,17 @@ from capstrata.operators.cleaning import clean_quotes, clean_rows, is_complete,
 from capstrata.operators.ordering import top_rows, with_position
 from capstrata.operators.runs import with_run_facts
 from capstrata.settings import DEFAULT_RULES, HIGHCAP, HIGHCAP_THRESHOLD, MOST_TRADED, Rules
+from capstrata.sources.scratch import materialize
 
 
-def filter_highcap(quotes: DataFrame, threshold: float = HIGHCAP_THRESHOLD) -> DataFrame:
-    """Quotes with a cap at or above the threshold. The comparison reaches the Parquet scan."""
-    return quotes.where((F.col("market_cap") >= threshold) & ~F.isnan("market_cap"))
+def is_highcap(threshold: float = HIGHCAP_THRESHOLD) -> Column:
+    """Whether a quote's cap is at or above the threshold. The comparison reaches the Parquet scan."""
+    return (F.col("market_cap") >= threshold) & ~F.isnan("market_cap")
 
 
-def filter_lowcap(quotes: DataFrame, threshold: float = HIGHCAP_THRESHOLD) -> DataFrame:
-    """Quotes with a cap below the threshold, zero and negative ones included."""
-    return quotes.where(F.col("market_cap") < threshold)
+def is_lowcap(threshold: float = HIGHCAP_THRESHOLD) -> Column:
+    """Whether a quote's cap is below the threshold, as zero and negative caps are."""
+    return F.col("market_cap") < threshold
 
 
 def label_subset(rows: DataFrame, threshold: float = HIGHCAP_THRESHOLD) -> DataFrame:
@@ -72,14 +73,14 @@ def volume_rank_before_clean(labelled: DataFrame) -> DataFrame:
 
 def highcap_snapshot(quotes: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The high tier, cleaned, labelled and ranked, in the order of its ranks."""
-    cleaned = clean_quotes(filter_highcap(quotes, rules.highcap_threshold), now)
+    cleaned = clean_quotes(quotes.where(is_highcap(rules.highcap_threshold)), now)
     ranked = volume_rank(cleaned, within=["ds"]).withColumn("subset", F.lit(HIGHCAP))
     return ranked.sortWithinPartitions("ds", "volume_rank")
 
 
 def lowcap_snapshot(quotes: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The low tier, cleaned and in order of volume. It is staged without label and rank."""
-    return sort_by_volume(clean_quotes(filter_lowcap(quotes, rules.highcap_threshold), now))
+    return sort_by_volume(clean_quotes(quotes.where(is_lowcap(rules.highcap_threshold)), now))
 
 
 def union_subsets(high: DataFrame, low: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def union_subsets(high: DataFrame, low: DataFrame) -> DataFrame:
 def listed_quotes(quotes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The normalised quotes that a load looks at: all, or each run's ``rules.top_n`` by volume."""
     rows = normalise_quotes(quotes)
-    return rows if rules.top_n is None else top_n_by_volume(rows, rules.top_n).drop("place")
+    # A cut list is stored, so that judging it and publishing it do not each scan the whole market.
+    return rows if rules.top_n is None else materialize(top_n_by_volume(rows, rules.top_n).drop("place"))
 
 
 def merged_snapshot(listed: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.operators.quality import zone_of_verdict
-from capstrata.operators.runs import run_dates
+from capstrata.operators.runs import on_dates, run_dates
 from capstrata.plans.routing import publish_quotes
 from capstrata.settings import DEFAULT_RULES, Rules
-from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
@@ -33,10 +32,9 @@ def backfill(
         start_no = max(finished.values(), default=0) + 1
     open_dates = [ds for ds in run_dates(quotes) if ds not in finished]
     for step in batched(open_dates, runs_per_step):
-        with scratch_space(warehouse.spark):
-            verdicts = publish_quotes(quotes.where(F.col("ds").isin(*step)), warehouse, now, rules)
-            done = verdicts.withColumns({"zone": zone_of_verdict(), "finished_in": F.lit(start_no)})
-            warehouse.finished_runs.replace(done)
+        verdicts = publish_quotes(quotes.where(on_dates(step)), warehouse, now, rules)
+        done = verdicts.withColumns({"zone": zone_of_verdict(), "finished_in": F.lit(start_no)})
+        warehouse.finished_runs.replace(done)
     return open_dates
 
 

@@ -1,49 +1,30 @@
 """Extraction: from the market service, its response log or files to the raw zone."""
 
-from datetime import date
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.operators.pages import (
-    best_responses,
-    fetch_outcomes,
-    pages_to_records,
-    with_element_counts,
-)
-from capstrata.operators.runs import run_dates
-from capstrata.plans.refusals import report_refusals
+from capstrata.operators.pages import best_responses, count_dead_pages, pages_to_records, with_element_counts
+from capstrata.operators.runs import dates_of, on_dates
+from capstrata.plans.refusals import Decision, refuse_faulty_runs
 from capstrata.sources.array_files import files_as_responses, read_array_files
 from capstrata.sources.market_api import MarketService, fetch_pages, page_requests
 from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
-class Landing(NamedTuple):
-    """The runs that were landed, empty ones included, and those for which a page never arrived."""
-
-    landed: list[date]
-    unfetched: list[date]
-
-
-def land_responses(responses: DataFrame, warehouse: Warehouse) -> Landing:
+def land_responses(responses: DataFrame, warehouse: Warehouse) -> Decision:
     """Store each run's full payload in the raw zone, unchecked and with every key.
 
-    Each page is taken from its last usable response. A run with a page that has none is reported
-    and lands nothing, so an outage never replaces a payload that was landed before.
+    Each page is taken from its last usable response. A run with a page that has none is refused and
+    lands nothing, so an outage never replaces a payload that was landed before.
     """
     with scratch_space(warehouse.spark):
         pages = materialize(best_responses(with_element_counts(responses)))
-        logged = run_dates(pages)
-        refusals = fetch_outcomes(pages).where(~F.col("complete")).select(
-            "ds", F.lit("pages never arrived").alias("reason"), F.col("dead_pages").alias("n_faults")
-        )
-        unfetched = report_refusals(refusals, warehouse.fetch_refusals, logged)
-        landed = sorted(set(logged) - set(unfetched))
-        records = pages_to_records(pages.where(F.col("ds").isin(landed)))
-        warehouse.raw.replace(records, landed, presorted=True)
-    return Landing(landed, unfetched)
+        checked = count_dead_pages(pages).withColumn("reason", F.lit("pages never arrived"))
+        runs = refuse_faulty_runs(checked, warehouse.fetch_refusals)
+        records = pages_to_records(pages.where(on_dates(runs.accepted)))
+        warehouse.raw.replace(records, runs.accepted, presorted=True)
+    return runs
 
 
 def fetch_runs(
@@ -54,10 +35,10 @@ def fetch_runs(
     Later steps read the stored log, so that no retry of theirs calls the service again.
     """
     warehouse.responses.replace(fetch_pages(page_requests(runs, pages), service))
-    return warehouse.responses.read(run_dates(runs))
+    return warehouse.responses.read(dates_of(runs))
 
 
-def land_array_files(folder: str, warehouse: Warehouse) -> Landing:
+def land_array_files(folder: str, warehouse: Warehouse) -> Decision:
     """Land an archive of JSON array files that lie in one folder per run date."""
     with scratch_space(warehouse.spark):
         return land_responses(files_as_responses(read_array_files(warehouse.spark, folder)), warehouse)

@@ -1,23 +1,33 @@
-"""Reporting the runs that a stage turned down."""
+"""Reporting the runs that a stage turns down."""
 
 import logging
-from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from capstrata.sources.dated import DatedTable
+from capstrata.operators.runs import dates_of, pinned
+from capstrata.sources.dated import RunTable
 
 log = logging.getLogger(__name__)
 
 
-def report_refusals(refusals: DataFrame, table: DatedTable, judged: Collection[date]) -> list[date]:
-    """Store and log the refused runs, and return their dates.
+class Decision(NamedTuple):
+    """The dates that a stage accepts and those that it refuses, oldest first."""
 
-    Earlier refusals of any ``judged`` date that is now accepted are cleared.
+    accepted: list[date]
+    refused: list[date]
+
+
+def refuse_faulty_runs(checked: DataFrame, refusals: RunTable) -> Decision:
+    """Decide on runs from their (ds, reason, n_faults), and store and log those with faults.
+
+    An earlier refusal of a run that is now accepted is cleared.
     """
-    table.replace(refusals, judged)
-    stored = table.read(judged).collect()
-    for refusal in sorted(stored):
-        log.warning("run %s refused: %s (%d at fault)", refusal.ds, refusal.reason, refusal.n_faults)
-    return sorted(refusal.ds for refusal in stored)
+    runs = pinned(checked)
+    faulty = runs.where(F.col("n_faults") > 0)
+    refusals.replace(faulty, dates_of(runs))
+    for run in sorted(faulty.select("ds", "reason", "n_faults").collect()):
+        log.warning("run %s refused: %s (%d at fault)", *run)
+    return Decision(dates_of(runs.where(F.col("n_faults") == 0)), dates_of(faulty))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from capstrata.operators.cleaning import is_kept, quote_time
 from capstrata.operators.ordering import first_rows
 from capstrata.operators.quality import delivery_verdict, has_bad_price
-from capstrata.operators.runs import run_dates
-from capstrata.operators.tiers import listed_quotes, merged_snapshot, volume_rank
+from capstrata.operators.runs import dates_of, on_dates
+from capstrata.operators.tiers import is_lowcap, listed_quotes, merged_snapshot, volume_rank
 from capstrata.settings import DEFAULT_RULES, LOWCAP, Rules
 from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.versioned import VersionedTable
@@ -19,7 +19,7 @@ from capstrata.sources.warehouse import Warehouse
 
 def lacks_lowcap_label(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a published row belongs to the low tier without saying so; never null."""
-    is_low = F.coalesce(F.col("market_cap") < rules.highcap_threshold, F.lit(False))
+    is_low = F.coalesce(is_lowcap(rules.highcap_threshold), F.lit(False))
     return F.col("subset").isNull() & is_low
 
 
@@ -45,12 +45,12 @@ def salvage_runs(
     earliest delivered among equals. The rest is ranked anew in both tiers and leaves quarantine.
     Every removed row is stored with its reason.
     """
-    listed = listed_quotes(quotes, rules)
-    dates = run_dates(delivery_verdict(listed, rules).where(~F.col("qc_passed")))
-    held_back = listed.where(F.col("ds").isin(dates) & is_kept())
     fault = F.when(F.col("id").isNull(), "null_id").when(has_bad_price(), "bad_price")
     newest_first = [quote_time().desc_nulls_last(), F.col("src_pos")]
     with scratch_space(warehouse.spark):
+        listed = listed_quotes(quotes, rules)
+        dates = dates_of(delivery_verdict(listed, rules).where(~F.col("qc_passed")))
+        held_back = listed.where(on_dates(dates) & is_kept())
         survivors = materialize(first_rows(held_back.where(fault.isNull()), ["ds", "id"], newest_first))
         removed = held_back.join(survivors, ["ds", "src_pos"], "left_anti")
         reason = F.coalesce(fault, F.lit("superseded"))

@@ -7,16 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.operators.quality import (
-    delivery_verdict,
-    quality_verdict,
-    quarantine_issues,
-    route_by_quality,
-)
-from capstrata.operators.runs import run_dates
+from capstrata.operators.quality import delivery_verdict, quality_verdict, quarantine_issues, route_by_quality
+from capstrata.operators.runs import dates_of, pinned
 from capstrata.operators.tiers import listed_quotes, merged_snapshot, union_subsets
 from capstrata.settings import DEFAULT_RULES, Rules
-from capstrata.sources.scratch import materialize, scratch_space
+from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,39 +33,33 @@ def write_zones(
 
 def report_quarantine(verdicts: DataFrame, warehouse: Warehouse, dates: Collection[date]) -> None:
     """Store the issues of the failed runs among ``dates``, and raise an alert in the log for each."""
-    warehouse.quarantine_issues.replace(quarantine_issues(verdicts), dates)
-    for found in sorted(warehouse.quarantine_issues.read(dates).collect()):
+    issues = pinned(quarantine_issues(verdicts))
+    warehouse.quarantine_issues.replace(issues, dates)
+    for found in sorted(issues.collect()):
         log.error("run %s quarantined with %d rows: %s", found.ds, found.quarantined_rows, found.issue)
 
 
-def merge_tiers(
-    high: DataFrame, low: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
-) -> None:
+def merge_tiers(high: DataFrame, low: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     """Merge the staged tiers, judge each run on all its rows, route it and store its verdict."""
     merged = union_subsets(high, low)
-    with scratch_space(warehouse.spark):
-        verdicts = materialize(quality_verdict(merged, rules))
-        dates = run_dates(verdicts)
-        write_zones(merged, verdicts, warehouse, dates)
-        warehouse.verdicts.replace(verdicts)
-        report_quarantine(verdicts, warehouse, dates)
+    verdicts = pinned(quality_verdict(merged, rules))
+    dates = dates_of(verdicts)
+    write_zones(merged, verdicts, warehouse, dates)
+    warehouse.verdicts.replace(verdicts)
+    report_quarantine(verdicts, warehouse, dates)
 
 
 def publish_quotes(
-    quotes: DataFrame,
-    warehouse: Warehouse,
-    now: datetime,
-    rules: Rules = DEFAULT_RULES,
-    delivery: int = 1,
+    quotes: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES, delivery: int = 1
 ) -> DataFrame:
     """Clean, tier, judge and route a delivery of parsed quotes, and return its verdicts.
 
     The delivery replaces all that the zones held for its dates, also where it keeps no rows.
     """
-    listed = listed_quotes(quotes, rules)
-    verdicts = materialize(delivery_verdict(listed, rules))
-    dates = run_dates(verdicts)
     with scratch_space(warehouse.spark):
+        listed = listed_quotes(quotes, rules)
+        verdicts = pinned(delivery_verdict(listed, rules))
+        dates = dates_of(verdicts)
         snapshot = merged_snapshot(listed, now, rules).withColumn("delivery", F.lit(delivery))
         write_zones(snapshot, verdicts, warehouse, dates, presorted=True)
     report_quarantine(verdicts, warehouse, dates)

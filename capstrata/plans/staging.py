@@ -1,62 +1,39 @@
-"""Staging the two tiers apart, for teams that schedule them as separate steps before the merge."""
+"""Staging the two tiers apart, for teams that schedule them as separate steps before the merge.
 
-from collections.abc import Callable
-from datetime import datetime
+Each job replaces all delivered dates of its tier. A run with an invalid time in that tier is
+reported and ends up empty.
+"""
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.operators.cleaning import has_bad_time
-from capstrata.operators.runs import run_dates
-from capstrata.operators.tiers import (
-    filter_highcap,
-    filter_lowcap,
-    highcap_snapshot,
-    lowcap_snapshot,
-)
-from capstrata.plans.refusals import report_refusals
+from capstrata.operators.runs import on_dates
+from capstrata.operators.tiers import highcap_snapshot, is_highcap, is_lowcap, lowcap_snapshot
+from capstrata.plans.refusals import refuse_faulty_runs
 from capstrata.settings import DEFAULT_RULES, Rules
-from capstrata.sources.dated import DatedTable
+from capstrata.sources.dated import RunTable
 from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
-def stage_highcap(
-    quotes: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES
-) -> None:
+def stage_highcap(quotes: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Stage the high tier of every run by falling volume, labelled and ranked."""
-    _stage_tier(
-        quotes,
-        filter_highcap(quotes, rules.highcap_threshold),
-        lambda accepted: highcap_snapshot(accepted, now, rules),
-        warehouse.highcap,
-        warehouse.highcap_refusals,
-    )
-
-
-def stage_lowcap(
-    quotes: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES
-) -> None:
+    accepted, dates = _check_times(quotes, is_highcap(rules.highcap_threshold), warehouse.highcap_refusals)
+    with scratch_space(warehouse.spark):
+        warehouse.highcap.replace(highcap_snapshot(accepted, now, rules), dates, presorted=True)
+
+
+def stage_lowcap(quotes: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Stage the low tier of every run by falling volume."""
-    _stage_tier(
-        quotes,
-        filter_lowcap(quotes, rules.highcap_threshold),
-        lambda accepted: lowcap_snapshot(accepted, now, rules),
-        warehouse.lowcap,
-        warehouse.lowcap_refusals,
-    )
-
-
-def _stage_tier(
-    quotes: DataFrame,
-    tier: DataFrame,
-    build: Callable[[DataFrame], DataFrame],
-    staged: DatedTable,
-    refusals: DatedTable,
-) -> None:
-    """Replace all delivered dates. A run with an invalid time in the tier is reported and empty."""
-    dates = run_dates(quotes)
-    bad_times = tier.where(has_bad_time()).groupBy("ds").agg(F.count("*").alias("n_faults"))
-    refused = report_refusals(bad_times.withColumn("reason", F.lit("invalid time")), refusals, dates)
-    with scratch_space(staged.spark):
-        staged.replace(build(quotes.where(~F.col("ds").isin(refused))), dates, presorted=True)
+    accepted, dates = _check_times(quotes, is_lowcap(rules.highcap_threshold), warehouse.lowcap_refusals)
+    warehouse.lowcap.replace(lowcap_snapshot(accepted, now, rules), dates, presorted=True)
+
+
+def _check_times(quotes: DataFrame, in_tier: Column, refusals: RunTable) -> tuple[DataFrame, list[date]]:
+    """The quotes of the runs whose tier has only valid times, and all delivered dates."""
+    bad_times = quotes.groupBy("ds").agg(F.count_if(in_tier & has_bad_time()).alias("n_faults"))
+    runs = refuse_faulty_runs(bad_times.withColumn("reason", F.lit("invalid time")), refusals)
+    return quotes.where(~on_dates(runs.refused)), runs.accepted + runs.refused

@@ -9,21 +9,17 @@ from pyspark.sql import functions as F
 from capstrata import schemas
 from capstrata.operators.cleaning import is_kept
 from capstrata.operators.quality import delivery_verdict, route_by_quality
-from capstrata.operators.runs import run_dates
+from capstrata.operators.runs import dates_of, pinned
 from capstrata.operators.summary import subset_summary, summary_measures, with_record_count
 from capstrata.operators.tiers import label_subset, listed_quotes
 from capstrata.settings import DEFAULT_RULES, Rules
-from capstrata.sources.scratch import materialize, scratch_space
+from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
-def summarise_snapshots(
-    snapshots: DataFrame, warehouse: Warehouse, dates: Collection[date] = ()
-) -> None:
+def summarise_snapshots(snapshots: DataFrame, warehouse: Warehouse, dates: Collection[date] = ()) -> None:
     """Replace the summaries of all runs in ``snapshots``, and clear those of other ``dates``."""
-    with scratch_space(warehouse.spark):
-        summaries = materialize(with_record_count(subset_summary(snapshots)))
-        warehouse.summaries.replace(summaries, dates)
+    warehouse.summaries.replace(with_record_count(subset_summary(snapshots)), dates)
 
 
 def summarise_delivery(
@@ -33,23 +29,21 @@ def summarise_delivery(
 
     A date whose new delivery fails the quality rules, or keeps no rows, loses its old summary.
     """
-    listed = listed_quotes(quotes, rules)
     with scratch_space(warehouse.spark):
-        verdicts = materialize(delivery_verdict(listed, rules))
-        labelled = label_subset(listed.where(is_kept()), rules.highcap_threshold)
-        passing, _ = route_by_quality(with_record_count(subset_summary(labelled)), verdicts)
-        summaries = materialize(passing.withColumn("delivery", F.lit(delivery)))
-        warehouse.summaries.replace(summaries, run_dates(verdicts))
+        listed = listed_quotes(quotes, rules)
+        verdicts = pinned(delivery_verdict(listed, rules))
+        passing, _ = route_by_quality(label_subset(listed.where(is_kept()), rules.highcap_threshold), verdicts)
+        summaries = with_record_count(subset_summary(passing)).withColumn("delivery", F.lit(delivery))
+        warehouse.summaries.replace(summaries, dates_of(verdicts))
 
 
 def summarise_run(spark: SparkSession, input_path: str, output_path: str) -> int:
-    """Overwrite ``output_path`` with the summary of the run at ``input_path``; return its rows.
+    """Overwrite ``output_path`` with the summary of the run at ``input_path``, and return its row count.
 
-    Only that folder is read, and only once: the row count comes from the stored summary.
+    Only that folder is read, and only once. An overwrite clears its target first, so the summary is
+    computed beforehand: a run that cannot be read leaves the old output in place.
     """
     run = spark.read.schema(schemas.RUN_FILES).parquet(input_path)
-    with scratch_space(spark):
-        # An overwrite clears its target first, so a run that cannot be read must fail before it.
-        summary = materialize(run.groupBy("subset").agg(*summary_measures()))
-        summary.write.parquet(output_path, mode="overwrite")
-        return summary.agg(F.sum("coin_count")).first()[0] or 0
+    summary = pinned(run.groupBy("subset").agg(*summary_measures()))
+    summary.coalesce(1).write.parquet(output_path, mode="overwrite")
+    return sum(tier.coin_count for tier in summary.collect())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from capstrata.operators import audit
 from capstrata.operators.records import gate_runs, parse_records
-from capstrata.operators.runs import distinct_runs, only_runs, run_dates, runs_on
+from capstrata.operators.runs import dates_of, distinct_runs, on_dates, pinned, runs_on
 from capstrata.operators.tiers import listed_quotes, merged_snapshot
 from capstrata.plans.extraction import land_responses
 from capstrata.plans.routing import report_quarantine, write_zones
@@ -36,13 +36,13 @@ def publish_parsed(
 
     Both zones are replaced for every run, so one that now fails the gate ends up in neither.
     """
-    gate = materialize(gate_runs(parsed, runs))
-    dates = run_dates(gate)
-    listed = listed_quotes(only_runs(parsed, gate.where("passed")), rules)
-    verdicts = materialize(audit.load_verdict(listed, rules))
+    gate = pinned(gate_runs(parsed, runs))
+    dates = dates_of(gate)
+    listed = listed_quotes(parsed.where(on_dates(dates_of(gate.where("passed")))), rules)
+    verdicts = pinned(audit.load_verdict(listed, rules))
     write_zones(merged_snapshot(listed, now, rules), verdicts, warehouse, dates, presorted=True)
     report_quarantine(verdicts, warehouse, dates)
-    return audit.run_outcomes(gate, verdicts)
+    return pinned(audit.run_outcomes(gate, verdicts))
 
 
 def publish_records(
@@ -59,7 +59,7 @@ def publish_records(
 
 def loadable_dates(outcomes: DataFrame) -> list[date]:
     """The runs that nothing has stopped, from their outcomes or their audit rows."""
-    return run_dates(outcomes.where(F.col("stopped_at").isNull()))
+    return dates_of(outcomes.where(F.col("stopped_at").isNull()))
 
 
 def weekly_load(
@@ -102,7 +102,7 @@ def land_and_load(
     unfetched = distinct_runs(responses)
     try:
         landing = land_responses(responses, warehouse)
-        unfetched = runs_on(warehouse.spark, landing.unfetched)
+        unfetched = runs_on(warehouse.spark, landing.refused)
     finally:
         warehouse.audit.replace(audit.run_audit(audit.stopped_outcomes(unfetched, audit.EXTRACT)))
-    load_landed_runs(landing.landed, warehouse, now, rules)
+    load_landed_runs(landing.accepted, warehouse, now, rules)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capstrata import schemas
 from capstrata.operators.cleaning import normalise_quotes
 from capstrata.operators.quality import delivery_verdict, quality_verdict
-from capstrata.operators.runs import run_dates
+from capstrata.operators.runs import dates_of, pinned
 from capstrata.operators.state import check_table_constraints
 from capstrata.operators.tiers import union_subsets
 from capstrata.plans.routing import report_quarantine
@@ -23,8 +23,8 @@ def merge_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each issue of each run that fails the quality rules."""
     warehouse = trial_warehouse(spark)
-    quotes = read_input(spark, data_dir, "market_quotes")
-    report_quarantine(delivery_verdict(normalise_quotes(quotes)), warehouse, run_dates(quotes))
+    verdicts = pinned(delivery_verdict(normalise_quotes(read_input(spark, data_dir, "market_quotes"))))
+    report_quarantine(verdicts, warehouse, dates_of(verdicts))
     return warehouse.quarantine_issues.read()
 
 

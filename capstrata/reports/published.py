@@ -17,14 +17,19 @@ def schedule_check(snapshots: DataFrame) -> DataFrame:
     is_late = utc_date(parse_instant(F.col("etl_extracted_at"))) > F.col("ds")
     runs = snapshots.groupBy("ds").agg(F.count("*").alias("n_rows"), F.count_if(is_late).alias("late_rows"))
     in_order = Window.orderBy("ds")
+    neighboured = runs.withColumns(
+        {
+            "ds_before": F.lag("ds").over(in_order),
+            "rows_before": F.lag("n_rows").over(in_order),
+            "days": F.coalesce(F.datediff(F.lead("ds").over(in_order), "ds"), F.lit(1)),
+        }
+    )
     # Each run stands for the days up to the next one, so that the Fridays between them get a row.
-    last_day = F.coalesce(F.date_sub(F.lead("ds").over(in_order), 1), "ds")
-    days = runs.withColumns(
-        {"last_day": last_day, "ds_before": F.lag("ds").over(in_order), "rows_before": F.lag("n_rows").over(in_order)}
-    ).withColumn("day", F.explode(F.transform(F.sequence(F.lit(0), F.datediff("last_day", "ds")), lambda n: F.date_add("ds", n))))
-    has_run, is_friday = F.col("day") == F.col("ds"), F.weekday("day") == _FRIDAY
+    days = neighboured.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    day = F.date_add("ds", "offset")
+    has_run, is_friday = F.col("offset") == 0, F.weekday(day) == _FRIDAY
     return days.where(has_run | is_friday).select(
-        F.col("day").alias("ds"),
+        day.alias("ds"),
         F.when(~has_run, "missing").when(is_friday, "published").otherwise("off_schedule").alias("status"),
         F.when(has_run, F.col("n_rows")).otherwise(0).alias("n_rows"),
         F.when(has_run, F.col("ds_before")).otherwise(F.col("ds")).alias("prev_ds"),

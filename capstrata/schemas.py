@@ -48,6 +48,8 @@ RESPONSE = columns(
 
 RAW_RECORD = columns(RUN, src_pos=BIGINT, record=STRING)
 
+LANDED_RECORD = columns(RAW_RECORD, page=BIGINT)
+
 # The keys that are read from each record of the market service.
 RECORD_FIELDS = columns(
     id=STRING,

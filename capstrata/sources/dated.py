@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.operators.runs import run_dates
+from capstrata.operators.runs import dates_of, pinned, run_dates
 from capstrata.sources.filesystem import partition_values
 from capstrata.sources.inputs import no_rows
 
@@ -74,6 +74,18 @@ class DatedTable:
         writer.save(self.path, self.file_format, mode="overwrite")
 
 
+class RunTable(DatedTable):
+    """A dated table with only a handful of rows per run, such as a log or a summary."""
+
+    def replace(self, rows: DataFrame, dates: Collection[date] = (), *, presorted: bool = True) -> None:
+        """As for any dated table. The rows are computed once, and their files written side by side."""
+        held = pinned(schemas.conform(rows, self.schema))
+        filled = dates_of(held)
+        if filled:
+            self._write(held, ["ds"], presorted)
+        self.clear(set(dates).difference(filled))
+
+
 class ArrivalLog(DatedTable):
     """Everything that a stream has delivered so far, by date and then by micro-batch.
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from capstrata import schemas
 from capstrata.settings import FAILED, PROCESSED
-from capstrata.sources.dated import DatedTable
+from capstrata.sources.dated import DatedTable, RunTable
 from capstrata.sources.versioned import VersionedTable
 
 
@@ -21,27 +20,27 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        def dated(name: str, schema: StructType, file_format: str = "parquet") -> DatedTable:
-            return DatedTable(spark, locations.pop(name, f"{self.root}/{name}"), schema, file_format)
-
-        self.responses = dated("responses", schemas.RESPONSE)
-        self.raw = dated("raw", schemas.columns(schemas.RAW_RECORD, page=schemas.BIGINT), "json")
-        self.highcap = dated("highcap", schemas.SNAPSHOT)
-        self.lowcap = dated("lowcap", schemas.UNLABELLED_SNAPSHOT)
-        self.processed = dated("processed", schemas.ZONE)
-        self.failed = dated("failed", schemas.ZONE)
-        self.summaries = dated("summaries", schemas.STORED_SUMMARY)
-        self.state = VersionedTable(spark, locations.pop("state", f"{self.root}/state"), schemas.STATE)
-
-        self.audit = dated("audit", schemas.AUDIT)
-        self.verdicts = dated("verdicts", schemas.VERDICT)
-        self.quarantine_issues = dated("quarantine_issues", schemas.QUARANTINE_ISSUE)
-        self.salvage_removals = dated("salvage_removals", schemas.REMOVED_ROW)
-        self.finished_runs = dated("finished_runs", schemas.FINISHED_RUN)
-        self.fetch_refusals = dated("fetch_refusals", schemas.REFUSAL)
-        self.highcap_refusals = dated("highcap_refusals", schemas.REFUSAL)
-        self.lowcap_refusals = dated("lowcap_refusals", schemas.REFUSAL)
-        self.load_refusals = dated("load_refusals", schemas.REFUSAL)
+        def at(name: str) -> str:
+            return locations.pop(name, f"{self.root}/{name}")
+
+        self.responses = DatedTable(spark, at("responses"), schemas.RESPONSE)
+        self.raw = DatedTable(spark, at("raw"), schemas.LANDED_RECORD, "json")
+        self.highcap = DatedTable(spark, at("highcap"), schemas.SNAPSHOT)
+        self.lowcap = DatedTable(spark, at("lowcap"), schemas.UNLABELLED_SNAPSHOT)
+        self.processed = DatedTable(spark, at("processed"), schemas.ZONE)
+        self.failed = DatedTable(spark, at("failed"), schemas.ZONE)
+        self.salvage_removals = DatedTable(spark, at("salvage_removals"), schemas.REMOVED_ROW)
+        self.state = VersionedTable(spark, at("state"), schemas.STATE)
+
+        self.summaries = RunTable(spark, at("summaries"), schemas.STORED_SUMMARY)
+        self.audit = RunTable(spark, at("audit"), schemas.AUDIT)
+        self.verdicts = RunTable(spark, at("verdicts"), schemas.VERDICT)
+        self.quarantine_issues = RunTable(spark, at("quarantine_issues"), schemas.QUARANTINE_ISSUE)
+        self.finished_runs = RunTable(spark, at("finished_runs"), schemas.FINISHED_RUN)
+        self.fetch_refusals = RunTable(spark, at("fetch_refusals"), schemas.REFUSAL)
+        self.highcap_refusals = RunTable(spark, at("highcap_refusals"), schemas.REFUSAL)
+        self.lowcap_refusals = RunTable(spark, at("lowcap_refusals"), schemas.REFUSAL)
+        self.load_refusals = RunTable(spark, at("load_refusals"), schemas.REFUSAL)
 
         if locations:
             raise ValueError(f"unknown warehouse locations: {', '.join(sorted(locations))}")

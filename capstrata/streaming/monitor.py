@@ -8,7 +8,7 @@ from capstrata import schemas
 from capstrata.operators.cleaning import is_kept, normalise_quotes
 from capstrata.operators.quality import has_bad_price
 from capstrata.schemas import BIGINT
-from capstrata.sources.dated import ArrivalLog, DatedTable
+from capstrata.sources.dated import ArrivalLog, RunTable
 from capstrata.streaming.runner import start_stream
 
 _TALLY = schemas.columns(schemas.RUN, id=schemas.STRING, n_rows=BIGINT, kept_rows=BIGINT, bad_prices=BIGINT)
@@ -17,13 +17,13 @@ _VERDICT = schemas.columns(
 )
 
 
-def verdict_table(spark: SparkSession, path: str) -> DatedTable:
+def verdict_table(spark: SparkSession, path: str) -> RunTable:
     """One row per run with its counts so far and whether it would pass now."""
-    return DatedTable(spark, path, _VERDICT)
+    return RunTable(spark, path, _VERDICT)
 
 
 def start_quality_monitor(
-    quotes: DataFrame, verdicts: DatedTable, checkpoint: str, interval: str | None = None
+    quotes: DataFrame, verdicts: RunTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``verdicts`` current, noticing a repeated id however far apart its copies arrive.
 

@@ -1,10 +1,19 @@
 """Starting a stream whose batches are written by a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# State without a watermark only grows, so it belongs on disk and is checkpointed as changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -15,10 +24,19 @@ def start_stream(
 ) -> StreamingQuery:
     """Feed ``rows`` to ``write_batch``, which must give the same result when a batch is replayed."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{checkpoint}/stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
+    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
+        return writer.start(checkpointLocation=f"{checkpoint}/stream")
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the block only, the settings that the user has not made. A stream copies them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from capstrata import schemas
 from capstrata.operators.audit import run_audit
 from capstrata.operators.records import parse_records
+from capstrata.operators.runs import on_dates
 from capstrata.operators.state import upsert_state
 from capstrata.plans.weekly_load import loadable_dates, publish_parsed
 from capstrata.settings import DEFAULT_RULES, Rules
@@ -57,7 +58,7 @@ class SnapshotLoader:
     def _update_state(self, touched: list[date], loadable: list[date], now: datetime) -> None:
         processed = self.warehouse.processed
         stored, snapshots = self.state.read(), processed.read(loadable)
-        withdrawn = F.col("loaded_ds").isin(sorted(set(touched) - set(loadable)))
+        withdrawn = on_dates(set(touched) - set(loadable), "loaded_ds")
         if not stored.where(withdrawn).isEmpty():
             orphans = materialize(stored.where(withdrawn).select("id"))
             restored = self.baseline.read().join(orphans, "id", "left_semi")
