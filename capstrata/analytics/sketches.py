@@ -63,12 +63,11 @@ def frequent_symbols(quotes: DataFrame, min_share: float = 0.001) -> DataFrame:
     partial = symbols.groupBy("merge_group").agg(
         F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(symbol, {tracked})").alias("sketch")
     )
-    merged = partial.agg(
+    # An aggregate without a key makes a blank sketch for every empty partition, which cannot be merged.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
-    top = merged.where(F.col("total_rows") > 0).select(
-        "total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
-    )
+    top = merged.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
     return top.where(F.col("count") >= cut * F.col("total_rows")).select(
         F.col("item").alias("symbol"), F.col("count").alias("estimated_rows"), "total_rows"
     )

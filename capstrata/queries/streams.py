@@ -62,8 +62,6 @@ def stream_tier_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
     spark = aggregate.sparkSession
-    table, stream = aggregates.keep_current(
-        aggregate, key, new_folder(spark, "table"), new_folder(spark, "checkpoint")
-    )
-    stream.awaitTermination()
+    table = aggregates.current_table(aggregate, key, new_folder(spark, "table"))
+    aggregates.keep_current(aggregate, table, new_folder(spark, "checkpoint")).awaitTermination()
     return table.read()

@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata import schemas
@@ -22,19 +23,22 @@ class ScannedFiles(NamedTuple):
 
 
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder``, at any depth: ``file``, ``ds``, ``modified_at``, ``body``.
+    """One row per file under ``folder``, at any depth: ``file``, ``modified_at``, ``body``, ``ds``.
 
     ``ds`` comes from the innermost folder named ``2025-01-03`` or ``ds=2025-01-03``. A file is read
     by one task, so it should be a page of a listing and not the whole of a large one.
     """
-    texts = spark.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    return texts.select(
-        path.alias("file"),
-        F.regexp_extract(path, _LAST_DATE_FOLDER, 1).try_cast("date").alias("ds"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = found.select(
+        _spelled_alike(F.col("_metadata.file_path")).alias("file"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
     )
+    # Spark lists files of zero bytes but gives no row for them, so a page would go missing unnoticed.
+    listing = spark.createDataFrame(pa.table({"file": pa.array(found.inputFiles(), pa.string())}))
+    hollow = listing.select(_spelled_alike(F.col("file")).alias("file")).join(files, "file", "left_anti")
+    ds = F.regexp_extract("file", _LAST_DATE_FOLDER, 1).try_cast("date")
+    return files.unionByName(hollow, allowMissingColumns=True).withColumn("ds", ds)
 
 
 def scan_array_files(spark: SparkSession, folder: str) -> ScannedFiles:
@@ -50,11 +54,10 @@ def scan_array_files(spark: SparkSession, folder: str) -> ScannedFiles:
         .when(~F.col("is_object"), "not_an_object")
         .otherwise("bad_fields")
     )
+    element = F.when(F.col("readable"), F.col("pos"))
     return ScannedFiles(
         parsed.where(is_well_formed()).select("file", "ds", "pos", *schemas.RECORD_FIELDS.names),
-        parsed.where(~is_well_formed()).select(
-            "file", "ds", F.when(F.col("readable"), F.col("pos")).alias("pos"), fault.alias("fault"), "bad_fields"
-        ),
+        parsed.where(~is_well_formed()).select("file", "ds", element.alias("pos"), fault.alias("fault"), "bad_fields"),
     )
 
 
@@ -71,3 +74,8 @@ def files_as_responses(files: DataFrame) -> DataFrame:
         }
     )
     return schemas.conform(paged, schemas.RESPONSE)
+
+
+def _spelled_alike(uri: Column) -> Column:
+    """A file's address without an empty host part, which Spark writes in some places only."""
+    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")

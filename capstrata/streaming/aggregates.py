@@ -18,12 +18,16 @@ from capstrata.sources.versioned import KeyedTable
 from capstrata.streaming.runner import start_stream
 
 
+def current_table(aggregate: DataFrame, key: Sequence[str], path: str) -> KeyedTable:
+    """The table at ``path`` that holds an aggregate with one row per ``key``."""
+    return KeyedTable(aggregate.sparkSession, path, aggregate.schema, key)
+
+
 def keep_current(
-    aggregate: DataFrame, key: Sequence[str], path: str, checkpoint: str, interval: str | None = None
-) -> tuple[KeyedTable, StreamingQuery]:
-    """Store a streaming aggregate at ``path``, writing only the keys that each batch changes."""
-    table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, key)
-    return table, start_stream(aggregate, table.apply, checkpoint, interval, output_mode="update")
+    aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate, writing only the keys that each batch changes."""
+    return start_stream(aggregate, table.apply, checkpoint, interval, output_mode="update")
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
