@@ -9,6 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,7 +43,7 @@ def weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     service = MarketService(args.url, args.per_page, args.timeout, args.retries, connections=args.connections)
     runs = runs_on(spark, args.date or [args.now.astimezone(UTC).date()])
     responses = extraction.fetch_runs(runs, service, warehouse, args.pages)
-    weekly_load.land_and_load(responses, warehouse, args.now, _rules(args))
+    weekly_load.land_and_load(responses, warehouse, args.now, _rules(args), _database(spark, args))
 
 
 def land_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,12 +54,12 @@ def land_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the weekly load on landed records: those of the raw zone, or a Parquet table of them."""
-    warehouse = _warehouse(spark, args)
+    warehouse, rules, database = _warehouse(spark, args), _rules(args), _database(spark, args)
     if args.input is None:
-        weekly_load.load_landed_runs(args.date or warehouse.raw.dates(), warehouse, args.now, _rules(args))
+        weekly_load.load_landed_runs(args.date or warehouse.raw.dates(), warehouse, args.now, rules, database)
         return
     runs = runs_on(spark, args.date) if args.date else None
-    weekly_load.weekly_load(_input(spark, args, schemas.RAW_RECORD), warehouse, args.now, _rules(args), runs)
+    weekly_load.weekly_load(_input(spark, args, schemas.RAW_RECORD), warehouse, args.now, rules, runs, database)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +100,12 @@ def salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     repairs.salvage_runs(_input(spark, args, schemas.QUOTE), _warehouse(spark, args), args.now, _rules(args))
 
 
+def retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine published runs that turned out to be wrong, and undo their load."""
+    done = repairs.retract_runs(args.dates, _warehouse(spark, args), args.issue, args.baseline_version)
+    log.info("retracted %d of %d runs", len(done), len(args.dates))
+
+
 def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the processed zone, with its low-cap rows labelled and ranked, as a new table version."""
     history = VersionedTable(spark, args.output, schemas.ZONE, by_date=True)
@@ -113,8 +120,7 @@ def load_state(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert runs of the processed zone into a database table; by default the newest loadable one."""
-    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
-    target = DatabaseTable(spark, args.url, args.table, login, args.connections)
+    target = _database(spark, args)
     snapshots = _warehouse(spark, args).processed.read(args.date)
     for ds in sorted(args.date) if args.date else [None]:
         log.info("loaded run %s into %s", state_load.load_database(snapshots, target, args.now, ds), args.table)
@@ -156,7 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     batch = (_warehouse_options, _run_options, _rule_options)
 
-    command = add(weekly, *batch)
+    command = add(weekly, *batch, _database_options)
     command.add_argument("--url", required=True, help="address of the service's market listing")
     command.add_argument("--pages", type=int, default=1)
     command.add_argument("--per-page", type=int, default=MarketService.per_page)
@@ -165,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--connections", type=int, default=MarketService.connections)
 
     add(land_files, _warehouse_options).add_argument("input", help="folder of JSON array files")
-    add(load, *batch).add_argument("--input", help="Parquet table of (ds, src_pos, record)")
+    add(load, *batch, _database_options).add_argument("--input", help="Parquet table of (ds, src_pos, record)")
 
     command = add(follow, _warehouse_options, _rule_options)
     command.add_argument("input", help="folder of Parquet files of (ds, src_pos, record)")
@@ -178,13 +184,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, *batch, _quotes_input).add_argument("--delivery", type=int, default=1)
     add(resume_backfill, *batch, _quotes_input)
     add(salvage, *batch, _quotes_input)
+
+    command = add(retract, _warehouse_options)
+    command.add_argument("dates", type=date.fromisoformat, nargs="+", metavar="date")
+    command.add_argument("--issue", required=True, help="what is wrong, for the audit")
+    command.add_argument("--baseline-version", type=int, default=0, help="the state table before the zone's first run")
+
     add(relabel, *batch).add_argument("output", help="folder of the versioned, repaired history")
     add(load_state, _warehouse_options, _run_options)
-
-    command = add(load_database, _warehouse_options, _run_options)
-    command.add_argument("--url", required=True, help="JDBC address of the database")
-    command.add_argument("--table", default="asset_state")
-    command.add_argument("--connections", type=int, default=8)
+    add(load_database, _warehouse_options, _run_options, partial(_database_options, required=True))
 
     add(summarise, _warehouse_options, _run_options)
     command = add(summarise_run)
@@ -241,6 +249,12 @@ def _rule_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--top-n", type=int, help="keep only each run's most traded assets")
 
 
+def _database_options(command: argparse.ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--database", required=required, help="JDBC address of a database to upsert the runs into")
+    command.add_argument("--table", default="asset_state")
+    command.add_argument("--database-connections", type=int, default=8)
+
+
 def _quotes_input(command: argparse.ArgumentParser) -> None:
     command.add_argument("input", help="Parquet table of parsed quotes")
 
@@ -249,6 +263,13 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, **dict(location.split("=", 1) for location in args.location))
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> DatabaseTable | None:
+    if args.database is None:
+        return None
+    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
+    return DatabaseTable(spark, args.database, args.table, login, args.database_connections)
+
+
 def _rules(args: argparse.Namespace) -> Rules:
     return Rules(
         highcap_threshold=args.highcap_threshold,

@@ -1,14 +1,15 @@
 """Strict reading of JSON text.
 
-A typed ``from_json`` turns an absent key, a null and a wrongly typed value into the same null, and
-reads the number 777 as the string "777". Values are therefore read as variants, which keep their
-JSON type, and converted only after that type has been looked at.
+A typed ``from_json`` is quick, but turns an absent key, a null and a wrongly typed value into the
+same null, and reads the number 777 as the string "777". Variants keep their JSON type, so they can
+be looked at before they are converted, at several times the cost.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, VariantType
 
 _UNPARSED = "_unparsed"
 _STRICT = {
@@ -17,21 +18,44 @@ _STRICT = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
+# Every JSON object can be read as this, by skipping all its keys but that of a seal.
+_SKIMMED_OBJECT = StructType([StructField("_seal", LongType())])
 
-def object_fields(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with one variant per top-level key; a field is SQL null only if its key is absent.
+
+def typed_fields(text: Column, types: Mapping[str, DataType]) -> Column:
+    """A struct with one field per top-level key, read in the given type.
 
     Other keys are skipped by the parser without being built, however large their values are.
     """
-    fields = [f"`{key}` VARIANT" for key in keys]
-    return F.from_json(text, ", ".join([*fields, f"{_UNPARSED} STRING"]), _STRICT)
+    fields = [f"`{key}` {kind.simpleString()}" for key, kind in types.items()]
+    return F.from_json(text, ", ".join([*fields, f"{_UNPARSED} string"]), _STRICT)
+
 
+def variant_fields(text: Column, keys: Iterable[str]) -> Column:
+    """A struct with one variant per top-level key; a field is SQL null only if its key is absent."""
+    return typed_fields(text, dict.fromkeys(keys, VariantType()))
 
-def is_object(fields: Column) -> Column:
-    """Whether the text behind a result of ``object_fields`` was a JSON object."""
+
+def was_read_whole(fields: Column) -> Column:
+    """Whether ``fields`` came from a JSON object whose values all fit, as any value fits a variant."""
     return fields.isNotNull() & fields[_UNPARSED].isNull()
 
 
+def must_be_string(text: Column) -> Column:
+    """Whether a value that was read as text can only have been a JSON string."""
+    return text.rlike(r"\A(?!true\z|false\z)\p{L}")
+
+
+def holds_value(variant: Column) -> Column:
+    """Whether a variant is neither absent nor a JSON null."""
+    return variant.isNotNull() & ~F.is_variant_null(variant)
+
+
+def holds_string(variant: Column) -> Column:
+    """Whether a variant is a JSON string; null if it is absent."""
+    return F.schema_of_variant(variant) == "STRING"
+
+
 def object_entries(text: Column) -> Column:
     """All top-level keys of a JSON object with their variant values; null for any other text."""
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
@@ -54,18 +78,34 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(lookup, F.schema_of_variant(value).substr(1, 2))
 
 
+def array_length(text: Column) -> Column:
+    """The number of elements of text that is one complete JSON array; else null."""
+    return F.coalesce(*(F.array_size(_complete_array(text, kind)) for kind in (_SKIMMED_OBJECT, VariantType())))
+
+
 def array_elements(text: Column) -> Column:
-    """The elements, as variants, of text that is one complete JSON array; else null.
+    """The JSON text of each element of text that is one complete JSON array; else null.
+
+    Reading elements as strings takes the quotes off those that are strings, so it only serves for
+    arrays of objects. All others go by way of variants.
+    """
+    of_objects = F.transform(F.from_json(text, "array<string>"), lambda element: F.coalesce(element, F.lit("null")))
+    of_anything = F.transform(_complete_array(text, VariantType()), lambda element: F.to_json(element))
+    return F.when(_complete_array(text, _SKIMMED_OBJECT).isNotNull(), of_objects).otherwise(of_anything)
+
+
+def _complete_array(text: Column, element: DataType) -> Column:
+    """The elements of text that is one complete JSON array, if all can be read as ``element``; else null.
 
     Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
-    parsed as the first of two list items, and counts only if the second, its own hash, was reached.
+    parsed as the first of two list items, and counts only if the second, made of its hash, was reached.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.concat(F.lit('[{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(","), seal, F.lit("]}"))
 
-    def unseal(pair: Column) -> Column:
-        reached = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(reached, F.try_variant_get(pair, "$[0]", "array<variant>"))
+    def unseal(fields: Column) -> Column:
+        reached = F.to_json(F.get(fields["pair"], 1)) == seal
+        return F.when(was_read_whole(fields) & reached, F.get(fields["pair"], 0))
 
-    # The lambda looks at the parsed value twice without parsing the text twice.
-    return F.transform(F.array(sealed), unseal)[0]
+    # The lambda looks at the parsed value several times without parsing the text again.
+    return F.transform(F.array(typed_fields(sealed, {"pair": ArrayType(ArrayType(element))})), unseal)[0]

@@ -52,6 +52,12 @@ def log_if_positive(number: Column) -> Column:
     return F.when(number > 0, F.log(number))
 
 
+def array_median(numbers: Column) -> Column:
+    """The median of an array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(numbers), F.size(numbers)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the mean of ``value`` over the rows whose ``weight`` is above zero."""
     counted = F.when((weight > 0) & value.isNotNull(), weight)

@@ -36,9 +36,9 @@ def previous(column: Column | str) -> Column:
     return F.lag(column).over(asset_history())
 
 
-def following(column: Column | str) -> Column:
-    """The value on the asset's next row, however many runs lie between."""
-    return F.lead(column).over(asset_history())
+def following(column: Column | str, rows: int = 1) -> Column:
+    """The value on the asset's next row, or so many ``rows`` on, however many runs lie between."""
+    return F.lead(column, rows).over(asset_history())
 
 
 def cap_tier() -> Column:

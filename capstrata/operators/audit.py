@@ -52,6 +52,14 @@ def stopped_outcomes(runs: DataFrame, stage: str) -> DataFrame:
     )
 
 
+def retracted_outcomes(snapshots: DataFrame, audit: DataFrame, issue: str) -> DataFrame:
+    """Outcomes for published runs that a person has failed for ``issue``, after the rules passed them."""
+    sizes = snapshots.groupBy("ds").agg(F.count("*").alias("n_rows"))
+    return sizes.join(audit.select("ds", "landed_rows"), "ds", "left").withColumns(
+        {"stopped_at": F.lit(QUALITY), "qc_passed": F.lit(False), "qc_issues": F.array(F.lit(issue))}
+    )
+
+
 def load_failed(outcomes: DataFrame) -> DataFrame:
     """The outcomes if the state table could not be written: no run got past the load."""
     return outcomes.withColumn("stopped_at", F.coalesce("stopped_at", F.lit(LOAD)))

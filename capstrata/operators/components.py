@@ -4,25 +4,12 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of passes grows with the logarithm of a chain's length, and the edges never multiply.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capstrata.operators.groups import with_group_summary
 from capstrata.sources.scratch import materialize
 
-_SALTS = 256
-
-
-def with_group_summary(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
-    """Attach aggregates of its ``key`` group to every row, even if one group holds most rows.
-
-    The rows of a group are spread over salts by ``spread_by``. Its summary is copied once for each
-    salt that the group really uses, so small groups cost nothing extra.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    summaries = salted.groupBy(key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
-    copies = summaries.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
 
 def component_roots(links: DataFrame) -> DataFrame:
     """(node, root) for undirected ``links`` (a, b), where root is the component's least node.

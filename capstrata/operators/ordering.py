@@ -36,9 +36,12 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return ordered.withColumn("_slice", F.spark_partition_id())
 
 
-def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of ``in_slices`` from 1 within each group, in the order that they stand in."""
-    numbered = materialize(sliced.withColumn("_serial", F.monotonically_increasing_id()))
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's position from 1 within its group, like ``row_number`` but without a window.
+
+    The result lies in sorted slices, so it can be written by date without another shuffle.
+    """
+    numbered = materialize(in_slices(rows, keys, order).withColumn("_serial", F.monotonically_increasing_id()))
     slices = numbered.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shift = _total_before("_rows", keys) - F.col("_first") + 1
     shifts = pinned(slices.select(*keys, "_slice", shift.alias("_shift")))
@@ -49,14 +52,6 @@ def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFram
     )
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Add each row's position from 1 within its group, like ``row_number`` but without a window.
-
-    The result lies in sorted slices, so it can be written by date without another shuffle.
-    """
-    return number_slices(in_slices(rows, keys, order), keys, name)
-
-
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Mapping[str, str]
 ) -> DataFrame:

@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.functions.json_text import array_elements
-from capstrata.operators.ordering import first_rows, in_slices, number_slices
+from capstrata.functions.json_text import array_elements, array_length
+from capstrata.operators.ordering import first_rows, with_running_totals
 
 HTTP_OK = 200
 
+_RESPONSE_KEY = ["ds", "page", "response_id"]
+
 
 def with_element_counts(responses: DataFrame) -> DataFrame:
     """Add ``n_elements``: the length of a usable response's array, and null for any other.
 
     A response is usable if its status is 200 and its body is one complete JSON array.
     """
-    elements = array_elements(F.when(F.col("http_status") == HTTP_OK, F.col("body")))
-    return responses.withColumn("n_elements", F.array_size(elements))
+    return responses.withColumn("n_elements", F.when(F.col("http_status") == HTTP_OK, array_length(F.col("body"))))
 
 
 def is_usable() -> Column:
@@ -39,13 +40,22 @@ def explode_elements(arrays: DataFrame, column: str) -> DataFrame:
 
     Text that is not one complete array gives a single row whose ``record`` is null.
     """
-    elements = F.coalesce(array_elements(F.col(column)), F.array(F.lit(None).cast("variant")))
-    exploded = arrays.select("*", F.posexplode(elements).alias("pos", "element"))
-    return exploded.withColumn("record", F.to_json("element")).drop(column, "element")
+    elements = F.coalesce(array_elements(F.col(column)), F.array(F.lit(None).cast("string")))
+    return arrays.select("*", F.posexplode(elements).alias("pos", "record")).drop(column)
+
 
+def pages_to_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every element of the chosen ``pages``, unchecked, with ``src_pos`` counting from 0 through its run.
 
-def pages_to_records(pages: DataFrame) -> DataFrame:
-    """Every element of the pages, unchecked, with ``src_pos`` counting from 0 through its run."""
-    in_order = in_slices(pages.select("ds", "page", "body"), ["ds"], [F.col("page")])
-    numbered = number_slices(explode_elements(in_order, "body"), ["ds"], "number")
-    return numbered.select("ds", (F.col("number") - 1).alias("src_pos"), "page", "record")
+    Where a page starts follows from the lengths of the pages before it. That is settled without the
+    bodies, which are only then taken from ``responses`` and are never stored on the way. The result
+    lies in order of run and page.
+    """
+    running = with_running_totals(pages, ["ds"], [F.col("page")], {"elements_so_far": "n_elements"})
+    starts = running.select(*_RESPONSE_KEY, (F.col("elements_so_far") - F.col("n_elements")).alias("start"))
+    answered = responses.where(F.col("http_status") == HTTP_OK).select(*_RESPONSE_KEY, "body")
+    bodies = first_rows(answered, _RESPONSE_KEY, [F.col("response_id")]).join(starts, _RESPONSE_KEY)
+    in_order = bodies.repartitionByRange("ds", "page").sortWithinPartitions("ds", "page")
+    return explode_elements(in_order, "body").select(
+        "ds", (F.col("start") + F.col("pos")).alias("src_pos"), "page", "record"
+    )

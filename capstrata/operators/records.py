@@ -1,55 +1,68 @@
 """From landed JSON text to typed columns, and the gate that a run must pass before it is used."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.functions.json_text import is_object, json_type, object_fields
+from capstrata.functions.json_text import (
+    holds_string,
+    holds_value,
+    must_be_string,
+    typed_fields,
+    variant_fields,
+    was_read_whole,
+)
 from capstrata.functions.labels import names_where
 from capstrata.functions.times import parse_instant
-from capstrata.schemas import DOUBLE, RECORD_FIELDS, STRING
+from capstrata.schemas import RECORD_FIELDS, STRING
 from capstrata.settings import REQUIRED_KEYS
 
-_JSON_TYPES = {STRING: "string", DOUBLE: "number"}
+_TEXT_KEYS = ("id", "symbol", "name")
 
 
 def parse_records(records: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
-    """Replace the ``record`` text by its typed fields, parsing it once and coercing nothing.
+    """Replace the ``record`` text by its typed fields, coercing nothing.
 
     Three more columns say what was wrong. ``is_object`` is false for any other JSON value.
     ``bad_fields`` lists the keys whose value has the wrong type or is no valid time; such values
     become null. ``missing`` lists the ``required`` keys that are absent, which a null value is not.
+
+    The values come from one typed reading. Only the records that it leaves in doubt are read again,
+    as variants, to see what was really sent.
     """
     carried = [name for name in records.columns if name != "record"]
-    fields = F.col("_fields")
-    keys = dict.fromkeys([*RECORD_FIELDS.names, *required])
-    parsed = records.select(*carried, object_fields(F.col("record"), keys).alias("_fields"))
-    typed = parsed.withColumns({f"_{key}_type": json_type(fields[key]) for key in RECORD_FIELDS.names})
-
-    def if_rightly_typed(key: str) -> Column:
-        kind = RECORD_FIELDS[key].dataType
-        return F.when(F.col(f"_{key}_type") == _JSON_TYPES[kind], fields[key].try_cast(kind))
-
-    time_text = F.col("last_updated")
-    valued = typed.withColumns({key: if_rightly_typed(key) for key in RECORD_FIELDS.names})
-    valued = valued.withColumn("last_updated", F.when(parse_instant(time_text).isNotNull(), time_text))
-    refused = {
-        key: (F.col(f"_{key}_type") != "null") & F.col(key).isNull()
-        for key in sorted(RECORD_FIELDS.names)
+    types = dict.fromkeys(required, STRING) | {field.name: field.dataType for field in RECORD_FIELDS}
+    typed, sent, in_doubt = F.col("_typed"), F.col("_sent"), F.col("_in_doubt")
+    read = (
+        records.withColumn("_typed", typed_fields(F.col("record"), types))
+        .withColumn("_in_doubt", ~_is_beyond_doubt(typed, required))
+        .withColumn("_sent", F.when(in_doubt, variant_fields(F.col("record"), types)))
+    )
+    is_object = ~in_doubt | was_read_whole(sent)
+    # Nothing but a string can spell a valid time, and a typed reading takes nothing else for a number.
+    is_sound = {
+        **{key: ~in_doubt | holds_string(sent[key]) for key in _TEXT_KEYS},
+        "last_updated": parse_instant(typed["last_updated"]).isNotNull(),
     }
-    return valued.select(
+    values = {key: F.when(is_sound.get(key, is_object), typed[key]) for key in RECORD_FIELDS.names}
+    refused = {key: F.col(key).isNull() & (typed[key].isNotNull() | holds_value(sent[key])) for key in sorted(values)}
+    return read.withColumns(values).select(
         *carried,
-        is_object(fields).alias("is_object"),
-        *RECORD_FIELDS.names,
-        F.when(is_object(fields), names_where(refused)).alias("bad_fields"),
-        missing_json_keys(fields, required).alias("missing"),
+        is_object.alias("is_object"),
+        *values,
+        F.when(is_object, names_where(refused)).alias("bad_fields"),
+        names_where({key: in_doubt & sent[key].isNull() for key in sorted(required)}).alias("missing"),
     )
 
 
-def missing_json_keys(fields: Column, required: Sequence[str]) -> Column:
-    """The ``required`` keys that a parsed record lacks, sorted. A non-object lacks them all."""
-    return names_where({key: fields[key].isNull() for key in sorted(required)})
+def _is_beyond_doubt(typed: Column, required: Sequence[str]) -> Column:
+    """Whether a typed reading proves that all required keys are there and that no text was coerced."""
+    present = [typed[key].isNotNull() for key in required]
+    uncoerced = [typed[key].isNull() | must_be_string(typed[key]) for key in _TEXT_KEYS]
+    return reduce(and_, [was_read_whole(typed), *present, *uncoerced])
 
 
 def is_well_formed() -> Column:

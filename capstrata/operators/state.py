@@ -12,7 +12,7 @@ from capstrata.functions.numbers import overflows, to_decimal
 from capstrata.functions.times import clock_instant, from_utc_time, parse_instant
 from capstrata.operators.ordering import first_rows
 from capstrata.operators.runs import distinct_runs, except_runs
-from capstrata.schemas import STATE_DECIMALS, STATE_NOT_NULL, STATE_TEXT_LIMITS
+from capstrata.schemas import STATE, STATE_DECIMALS, STATE_NOT_NULL, STATE_TEXT_LIMITS, conform
 
 
 def _constraints(rows: DataFrame) -> list[tuple[str, str, Column]]:
@@ -92,3 +92,23 @@ def upsert_state(
 
     joined = state.alias("stored").join(loaded, F.col("stored.id") == F.col("loaded.id"), "full")
     return joined.select(*(merged(name).alias(name) for name in state.columns))
+
+
+def last_written_by(state: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The stored rows that still hold what the runs in ``snapshots`` loaded."""
+    return state.join(snapshots, ["id", "etl_run_id"], "left_semi")
+
+
+def undo_writes(state: DataFrame, undone: DataFrame, others: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The state with each of its ``undone`` rows put back to what the asset would hold without it.
+
+    That is the asset's last row among the ``others`` that were loaded, or else its row in the
+    ``baseline`` from before all loads. An asset with neither leaves the table.
+    """
+    assets = undone.select("id", "inserted_at")
+    fallback = cast_to_state_types(latest_per_asset(others.join(assets, "id", "left_semi")))
+    candidates = conform(fallback, STATE).withColumn("is_loaded", F.lit(True)).unionByName(
+        baseline.withColumn("is_loaded", F.lit(False))
+    )
+    restored = first_rows(candidates.drop("inserted_at").join(assets, "id"), ["id"], [F.desc("is_loaded")])
+    return state.join(assets, "id", "left_anti").unionByName(restored.drop("is_loaded"))

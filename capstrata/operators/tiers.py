@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.functions.labels import tier_of
-from capstrata.operators.cleaning import clean_quotes, clean_rows, is_complete, normalise_quotes
+from capstrata.operators.cleaning import clean_rows, drop_incomplete_rows, is_complete, kept_quotes, normalise_quotes
 from capstrata.operators.ordering import top_rows, with_position
 from capstrata.operators.runs import with_run_facts
 from capstrata.settings import DEFAULT_RULES, HIGHCAP, HIGHCAP_THRESHOLD, MOST_TRADED, Rules
@@ -73,14 +73,13 @@ def volume_rank_before_clean(labelled: DataFrame) -> DataFrame:
 
 def highcap_snapshot(quotes: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The high tier, cleaned, labelled and ranked, in the order of its ranks."""
-    cleaned = clean_quotes(quotes.where(is_highcap(rules.highcap_threshold)), now)
-    ranked = volume_rank(cleaned, within=["ds"]).withColumn("subset", F.lit(HIGHCAP))
-    return ranked.sortWithinPartitions("ds", "volume_rank")
+    ranked = volume_rank(kept_quotes(quotes.where(is_highcap(rules.highcap_threshold))), within=["ds"])
+    return clean_rows(ranked.sortWithinPartitions("ds", "volume_rank"), now).withColumn("subset", F.lit(HIGHCAP))
 
 
 def lowcap_snapshot(quotes: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The low tier, cleaned and in order of volume. It is staged without label and rank."""
-    return sort_by_volume(clean_quotes(quotes.where(is_lowcap(rules.highcap_threshold)), now))
+    return clean_rows(sort_by_volume(kept_quotes(quotes.where(is_lowcap(rules.highcap_threshold)))), now)
 
 
 def union_subsets(high: DataFrame, low: DataFrame) -> DataFrame:
@@ -96,9 +95,12 @@ def listed_quotes(quotes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def merged_snapshot(listed: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Both tiers of the listed quotes in one pass: high rows by rank, then low rows by volume."""
-    labelled = label_subset(clean_rows(listed, now), rules.highcap_threshold).drop("bad_time")
-    ranked = volume_rank(labelled).sortWithinPartitions("ds", "subset", "volume_rank")
+    """Both tiers of the listed quotes in one pass: high rows by rank, then low rows by volume.
+
+    Ranking reads its input twice, so times are parsed and lineage is added only after it.
+    """
+    labelled = label_subset(drop_incomplete_rows(listed), rules.highcap_threshold)
+    ranked = clean_rows(volume_rank(labelled).sortWithinPartitions("ds", "subset", "volume_rank"), now)
     if rules.label_lowcap:
         return ranked
     is_high = F.col("subset") == HIGHCAP

@@ -16,13 +16,15 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> Decision:
     """Store each run's full payload in the raw zone, unchecked and with every key.
 
     Each page is taken from its last usable response. A run with a page that has none is refused and
-    lands nothing, so an outage never replaces a payload that was landed before.
+    lands nothing, so an outage never replaces a payload that was landed before. The log is read
+    twice, so it must be a stored one.
     """
     with scratch_space(warehouse.spark):
-        pages = materialize(best_responses(with_element_counts(responses)))
+        pages = materialize(best_responses(with_element_counts(responses).drop("body")))
         checked = count_dead_pages(pages).withColumn("reason", F.lit("pages never arrived"))
         runs = refuse_faulty_runs(checked, warehouse.fetch_refusals)
-        records = pages_to_records(pages.where(on_dates(runs.accepted)))
+        accepted = on_dates(runs.accepted)
+        records = pages_to_records(pages.where(accepted), responses.where(accepted))
         warehouse.raw.replace(records, runs.accepted, presorted=True)
     return runs
 

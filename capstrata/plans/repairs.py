@@ -1,16 +1,20 @@
 """Repairs of data that the weekly load has already handled."""
 
+from collections.abc import Collection
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstrata.operators.audit import retracted_outcomes, run_audit
 from capstrata.operators.cleaning import is_kept, quote_time
 from capstrata.operators.ordering import first_rows
 from capstrata.operators.quality import delivery_verdict, has_bad_price
-from capstrata.operators.runs import dates_of, on_dates
+from capstrata.operators.runs import dates_of, on_dates, pinned
+from capstrata.operators.state import last_written_by, loadable_rows, undo_writes
 from capstrata.operators.tiers import is_lowcap, listed_quotes, merged_snapshot, volume_rank
+from capstrata.plans.routing import report_quarantine
 from capstrata.settings import DEFAULT_RULES, LOWCAP, Rules
 from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.versioned import VersionedTable
@@ -59,3 +63,31 @@ def salvage_runs(
         warehouse.processed.replace(snapshot, dates, presorted=True)
     warehouse.failed.clear(dates)
     warehouse.quarantine_issues.clear(dates)
+
+
+def retract_runs(
+    dates: Collection[date], warehouse: Warehouse, issue: str, baseline_version: int = 0
+) -> list[date]:
+    """Quarantine published runs that turned out to be wrong, undo their load, and return their dates.
+
+    Only assets whose stored row came from these runs change. Each falls back to its last row in the
+    other published runs that keep the table's limits, or else to ``baseline_version``, the table as
+    it was before any run of the zone was loaded. The runs leave the processed zone last of all, so a
+    start that was stopped can be repeated.
+    """
+    processed, state = warehouse.processed, warehouse.state
+    outcomes = pinned(retracted_outcomes(processed.read(dates), warehouse.audit.read(dates), issue))
+    retracted = dates_of(outcomes)
+    if not retracted:
+        return []
+    if state.versions():
+        with scratch_space(warehouse.spark):
+            undone = materialize(last_written_by(state.read(), processed.read(retracted)))
+            others = loadable_rows(processed.read(set(processed.dates()) - set(retracted)))
+            state.commit(undo_writes(state.read(), undone, others, state.read(baseline_version)))
+    warehouse.failed.replace(processed.read(retracted))
+    report_quarantine(outcomes, warehouse, retracted)
+    warehouse.audit.replace(run_audit(outcomes))
+    warehouse.summaries.clear(retracted)
+    processed.clear(retracted)
+    return retracted

@@ -19,8 +19,9 @@ from capstrata.operators.runs import dates_of, distinct_runs, on_dates, pinned,
 from capstrata.operators.tiers import listed_quotes, merged_snapshot
 from capstrata.plans.extraction import land_responses
 from capstrata.plans.routing import report_quarantine, write_zones
-from capstrata.plans.state_load import commit_upsert
+from capstrata.plans.state_load import commit_upsert, upsert_database
 from capstrata.settings import DEFAULT_RULES, Rules
+from capstrata.sources.database import DatabaseTable
 from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.warehouse import Warehouse
 
@@ -68,11 +69,13 @@ def weekly_load(
     now: datetime,
     rules: Rules = DEFAULT_RULES,
     runs: DataFrame | None = None,
+    database: DatabaseTable | None = None,
 ) -> None:
     """Run the whole load for landed ``records`` (ds, src_pos, record), stamping rows with ``now``.
 
     ``runs`` names the runs that this start answers for; one without records is an empty delivery
-    and fails the gate. The audit is written even if a step raises, and then names that step.
+    and fails the gate. With ``database``, the runs are upserted there as well, before the warehouse's
+    own table moves on. The audit is written even if a step raises, and then names that step.
     """
     started = distinct_runs(records) if runs is None else distinct_runs(records).union(runs.select("ds"))
     outcomes = audit.stopped_outcomes(started, audit.TRANSFORM)
@@ -81,22 +84,33 @@ def weekly_load(
             parsed = materialize(parse_records(records, rules.required_keys))
             published = publish_parsed(parsed, warehouse, now, rules, runs)
             outcomes = audit.load_failed(published)
-            commit_upsert(warehouse.processed.read(loadable_dates(published)), warehouse.state, now)
+            loadable = warehouse.processed.read(loadable_dates(published))
+            if database is not None:
+                upsert_database(loadable, database, now)
+            commit_upsert(loadable, warehouse.state, now)
             outcomes = published
         finally:
             warehouse.audit.replace(audit.run_audit(outcomes))
 
 
 def load_landed_runs(
-    dates: Collection[date], warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES
+    dates: Collection[date],
+    warehouse: Warehouse,
+    now: datetime,
+    rules: Rules = DEFAULT_RULES,
+    database: DatabaseTable | None = None,
 ) -> None:
     """Run the load for dates of the raw zone, without calling the service again."""
     records = warehouse.raw.read(dates).drop("page")
-    weekly_load(records, warehouse, now, rules, runs_on(warehouse.spark, dates))
+    weekly_load(records, warehouse, now, rules, runs_on(warehouse.spark, dates), database)
 
 
 def land_and_load(
-    responses: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES
+    responses: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+    rules: Rules = DEFAULT_RULES,
+    database: DatabaseTable | None = None,
 ) -> None:
     """The load including extraction. A run that cannot be landed gets only its audit row."""
     unfetched = distinct_runs(responses)
@@ -105,4 +119,4 @@ def land_and_load(
         unfetched = runs_on(warehouse.spark, landing.refused)
     finally:
         warehouse.audit.replace(audit.run_audit(audit.stopped_outcomes(unfetched, audit.EXTRACT)))
-    load_landed_runs(landing.accepted, warehouse, now, rules)
+    load_landed_runs(landing.accepted, warehouse, now, rules, database)

@@ -17,7 +17,7 @@ def extract_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     land_responses(read_input(spark, data_dir, "api_pages"), warehouse)
     raw = warehouse.raw.read().withColumn("text", F.col("record"))
     key_count = F.array_size(F.json_object_keys("text"))
-    return parse_records(raw).select(
+    return parse_records(raw, required=()).select(
         "ds", "src_pos", "page", "id", key_count.alias("key_count"), F.col("text").alias("record")
     )
 

@@ -5,12 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capstrata.plans.repairs import retract_runs
 from capstrata.plans.state_load import load_database, load_quotes, load_snapshots
 from capstrata.plans.weekly_load import land_and_load, weekly_load
 from capstrata.queries.trial import TRIAL_TIME, seeded_warehouse, trial_warehouse
 from capstrata.reports import state
 from capstrata.sources.database import DatabaseTable
 from capstrata.sources.inputs import read_input
+from capstrata.sources.scratch import is_local
 
 
 def market_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,15 @@ def rerun_reload_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.state.read().drop("api_last_updated", "volume_rank", "subset")
 
 
+def retract_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the published runs, take the newest loaded one back, and return the state table."""
+    warehouse = seeded_warehouse(spark, data_dir)
+    warehouse.processed.replace(read_input(spark, data_dir, "published_snapshots"))
+    loaded = load_snapshots(warehouse.processed.read(), warehouse, TRIAL_TIME).accepted
+    retract_runs(loaded[-1:], warehouse, "retracted in a trial")
+    return warehouse.state.read()
+
+
 def database_upsert(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str = "asset_state"
 ) -> DataFrame:
@@ -60,7 +71,7 @@ def database_upsert(
     new in-memory Derby database is used, which only this process sees: that works in a local
     session, but a cluster needs a database that its executors can reach.
     """
-    if url is None and not spark.sparkContext.master.startswith("local"):
+    if url is None and not is_local(spark):
         raise ValueError("on a cluster, pass the url of a database that the executors can reach")
     target = DatabaseTable(spark, url or f"jdbc:derby:memory:trial_{uuid4().hex};create=true", table)
     if target.create_if_absent():
@@ -75,6 +86,12 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.change_feed(read_input(spark, data_dir, "asset_state"), snapshots)
 
 
+def state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets on which the state table and the published runs disagree, and in what way."""
+    snapshots = read_input(spark, data_dir, "published_snapshots")
+    return state.disagreements(read_input(spark, data_dir, "asset_state"), snapshots)
+
+
 def stale_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state rows of assets that the newest run no longer lists."""
     snapshots = read_input(spark, data_dir, "published_snapshots")

@@ -53,6 +53,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.numeric_profile(read_input(spark, data_dir, "market_quotes"))
 
 
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and numeric field: how far its distribution has moved since the run before."""
+    return deliveries.drift_between_runs(read_input(spark, data_dir, "market_quotes"))
+
+
 def rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the second delivery of a date adds, removes and changes."""
     first, rerun = (read_input(spark, data_dir, table) for table in ("market_quotes", "rerun_quotes"))
@@ -74,6 +79,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.isolated_price_jumps(read_input(spark, data_dir, "published_snapshots"))
 
 
+def lookalike_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published ids that differ from another only in case or padding."""
+    return published.ids_spelled_alike(read_input(spark, data_dir, "published_snapshots"))
+
+
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that several assets of a run share, and the largest asset behind each."""
     return published.shared_tickers(read_input(spark, data_dir, "published_snapshots"))

@@ -3,15 +3,7 @@ loaded AS (SELECT ds, id, symbol, name, ${state_numbers}, subset, etl_run_id FRO
 stored AS (SELECT DATE '0001-01-01' AS ds, * FROM asset_state UNION ALL BY NAME SELECT * FROM loaded),
 feed AS (
     SELECT b.ds, b.id, a.id IS NULL AS is_new, a.etl_run_id AS prev_run_id,
-           list_filter([
-               CASE WHEN a.symbol IS DISTINCT FROM b.symbol THEN 'symbol' END,
-               CASE WHEN a.name IS DISTINCT FROM b.name THEN 'name' END,
-               CASE WHEN a.current_price IS DISTINCT FROM b.current_price THEN 'current_price' END,
-               CASE WHEN a.total_volume IS DISTINCT FROM b.total_volume THEN 'total_volume' END,
-               CASE WHEN a.market_cap IS DISTINCT FROM b.market_cap THEN 'market_cap' END,
-               CASE WHEN a.price_change_pct_24h IS DISTINCT FROM b.price_change_pct_24h THEN 'price_change_pct_24h' END,
-               CASE WHEN a.subset IS DISTINCT FROM b.subset THEN 'subset' END
-           ], lambda field: field IS NOT NULL AND a.id IS NOT NULL) AS changed
+           list_filter(${changed_fields}, lambda field: field IS NOT NULL AND a.id IS NOT NULL) AS changed
     FROM loaded b ASOF LEFT JOIN stored a ON b.id = a.id AND b.ds > a.ds
 )
 SELECT ds, id, CASE WHEN is_new THEN 'insert' WHEN len(changed) > 0 THEN 'update' ELSE 'unchanged' END AS action,

@@ -1,10 +1,10 @@
 """What is wrong with a delivery of parsed quotes, and where its rows go."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstrata.functions.labels import differing_fields, names_where, tier_of
-from capstrata.functions.numbers import nan_to_null
+from capstrata.functions.numbers import log_if_positive, nan_to_null
 from capstrata.operators.audit import load_verdict
 from capstrata.operators.cleaning import is_kept, kept_quotes, normalise_quotes
 from capstrata.operators.ordering import exact_median
@@ -107,6 +107,50 @@ def numeric_profile(quotes: DataFrame) -> DataFrame:
     return profile.join(exact_median(cells, keys, "value", "median_value"), keys, "left")
 
 
+def drift_between_runs(quotes: DataFrame) -> DataFrame:
+    """Per run and numeric field: how far its distribution has moved since the run before.
+
+    Values are binned by sign and power of ten, and missing ones have a bin of their own. ``distance``
+    is the share of rows that would have to change bins for the two runs to agree. ``size_ratio``
+    compares the geometric means of the magnitudes, which shows a change of unit or currency: a fault
+    that every quality rule lets through. A run has a bounded number of bins, whatever its size.
+    """
+    value = nan_to_null(F.col("sent"))
+    cells = quotes.unpivot("ds", list(_NUMBERS), "column_name", "sent").select(
+        "ds",
+        "column_name",
+        F.signum(value).cast("int").alias("sign"),
+        F.floor(F.log10(F.when(value != 0, F.abs(value)))).alias("decade"),
+        log_if_positive(F.abs(value)).alias("log_size"),
+    )
+    bins = cells.groupBy("ds", "column_name", "sign", "decade").agg(
+        F.count("*").alias("n_rows"), F.count("log_size").alias("n_sized"), F.sum("log_size").alias("log_sizes")
+    )
+    by_date = Window.partitionBy("column_name").orderBy("ds")
+    same_bin = Window.partitionBy("column_name", "sign", "decade").orderBy("ds")
+    shares = bins.withColumns(
+        {
+            "run_no": F.dense_rank().over(by_date),
+            "share": F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("column_name", "ds")),
+        }
+    )
+    was_filled = F.lag("run_no").over(same_bin) == F.col("run_no") - 1
+    share_before = F.when(was_filled, F.lag("share").over(same_bin)).otherwise(0.0)
+    runs = shares.withColumn("gain", F.col("share") - share_before).groupBy("ds", "column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.greatest("gain", F.lit(0.0))).alias("distance"),
+        F.try_divide(F.sum("log_sizes"), F.sum("n_sized")).alias("level"),
+    )
+    return runs.select(
+        "ds",
+        "column_name",
+        F.lag("ds").over(by_date).alias("prev_ds"),
+        "n_rows",
+        "distance",
+        F.exp(F.col("level") - F.lag("level").over(by_date)).alias("size_ratio"),
+    ).where(F.col("prev_ds").isNotNull())
+
+
 def delivery_diff(first: DataFrame, rerun: DataFrame) -> DataFrame:
     """The ids that a rerun adds, removes or changes against the first delivery of the same date.
 

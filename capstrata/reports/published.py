@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from capstrata.functions.times import parse_instant, utc_date
 from capstrata.operators.assets import following, identified, previous
+from capstrata.operators.groups import with_group_summary
 
 _FRIDAY = 4
 
@@ -57,6 +58,23 @@ def isolated_price_jumps(snapshots: DataFrame, factor: float = 5.0) -> DataFrame
     )
 
 
+def ids_spelled_alike(snapshots: DataFrame) -> DataFrame:
+    """The ids that differ from another only in case or padding, with the most published spelling.
+
+    The duplicate rule and the upsert compare ids exactly, so each spelling becomes an asset of its own.
+    """
+    seen = identified(snapshots).groupBy("id").agg(
+        F.count("*").alias("n_runs"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")
+    )
+    usual = F.min(F.struct((-F.col("n_runs")).alias("rank"), "id"))["id"]
+    folded = seen.withColumn("folded_id", F.lower(F.trim("id")))
+    summary = (F.count("*").alias("n_spellings"), usual.alias("usual_id"))
+    spellings = with_group_summary(folded, "folded_id", "id", *summary)
+    return spellings.where(F.col("n_spellings") > 1).select(
+        "id", "usual_id", "n_spellings", "n_runs", "first_ds", "last_ds"
+    )
+
+
 def shared_tickers(snapshots: DataFrame) -> DataFrame:
     """Tickers that several assets of a run use, ignoring case and padding, and the largest of them."""
     tickered = identified(snapshots).withColumn("ticker", F.lower(F.trim("symbol")))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capstrata.functions.json_text import json_type, object_entries, object_fields
+from capstrata.functions.json_text import json_type, object_entries, typed_fields
 from capstrata.functions.times import parse_instant
 from capstrata.operators.ordering import exact_median
 from capstrata.operators.pages import HTTP_OK, is_usable, with_element_counts
 from capstrata.operators.runs import with_run_facts
+from capstrata.schemas import STRING
 from capstrata.sources.scratch import materialize
 
 _HOUR = 3600
@@ -80,7 +81,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
 def quote_ages(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: how old its quotes were, in seconds, at the run's ``started_at``."""
     # No JSON value but a string can spell a valid time.
-    text = object_fields(F.col("record"), ["last_updated"])["last_updated"].try_cast("string")
+    text = typed_fields(F.col("record"), {"last_updated": STRING})["last_updated"]
     started = with_run_facts(records, runs.select("ds", "started_at"))
     micros = F.unix_micros("started_at") - F.unix_micros(parse_instant(F.col("text")))
     ages = materialize(started.withColumn("text", text).select("ds", (micros / 1e6).alias("age")))

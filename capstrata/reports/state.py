@@ -7,7 +7,7 @@ from capstrata.functions.labels import differing_fields
 from capstrata.functions.numbers import to_decimal
 from capstrata.operators.assets import previous
 from capstrata.operators.runs import run_calendar, with_run_facts
-from capstrata.operators.state import cast_to_state_types, loadable_rows
+from capstrata.operators.state import cast_to_state_types, latest_per_asset, loadable_rows
 from capstrata.schemas import STATE_DECIMALS
 
 _TRACKED = ("symbol", "name", *STATE_DECIMALS, "subset")
@@ -48,6 +48,34 @@ def change_feed(state: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def disagreements(state: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The assets whose stored row is not their last row among the runs that keep the table's limits.
+
+    ``finding`` is 'not_loaded' or 'unpublished' if one side lacks the asset, and 'altered' if both
+    name the same run but differ in values. Otherwise the table is 'behind' or 'ahead'; a load would
+    overwrite a row that is ahead with older values.
+    """
+    row = F.struct(*_TRACKED, "etl_run_id")
+    last_published = cast_to_state_types(latest_per_asset(loadable_rows(snapshots)))
+    paired = state.select("id", row.alias("stored")).join(last_published.select("id", row.alias("due")), "id", "full")
+    stored, due = F.col("stored"), F.col("due")
+    in_both = stored.isNotNull() & due.isNotNull()
+    finding = (
+        F.when(stored.isNull(), "not_loaded")
+        .when(due.isNull(), "unpublished")
+        .when(stored["etl_run_id"] == due["etl_run_id"], "altered")
+        .when(stored["etl_run_id"] > due["etl_run_id"], "ahead")
+        .otherwise("behind")
+    )
+    return paired.where(~stored.eqNullSafe(due)).select(
+        "id",
+        finding.alias("finding"),
+        stored["etl_run_id"].alias("stored_run_id"),
+        due["etl_run_id"].alias("published_run_id"),
+        F.when(in_both, differing_fields(stored, due, _TRACKED)).otherwise(F.array()).alias("differing"),
+    )
+
+
 def stale_rows(state: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The state rows whose asset is not in the newest run, which an upsert never removes."""
     sightings = snapshots.groupBy("id").agg(F.max("ds").alias("ds"))

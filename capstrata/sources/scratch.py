@@ -13,13 +13,18 @@ from capstrata.sources.filesystem import hadoop_path
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="capstrata-"))
     return context.getCheckpointDir()

@@ -17,14 +17,19 @@ def spark(tmp_path_factory):
     Partitions are never coalesced, so that small inputs are cut into slices as large ones are.
     """
     scratch = tmp_path_factory.mktemp("spark")
-    # The inputs are too small to repay the JVM's optimizing compiler.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby"
+    java_options = [
+        # The inputs are too small to repay the JVM's optimizing compiler or a concurrent collector.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        f"-Dderby.stream.error.file={scratch}/derby",
+    ]
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", " ".join(java_options))
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.sql.session.timeZone", "America/New_York")

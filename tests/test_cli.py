@@ -7,6 +7,7 @@ import pytest
 
 from capstrata import Warehouse, cli, schemas
 from capstrata.queries.catalog import all_queries
+from capstrata.sources.database import DatabaseTable
 from tests.builders import NOW, arrow_table, asset, by_key, quote_rows, record_rows, week
 from tests.compare import rows_of
 
@@ -31,7 +32,7 @@ def test_from_an_archive_to_the_tables(spark, warehouse, run, tmp_path):
     run("land-files", tmp_path / "archive")
     run("load", "--now", NOW.isoformat(), "--label-lowcap")
     run("summarise")
-    run("load-database", "--url", "jdbc:derby:memory:cli;create=true", "--date", week(0))
+    run("load-database", "--database", "jdbc:derby:memory:cli;create=true", "--date", week(0))
 
     state = by_key(warehouse.state.read())
     assert {id: (row["etl_run_id"], row["inserted_at"]) for id, row in state.items()} == {
@@ -45,16 +46,22 @@ def test_from_an_archive_to_the_tables(spark, warehouse, run, tmp_path):
     }
     assert spark.read.jdbc("jdbc:derby:memory:cli", "asset_state").count() == 2
 
+    run("retract", week(1), "--issue", "half the list is missing")
+    assert {row["etl_run_id"] for row in by_key(warehouse.state.read()).values()} == {"2026-01-02"}
+
 
 def test_the_weekly_command_fetches_and_loads(spark, warehouse, run, tmp_path):
     # A file address keeps the query as part of its name.
     listing = "list?vs_currency=usd&order=volume_desc&price_change_percentage=24h&per_page=50&page=1"
     (tmp_path / listing).write_text(json.dumps(RUN))
     elsewhere = f"state={tmp_path / 'elsewhere'}"
-    run("weekly", "--url", (tmp_path / "list").as_uri(), "--now", NOW.isoformat(), "--location", elsewhere)
+    targets = ["--location", elsewhere, "--database", "jdbc:derby:memory:weekly;create=true"]
+    run("weekly", "--url", (tmp_path / "list").as_uri(), "--now", NOW.isoformat(), *targets)
 
     assert rows_of(warehouse.audit.read()) == [(week(0), "LOADED", (), None, 2, None, "processed", 2, 2)]
-    assert Warehouse(spark, warehouse.root, state=str(tmp_path / "elsewhere")).state.read().count() == 2
+    state = Warehouse(spark, warehouse.root, state=str(tmp_path / "elsewhere")).state.read()
+    assert sorted(by_key(state)) == ["big", "small"]
+    assert rows_of(DatabaseTable(spark, "jdbc:derby:memory:weekly", "asset_state").read()) == rows_of(state)
 
 
 def test_the_steps_can_be_started_one_by_one(spark, warehouse, run, tmp_path):

@@ -6,7 +6,8 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from capstrata.operators.components import component_roots, with_group_summary
+from capstrata.operators.components import component_roots
+from capstrata.operators.groups import with_group_summary
 from tests.builders import by_key, frame
 
 

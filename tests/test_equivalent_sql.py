@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must agree with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from capstrata.queries.catalog import all_queries
@@ -7,10 +9,25 @@ from capstrata.queries.equivalent_sql import equivalent_sql, queries_with_sql
 from tests.compare import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. They run side by side, as one leaves most cores idle."""
+
+    def result(name, data_dir):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(result, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["hostile_dir", "sample_dir"])
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(equivalent_sql(name), data_dir)
+def test_query_agrees_with_its_sql(request, results, name, tables):
+    expected = run_sql(equivalent_sql(name), request.getfixturevalue(tables))
     assert expected.num_rows > 0
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)

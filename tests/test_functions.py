@@ -86,19 +86,27 @@ def test_percentages_round_exact_ties_to_even(spark):
 def test_arrays_must_be_complete_and_alone(spark):
     # Made-up bodies, most of them corrupted on purpose.
     arrays = ["[]", " [\n 1,\n null ]\n", '["{\\"a\\": 1}", {"a": null, "b": [1e-7, "\\u00e9"]}, true, "null"]']
+    arrays += ['[{"b": "\\ud83d\\ude00\\n", "a": {}}, null, {}]', '[{}, "{}"]', '[{}, ""]', "[{}, [{}]]"]
+    arrays += ['[{"_seal": 1}, {"_seal": "x", "_unparsed": 2}]', '[{"n": 123456789012345678901234567890}]']
     others = [None, "", "[1", "[1,]", "[1] x", "[1]]", "[1][2]", "[1],[2]", "[1],7]", "['a']", "[NaN]", '"[]"', "{}"]
+    others += ["null", "[{}", "[{},]", "[{}] x", "[{}],[{}]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": "line\nbreak"}]']
+    others += ['[{}],[{"_seal":1}]]}', '[{}]],"other":[[{}]', '[{"a": tru}]']
 
-    def texts(x):
-        return F.transform(json_text.array_elements(x), lambda element: F.to_json(element))
-
-    found = evaluate(spark, texts, arrays + others, "string")
+    found = evaluate(spark, json_text.array_elements, arrays + others, "string")
     assert [list(map(json.loads, elements)) for elements in found[: len(arrays)]] == list(map(json.loads, arrays))
     assert found[len(arrays) :] == [None] * len(others)
+    lengths = [len(json.loads(text)) for text in arrays] + [None] * len(others)
+    assert evaluate(spark, json_text.array_length, arrays + others, "string") == lengths
+
+
+def test_the_median_of_an_array(spark):
+    arrays = [[], [3.0], [4.0, 1.0], [9.0, -1.0, 2.0], [5.0, 5.0, 1.0, 8.0]]
+    assert evaluate(spark, numbers.array_median, arrays, "array<double>") == [None, 3.0, 2.5, 2.0, 5.0]
 
 
 def test_json_types_tell_absent_from_null(spark):
     values = {'"1"': "string", "1": "number", "1.5": "number", "1e300": "number", "false": "boolean", "null": "null"}
     values |= {'{"k": 1}': "object", "[]": "array"}
     texts = [f'{{"k": {value}}}' for value in values] + ['{"K": 1, "other": {"k": 1}}']
-    found = evaluate(spark, lambda x: json_text.json_type(json_text.object_fields(x, ["k"])["k"]), texts, "string")
+    found = evaluate(spark, lambda x: json_text.json_type(json_text.variant_fields(x, ["k"])["k"]), texts, "string")
     assert found == [*values.values(), None]

@@ -1,6 +1,7 @@
 """What the staging, merging, loading, backfill and repair jobs leave behind, besides their results."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,11 @@ import pytest
 from capstrata import Warehouse, schemas
 from capstrata.plans import backfill as backfill_job
 from capstrata.plans.backfill import backfill, backfill_progress
-from capstrata.plans.repairs import relabel_lowcap, salvage_runs
+from capstrata.plans.repairs import relabel_lowcap, retract_runs, salvage_runs
 from capstrata.plans.routing import merge_tiers, publish_quotes
 from capstrata.plans.staging import stage_highcap, stage_lowcap
 from capstrata.plans.state_load import load_quotes, load_snapshots
+from capstrata.plans.summaries import summarise_snapshots
 from capstrata.sources.versioned import VersionedTable
 from tests.builders import NOW, asset, by_key, published, quotes, snapshots, week
 from tests.compare import rows_of
@@ -112,6 +114,30 @@ def test_a_salvaged_run_leaves_quarantine_and_accounts_for_every_row(spark, ware
     assert warehouse.quarantine_issues.read().isEmpty()
 
 
+def test_a_retracted_run_leaves_no_trace_but_its_quarantine(spark, warehouse):
+    load_snapshots(snapshots(spark, [published(week(-9), "older", 1.0)]), warehouse, NOW)
+    baseline = warehouse.state.versions()[-1]
+    listed = {0: ["listed", "bystander"], 1: ["listed", "older", "phantom", "mended"], 2: ["mended"]}
+    history = [published(week(n), id, price=10.0 + n) for n, ids in listed.items() for id in ids]
+    warehouse.processed.replace(snapshots(spark, history))
+    summarise_snapshots(warehouse.processed.read(), warehouse)
+    later = NOW + timedelta(days=1)
+    load_snapshots(warehouse.processed.read(), warehouse, later)
+
+    assert retract_runs([week(1), week(7)], warehouse, "prices in cents", baseline) == [week(1)]
+    assert retract_runs([week(1)], warehouse, "prices in cents", baseline) == []
+
+    assert set(rows_of(warehouse.state.read().select("id", "current_price", "inserted_at"))) == {
+        ("listed", 10, later), ("bystander", 10, later), ("older", 1, NOW), ("mended", 12, later)
+    }
+    assert set(rows_of(warehouse.both_zones().groupBy("ds", "zone").count())) == {
+        (week(0), "processed", 2), (week(1), "failed", 4), (week(2), "processed", 1)
+    }
+    assert set(by_key(warehouse.summaries.read(), "ds")) == {week(0), week(2)}
+    assert rows_of(warehouse.quarantine_issues.read()) == [(week(1), 1, "prices in cents", "failed", 4)]
+    assert rows_of(warehouse.audit.read().select("ds", "outcome", "loaded_rows")) == [(week(1), "QUARANTINED", 0)]
+
+
 def test_relabelling_touches_only_unlabelled_low_caps_and_is_repeatable(spark, tmp_path):
     history = [
         published(week(0), "high"),

@@ -48,8 +48,10 @@ def test_the_summary_reads_only_its_columns(spark, sample_dir):
 
 
 @pytest.mark.parametrize("query", [landing.parse_raw_records, landing.missing_required_keys, landing.raw_gate])
-def test_each_record_is_parsed_once(spark, sample_dir, query):
-    assert plan_of(query(spark, sample_dir)).count("from_json(") == 1
+def test_only_records_in_doubt_are_parsed_twice(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert plan.count("from_json(") == 2
+    assert len(re.findall(r"CASE WHEN _in_doubt#\d+ THEN from_json\(", plan)) == 1
 
 
 def test_ranking_puts_no_run_into_a_window(spark, sample_dir):
