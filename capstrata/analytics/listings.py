@@ -16,8 +16,8 @@ from capstrata.operators.components import component_roots
 from capstrata.operators.groups import with_group_summary
 from capstrata.operators.runs import run_calendar, with_run_facts
 from capstrata.operators.tiers import top_n_by_volume
+from capstrata.scratch import materialize
 from capstrata.settings import MOST_TRADED
-from capstrata.sources.scratch import materialize
 
 _ABSENT = "absent"
 

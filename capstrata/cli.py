@@ -19,12 +19,12 @@ from capstrata.operators.runs import on_dates, runs_on
 from capstrata.plans import extraction, repairs, routing, staging, state_load, summaries, weekly_load
 from capstrata.plans.backfill import backfill
 from capstrata.queries.catalog import all_queries
+from capstrata.scratch import scratch_space
 from capstrata.session import get_session
 from capstrata.settings import DEFAULT_RULES, Rules
 from capstrata.sources.database import DatabaseTable
 from capstrata.sources.inputs import stream_files
 from capstrata.sources.market_api import MarketService
-from capstrata.sources.scratch import scratch_space
 from capstrata.sources.versioned import VersionedTable
 from capstrata.sources.warehouse import Warehouse
 from capstrata.streaming.snapshot_load import start_snapshot_load

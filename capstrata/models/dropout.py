@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from capstrata.operators.assets import asset_history, following, history_so_far, identified, previous
 from capstrata.operators.runs import with_run_facts
 from capstrata.operators.tiers import volume_rank
-from capstrata.sources.scratch import materialize
+from capstrata.scratch import materialize
 
 # The edges between the bins of each feature. A null has a bin of its own.
 BIN_EDGES = {

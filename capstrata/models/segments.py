@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.operators.assets import identified
-from capstrata.sources.scratch import materialize
+from capstrata.scratch import materialize
 
 FEATURES = ("log_cap", "log_volume", "log_move")
 

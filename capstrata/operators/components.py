@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.operators.groups import with_group_summary
-from capstrata.sources.scratch import materialize
+from capstrata.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ A window partitioned by run sorts each run on a single core. Here the rows are r
 the group keys *and* the sort order, so that a large group is cut into consecutive slices of even
 size, and each slice learns what lies before it from a table of slice totals.
 
-That table has one row per slice of a group, at most groups + partitions in all, and is broadcast.
-The group keys must therefore be ``ds`` and, at most, labels from a fixed list.
+That table has one row per slice of a group, at most groups + partitions in all. It is broadcast
+after a check of its size, and joined like any other table if there are too many groups for that.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from capstrata.operators.runs import pinned
-from capstrata.sources.scratch import materialize
+from capstrata.scratch import materialize
 
 _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -58,7 +58,7 @@ def with_running_totals(
     """Add running sums up to and including each row; ``totals`` maps new names to summed columns."""
     sliced = materialize(in_slices(rows, keys, order))
     slices = sliced.groupBy(*keys, "_slice").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    carried = slices.select(*keys, "_slice", *(_total_before(name, keys).alias(name) for name in totals))
+    carried = pinned(slices.select(*keys, "_slice", *(_total_before(name, keys).alias(name) for name in totals)))
     so_far = _so_far([*keys, "_slice"], order)
     sums = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
     return _join_groups(sliced, carried, [*keys, "_slice"]).withColumns(sums).drop("_slice")
@@ -113,7 +113,7 @@ def exact_median(
         .groupBy(*keys, "_n", "_value")
         .agg(F.count("*").alias("_copies"))
     )
-    largest_group = max((group["_n"] for group in brackets.select("_n").collect()), default=0)
+    largest_group = brackets.agg(F.max(n)).first()[0] or 0
     if max(_SKETCH_ACCURACY, 3 * _BRACKET * largest_group) <= one_task_rows:
         running = counted.withColumn("_upto", F.sum("_copies").over(_so_far(keys, [value])))
     else:
@@ -133,8 +133,8 @@ def _total_before(column: str, keys: Sequence[str]) -> Column:
 
 
 def _join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Broadcast join in which null keys match, as they do in a grouping."""
+    """Join a ``pinned`` frame, by broadcast if it proved small. Null keys match, as in a grouping."""
     twins = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = rows.join(F.broadcast(per_group.withColumnsRenamed(twins)), same_group)
-    return joined.drop(*twins.values())
+    side = F.broadcast(per_group) if per_group.isLocal() else per_group
+    return rows.join(side.withColumnsRenamed(twins), same_group).drop(*twins.values())

@@ -30,9 +30,9 @@ def best_responses(counted: DataFrame) -> DataFrame:
     return first_rows(counted, ["ds", "page"], preference)
 
 
-def count_dead_pages(pages: DataFrame) -> DataFrame:
-    """Per run, from its best responses: ``n_faults``, the number of pages that never arrived."""
-    return pages.groupBy("ds").agg(F.count_if(~is_usable()).alias("n_faults"))
+def page_totals(pages: DataFrame) -> DataFrame:
+    """Per run, from its best responses: ``n_elements``, and as ``n_faults`` the pages that never arrived."""
+    return pages.groupBy("ds").agg(F.sum("n_elements").alias("n_elements"), F.count_if(~is_usable()).alias("n_faults"))
 
 
 def explode_elements(arrays: DataFrame, column: str) -> DataFrame:

@@ -13,6 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from capstrata.scratch import materialize
+
+# The most rows that a frame may bring into the plan.
+MAX_PINNED_ROWS = 250_000
+
 
 def distinct_runs(rows: DataFrame) -> DataFrame:
     """One row per ``ds`` that occurs."""
@@ -20,8 +25,15 @@ def distinct_runs(rows: DataFrame) -> DataFrame:
 
 
 def pinned(per_run: DataFrame) -> DataFrame:
-    """Compute a per-run frame once and keep its rows in the plan, where no executor can lose them."""
-    return per_run.sparkSession.createDataFrame(per_run.toArrow(), per_run.schema)
+    """Compute a per-run frame once and keep its rows in the plan, where no executor can lose them.
+
+    The size is checked, since a frame that is also keyed by labels is only as small as its data
+    allows. One that proves too large is stored instead, and is then not ``isLocal``.
+    """
+    held = per_run.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if held.num_rows > MAX_PINNED_ROWS:
+        return materialize(per_run)
+    return per_run.sparkSession.createDataFrame(held, per_run.schema)
 
 
 def dates_of(per_run: DataFrame) -> list[date]:
@@ -31,7 +43,7 @@ def dates_of(per_run: DataFrame) -> list[date]:
 
 def run_dates(rows: DataFrame) -> list[date]:
     """The dates that occur in a frame of any size, oldest first."""
-    return dates_of(distinct_runs(rows))
+    return dates_of(rows if rows.isLocal() else distinct_runs(rows))
 
 
 def runs_on(spark: SparkSession, dates: Iterable[date]) -> DataFrame:

@@ -10,8 +10,8 @@ from capstrata.functions.labels import tier_of
 from capstrata.operators.cleaning import clean_rows, drop_incomplete_rows, is_complete, kept_quotes, normalise_quotes
 from capstrata.operators.ordering import top_rows, with_position
 from capstrata.operators.runs import with_run_facts
+from capstrata.scratch import materialize
 from capstrata.settings import DEFAULT_RULES, HIGHCAP, HIGHCAP_THRESHOLD, MOST_TRADED, Rules
-from capstrata.sources.scratch import materialize
 
 
 def is_highcap(threshold: float = HIGHCAP_THRESHOLD) -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.operators.pages import best_responses, count_dead_pages, pages_to_records, with_element_counts
-from capstrata.operators.runs import dates_of, on_dates
+from capstrata.operators.pages import best_responses, page_totals, pages_to_records, with_element_counts
+from capstrata.operators.runs import dates_of, on_dates, pinned
 from capstrata.plans.refusals import Decision, refuse_faulty_runs
+from capstrata.scratch import materialize, scratch_space
 from capstrata.sources.array_files import files_as_responses, read_array_files
 from capstrata.sources.market_api import MarketService, fetch_pages, page_requests
-from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
@@ -21,11 +21,11 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> Decision:
     """
     with scratch_space(warehouse.spark):
         pages = materialize(best_responses(with_element_counts(responses).drop("body")))
-        checked = count_dead_pages(pages).withColumn("reason", F.lit("pages never arrived"))
-        runs = refuse_faulty_runs(checked, warehouse.fetch_refusals)
+        totals = pinned(page_totals(pages))
+        runs = refuse_faulty_runs(totals.withColumn("reason", F.lit("pages never arrived")), warehouse.fetch_refusals)
         accepted = on_dates(runs.accepted)
-        records = pages_to_records(pages.where(accepted), responses.where(accepted))
-        warehouse.raw.replace(records, runs.accepted, presorted=True)
+        warehouse.raw.replace(pages_to_records(pages.where(accepted), responses.where(accepted)))
+    warehouse.raw.clear(dates_of(totals.where(accepted & (F.col("n_elements") == 0))))
     return runs
 
 

@@ -15,8 +15,9 @@ from capstrata.operators.runs import dates_of, on_dates, pinned
 from capstrata.operators.state import last_written_by, loadable_rows, undo_writes
 from capstrata.operators.tiers import is_lowcap, listed_quotes, merged_snapshot, volume_rank
 from capstrata.plans.routing import report_quarantine
+from capstrata.scratch import materialize, scratch_space
 from capstrata.settings import DEFAULT_RULES, LOWCAP, Rules
-from capstrata.sources.scratch import materialize, scratch_space
+from capstrata.sources.dated import gathered
 from capstrata.sources.versioned import VersionedTable
 from capstrata.sources.warehouse import Warehouse
 
@@ -58,9 +59,9 @@ def salvage_runs(
         survivors = materialize(first_rows(held_back.where(fault.isNull()), ["ds", "id"], newest_first))
         removed = held_back.join(survivors, ["ds", "src_pos"], "left_anti")
         reason = F.coalesce(fault, F.lit("superseded"))
-        warehouse.salvage_removals.replace(removed.withColumn("reason", reason), dates)
+        warehouse.salvage_removals.replace(gathered(removed.withColumn("reason", reason)), dates)
         snapshot = merged_snapshot(survivors, now, replace(rules, label_lowcap=True))
-        warehouse.processed.replace(snapshot, dates, presorted=True)
+        warehouse.processed.replace(snapshot, dates)
     warehouse.failed.clear(dates)
     warehouse.quarantine_issues.clear(dates)
 

@@ -10,25 +10,18 @@ from pyspark.sql import functions as F
 from capstrata.operators.quality import delivery_verdict, quality_verdict, quarantine_issues, route_by_quality
 from capstrata.operators.runs import dates_of, pinned
 from capstrata.operators.tiers import listed_quotes, merged_snapshot, union_subsets
+from capstrata.scratch import scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
-from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def write_zones(
-    snapshot: DataFrame,
-    verdicts: DataFrame,
-    warehouse: Warehouse,
-    dates: Collection[date],
-    *,
-    presorted: bool = False,
-) -> None:
+def write_zones(snapshot: DataFrame, verdicts: DataFrame, warehouse: Warehouse, dates: Collection[date]) -> None:
     """Replace ``dates`` in both zones, so that a run whose verdict has turned leaves its old one."""
     passed, failed = route_by_quality(snapshot, verdicts)
-    warehouse.failed.replace(failed, dates, presorted=presorted)
-    warehouse.processed.replace(passed, dates, presorted=presorted)
+    warehouse.failed.replace(failed, dates)
+    warehouse.processed.replace(passed, dates)
 
 
 def report_quarantine(verdicts: DataFrame, warehouse: Warehouse, dates: Collection[date]) -> None:
@@ -40,7 +33,10 @@ def report_quarantine(verdicts: DataFrame, warehouse: Warehouse, dates: Collecti
 
 
 def merge_tiers(high: DataFrame, low: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Merge the staged tiers, judge each run on all its rows, route it and store its verdict."""
+    """Merge the staged tiers, judge each run on all its rows, route it and store its verdict.
+
+    Only the ids are shuffled, for the verdict. The rows go straight from their files to their zone.
+    """
     merged = union_subsets(high, low)
     verdicts = pinned(quality_verdict(merged, rules))
     dates = dates_of(verdicts)
@@ -61,6 +57,6 @@ def publish_quotes(
         verdicts = pinned(delivery_verdict(listed, rules))
         dates = dates_of(verdicts)
         snapshot = merged_snapshot(listed, now, rules).withColumn("delivery", F.lit(delivery))
-        write_zones(snapshot, verdicts, warehouse, dates, presorted=True)
+        write_zones(snapshot, verdicts, warehouse, dates)
     report_quarantine(verdicts, warehouse, dates)
     return verdicts

@@ -13,9 +13,9 @@ from capstrata.operators.cleaning import has_bad_time
 from capstrata.operators.runs import on_dates
 from capstrata.operators.tiers import highcap_snapshot, is_highcap, is_lowcap, lowcap_snapshot
 from capstrata.plans.refusals import refuse_faulty_runs
+from capstrata.scratch import scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
 from capstrata.sources.dated import RunTable
-from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
@@ -23,13 +23,13 @@ def stage_highcap(quotes: DataFrame, warehouse: Warehouse, now: datetime, rules:
     """Stage the high tier of every run by falling volume, labelled and ranked."""
     accepted, dates = _check_times(quotes, is_highcap(rules.highcap_threshold), warehouse.highcap_refusals)
     with scratch_space(warehouse.spark):
-        warehouse.highcap.replace(highcap_snapshot(accepted, now, rules), dates, presorted=True)
+        warehouse.highcap.replace(highcap_snapshot(accepted, now, rules), dates)
 
 
 def stage_lowcap(quotes: DataFrame, warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Stage the low tier of every run by falling volume."""
     accepted, dates = _check_times(quotes, is_lowcap(rules.highcap_threshold), warehouse.lowcap_refusals)
-    warehouse.lowcap.replace(lowcap_snapshot(accepted, now, rules), dates, presorted=True)
+    warehouse.lowcap.replace(lowcap_snapshot(accepted, now, rules), dates)
 
 
 def _check_times(quotes: DataFrame, in_tier: Column, refusals: RunTable) -> tuple[DataFrame, list[date]]:

@@ -12,8 +12,8 @@ from capstrata.operators.quality import delivery_verdict, route_by_quality
 from capstrata.operators.runs import dates_of, pinned
 from capstrata.operators.summary import subset_summary, summary_measures, with_record_count
 from capstrata.operators.tiers import label_subset, listed_quotes
+from capstrata.scratch import scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
-from capstrata.sources.scratch import scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
@@ -46,4 +46,4 @@ def summarise_run(spark: SparkSession, input_path: str, output_path: str) -> int
     run = spark.read.schema(schemas.RUN_FILES).parquet(input_path)
     summary = pinned(run.groupBy("subset").agg(*summary_measures()))
     summary.coalesce(1).write.parquet(output_path, mode="overwrite")
-    return sum(tier.coin_count for tier in summary.collect())
+    return summary.agg(F.sum("coin_count")).first()[0] or 0

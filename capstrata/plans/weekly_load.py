@@ -20,9 +20,9 @@ from capstrata.operators.tiers import listed_quotes, merged_snapshot
 from capstrata.plans.extraction import land_responses
 from capstrata.plans.routing import report_quarantine, write_zones
 from capstrata.plans.state_load import commit_upsert, upsert_database
+from capstrata.scratch import materialize, scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
 from capstrata.sources.database import DatabaseTable
-from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.warehouse import Warehouse
 
 
@@ -41,7 +41,7 @@ def publish_parsed(
     dates = dates_of(gate)
     listed = listed_quotes(parsed.where(on_dates(dates_of(gate.where("passed")))), rules)
     verdicts = pinned(audit.load_verdict(listed, rules))
-    write_zones(merged_snapshot(listed, now, rules), verdicts, warehouse, dates, presorted=True)
+    write_zones(merged_snapshot(listed, now, rules), verdicts, warehouse, dates)
     report_quarantine(verdicts, warehouse, dates)
     return pinned(audit.run_outcomes(gate, verdicts))
 

@@ -10,9 +10,9 @@ from capstrata.plans.state_load import load_database, load_quotes, load_snapshot
 from capstrata.plans.weekly_load import land_and_load, weekly_load
 from capstrata.queries.trial import TRIAL_TIME, seeded_warehouse, trial_warehouse
 from capstrata.reports import state
+from capstrata.scratch import is_local
 from capstrata.sources.database import DatabaseTable
 from capstrata.sources.inputs import read_input
-from capstrata.sources.scratch import is_local
 
 
 def market_etl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from capstrata.plans.routing import merge_tiers, publish_quotes
 from capstrata.plans.summaries import summarise_delivery, summarise_snapshots
 from capstrata.plans.weekly_load import publish_records
 from capstrata.queries.trial import TRIAL_TIME, trial_warehouse
+from capstrata.scratch import new_folder
 from capstrata.sources.inputs import read_input
-from capstrata.sources.scratch import new_folder
 from capstrata.sources.versioned import VersionedTable
 
 _DELIVERIES = {1: "market_quotes", 2: "rerun_quotes"}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capstrata.operators.summary import subset_summary
 from capstrata.queries.trial import TRIAL_TIME, seeded_warehouse
+from capstrata.scratch import new_folder
 from capstrata.sources.inputs import stream_input
-from capstrata.sources.scratch import new_folder
 from capstrata.streaming import aggregates
 from capstrata.streaming.monitor import start_quality_monitor, verdict_table
 from capstrata.streaming.pages import page_table, start_page_landing

@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from capstrata.scratch import new_folder
 from capstrata.sources.inputs import read_input
-from capstrata.sources.scratch import new_folder
 from capstrata.sources.warehouse import Warehouse
 
 # The clock of a trial run, fixed so that its result can be compared with an earlier one.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from capstrata.functions.times import parse_instant, utc_date
 from capstrata.operators.assets import following, identified, previous
 from capstrata.operators.groups import with_group_summary
+from capstrata.scratch import materialize
 
 _FRIDAY = 4
 
@@ -67,7 +68,7 @@ def ids_spelled_alike(snapshots: DataFrame) -> DataFrame:
         F.count("*").alias("n_runs"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")
     )
     usual = F.min(F.struct((-F.col("n_runs")).alias("rank"), "id"))["id"]
-    folded = seen.withColumn("folded_id", F.lower(F.trim("id")))
+    folded = materialize(seen.withColumn("folded_id", F.lower(F.trim("id"))))
     summary = (F.count("*").alias("n_spellings"), usual.alias("usual_id"))
     spellings = with_group_summary(folded, "folded_id", "id", *summary)
     return spellings.where(F.col("n_spellings") > 1).select(

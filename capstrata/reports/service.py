@@ -9,7 +9,7 @@ from capstrata.operators.ordering import exact_median
 from capstrata.operators.pages import HTTP_OK, is_usable, with_element_counts
 from capstrata.operators.runs import with_run_facts
 from capstrata.schemas import STRING
-from capstrata.sources.scratch import materialize
+from capstrata.scratch import materialize
 
 _HOUR = 3600
 _WEEK = 7 * 24 * _HOUR

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capstrata.sources.filesystem import hadoop_path
+from capstrata.filesystem import hadoop_path
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 

@@ -10,7 +10,7 @@ from capstrata import schemas
 from capstrata.operators.ordering import with_position
 from capstrata.operators.pages import HTTP_OK, explode_elements
 from capstrata.operators.records import is_well_formed, parse_records
-from capstrata.sources.scratch import materialize
+from capstrata.scratch import materialize
 
 _LAST_DATE_FOLDER = r".*[/=](\d{4}-\d\d-\d\d)/"
 

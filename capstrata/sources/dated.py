@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.operators.runs import dates_of, pinned, run_dates
-from capstrata.sources.filesystem import partition_values
+from capstrata.filesystem import partition_values
+from capstrata.operators.runs import pinned, run_dates
 from capstrata.sources.inputs import no_rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The rows laid out for writing: a small run in one file, a large one in many of even size."""
+    return rows.hint("rebalance", "ds")
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A plain partitioned table that any Parquet or JSON reader understands."""
@@ -42,20 +47,17 @@ class DatedTable:
         folders = [self.path_of(ds) for ds in sorted(wanted)]
         return reader.load(folders, self.file_format, mode="FAILFAST").select(self.schema.names)
 
-    def replace(
-        self, rows: DataFrame, dates: Collection[date] = (), *, presorted: bool = False
-    ) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Make ``rows`` the whole content of their dates, and leave all other dates alone.
 
         Any of ``dates`` for which there are no rows ends up empty, so that a rerun which keeps
-        nothing leaves nothing stale behind. ``presorted`` says that the rows are already grouped by
-        date and must keep their order; otherwise they are rebalanced, which gives a small run one
-        file and spreads a large one over many tasks.
+        nothing leaves nothing stale behind. Nothing is shuffled: rows keep their order, and each task
+        writes one file per date that it holds. Rows that lie scattered are best ``gathered`` first.
         """
         obsolete = set(self.dates()).intersection(dates)
         if obsolete:
             obsolete -= set(run_dates(rows))
-        self._write(rows, ["ds"], presorted)
+        self._write(rows, ["ds"])
         self.clear(obsolete)
 
     def clear(self, dates: Collection[date]) -> None:
@@ -66,23 +68,20 @@ class DatedTable:
         for ds in run_dates(self.read(dates)):
             nothing.write.save(self.path_of(ds), self.file_format, mode="overwrite")
 
-    def _write(self, rows: DataFrame, folders: list[str], presorted: bool = False) -> None:
-        rows = schemas.conform(rows, self.schema)
-        if not presorted:
-            rows = rows.hint("rebalance", "ds")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(folders)
-        writer.save(self.path, self.file_format, mode="overwrite")
+    def _write(self, rows: DataFrame, folders: list[str]) -> None:
+        writer = schemas.conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(folders).save(self.path, self.file_format, mode="overwrite")
 
 
 class RunTable(DatedTable):
     """A dated table with only a handful of rows per run, such as a log or a summary."""
 
-    def replace(self, rows: DataFrame, dates: Collection[date] = (), *, presorted: bool = True) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """As for any dated table. The rows are computed once, and their files written side by side."""
         held = pinned(schemas.conform(rows, self.schema))
-        filled = dates_of(held)
+        filled = run_dates(held)
         if filled:
-            self._write(held, ["ds"], presorted)
+            self._write(held, ["ds"])
         self.clear(set(dates).difference(filled))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
+from capstrata.filesystem import partition_values, touch
 from capstrata.operators.ordering import first_rows
-from capstrata.sources.filesystem import partition_values, touch
 from capstrata.sources.inputs import no_rows
 
 _MARKER = "_COMMITTED"
@@ -49,7 +49,7 @@ class VersionedTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         rows = schemas.conform(rows, self.schema)
-        writer = rows.hint("rebalance", "ds").write.partitionBy("ds") if self.by_date else rows.write
+        writer = rows.write.partitionBy("ds") if self.by_date else rows.write
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), "overwrite")
         touch(self.spark, f"{self._folder(version)}/{_MARKER}")
 

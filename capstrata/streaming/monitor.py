@@ -8,7 +8,7 @@ from capstrata import schemas
 from capstrata.operators.cleaning import is_kept, normalise_quotes
 from capstrata.operators.quality import has_bad_price
 from capstrata.schemas import BIGINT
-from capstrata.sources.dated import ArrivalLog, RunTable
+from capstrata.sources.dated import ArrivalLog, RunTable, gathered
 from capstrata.streaming.runner import start_stream
 
 _TALLY = schemas.columns(schemas.RUN, id=schemas.STRING, n_rows=BIGINT, kept_rows=BIGINT, bad_prices=BIGINT)
@@ -33,7 +33,8 @@ def start_quality_monitor(
     arrivals = ArrivalLog(verdicts.spark, f"{checkpoint}/arrivals", _TALLY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts.replace(_judge(arrivals.read(arrivals.record(_tally(batch), batch_id))))
+        touched = arrivals.record(gathered(_tally(batch)), batch_id)
+        verdicts.replace(_judge(arrivals.read(touched)))
 
     return start_stream(quotes, write_batch, checkpoint, interval)
 

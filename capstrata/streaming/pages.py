@@ -34,6 +34,7 @@ def start_page_landing(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counted = with_element_counts(batch).withColumn("body", F.when(is_usable(), F.col("body")))
-        pages.replace(chosen_pages(arrivals.read(arrivals.record(counted, batch_id))))
+        touched = arrivals.record(counted, batch_id)
+        pages.replace(chosen_pages(arrivals.read(touched)))
 
     return start_stream(responses, write_batch, checkpoint, interval)

@@ -13,9 +13,9 @@ from capstrata.operators.records import parse_records
 from capstrata.operators.runs import on_dates
 from capstrata.operators.state import upsert_state
 from capstrata.plans.weekly_load import loadable_dates, publish_parsed
+from capstrata.scratch import materialize, scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
 from capstrata.sources.dated import ArrivalLog
-from capstrata.sources.scratch import materialize, scratch_space
 from capstrata.sources.versioned import VersionedTable
 from capstrata.sources.warehouse import Warehouse
 from capstrata.streaming.runner import start_stream

@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from capstrata.operators import runs
 from capstrata.operators.ordering import (
     ONE_TASK_ROWS,
     exact_median,
@@ -89,6 +90,15 @@ def test_medians_are_exact(spark, rows, one_task_rows):
     }
 
 
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(runs.MAX_PINNED_ROWS, True), (3, False)])
+def test_slice_totals_are_broadcast_only_if_they_prove_few(spark, rows, monkeypatch, most_rows, is_broadcast):
+    monkeypatch.setattr(runs, "MAX_PINNED_ROWS", most_rows)
+    expected = {row["n"]: place for group in sorted_groups(rows).values() for place, row in enumerate(group, 1)}
+    placed = with_position(frame(spark, rows, SCHEMA), ["label"], order(), "place")
+    assert column_by_n(placed, "place") == expected
+    assert ("strategy=broadcast" in placed._jdf.queryExecution().optimizedPlan().toString()) == is_broadcast
+
+
 def test_no_rows_give_no_rows(spark):
     nothing = frame(spark, [], SCHEMA)
     assert with_position(nothing, ["label"], order(), "place").isEmpty()

@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from capstrata import Warehouse, schemas
+from capstrata.scratch import materialize, scratch_space, shared_folder
 from capstrata.sources.dated import ArrivalLog, DatedTable, RunTable
-from capstrata.sources.scratch import materialize, scratch_space, shared_folder
 from capstrata.sources.versioned import KeyedTable, VersionedTable
 from tests.builders import frame, week
 from tests.compare import rows_of
@@ -46,7 +46,7 @@ def test_a_failed_write_leaves_the_dates_as_they_were(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), SCHEMA)
     table.replace(dated(spark, (0, 1), (1, 2)))
     with pytest.raises(PySparkException):
-        table.replace(breaking(dated(spark, (0, -5), (0, 5))), [week(0), week(1)], presorted=True)
+        table.replace(breaking(dated(spark, (0, -5), (0, 5))), [week(0), week(1)])
     assert rows_of(table.read()) == [(week(0), 1), (week(1), 2)]
 
 
