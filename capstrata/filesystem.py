@@ -20,6 +20,16 @@ def partition_values(spark: SparkSession, root: str, column: str, holding: str =
     return [folder.removeprefix(f"{column}=") for folder in folders]
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether ``location`` is ``folder`` or lies under it, however the two are spelled."""
+
+    def qualified(spelling: str) -> str:
+        filesystem, path = hadoop_path(spark, spelling)
+        return filesystem.makeQualified(path).toString().rstrip("/") + "/"
+
+    return qualified(location).startswith(qualified(folder))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     filesystem, path = hadoop_path(spark, location)

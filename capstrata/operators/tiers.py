@@ -100,8 +100,8 @@ def merged_snapshot(listed: DataFrame, now: datetime, rules: Rules = DEFAULT_RUL
     Ranking reads its input twice, so times are parsed and lineage is added only after it.
     """
     labelled = label_subset(drop_incomplete_rows(listed), rules.highcap_threshold)
-    ranked = clean_rows(volume_rank(labelled).sortWithinPartitions("ds", "subset", "volume_rank"), now)
-    if rules.label_lowcap:
-        return ranked
-    is_high = F.col("subset") == HIGHCAP
-    return ranked.withColumns({name: F.when(is_high, F.col(name)) for name in ("volume_rank", "subset")})
+    placed = with_position(labelled, ["ds", "subset"], volume_order(labelled), "place")
+    ordered = clean_rows(placed.sortWithinPartitions("ds", "subset", "place"), now)
+    is_shown = F.lit(rules.label_lowcap) | (F.col("subset") == HIGHCAP)
+    shown = {"volume_rank": F.col("place").cast("int"), "subset": F.col("subset")}
+    return ordered.withColumns({name: F.when(is_shown, value) for name, value in shown.items()}).drop("place")

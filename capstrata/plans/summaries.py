@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata import schemas
+from capstrata.filesystem import lies_within
 from capstrata.operators.cleaning import is_kept
 from capstrata.operators.quality import delivery_verdict, route_by_quality
 from capstrata.operators.runs import dates_of, pinned
@@ -41,9 +42,12 @@ def summarise_run(spark: SparkSession, input_path: str, output_path: str) -> int
     """Overwrite ``output_path`` with the summary of the run at ``input_path``, and return its row count.
 
     Only that folder is read, and only once. An overwrite clears its target first, so the summary is
-    computed beforehand: a run that cannot be read leaves the old output in place.
+    computed beforehand: a run that cannot be read leaves the old output in place. The files are read
+    in their own types and then cast, since other producers store whole numbers as integers.
     """
-    run = spark.read.schema(schemas.RUN_FILES).parquet(input_path)
+    if lies_within(spark, input_path, output_path):
+        raise ValueError(f"overwriting {output_path} would destroy the run at {input_path}")
+    run = schemas.conform(spark.read.parquet(input_path).select(schemas.SUMMARY_INPUT.names), schemas.SUMMARY_INPUT)
     summary = pinned(run.groupBy("subset").agg(*summary_measures()))
     summary.coalesce(1).write.parquet(output_path, mode="overwrite")
     return summary.agg(F.sum("coin_count")).first()[0] or 0

@@ -79,6 +79,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.isolated_price_jumps(read_input(spark, data_dir, "published_snapshots"))
 
 
+def price_slip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published prices whose decimal point has slipped, and what they should be."""
+    return published.slipped_prices(read_input(spark, data_dir, "published_snapshots"))
+
+
 def lookalike_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ids that differ from another only in case or padding."""
     return published.ids_spelled_alike(read_input(spark, data_dir, "published_snapshots"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capstrata.functions.numbers import array_median
 from capstrata.functions.times import parse_instant, utc_date
 from capstrata.operators.assets import following, identified, previous
 from capstrata.operators.groups import with_group_summary
@@ -10,6 +11,9 @@ from capstrata.scratch import materialize
 
 _FRIDAY = 4
 
+# With fewer rows, an asset has no majority to tell its usual supply by.
+_MIN_ROWS_FOR_SUPPLY = 3
+
 
 def schedule_check(snapshots: DataFrame) -> DataFrame:
     """Every run and every Friday between the first and the last, with its size against the last run.
@@ -59,6 +63,38 @@ def isolated_price_jumps(snapshots: DataFrame, factor: float = 5.0) -> DataFrame
     )
 
 
+def slipped_prices(snapshots: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The prices whose decimal point has slipped, by how many ``digits``, and what they should be.
+
+    An asset's supply, its cap over its price, hardly changes however the market moves. A row counts
+    if its supply is off the asset's median by a power of ten, give or take ``tolerance`` digits, while
+    its cap has moved by less than half as many since the row before (or after, for the first), so
+    that the fault is the price's. Unlike a search for isolated jumps this also finds slips in the
+    newest run and in several runs in a row, and it leaves real crashes alone.
+    """
+    price = F.col("current_price")
+    capped = identified(snapshots).where(F.col("market_cap") > 0)
+    rows = capped.withColumns(
+        {
+            "supply": F.log10("market_cap") - F.log10(price),
+            "near_cap": F.coalesce(previous("market_cap"), following("market_cap")),
+        }
+    )
+    series = rows.groupBy("id").agg(
+        F.collect_list(F.struct("ds", "current_price", "market_cap", "supply", "near_cap")).alias("rows")
+    )
+    measured = series.where(F.size("rows") >= _MIN_ROWS_FOR_SUPPLY).withColumn(
+        "usual_supply", array_median(F.col("rows.supply"))
+    )
+    shift = F.col("usual_supply") - F.col("supply")
+    shifted = measured.select("id", "usual_supply", F.inline("rows")).withColumn("digits", F.round(shift).cast("int"))
+    digits = F.col("digits")
+    cap_held = F.abs(F.log10("market_cap") - F.log10("near_cap")) < F.abs(digits) / 2
+    return shifted.where((F.abs(shift - digits) <= tolerance) & cap_held).select(
+        "ds", "id", "current_price", "digits", (price / F.pow(F.lit(10), digits)).alias("corrected_price")
+    )
+
+
 def ids_spelled_alike(snapshots: DataFrame) -> DataFrame:
     """The ids that differ from another only in case or padding, with the most published spelling.
 

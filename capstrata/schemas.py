@@ -82,9 +82,6 @@ UNLABELLED_SNAPSHOT = columns(
 
 SNAPSHOT = columns(UNLABELLED_SNAPSHOT, volume_rank=INT, subset=STRING)
 
-# What the files of one run hold; the date is in the name of their folder.
-RUN_FILES = T.StructType([field for field in SNAPSHOT if field.name != "ds"])
-
 # Zone rows also say which delivery they came from and where they stood in it, when that is known.
 ZONE = columns(SNAPSHOT, delivery=INT, src_pos=BIGINT)
 
@@ -108,6 +105,9 @@ STATE_TEXT_LIMITS = {"id": 100, "symbol": 20, "name": 200, "subset": 10}
 STATE_NOT_NULL = ("id", "symbol", "name")
 STATE_DECIMALS = {f.name: f.dataType for f in STATE if isinstance(f.dataType, T.DecimalType)}
 
+# What a summary is made from.
+SUMMARY_INPUT = columns(subset=STRING, current_price=DOUBLE, market_cap=DOUBLE, price_change_pct_24h=DOUBLE)
+
 SUMMARY_MEASURES = columns(
     coin_count=BIGINT, avg_price_usd=DOUBLE, total_market_cap=DOUBLE, avg_24h_change=DOUBLE
 )

@@ -11,10 +11,17 @@ from tests.hostile_market import write_hostile_market
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def executor_disk(tmp_path_factory) -> str:
+    """The folder of the session's shuffle files."""
+    return str(tmp_path_factory.mktemp("disk"))
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, executor_disk):
     """A session in a zone with daylight saving, since no result may depend on the zone.
 
-    Partitions are never coalesced, so that small inputs are cut into slices as large ones are.
+    Partitions are never coalesced, so that small inputs are cut into slices as large ones are. A
+    task that fails gets a second attempt, as it would on a cluster.
     """
     scratch = tmp_path_factory.mktemp("spark")
     java_options = [
@@ -23,13 +30,14 @@ def spark(tmp_path_factory):
         f"-Dderby.stream.error.file={scratch}/derby",
     ]
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", " ".join(java_options))
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.local.dir", executor_disk)
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -98,6 +98,8 @@ def test_one_run_is_summarised_and_a_failure_keeps_the_old_output(spark, warehou
     statuses = [cli.main(["summarise-run", warehouse.processed.path_of(week(n)), output], spark) for n in range(3)]
 
     assert statuses == [0, 0, 1]
+    assert cli.main(["summarise-run", warehouse.processed.path_of(week(0)), f"file:{warehouse.root}/"], spark) == 1
+    assert warehouse.processed.read().count() == 3
     assert "summarised 2 records" in caplog.text and "summarise-run failed" in caplog.text
     assert set(rows_of(spark.read.parquet(output))) == {("highcap", 1, 4.0, 2e9, 1.0), (None, 1, 2.0, 7.0, 1.0)}
 

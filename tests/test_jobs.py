@@ -4,8 +4,10 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from capstrata import Warehouse, schemas
 from capstrata.plans import backfill as backfill_job
@@ -14,7 +16,7 @@ from capstrata.plans.repairs import relabel_lowcap, retract_runs, salvage_runs
 from capstrata.plans.routing import merge_tiers, publish_quotes
 from capstrata.plans.staging import stage_highcap, stage_lowcap
 from capstrata.plans.state_load import load_quotes, load_snapshots
-from capstrata.plans.summaries import summarise_snapshots
+from capstrata.plans.summaries import summarise_run, summarise_snapshots
 from capstrata.sources.versioned import VersionedTable
 from tests.builders import NOW, asset, by_key, published, quotes, snapshots, week
 from tests.compare import rows_of
@@ -138,6 +140,18 @@ def test_a_retracted_run_leaves_no_trace_but_its_quarantine(spark, warehouse):
     assert rows_of(warehouse.audit.read().select("ds", "outcome", "loaded_rows")) == [(week(1), "QUARANTINED", 0)]
 
 
+def test_a_run_of_another_producer_can_be_summarised_if_it_has_the_columns(spark, tmp_path):
+    run, output = tmp_path / "run.parquet", str(tmp_path / "summary")
+    whole_numbers = {"current_price": [1, 2], "market_cap": [2**62, 2**62], "price_change_pct_24h": [0, -1]}
+    pq.write_table(pa.table({**whole_numbers, "subset": ["highcap"] * 2, "volume_rank": [1.0, 2.0]}), run)
+    assert summarise_run(spark, str(run), output) == 2
+
+    pq.write_table(pa.table(whole_numbers), run)
+    with pytest.raises(AnalysisException, match="subset"):
+        summarise_run(spark, str(run), output)
+    assert rows_of(spark.read.parquet(output)) == [("highcap", 2, 1.5, 2.0**63, -0.5)]
+
+
 def test_relabelling_touches_only_unlabelled_low_caps_and_is_repeatable(spark, tmp_path):
     history = [
         published(week(0), "high"),

@@ -6,7 +6,7 @@ import pytest
 
 from capstrata import schemas
 from capstrata.reports.deliveries import drift_between_runs
-from capstrata.reports.published import ids_spelled_alike
+from capstrata.reports.published import ids_spelled_alike, slipped_prices
 from capstrata.reports.state import disagreements
 from tests.builders import asset, by_key, frame, published, quotes, snapshots, week
 from tests.compare import rows_of
@@ -27,6 +27,30 @@ def test_a_change_of_unit_shows_in_its_own_field_only(spark):
     assert drift.count() == 8
 
 
+def test_slipped_prices_are_corrected_and_crashes_and_slipped_caps_are_not(spark):
+    # Per asset: its true prices, what each was multiplied by when sent, and the same for its caps.
+    assets = {
+        "first-and-last": ([2.0, 2.1, 2.2, 2.0, 1.9], [10, 1, 1, 1, 0.01], [1] * 5),
+        "twice-in-a-row": ([5.0, 5.5, 5.0, 4.5, 5.0], [1, 10, 10, 1, 1], [1] * 5),
+        "crashed": ([50.0, 50.0, 5.0, 50.0, 50.0], [1] * 5, [1] * 5),
+        "slipped-cap": ([3.0] * 5, [1] * 5, [1, 1, 10, 1, 1]),
+        "no-power-of-ten": ([3.0] * 5, [1, 1, 4, 1, 1], [1] * 5),
+        "too-short": ([3.0] * 2, [1, 100], [1] * 2),
+    }
+    history = [
+        published(week(n), id, price=price * slip, cap=price * 1e6 * cap_slip)
+        for id, series in assets.items()
+        for n, (price, slip, cap_slip) in enumerate(zip(*series, strict=True))
+    ]
+    found = slipped_prices(snapshots(spark, history)).select("id", "ds", "digits", "corrected_price")
+    assert {(id, ds): rest for id, ds, *rest in rows_of(found)} == {
+        ("first-and-last", week(0)): [1, pytest.approx(2.0)],
+        ("first-and-last", week(4)): [-2, pytest.approx(1.9)],
+        ("twice-in-a-row", week(1)): [1, pytest.approx(5.5)],
+        ("twice-in-a-row", week(2)): [1, pytest.approx(5.0)],
+    }
+
+
 def test_spellings_of_an_id_point_to_the_most_published_one(spark):
     listed = {0: ["coin", "Coin", "other", None], 1: ["coin", " COIN ", "coin\t"]}
     rows = snapshots(spark, [published(week(n), id) for n, ids in listed.items() for id in ids])
