@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from capstrata.functions.numbers import pearson, varies, weighted_mean
 from capstrata.operators.assets import identified, on_calendar, previous
 from capstrata.operators.ordering import with_running_totals
-from capstrata.operators.runs import distinct_runs, newest_run, with_run_facts
+from capstrata.operators.runs import distinct_runs, newest_run, pinned, with_run_facts
 from capstrata.operators.tiers import volume_order
 from capstrata.settings import MOST_TRADED
 
@@ -94,7 +94,7 @@ def closest_leaders(snapshots: DataFrame, n_leaders: int = MOST_TRADED, n: int =
     traded = identified(newest_run(snapshots)).where(F.col("total_volume").isNotNull())
     leaders = traded.orderBy(*volume_order(traded)).limit(n_leaders).select(F.col("id").alias("leader_id"))
     changes = identified(snapshots).select("ds", "id", F.col("price_change_pct_24h").alias("change"))
-    leading = changes.toDF("ds", "leader_id", "leader_change").join(F.broadcast(leaders), "leader_id")
+    leading = pinned(changes.toDF("ds", "leader_id", "leader_change").join(F.broadcast(leaders), "leader_id"))
     by_asset = Window.partitionBy("id")
     followed = changes.withColumn("n_obs", F.count("*").over(by_asset)).where(F.col("n_obs") >= MIN_SHARED_RUNS)
     pairs = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.operators.quality import delivery_verdict, quality_verdict, quarantine_issues, route_by_quality
-from capstrata.operators.runs import dates_of, pinned
+from capstrata.operators.runs import dates_of, on_dates, pinned
 from capstrata.operators.tiers import listed_quotes, merged_snapshot, union_subsets
 from capstrata.scratch import scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 def write_zones(snapshot: DataFrame, verdicts: DataFrame, warehouse: Warehouse, dates: Collection[date]) -> None:
     """Replace ``dates`` in both zones, so that a run whose verdict has turned leaves its old one."""
     passed, failed = route_by_quality(snapshot, verdicts)
-    warehouse.failed.replace(failed, dates)
+    # Naming the few dates that did not pass lets the scan skip the files of all others.
+    held_back = set(dates).difference(dates_of(verdicts.where("qc_passed")))
+    warehouse.failed.replace(failed.where(on_dates(held_back)), dates)
     warehouse.processed.replace(passed, dates)
 
 

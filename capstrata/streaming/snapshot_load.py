@@ -46,6 +46,7 @@ class SnapshotLoader:
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         now = self.now or datetime.now(UTC)
+        self.warehouse.state.create_if_absent()
         self.baseline.create_if_absent(self.warehouse.state.read())
         touched = self.arrivals.record(parse_records(records, self.rules.required_keys), batch_id)
         if not touched:

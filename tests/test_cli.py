@@ -88,6 +88,8 @@ def test_a_folder_of_records_can_be_followed(warehouse, run, tmp_path):
     pq.write_table(arrow_table(record_rows({week(0): RUN}), schemas.RAW_RECORD), tmp_path / "inbox" / "0.parquet")
     run("follow", tmp_path / "inbox", "--checkpoint", tmp_path / "checkpoint")
     assert sorted(by_key(warehouse.state.read())) == ["big", "small"]
+    run("retract", week(0), "--issue", "not a real listing")
+    assert warehouse.state.read().isEmpty()
 
 
 def test_one_run_is_summarised_and_a_failure_keeps_the_old_output(spark, warehouse, run, tmp_path, caplog):
