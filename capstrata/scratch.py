@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capstrata.filesystem import hadoop_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -35,19 +37,41 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/capstrata/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the stored result.
+def step_folder(spark: SparkSession) -> str:
+    """A new path that lasts until the enclosing ``scratch_space`` ends, or for good outside of one."""
+    job_folder = _job_folder.get()
+    return f"{job_folder}/{uuid4().hex}" if job_folder else new_folder(spark, "step")
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from the result, stored at ``path`` or in a ``step_folder``.
 
     Parquet is used rather than ``checkpoint()`` because later steps mostly read a few columns only.
-    Inside ``scratch_space`` the result lasts until the block ends; outside, it stays.
     """
     spark = rows.sparkSession
-    job_folder = _job_folder.get()
-    path = f"{job_folder}/{uuid4().hex}" if job_folder else new_folder(spark, "step")
+    path = path or step_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the tables and shuffle files that led to it."""
+    path = step_folder(spark)
+    with scratch_space(spark), early_shuffle_cleanup(spark):
+        return materialize(compute(), path)
+
+
+@contextmanager
+def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when the step ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Keep everything that the block materializes in a new folder, and remove that afterwards."""
