@@ -10,15 +10,17 @@ row per sequence) and, written last, ``manifest.json``.
 
 import base64
 import json
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
@@ -26,15 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.filesystem import hadoop_path
-from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, mix, offsets_of, ranges
+from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, mix, offsets_of, ranges, run_starts
 from capstrata.llm.tasks import Columns, arrow_schema, map_partitions, record_batch, sliced, texts_of
-from capstrata.llm.words import Memo, map_chunks
-from capstrata.scratch import early_shuffle_cleanup, materialize
+from capstrata.llm.words import map_chunks
+from capstrata.scratch import early_shuffle_cleanup, scratch_space, step_folder
 
 # How GPT-2 splits text into words, which is what its rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACE_AND_WORD = re.compile(rb" [^\s\xc2\xe1-\xe3]+")
+_SPACE_AND_WORD = r"^ [^\s\v\x{85}\pZ]+$"
+_SLICE_BYTES = 8 << 20
+_TOKENIZED = "partition int, position long, doc_id long, n_tokens long, tokens binary"
+_PIECE = "shard int, slot long, start int, tokens binary, doc_ids array<long>"
 _FEISTEL_ROUNDS = 6
 _INDEX = "slot long, sequence long, shard int, byte_offset long, n_tokens int, doc_ids array<long>, crc32 long"
 
@@ -85,6 +90,7 @@ def write_token_shards(
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
     key: int = 0,
+    waves: int = 2,
 ) -> DataFrame:
     """Tokenize ``docs`` with a ``tiktoken`` rank file, write the shards, and return the index.
 
@@ -94,9 +100,8 @@ def write_token_shards(
     repeated row is written again, and an empty table gives a manifest and no shards. ``folder`` must
     be new or empty, on a file system that all executors share.
 
-    Texts are tokenized twice, to count and to write, which is cheaper than storing the tokens in
-    between. So ``docs`` must fall into the same partitions both times, as a stored table does; if it
-    does not, the job fails. Within its partition a document's place is drawn from the ``key``.
+    The stream takes the partitions of ``docs`` in turn, and the ``key`` draws the order within each.
+    The shards are written in ``waves``, so that only that part of the tokens lies in a shuffle at once.
     """
     spark = docs.sparkSession
     filesystem, path = hadoop_path(spark, folder)
@@ -104,43 +109,33 @@ def write_token_shards(
         raise FileExistsError(f"{folder} is not empty")
     folder = filesystem.makeQualified(path).toString()
     tokenizer = _Tokenizer(Path(ranks_file).read_bytes())
-    texts = texts_of(docs)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = sum(len(tokens) for _, tokens, _ in tokenizer.encode(batches))
-        yield {"partition": [TaskContext.get().partitionId()], "tokens": [total]}
-
-    totals = dict(sorted(map_partitions(texts, count_partition, "partition int, tokens long").collect()))
-    starts = offsets_of(np.array(list(totals.values()), np.int64)).tolist()
-    stretches = {partition: (starts[n], starts[n + 1]) for n, partition in enumerate(totals)}
-    manifest = Manifest(starts[-1], sequence_length, sequences_per_shard, tokenizer.dtype, tokenizer.end_token, key)
-
-    def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        position, stop = stretches.get(TaskContext.get().partitionId(), (0, 0))
-        for ids, tokens, lengths in tokenizer.encode(batches):
-            if position + len(tokens) > stop:
-                raise RuntimeError("the documents changed between counting and writing; store them first")
-            yield _pieces(ids, tokens, lengths, position, manifest)
-            position += len(tokens)
-
     # The first sort makes the order repeatable; the second parts the repeats of a document.
-    drawn = texts.sortWithinPartitions(F.xxhash64("doc_id", F.lit(key)), "doc_id", "text")
-    drawn = drawn.withColumn("draw", F.xxhash64(F.monotonically_increasing_id(), F.lit(key))).sortWithinPartitions("draw")
-    schema = "shard int, slot long, start int, tokens binary, doc_ids array<long>"
-    pieces = map_partitions(drawn.drop("draw"), cut_partition, schema)
-    n_shards = -(-manifest.n_sequences // sequences_per_shard)
-    shards = pieces.repartitionById(max(n_shards, 1), "shard").groupBy("shard")
+    drawn = (
+        texts_of(docs)
+        .sortWithinPartitions("doc_id", "text")
+        .withColumn("draw", F.xxhash64(F.monotonically_increasing_id(), F.lit(key)))
+        .sortWithinPartitions("draw")
+    )
     index_types = arrow_schema(_INDEX)
-
-    def write_shard(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([record_batch(_write_shard(shard, folder, manifest), index_types)])
-
-    with early_shuffle_cleanup(spark):
-        index = materialize(shards.applyInArrow(write_shard, _INDEX), f"{folder}/index")
-    if (index.agg(F.sum("n_tokens")).first()[0] or 0) != manifest.n_tokens:
-        raise RuntimeError("the documents changed between counting and writing; store them first")
+    with scratch_space(spark), early_shuffle_cleanup(spark):
+        stored = step_folder(spark)
+        map_partitions(drawn, tokenizer.encode, _TOKENIZED).write.parquet(stored, compression="zstd")
+        tokenized = spark.read.schema(_TOKENIZED).parquet(stored)
+        totals = dict(sorted(tokenized.groupBy("partition").sum("n_tokens").collect()))
+        starts = offsets_of(np.array(list(totals.values()), np.int64)).tolist()
+        manifest = Manifest(starts[-1], sequence_length, sequences_per_shard, tokenizer.dtype, tokenizer.end_token, key)
+
+        def write_shard(pieces: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([record_batch(_write_shard(pieces, folder, manifest), index_types)])
+
+        n_shards = -(-manifest.n_sequences // sequences_per_shard)
+        per_wave = max(-(-n_shards // waves), 1)
+        for first in range(0, max(n_shards, 1), per_wave):
+            cut = partial(_cut, starts=dict(zip(totals, starts)), manifest=manifest, shards=range(first, first + per_wave))
+            shards = map_partitions(tokenized, cut, _PIECE).repartitionById(per_wave, "shard").groupBy("shard")
+            shards.applyInArrow(write_shard, _INDEX).write.parquet(f"{folder}/index", "append")
     _write_whole(folder, "manifest.json", json.dumps(asdict(manifest), indent=2).encode())
-    return index
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
 def read_manifest(folder: str) -> Manifest:
@@ -170,50 +165,69 @@ class _Tokenizer:
         self.end_token = max(map(int, rank_lines.split()[1::2])) + 1
         self.dtype = "<u2" if self.end_token < 1 << 16 else "<u4"
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For each slice, its ids, its stretch of the token stream, and how many tokens each document has."""
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The documents of a partition as tokens, each with its position in the partition's stream."""
         fields = self.rank_lines.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        widths = np.zeros(self.end_token, np.int64)
+        widths, itemsize = np.zeros(self.end_token, np.int64), np.dtype(self.dtype).itemsize
         widths[list(ranks.values())] = list(map(len, ranks))
 
-        def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        def encode_chunks(chunks: pa.Array) -> pa.Array:
             # Chunks that are a space and a word split alike alone and in a row, so one call serves them all.
-            in_row = [chunk for chunk in chunks if _SPACE_AND_WORD.fullmatch(chunk)]
-            tokens = encoding.encode_to_numpy(b"".join(in_row).decode(), disallowed_special=())
-            bounds = np.searchsorted(offsets_of(widths[tokens]), offsets_of(np.fromiter(map(len, in_row), np.int64)))
-            encoded = as_binaries(tokens.astype(self.dtype).tobytes(), bounds * np.dtype(self.dtype).itemsize)
-            known = dict(zip(in_row, encoded.to_numpy(zero_copy_only=False), strict=True))
-            return [
-                known.get(chunk) or np.array(encoding.encode_ordinary(chunk.decode()), self.dtype).tobytes()
-                for chunk in chunks
+            chunks = chunks.cast(pa.large_string())
+            plain = pc.match_substring_regex(chunks, _SPACE_AND_WORD)
+            data, offsets = bytes_of(chunks.filter(plain))
+            tokens = encoding.encode_to_numpy(data.decode(), disallowed_special=())
+            bounds = np.searchsorted(offsets_of(widths[tokens]), offsets)
+            others = [
+                np.array(encoding.encode_ordinary(chunk), self.dtype).tobytes()
+                for chunk in chunks.filter(pc.invert(plain)).to_pylist()
             ]
+            in_row = as_binaries(tokens.astype(self.dtype).tobytes(), bounds * itemsize)
+            both = pa.concat_arrays([pa.array(others, pa.large_binary()), in_row])
+            return both.take(pc.rank(plain, tiebreaker="first").to_numpy() - 1)
+
+        position = 0
+        for batch in sliced(batches, _SLICE_BYTES):
+            data, offsets = bytes_of(map_chunks(batch["text"], encode_chunks))
+            tokens = np.insert(np.frombuffer(data, self.dtype), offsets[1:] // itemsize, self.end_token)
+            offsets = offsets // itemsize + np.arange(len(offsets))
+            yield {
+                "partition": np.full(len(batch), TaskContext.get().partitionId()),
+                "position": position + offsets[:-1],
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(offsets),
+                "tokens": as_binaries(tokens.tobytes(), offsets * itemsize),
+            }
+            position += len(tokens)
 
-        memo = Memo(encode_chunks, capacity=1_000_000)
-        for batch in sliced(batches):
-            data, offsets = bytes_of(map_chunks(batch["text"], memo))
-            offsets = offsets // np.dtype(self.dtype).itemsize
-            tokens = np.insert(np.frombuffer(data, self.dtype), offsets[1:], self.end_token)
-            yield batch["doc_id"], tokens, np.diff(offsets) + 1
-
-
-def _pieces(ids: pa.Array, tokens: np.ndarray, lengths: np.ndarray, position: int, manifest: Manifest) -> Columns:
-    """A stretch of the stream that begins at ``position``, cut where sequences end."""
-    length = manifest.sequence_length
-    sequences = np.arange(position // length, (position + len(tokens) - 1) // length + 1)
-    cuts = np.append(np.maximum(sequences * length - position, 0), len(tokens))
-    slots = feistel_permute(sequences, manifest.n_sequences, manifest.key)
-    starts, doc_starts = (cuts[:-1] + position) % length, offsets_of(lengths)
-    first_doc = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-    doc_counts = np.searchsorted(doc_starts, cuts[1:]) - first_doc
-    return {
-        "shard": slots // manifest.sequences_per_shard,
-        "slot": slots,
-        "start": starts,
-        "tokens": as_binaries(tokens.tobytes(), cuts * tokens.itemsize),
-        "doc_ids": as_lists(ids.take(ranges(first_doc, doc_counts)), doc_counts),
-    }
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], starts: dict[int, int], manifest: Manifest, shards: range
+) -> Iterator[Columns]:
+    """The pieces of sequences that tokenized documents give to ``shards``."""
+    length, itemsize = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
+    for batch in batches:
+        positions = np.array([starts[n] for n in batch["partition"].to_pylist()]) + batch["position"].to_numpy()
+        breaks = run_starts(positions - offsets_of(batch["n_tokens"].to_numpy())[:-1])
+        for first, stop in pairwise([*breaks, len(batch)]):
+            data, offsets = bytes_of(batch["tokens"][first:stop])
+            position, doc_starts = positions[first], offsets // itemsize
+            sequences = np.arange(position // length, (position + doc_starts[-1] - 1) // length + 1)
+            cuts = np.append(np.maximum(sequences * length - position, 0), doc_starts[-1])
+            slots = feistel_permute(sequences, manifest.n_sequences, manifest.key)
+            shard = slots // manifest.sequences_per_shard
+            wanted = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
+            first_doc = np.searchsorted(doc_starts, cuts[wanted], "right") - 1
+            doc_counts = np.searchsorted(doc_starts, cuts[wanted + 1]) - first_doc
+            yield {
+                "shard": shard[wanted],
+                "slot": slots[wanted],
+                "start": (position + cuts[wanted]) % length,
+                "tokens": as_binaries(data, cuts * itemsize).take(wanted),
+                "doc_ids": as_lists(batch["doc_id"].take(first + ranges(first_doc, doc_counts)), doc_counts),
+            }
 
 
 def _write_shard(pieces: pa.Table, folder: str, manifest: Manifest) -> Columns:
@@ -223,11 +237,12 @@ def _write_shard(pieces: pa.Table, folder: str, manifest: Manifest) -> Columns:
     slots, first_pieces = np.unique(pieces["slot"].to_numpy(), return_index=True)
     bounds = np.append(first_pieces, len(pieces))
     data, offsets = bytes_of(pieces["tokens"].combine_chunks())
-    tokens = np.frombuffer(data, manifest.dtype)
-    n_tokens = np.diff(offsets[bounds]) // tokens.itemsize
-    sequences = np.full((len(slots), manifest.sequence_length), manifest.end_token, manifest.dtype)
-    sequences[np.arange(manifest.sequence_length) < n_tokens[:, None]] = tokens
-    _write_whole(folder, _shard_name(shard), sequences.tobytes())
+    sizes = np.diff(offsets[bounds])
+    end_token = np.array(manifest.end_token, manifest.dtype).tobytes()
+    shortest, n_tokens = sizes.argmin(), sizes // len(end_token)
+    end, padding = offsets[bounds[shortest + 1]], end_token * (manifest.sequence_length - n_tokens[shortest])
+    sequences = np.frombuffer(data[:end] + padding + data[end:] if padding else data, np.uint8).reshape(len(slots), -1)
+    _write_whole(folder, _shard_name(shard), sequences.ravel().data)
     doc_ids = pieces["doc_ids"].combine_chunks()
     return {
         "slot": slots,
@@ -250,7 +265,7 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _write_whole(folder: str, name: str, data: bytes) -> None:
+def _write_whole(folder: str, name: str, data: bytes | memoryview) -> None:
     """Write under a name of its own and rename, so that a lost or repeated attempt leaves no partial file."""
     filesystem, path = _open_folder(folder)
     filesystem.create_dir(path)

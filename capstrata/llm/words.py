@@ -1,6 +1,6 @@
 """The words of a batch of texts, found and hashed without a Python loop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +88,8 @@ class Memo:
         return [known[spelling] for spelling in wanted]
 
 
-def map_chunks(texts: pa.Array, encode: Memo) -> pa.Array:
-    """For every text, the bytes that ``encode`` gives for its chunks, joined.
+def map_chunks(texts: pa.Array, encode: Callable[[pa.Array], Sequence[bytes] | pa.Array]) -> pa.Array:
+    """For every text, the bytes that ``encode`` gives for its chunks, joined. It is asked once for all distinct ones.
 
     A chunk is a word with the white space before it. No token of a word-splitting tokenizer
     crosses such a cut, and most chunks recur, so few of them need encoding.
