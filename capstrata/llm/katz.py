@@ -21,6 +21,7 @@ n-grams are known by 64-bit hashes.
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -153,11 +154,12 @@ def load_katz(spark: SparkSession, folder: str) -> KatzModel:
     return KatzModel(folder, orders, summary["n_tokens"], summary["n_types"])
 
 
-def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: KatzModel, waves: int = 2) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``score`` (the log10 probability of the text), and a baseline beside it.
 
     ``n_known`` counts the tokens that were seen in training, and ``base_score`` is the log10
-    probability under unigrams with half a count added to each type and to the unknown word.
+    probability under unigrams with half a count added to each type and to the unknown word. The
+    documents are scored in ``waves``, so that only that part of their n-grams lies in a shuffle at once.
     """
     spark = docs.sparkSession
     texts = texts_of(docs).select("doc_id", row_key().alias("row"), "text")
@@ -170,13 +172,14 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
         return np.array([np.ones(len(counts)), counts > 0, np.log10((counts + 0.5) / unigram_total)])
 
     def compute() -> DataFrame:
-        scores = _sum_over_tokens(texts, model, len(model.orders), katz_terms, ["score"])
+        parts = (texts.where(F.pmod(F.hash("doc_id"), F.lit(waves)) == wave) for wave in range(waves))
+        scores = [_sum_over_tokens(part, model, len(model.orders), katz_terms, ["score"]) for part in parts]
         baseline = _sum_over_tokens(texts, model, 1, unigram_terms, ["n_tokens", "n_known", "base_score"])
         # Equal rows share a key, so the sums of a key are those of all its copies.
         rows = texts.groupBy("doc_id", "row").agg(F.count("*").cast("int").alias("copies"))
         each = {name: F.col(name) / F.col("copies") for name in ("n_tokens", "n_known", "base_score", "score")}
         return (
-            rows.join(scores, "row")
+            rows.join(reduce(DataFrame.unionByName, scores), "row")
             .join(baseline, "row")
             .withColumns(each)
             .withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))

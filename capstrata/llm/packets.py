@@ -25,19 +25,27 @@ Records = tuple[np.ndarray, ...]
 
 
 def packet(shard: int, kind: int, records: Records) -> Columns:
-    """One row that holds ``records``, a tuple of arrays."""
-    layout = json.dumps([(column.dtype.str, column.shape) for column in records]).encode()
-    payload = b"".join([layout, b"\n", *(column.tobytes() for column in records)])
+    """One row that holds ``records``, a tuple of arrays.
+
+    A sorted column of hashes is stored as its gaps, byte by byte, since their high bytes are zero.
+    """
+    layout, parts = [], []
+    for column in records:
+        as_gaps = column.dtype == np.uint64 and column.ndim == 1 and bool((column[1:] > column[:-1]).all())
+        layout.append((column.dtype.str, column.shape, as_gaps))
+        parts.append(np.diff(column, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T if as_gaps else column)
+    payload = b"".join([json.dumps(layout).encode(), b"\n", *(part.tobytes() for part in parts)])
     return {"shard": [shard], "kind": [kind], "payload": [zstandard.compress(payload, 1)]}
 
 
 def unpack(payload: bytes) -> Records:
     """The records of a packet."""
-    data = io.BytesIO(zstandard.decompress(payload))
-    return tuple(
-        np.frombuffer(data.read(np.dtype(dtype).itemsize * math.prod(shape)), dtype).reshape(shape)
-        for dtype, shape in json.loads(data.readline())
-    )
+    data, columns = io.BytesIO(zstandard.decompress(payload)), []
+    for dtype, shape, as_gaps in json.loads(data.readline()):
+        stored = np.frombuffer(data.read(np.dtype(dtype).itemsize * math.prod(shape)), np.uint8)
+        column = stored.reshape(8, -1).T.ravel().view(dtype).cumsum() if as_gaps else stored.view(dtype)
+        columns.append(column.reshape(shape))
+    return tuple(columns)
 
 
 def scatter(shards: np.ndarray, kind: int, records: Records) -> Iterator[Columns]:
