@@ -1,19 +1,17 @@
 """The exact token count of every prefix of every text, by dynamic programming.
 
 Cutting a text changes the tokens at the cut, so the tokens of the whole text do not say how many a
-prefix has. But a sequence of tokens is the byte-pair encoding of its text exactly if every two
-neighbours in it are the encoding of theirs (Berglund and van der Merwe, "Formalizing BPE
-Tokenization", 2023). So the encoding of a prefix follows from that of the prefix before it: add a
-byte, and mend the last pairs. The table of counts is stored as one signed byte per character, the
-change that this character makes, and answers later questions without a tokenizer.
+prefix has. ``LastTokens`` finds the last token of every prefix of a word, and a prefix has one token
+more than the prefix before that token. The table of counts is stored as one signed byte per
+character, the change that this character makes, and answers later questions without a tokenizer.
 """
 
 import json
 import re
 from array import array
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -22,14 +20,19 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
 
-from capstrata.llm.arrays import bytes_of, row_sums
+from capstrata.llm.arrays import as_binaries, bytes_of, code_points_of, offsets_of, ranges, row_sums, run_starts
+from capstrata.llm.last_tokens import LastTokens
 from capstrata.llm.tasks import Columns, map_partitions, sliced, texts_of
-from capstrata.llm.words import Memo, map_chunks
+from capstrata.llm.words import map_chunks
 
-_MAX_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 24
+_SLICE_BYTES = 4 << 20
+_LONGEST_PLAIN_CHUNK = 64
+
+# How a character takes part in splitting. The last kind depends on its neighbours.
+_SPACE, _LETTER, _SYMBOL, _ALONE, _CONTEXTUAL = range(5)
+_COMPOSING = regex.compile(r"[\p{M}\u1100-\u11ff]")
 
 
 def count_prefix_tokens(docs: DataFrame, tokenizer_file: str, budgets: Sequence[int] = ()) -> DataFrame:
@@ -44,9 +47,8 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_file: str, budgets: Sequence[
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counter = PrefixCounter(definition)
-        encode = Memo(lambda chunks: [counter.steps(chunk.decode()) for chunk in chunks])
-        for batch in sliced(batches):
-            tables = map_chunks(batch["text"], encode)
+        for batch in sliced(batches, _SLICE_BYTES):
+            tables = map_chunks(batch["text"], counter.steps)
             steps, offsets = bytes_of(tables)
             yield {
                 "doc_id": batch["doc_id"],
@@ -100,38 +102,53 @@ def _as_steps(counts: Sequence[int]) -> bytes:
 
 
 class PrefixCounter:
-    """The dynamic programme for one tokenizer.
-
-    An encoding is a linked list (last token, encoding before it, length), so all prefixes of a
-    word share their cells. Normalising and splitting into words is left to the library.
-    """
+    """Turns texts into tables of steps for one tokenizer, whose own normaliser and splitter it consults."""
 
     def __init__(self, definition: str):
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        self.word_end = spec["model"].get("end_of_word_suffix")
-        if not self.word_end or tokenizer.encode(" ", add_special_tokens=False).ids:
+        if not spec["model"].get("end_of_word_suffix") or tokenizer.encode(" ", add_special_tokens=False).ids:
             raise ValueError("prefix counts need a BPE tokenizer that marks word ends and drops white space")
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self.ranks = {tuple(merge): rank for rank, merge in enumerate(merges)}
-        specials = "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
-        self.specials = re.compile(f"({specials or '(?!)'})")
-        self.normalize, self.compose = tokenizer.normalizer.normalize_str, normalizers.NFC().normalize_str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.continuation_bytes = {as_symbols(chr(byte))[0][0][1] for byte in range(0x80, 0xC0)}
-        self.mended: dict[str, dict[str, list[str]]] = defaultdict(dict)
-        self.prefixes: dict[str, tuple[tuple, int, bytes]] = {}
-
-    def steps(self, text: str) -> bytes:
-        """For every character, by how much it changes the count."""
-        if len(self.prefixes) > _MAX_REMEMBERED:
-            self.prefixes.clear()
-            if sum(map(len, self.mended.values())) > _MAX_REMEMBERED:
-                self.mended.clear()
-        parts = self.specials.split(text)
-        if len(parts) == 1:
-            return self._ordinary(text)
-        steps = []
+        self.last_tokens = LastTokens(spec["model"])
+        specials = [token["content"] for token in spec["added_tokens"]]
+        self.specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self.contextual = {"'", *(special[0] for special in specials)}
+        self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.classify = cache(self._classify)
+
+    def steps(self, chunks: pa.Array) -> pa.Array:
+        """For every character of every chunk, by how much it changes the count.
+
+        Short chunks whose characters all behave the same anywhere are split and counted side by
+        side. The few others go through the library's splitter one by one.
+        """
+        points, lengths = code_points_of(chunks)
+        offsets, occurring = offsets_of(lengths), np.flatnonzero(np.bincount(points))
+        table = np.zeros((2, points.max(initial=0) + 1), np.uint32)
+        table[:, occurring] = np.array([self.classify(chr(point)) for point in occurring]).reshape(-1, 2).T
+        kinds = table[0].astype(np.uint8)[points]
+        odd = np.flatnonzero((row_sums(kinds == _CONTEXTUAL, offsets) > 0) | (lengths > _LONGEST_PLAIN_CHUNK))
+        odd_places = ranges(offsets[odd], lengths[odd])
+        kinds[odd_places] = _SPACE
+
+        opens_word = kinds == _ALONE
+        opens_word[run_starts(kinds)] = opens_word[offsets[:-1][lengths > 0]] = True
+        in_word = kinds != _SPACE
+        steps = np.zeros(len(points), np.int8)
+        steps[in_word] = self.last_tokens.steps(table[1][points[in_word]], np.flatnonzero(opens_word[in_word]))
+        odd_steps = (self._any_text(chunk.decode()) for chunk in chunks.take(odd).to_pylist())
+        steps[odd_places] = np.frombuffer(b"".join(odd_steps), np.int8)
+        return as_binaries(steps, offsets)
+
+    def _classify(self, char: str) -> tuple[int, int]:
+        """The kind of a character, and the code point that it is normalised to."""
+        normal = self.normalize(char)
+        if len(normal) != 1 or normal in self.contextual or _COMPOSING.match(char):
+            return _CONTEXTUAL, 0
+        doubled, after_letter = len(self.split(2 * normal)), len(self.split("a" + normal))
+        return {0: _SPACE, 1: _LETTER if after_letter == 1 else _SYMBOL, 2: _ALONE}[doubled], ord(normal)
+
+    def _any_text(self, text: str) -> bytes:
+        parts, steps = self.specials.split(text), []
         # Until its last character, a special token's string is ordinary text.
         for ordinary, special in zip(parts[::2], parts[1::2], strict=False):
             run = self._ordinary(ordinary + special[:-1])
@@ -139,75 +156,29 @@ class PrefixCounter:
         return b"".join([*steps, self._ordinary(parts[-1])])
 
     def _ordinary(self, text: str) -> bytes:
-        normal = self.normalize(text)
-        if len(normal) == len(text) and (text.isascii() or "İ" not in text and self.compose(text) == text):
-            return self._normalised(normal)
         clusters = regex.findall(r"\X", text)
         normal_clusters = [self.normalize(cluster) for cluster in clusters]
         normal = "".join(normal_clusters)
         whole, counts = [*accumulate(array("b", self._normalised(normal)), initial=0)], [0]
         word_starts = [0, *(start for _, (start, _) in self.split(normal))]
         for cluster, (start, stop) in zip(clusters, pairwise(accumulate(map(len, normal_clusters), initial=0))):
-            # A prefix that ends within a cluster may compose otherwise, so its last words are counted anew.
-            since = word_starts[max(bisect_left(word_starts, start) - 3, 0)]
             for cut in range(1, len(cluster)):
-                tail = normal[since:start] + self.normalize(cluster[:cut])
-                counts.append(whole[since] + _total(self._normalised(tail)))
+                part = self.normalize(cluster[:cut])
+                if normal.startswith(part, start):
+                    counts.append(whole[start + len(part)])
+                else:
+                    # This prefix composes otherwise than the whole cluster, so its last words are counted anew.
+                    since = word_starts[max(bisect_left(word_starts, start) - 3, 0)]
+                    counts.append(whole[since] + _total(self._normalised(normal[since:start] + part)))
             counts.append(whole[stop])
         return _as_steps(counts)
 
     def _normalised(self, text: str) -> bytes:
         steps = bytearray(len(text))
-        for symbols, (start, stop) in self.split(text):
-            steps[start:stop] = self._word(symbols)
+        for _, (start, stop) in self.split(text):
+            steps[start:stop] = _as_steps([0, *self.last_tokens.counts(text[start:stop])])
             if stop - start == 3 and text[start] == "'" and text[start + 1].isalpha():
                 # Half a contraction such as 're is two words, an apostrophe and a letter.
                 counts = [steps[start], _total(self._normalised(text[start : stop - 1])), _total(steps[start:stop])]
                 steps[start + 1 : stop] = _as_steps(counts)
         return bytes(steps)
-
-    def _word(self, symbols: str) -> bytearray:
-        """The steps of a word given as one symbol per byte, continued from its longest remembered prefix."""
-        prefixes, extend, done = self.prefixes, self._extend, min(len(symbols), _LONGEST_REMEMBERED)
-        while done and symbols[:done] not in prefixes:
-            done -= 1
-        encoding, count, steps = prefixes[symbols[:done]] if done else ((None, None, 0), 0, b"")
-        steps = bytearray(steps)
-        for done, symbol in enumerate(symbols[done:], done + 1):
-            before, encoding = encoding, extend(encoding, symbol)
-            if symbols[done : done + 1] not in self.continuation_bytes:
-                if_word_ended = extend(before, symbol + self.word_end)[2]
-                steps.append((if_word_ended - count) & 0xFF)
-                count = if_word_ended
-                if done <= _LONGEST_REMEMBERED:
-                    prefixes[symbols[:done]] = encoding, count, bytes(steps)
-        return steps
-
-    def _extend(self, encoding: tuple, token: str) -> tuple:
-        """The encoding of a text that is longer by ``token``."""
-        last, before, length = encoding
-        if not length:
-            return token, encoding, 1
-        mended = self.mended[last].get(token)
-        if mended is None:
-            mended = self.mended[last][token] = self._mend(last, token)
-        if not mended:
-            return token, encoding, length + 1
-        for token in mended:
-            before = self._extend(before, token)
-        return before
-
-    def _mend(self, left: str, right: str) -> list[str]:
-        """The tokens that two neighbours really encode to; none if they stay as they are."""
-        parts = list(left + right.removesuffix(self.word_end))
-        if right.endswith(self.word_end):
-            parts[-1] += self.word_end
-        never = len(self.ranks)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, never) for pair in pairwise(parts)]
-            best = min(ranks)
-            if best == never:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [] if parts == [left, right] else parts

@@ -4,6 +4,7 @@ from array import array
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -35,7 +36,9 @@ def prefix_counts(text):
 @example("we'LL!<|endoftext|>'ve internationalisation" + "a" * 70)
 @settings(deadline=None, max_examples=1500)
 def test_every_prefix_has_the_count_that_the_library_gives(text):
-    assert [*accumulate(array("b", COUNTER.steps(text)), initial=0)] == prefix_counts(text)
+    chunks = [text, "", *text.split()]
+    for chunk, steps in zip(chunks, COUNTER.steps(pa.array(chunks).cast("binary")).to_pylist(), strict=True):
+        assert [*accumulate(array("b", steps), initial=0)] == prefix_counts(chunk)
 
 
 def test_the_stored_table_answers_truncation_and_budget_questions(spark):
