@@ -15,16 +15,28 @@ Every link is exact. A link at the very threshold is missed with a chance of abo
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, joint_hash, mix, offsets_of, ranges, row_sums
-from capstrata.llm.tasks import Columns, broadcast_if_small, map_slices, texts_of
+from capstrata.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bytes_of,
+    joint_hash,
+    mix,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_starts,
+)
+from capstrata.llm.tasks import Columns, broadcast_if_small, map_partitions, map_slices, texts_of
 from capstrata.llm.words import Words
 from capstrata.operators.components import component_roots
 from capstrata.operators.groups import with_group_summary
@@ -34,6 +46,8 @@ from capstrata.scratch import materialize, result_only
 
 MISS_CHANCE = 1e-9
 
+_LINKS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -81,9 +95,9 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     least_id = F.min("doc_id").alias("b")
     copies = with_group_summary(linkable.select("doc_id", "fingerprint"), "fingerprint", "doc_id", least_id)
     distinct_sets = materialize(first_rows(linkable, ["fingerprint"], [F.col("doc_id")]).drop("fingerprint"))
-    members = materialize(_cells(_rarest_lists(distinct_sets, similarity)))
+    members = _members(_rarest_lists(distinct_sets, similarity), similarity)
     links = _verified_links(members, _full_sets(texts, members, similarity), similarity)
-    roots = component_roots(links.unionByName(copies.select(F.col("doc_id").alias("a"), "b")))
+    roots = component_roots(_contracted(links.unionByName(copies.select(F.col("doc_id").alias("a"), "b"))))
     component = F.coalesce("root", "doc_id")
     return sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
@@ -149,42 +163,54 @@ def _lists_in_common(size: Column, similarity: Similarity) -> Column:
 
 
 def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries (list, doc_id) through which every two near copies meet at least once.
+    """Each document's ``lists`` through which it meets every near copy at least once, and its ``home``.
 
     If two documents share ``n`` lists, the rarest of those is not among the ``n - 1`` longest lists
-    of either, which can therefore be left out. ``typicality`` grows with how much a document shares.
+    of either, which can therefore be left out. The home is the least id in any of the others, and
+    ``typicality`` grows with how much a document shares.
     """
     entries = sketches.select("doc_id", "n_shingles", F.explode("lists").alias("list"))
-    lengths = materialize(entries.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
+    lists = entries.groupBy("list").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
     shared = (
-        entries.join(lengths, "list")
+        entries.join(materialize(lists.where("length > 1")), "list")
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("length", "list")))["list"].alias("lists"),
+            F.sort_array(F.collect_list(F.struct("length", "list", "leader"))).alias("lists"),
             F.min(_lists_in_common(F.col("n_shingles"), similarity)).alias("in_common"),
             F.max("n_shingles").alias("n_shingles"),
             F.sum("length").alias("typicality"),
         )
+        .where(F.size("lists") >= F.col("in_common"))
     )
-    rarest = F.slice("lists", 1, F.greatest(F.size("lists") - F.col("in_common") + 1, F.lit(0)))
-    return materialize(shared.select("doc_id", "n_shingles", "typicality", F.explode(rarest).alias("list")))
+    rarest = F.slice("lists", 1, F.size("lists") - F.col("in_common") + 1)
+    home = F.array_min(rarest["leader"]).alias("home")
+    return materialize(shared.select("doc_id", "n_shingles", "typicality", rarest["list"].alias("lists"), home))
 
 
-def _cells(entries: DataFrame) -> DataFrame:
+def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (cell, doc_id) such that any two documents of one list are together in some cell.
 
-    Near copies share dozens of lists, and would be compared in each. Instead a document's home cell
-    is the least id in any of its lists, and it visits the lesser homes of the others in them.
+    Near copies share dozens of lists, and would be compared in each. Instead a document lies in its
+    home cell, and visits the lesser homes of the others in its lists. Each row also has its ``load``
+    as a share of a block, and its cell's ``hub`` and number of ``blocks``.
     """
-    leaders = entries.groupBy("list").agg(F.min("doc_id").alias("leader"), F.count("*").alias("length"))
-    homes = (
-        entries.join(materialize(leaders.where("length > 1")), "list")
-        .groupBy("doc_id", "n_shingles", "typicality")
-        .agg(F.min("leader").alias("home"), F.collect_list("list").alias("lists"))
+    entries = documents.withColumn("list", F.explode("lists"))
+    load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
+    members = materialize(
+        entries.join(entries.select("list", F.col("home").alias("cell")).distinct(), "list")
+        .where("cell <= home")
+        .select("cell", "doc_id", load.alias("load"), "typicality")
+        .distinct()
     )
-    housed = materialize(homes).withColumn("list", F.explode("lists"))
-    visits = housed.join(housed.select("list", F.col("home").alias("cell")).distinct(), "list")
-    return visits.where("cell <= home").select("cell", "doc_id", "n_shingles", "typicality").distinct()
+    cells = with_group_summary(
+        members,
+        "cell",
+        "doc_id",
+        F.count("*").alias("size"),
+        F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("hub"),
+        F.ceil(F.sum("load")).alias("blocks"),
+    )
+    return materialize(cells.where("size > 1").drop("size", "typicality"))
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,36 +225,36 @@ def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
 
 def _verified_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) that connect exactly those members of each cell that chains of near copies connect."""
-    load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
-    hub = F.max_by("doc_id", F.struct("typicality", "doc_id"))
-    cells = materialize(members.groupBy("cell").agg(hub.alias("hub"), F.ceil(F.sum(load)).alias("blocks")))
 
     def block_among(blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
-    def compare(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.select("cell", "tile", "hub", "doc_id", "with_hub").join(sets, "doc_id").groupBy("cell", "tile")
-        schema = "cell long, doc_id long, root long"
-        return materialize(grouped.applyInArrow(lambda tile: _connect(tile, similarity), schema))
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_connect(tile, similarity) for tile in _whole_tiles(batches))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        carried = "cell long, doc_id long, load double, hub long, blocks long"
+        tiles = (
+            rows.withColumn("tile", F.xxhash64("cell", "tile"))
+            .join(sets, "doc_id")
+            .repartition("tile")
+            .sortWithinPartitions("tile")
+        )
+        return materialize(map_partitions(tiles, connect, f"{carried}, root long"))
 
     is_hub = F.col("doc_id") == F.col("hub")
     own_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_among("blocks")))
-    found = compare(members.join(cells, "cell").withColumns({"tile": F.explode(own_blocks), "with_hub": is_hub}))
-
-    large = cells.where("blocks > 1")
-    if not large.isEmpty():
-        with_hub = F.col("root") == F.col("hub")
-        placed = found.join(large, "cell").groupBy("cell", "doc_id", "hub").agg(F.max(with_hub).alias("with_hub"))
-        placed = materialize(placed.join(members, ["cell", "doc_id"]))
-        sides = placed.groupBy("cell").agg(
-            F.ceil(F.sum(F.when(~F.col("with_hub"), load))).alias("apart"),
-            F.ceil(F.sum(F.when(F.col("with_hub"), load))).alias("joined"),
-        )
+    found = compare(members.withColumns({"tile": F.explode(own_blocks), "with_hub": is_hub}))
+
+    divided = found.where("blocks > 1").withColumn("with_hub", F.col("root") == F.col("hub"))
+    if not divided.where("NOT with_hub").isEmpty():
+        apart, joined = (F.ceil(F.sum(F.when(F.col("with_hub") == side, F.col("load")))) for side in (False, True))
+        sides = with_group_summary(divided, "cell", "doc_id", apart.alias("apart"), joined.alias("joined"))
         # The blocks that are apart from the hub come first. Those joined with it need not meet each other.
         block = F.when(F.col("with_hub"), F.col("apart") + block_among("joined")).otherwise(block_among("apart"))
         partners = F.col("apart") + F.when(F.col("with_hub"), 0).otherwise(F.col("joined"))
         pairings = (
-            placed.join(materialize(sides.where("apart > 0")), "cell")
+            sides.where("apart > 0")
             .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
             .where("block != partner")
         )
@@ -236,15 +262,27 @@ def _verified_links(members: DataFrame, sets: DataFrame, similarity: Similarity)
     return found.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
 
 
-def _connect(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """The ``root`` of each member's component within a tile: the hub if it is connected with that.
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tiles of a partition that is sorted by tile, one at a time."""
+    parts: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start, stop in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]):
+            if parts and parts[0]["tile"][0] != batch["tile"][start]:
+                yield pa.concat_batches(parts)
+                parts = []
+            parts.append(batch[start:stop])
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def _connect(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Add the ``root`` of each member's component within a tile: the hub if it is connected with that.
 
     A breadth-first search compares each member only with those that it has not reached yet.
     """
-    ids, with_hub = tile["doc_id"].to_numpy(), tile["with_hub"].to_numpy()
-    sets = _SetComparison(tile["shingles"].combine_chunks(), similarity)
-    roots, reached = np.where(with_hub, tile["hub"].to_numpy(), ids), with_hub.copy()
-    frontier = np.flatnonzero(with_hub).tolist()
+    reached = np.array(tile["with_hub"])
+    sets, roots = _SetComparison(tile["shingles"], similarity), np.where(reached, tile["hub"], tile["doc_id"])
+    frontier = np.flatnonzero(reached).tolist()
     while len(others := np.flatnonzero(~reached)):
         if not frontier:
             frontier, others = [others[0]], others[1:]
@@ -253,7 +291,27 @@ def _connect(tile: pa.Table, similarity: Similarity) -> pa.Table:
         reached[member] = reached[linked] = True
         roots[linked] = roots[member]
         frontier += linked.tolist()
-    return pa.table({"cell": tile["cell"], "doc_id": ids, "root": roots})
+    return {**dict(zip(tile.column_names, tile.columns, strict=True)), "root": roots}
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """The same components, with each task's share of the links reduced to stars around their least ids.
+
+    This shortens chains, and so spares the search for components some of its passes.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ends = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+        ids, ends = np.unique(ends, return_inverse=True)
+        least = np.arange(len(ids))
+        while len(ends := ends[least[ends[:, 0]] != least[ends[:, 1]]]):
+            np.minimum.at(least, least[ends].max(axis=1), least[ends].min(axis=1))
+            while (least != least[least]).any():
+                least = least[least]
+        yield {"a": ids, "b": ids[least]}
+
+    stored = materialize(links.where("a != b"))
+    return map_partitions(stored.repartition(stored.count() // _LINKS_PER_TASK + 1), contract, "a long, b long")
 
 
 class _SetComparison:

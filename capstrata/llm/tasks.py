@@ -66,7 +66,13 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that ``work`` yields, as named columns, for the record batches of each partition."""
     types = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (record_batch(columns, types) for columns in work(batches)), schema)
+
+    def typed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(columns, types) for columns in work(batches))
+        # The worker lives on for later tasks, and would otherwise keep its peak of memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(typed_batches, schema)
 
 
 def map_slices(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, **limits: int) -> DataFrame:
@@ -81,6 +87,7 @@ def per_text(work: Callable[[pa.Array], Columns], schema: str, text: Column | st
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in sliced(batches, **limits):
             yield record_batch(work(texts), types).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(measure, StructType.fromDDL(schema))(whole_text(text))
 
