@@ -11,13 +11,7 @@ from tests.hostile_market import write_hostile_market
 
 
 @pytest.fixture(scope="session")
-def executor_disk(tmp_path_factory) -> str:
-    """The folder of the session's shuffle files."""
-    return str(tmp_path_factory.mktemp("disk"))
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, executor_disk):
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone.
 
     Partitions are never coalesced, so that small inputs are cut into slices as large ones are. A
@@ -37,7 +31,7 @@ def spark(tmp_path_factory, executor_disk):
         .config("spark.driver.extraJavaOptions", " ".join(java_options))
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.local.dir", executor_disk)
+        .config("spark.local.dir", str(scratch / "disk"))
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.sql.session.timeZone", "America/New_York")

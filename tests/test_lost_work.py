@@ -59,18 +59,22 @@ def test_tasks_that_die_halfway_change_nothing(spark, hostile_dir, tmp_path, job
     assert rows_of(job(lambda name: dying_once(steady(name)), Warehouse(spark, str(tmp_path / "shaky")))) == expected
 
 
-def test_slices_are_recomputed_alike_after_their_shuffle_files_are_lost(spark, hostile_dir, executor_disk):
-    def shuffle_files():
-        return set(Path(executor_disk).rglob("shuffle_*.data"))
+def test_slices_are_recomputed_alike_after_their_shuffle_files_are_lost(spark, hostile_dir):
+    block_manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    disks = [Path(folder.getPath()) for folder in block_manager.diskBlockManager().localDirs()]
+
+    def shuffle_files(shuffle_id="*"):
+        return {file for disk in disks for file in disk.rglob(f"shuffle_{shuffle_id}_*.data")}
 
     quotes = read_input(spark, hostile_dir, "market_quotes")
     sliced = in_slices(quotes, ["ds"], [F.desc("total_volume"), F.col("src_pos")])
     numbered = sliced.select("ds", "src_pos", "_slice", F.monotonically_increasing_id())
     earlier = shuffle_files()
     first = numbered.collect()
-    lost = shuffle_files() - earlier
+    (shuffle_id,) = {file.name.split("_")[1] for file in shuffle_files() - earlier}
+    lost = shuffle_files(shuffle_id)
     for file in lost:
         file.unlink()
 
     assert numbered.collect() == first
-    assert lost and len(shuffle_files() - earlier) == len(lost)
+    assert lost and len(shuffle_files(shuffle_id)) == len(lost)
