@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from capstrata.functions.numbers import pearson, varies, weighted_mean
 from capstrata.operators.assets import identified, on_calendar, previous
 from capstrata.operators.ordering import with_running_totals
-from capstrata.operators.runs import distinct_runs, newest_run, pinned, with_run_facts
+from capstrata.operators.runs import broadcast_if_small, distinct_runs, newest_run, pinned, with_run_facts
 from capstrata.operators.tiers import volume_order
 from capstrata.settings import MOST_TRADED
 
@@ -88,8 +88,9 @@ def market_betas(snapshots: DataFrame) -> DataFrame:
 def closest_leaders(snapshots: DataFrame, n_leaders: int = MOST_TRADED, n: int = 3) -> DataFrame:
     """For each asset, the ``n`` of the newest run's most traded assets that it follows most closely.
 
-    The leaders have at most ``n_leaders`` rows per run and are broadcast. Assets are partitioned by
-    id beforehand, so their pairs with the leaders are aggregated where they arise and never shuffled.
+    The leaders have at most ``n_leaders`` rows per run, and are broadcast after a check of their size.
+    Assets are partitioned by id beforehand, so their pairs with the leaders are then aggregated
+    where they arise and never shuffled.
     """
     traded = identified(newest_run(snapshots)).where(F.col("total_volume").isNotNull())
     leaders = traded.orderBy(*volume_order(traded)).limit(n_leaders).select(F.col("id").alias("leader_id"))
@@ -98,7 +99,7 @@ def closest_leaders(snapshots: DataFrame, n_leaders: int = MOST_TRADED, n: int =
     by_asset = Window.partitionBy("id")
     followed = changes.withColumn("n_obs", F.count("*").over(by_asset)).where(F.col("n_obs") >= MIN_SHARED_RUNS)
     pairs = (
-        with_run_facts(followed, leading)
+        followed.join(broadcast_if_small(leading), "ds")
         .where(F.col("id") != F.col("leader_id"))
         .groupBy("id", "leader_id")
         .agg(F.count("*").alias("n_runs"), pearson(F.col("change"), F.col("leader_change")).alias("correlation"))

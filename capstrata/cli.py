@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.operators.runs import on_dates, runs_on
+from capstrata.operators.runs import on_dates, run_dates, runs_on
 from capstrata.plans import extraction, repairs, routing, staging, state_load, summaries, weekly_load
 from capstrata.plans.backfill import backfill
 from capstrata.queries.catalog import all_queries
@@ -55,10 +55,12 @@ def land_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the weekly load on landed records: those of the raw zone, or a Parquet table of them."""
     warehouse, rules, database = _warehouse(spark, args), _rules(args), _database(spark, args)
+    started = args.date or (run_dates(spark.read.schema(schemas.RUN).parquet(args.runs)) if args.runs else [])
     if args.input is None:
-        weekly_load.load_landed_runs(args.date or warehouse.raw.dates(), warehouse, args.now, rules, database)
+        dates = args.date or {*warehouse.raw.dates(), *started}
+        weekly_load.load_landed_runs(sorted(dates), warehouse, args.now, rules, database)
         return
-    runs = runs_on(spark, args.date) if args.date else None
+    runs = runs_on(spark, started) if started else None
     weekly_load.weekly_load(_input(spark, args, schemas.RAW_RECORD), warehouse, args.now, rules, runs, database)
 
 
@@ -134,9 +136,10 @@ def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def summarise_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Summarise the one run at an input path per tier, overwriting an output path."""
+    """Summarise the one run at an input path per tier, overwrite an output path, and show the summary."""
     n_records = summaries.summarise_run(spark, args.input, args.output)
     log.info("summarised %d records of %s in %s", n_records, args.input, args.output)
+    spark.read.parquet(args.output).orderBy("subset").show(truncate=False)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,14 +167,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(weekly, *batch, _database_options)
     command.add_argument("--url", required=True, help="address of the service's market listing")
-    command.add_argument("--pages", type=int, default=1)
+    command.add_argument("--pages", type=_page_limit, default=1, help="how many pages to fetch, or 'all'")
     command.add_argument("--per-page", type=int, default=MarketService.per_page)
     command.add_argument("--timeout", type=float, default=MarketService.timeout, help="seconds per request")
     command.add_argument("--retries", type=int, default=MarketService.retries)
     command.add_argument("--connections", type=int, default=MarketService.connections)
 
     add(land_files, _warehouse_options).add_argument("input", help="folder of JSON array files")
-    add(load, *batch, _database_options).add_argument("--input", help="Parquet table of (ds, src_pos, record)")
+
+    command = add(load, *batch, _database_options)
+    command.add_argument("--input", help="Parquet table of (ds, src_pos, record)")
+    command.add_argument("--runs", help="Parquet table of the started runs, so that empty ones are audited too")
 
     command = add(follow, _warehouse_options, _rule_options)
     command.add_argument("input", help="folder of Parquet files of (ds, src_pos, record)")
@@ -255,6 +261,12 @@ def _database_options(command: argparse.ArgumentParser, required: bool = False)
     command.add_argument("--database-connections", type=int, default=8)
 
 
+def _page_limit(text: str) -> int | None:
+    if text != "all" and int(text) < 1:
+        raise ValueError(text)
+    return None if text == "all" else int(text)
+
+
 def _quotes_input(command: argparse.ArgumentParser) -> None:
     command.add_argument("input", help="Parquet table of parsed quotes")
 

@@ -1,6 +1,10 @@
 """Looking at folders on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
+
+_RECURSIVE = "mapreduce.input.fileinputformat.input.dir.recursive"
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -20,6 +24,37 @@ def partition_values(spark: SparkSession, root: str, column: str, holding: str =
     return [folder.removeprefix(f"{column}=") for folder in folders]
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``file`` per visible file under ``folder``, at any depth, empty ones included.
+
+    The names reach the tasks as input splits, so they enter neither Python nor the plan, and no
+    file is opened.
+    """
+    context = spark.sparkContext
+    settings = context._jsc.hadoopConfiguration()
+    before = settings.get(_RECURSIVE, "false")
+    settings.set(_RECURSIVE, "true")
+    try:
+        names = context._jsc.binaryFiles(folder, context.defaultParallelism).keys().rdd()
+    finally:
+        settings.set(_RECURSIVE, before)
+    strings = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("file")
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The address of some data file directly in ``folder``, if it has one."""
+    filesystem, pattern = hadoop_path(spark, f"{folder}/[^._]*")
+    matches = filesystem.globStatus(pattern)
+    return matches[0].getPath().toString() if matches else None
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether ``location`` is ``folder`` or lies under it, however the two are spelled."""
 
@@ -32,5 +67,18 @@ def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
+    write_text(spark, location, "")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     filesystem, path = hadoop_path(spark, location)
-    filesystem.create(path).close()
+    with closing(filesystem.open(path)) as file:
+        return file.readAllBytes().decode()

@@ -18,6 +18,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
+# An element is cut out of its array by matching brackets, down to this depth.
+MAX_NESTING = 100
+
 # Every JSON object can be read as this, by skipping all its keys but that of a seal.
 _SKIMMED_OBJECT = StructType([StructField("_seal", LongType())])
 
@@ -83,15 +86,24 @@ def array_length(text: Column) -> Column:
     return F.coalesce(*(F.array_size(_complete_array(text, kind)) for kind in (_SKIMMED_OBJECT, VariantType())))
 
 
-def array_elements(text: Column) -> Column:
-    """The JSON text of each element of text that is one complete JSON array; else null.
+def array_elements(text: Column, length: Column) -> Column:
+    """The JSON text of each element of ``text``, given its ``array_length``; null if that is null.
 
-    Reading elements as strings takes the quotes off those that are strings, so it only serves for
-    arrays of objects. All others go by way of variants.
+    The elements are cut out as they stand, since a parser would round numbers that are longer than
+    its types. Only an array nested deeper than ``MAX_NESTING`` is parsed and written anew.
     """
-    of_objects = F.transform(F.from_json(text, "array<string>"), lambda element: F.coalesce(element, F.lit("null")))
-    of_anything = F.transform(_complete_array(text, VariantType()), lambda element: F.to_json(element))
-    return F.when(_complete_array(text, _SKIMMED_OBJECT).isNotNull(), of_objects).otherwise(of_anything)
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    container = "(?!)"
+    for _ in range(MAX_NESTING):
+        container = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{container})*+[\]}}]'
+    next_element = rf'\G\s*+[\[,]\s*+({container}|{string}|[^"\[\]{{}},\s]++)'
+    rewritten = F.transform(_complete_array(text, VariantType()), lambda element: F.to_json(element))
+
+    def if_complete(elements: Column) -> Column:
+        return F.when(F.size(elements) == length, elements).otherwise(rewritten)
+
+    cut_out = F.regexp_extract_all(text, F.lit(next_element), 1)
+    return F.when(length.isNotNull(), F.transform(F.array(cut_out), if_complete)[0])
 
 
 def _complete_array(text: Column, element: DataType) -> Column:

@@ -60,6 +60,13 @@ def retracted_outcomes(snapshots: DataFrame, audit: DataFrame, issue: str) -> Da
     )
 
 
+def salvaged_outcomes(audit: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Outcomes for audited runs that a salvage has published. They still wait for their load."""
+    return audit.select("ds", "landed_rows").join(verdicts.select("ds", "n_rows"), "ds", "left").withColumns(
+        {"stopped_at": F.lit(LOAD), "qc_passed": F.lit(True), "qc_issues": F.lit(None).cast("array<string>")}
+    )
+
+
 def load_failed(outcomes: DataFrame) -> DataFrame:
     """The outcomes if the state table could not be written: no run got past the load."""
     return outcomes.withColumn("stopped_at", F.coalesce("stopped_at", F.lit(LOAD)))

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from capstrata.operators.runs import pinned
+from capstrata.operators.runs import broadcast_if_small, pinned
 from capstrata.scratch import materialize
 
 _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -96,7 +96,8 @@ def exact_median(
     Spark's ``median`` gathers a whole group in one task. Instead, a quantile sketch with a
     guaranteed rank error brackets the middle. Pulling all other values in to the ends of that
     bracket leaves the median as it is, and about a thousandth of the values to count through. If
-    even that is more than ``one_task_rows``, they are counted in slices.
+    even that is more than ``one_task_rows``, they are counted in slices. Should the middle lie
+    outside the bracket after all, the query fails rather than return an end of it.
     """
     value, n = F.col("_value"), F.col("_n")
     values = rows.select(*keys, F.col(column).alias("_value")).where(value.isNotNull())
@@ -107,11 +108,12 @@ def exact_median(
             F.count("*").alias("_n"), F.when(F.count("*") >= _SKETCH_ACCURACY, ends).alias("_ends")
         )
     )
+    low, high = F.col("_ends")[0], F.col("_ends")[1]
     counted = (
         _join_groups(values, brackets, keys)
-        .withColumn("_value", F.least(F.greatest(value, F.col("_ends")[0]), F.col("_ends")[1]))
+        .withColumns({"_low": value < low, "_high": value > high, "_value": F.least(F.greatest(value, low), high)})
         .groupBy(*keys, "_n", "_value")
-        .agg(F.count("*").alias("_copies"))
+        .agg(F.count("*").alias("_copies"), F.count_if("_low").alias("_below"), F.count_if("_high").alias("_above"))
     )
     largest_group = brackets.agg(F.max(n)).first()[0] or 0
     if max(_SKETCH_ACCURACY, 3 * _BRACKET * largest_group) <= one_task_rows:
@@ -120,7 +122,9 @@ def exact_median(
         running = with_running_totals(counted, keys, [value], {"_upto": "_copies"})
     lower = F.min(F.when(F.col("_upto") * 2 >= n, value))
     upper = F.min(F.when(F.col("_upto") * 2 > n, value))
-    return running.groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
+    missed = 2 * F.greatest(F.sum("_below"), F.sum("_above")) >= F.max(n)
+    median = F.when(missed, F.raise_error("the median lies outside its bracket")).otherwise(lower / 2 + upper / 2)
+    return running.groupBy(*keys).agg(median.alias(name))
 
 
 def _so_far(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
@@ -136,5 +140,4 @@ def _join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) ->
     """Join a ``pinned`` frame, by broadcast if it proved small. Null keys match, as in a grouping."""
     twins = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    side = F.broadcast(per_group) if per_group.isLocal() else per_group
-    return rows.join(side.withColumnsRenamed(twins), same_group).drop(*twins.values())
+    return rows.join(broadcast_if_small(per_group).withColumnsRenamed(twins), same_group).drop(*twins.values())

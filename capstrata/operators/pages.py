@@ -35,27 +35,28 @@ def page_totals(pages: DataFrame) -> DataFrame:
     return pages.groupBy("ds").agg(F.sum("n_elements").alias("n_elements"), F.count_if(~is_usable()).alias("n_faults"))
 
 
-def explode_elements(arrays: DataFrame, column: str) -> DataFrame:
-    """Replace JSON array text by one row per element: its place ``pos`` and its text ``record``.
+def explode_elements(arrays: DataFrame) -> DataFrame:
+    """Replace ``body`` and ``n_elements`` by one row per element: its place ``pos`` and its text ``record``.
 
-    Text that is not one complete array gives a single row whose ``record`` is null.
+    A body that is not one complete array gives a single row whose ``record`` is null.
     """
-    elements = F.coalesce(array_elements(F.col(column)), F.array(F.lit(None).cast("string")))
-    return arrays.select("*", F.posexplode(elements).alias("pos", "record")).drop(column)
+    elements = F.coalesce(array_elements(F.col("body"), F.col("n_elements")), F.array(F.lit(None).cast("string")))
+    return arrays.select("*", F.posexplode(elements).alias("pos", "record")).drop("body", "n_elements")
 
 
 def pages_to_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Every element of the chosen ``pages``, unchecked, with ``src_pos`` counting from 0 through its run.
 
     Where a page starts follows from the lengths of the pages before it. That is settled without the
-    bodies, which are only then taken from ``responses`` and are never stored on the way. The result
-    lies in order of run and page.
+    bodies, which are only then taken from ``responses``. One shuffle both drops the copies of a
+    response that was logged twice and brings it to its start.
     """
     running = with_running_totals(pages, ["ds"], [F.col("page")], {"elements_so_far": "n_elements"})
-    starts = running.select(*_RESPONSE_KEY, (F.col("elements_so_far") - F.col("n_elements")).alias("start"))
+    start = F.col("elements_so_far") - F.col("n_elements")
+    starts = running.select(*_RESPONSE_KEY, "n_elements", start.alias("start"))
     answered = responses.where(F.col("http_status") == HTTP_OK).select(*_RESPONSE_KEY, "body")
-    bodies = first_rows(answered, _RESPONSE_KEY, [F.col("response_id")]).join(starts, _RESPONSE_KEY)
-    in_order = bodies.repartitionByRange("ds", "page").sortWithinPartitions("ds", "page")
-    return explode_elements(in_order, "body").select(
+    bodies = first_rows(answered, _RESPONSE_KEY, [F.col("response_id")])
+    # Without the hint, bodies that compress well on disk could be mistaken for the small side.
+    return explode_elements(bodies.join(starts.hint("shuffle_hash"), _RESPONSE_KEY)).select(
         "ds", (F.col("start") + F.col("pos")).alias("src_pos"), "page", "record"
     )

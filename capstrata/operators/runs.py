@@ -36,6 +36,11 @@ def pinned(per_run: DataFrame) -> DataFrame:
     return per_run.sparkSession.createDataFrame(held, per_run.schema)
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """A ``pinned`` frame as the side of a join, marked for broadcast only if it proved small."""
+    return F.broadcast(side) if side.isLocal() else side
+
+
 def dates_of(per_run: DataFrame) -> list[date]:
     """The dates of a per-run frame, oldest first."""
     return sorted({row.ds for row in per_run.select("ds").collect()})

@@ -1,6 +1,7 @@
 """The current-state table: what it accepts, and how snapshots are folded into it."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from capstrata.functions.numbers import overflows, to_decimal
 from capstrata.functions.times import clock_instant, from_utc_time, parse_instant
 from capstrata.operators.ordering import first_rows
 from capstrata.operators.runs import distinct_runs, except_runs
-from capstrata.schemas import STATE, STATE_DECIMALS, STATE_NOT_NULL, STATE_TEXT_LIMITS, conform
+from capstrata.schemas import STATE_DECIMALS, STATE_NOT_NULL, STATE_TEXT_LIMITS, TRACKED_STATE, conform
 
 
 def _constraints(rows: DataFrame) -> list[tuple[str, str, Column]]:
@@ -70,45 +71,54 @@ def latest_per_asset(snapshots: DataFrame) -> DataFrame:
     return first_rows(snapshots, ["id"], [F.desc("ds")])
 
 
-def upsert_state(
-    state: DataFrame, snapshots: DataFrame, now: datetime, unless: Column | None = None
-) -> DataFrame:
+def upsert_state(state: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
     """The state after loading ``snapshots`` in date order, with one shuffle of each side on id.
 
     A loaded row replaces the stored one whole, nulls included and however new that one is; only
-    ``inserted_at`` stays, and is ``now`` for a new id. Nothing is ever deleted. ``unless`` protects
-    stored rows for which it holds, and may refer to the two sides as ``stored`` and ``loaded``.
+    ``inserted_at`` stays, and is ``now`` for a new id. Nothing is ever deleted.
     """
-    loaded = cast_to_state_types(latest_per_asset(snapshots)).alias("loaded")
-    replaces = F.col("loaded.id").isNotNull()
-    if unless is not None:
-        replaces &= ~F.coalesce(unless, F.lit(False))
+    joined = state.alias("stored").join(_as_loaded(latest_per_asset(snapshots)), _same_id(), "full")
+    return joined.select(*(_upserted(name, now) for name in state.columns))
 
-    def merged(name: str) -> Column:
-        stored = F.col(f"stored.{name}")
-        if name == "inserted_at":
-            return F.when(F.col("stored.id").isNull(), clock_instant(now)).otherwise(stored)
-        return F.when(replaces, F.col(f"loaded.{name}")).otherwise(stored)
 
-    joined = state.alias("stored").join(loaded, F.col("stored.id") == F.col("loaded.id"), "full")
-    return joined.select(*(merged(name).alias(name) for name in state.columns))
+def newer_rows(state: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
+    """The rows of a tracked state that change if the greatest date wins each id.
 
-
-def last_written_by(state: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The stored rows that still hold what the runs in ``snapshots`` loaded."""
-    return state.join(snapshots, ["id", "etl_run_id"], "left_semi")
+    A row that would differ only in the time of its transform does not count as changed.
+    """
+    compared = [name for name in state.columns if name not in ("etl_extracted_at", "inserted_at")]
+    stored, loaded = (F.struct(*(f"{side}.{name}" for name in compared)) for side in ("stored", "loaded"))
+    is_outdated = F.coalesce(F.col("stored.loaded_ds") > F.col("loaded.loaded_ds"), F.lit(False))
+    joined = state.alias("stored").join(_as_loaded(latest_per_asset(snapshots)), _same_id(), "right")
+    return joined.where(~is_outdated & ~stored.eqNullSafe(loaded)).select(*(_upserted(n, now) for n in state.columns))
 
 
-def undo_writes(state: DataFrame, undone: DataFrame, others: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The state with each of its ``undone`` rows put back to what the asset would hold without it.
+def restored_rows(undone: DataFrame, others: DataFrame, load_order: Sequence[date], baseline: DataFrame) -> DataFrame:
+    """For each of the ``undone`` state rows, what the asset would hold had its run not been loaded.
 
-    That is the asset's last row among the ``others`` that were loaded, or else its row in the
-    ``baseline`` from before all loads. An asset with neither leaves the table.
+    That is its row in the last of the ``others`` by ``load_order``, or else its row in the tracked
+    ``baseline`` from before all loads. An asset with neither is marked ``is_removed``.
     """
     assets = undone.select("id", "inserted_at")
-    fallback = cast_to_state_types(latest_per_asset(others.join(assets, "id", "left_semi")))
-    candidates = conform(fallback, STATE).withColumn("is_loaded", F.lit(True)).unionByName(
-        baseline.withColumn("is_loaded", F.lit(False))
+    order = F.array(*map(F.lit, load_order)).cast("array<date>")
+    loaded = conform(_as_loaded(others.join(assets, "id", "left_semi")), TRACKED_STATE)
+    candidates = loaded.withColumn("load_no", F.array_position(order, F.col("loaded_ds"))).unionByName(
+        baseline.join(assets, "id", "left_semi").withColumn("load_no", F.lit(0))
     )
-    restored = first_rows(candidates.drop("inserted_at").join(assets, "id"), ["id"], [F.desc("is_loaded")])
-    return state.join(assets, "id", "left_anti").unionByName(restored.drop("is_loaded"))
+    best = first_rows(candidates.drop("inserted_at"), ["id"], [F.desc("load_no")])
+    return assets.join(best, "id", "left").withColumn("is_removed", F.col("load_no").isNull()).drop("load_no")
+
+
+def _as_loaded(snapshots: DataFrame) -> DataFrame:
+    return cast_to_state_types(snapshots).withColumn("loaded_ds", F.col("ds")).alias("loaded")
+
+
+def _same_id() -> Column:
+    return F.col("stored.id") == F.col("loaded.id")
+
+
+def _upserted(name: str, now: datetime) -> Column:
+    stored = F.col(f"stored.{name}")
+    if name == "inserted_at":
+        return F.when(F.col("stored.id").isNull(), clock_instant(now)).otherwise(stored).alias(name)
+    return F.when(F.col("loaded.id").isNotNull(), F.col(f"loaded.{name}")).otherwise(stored).alias(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from capstrata.functions.labels import tier_of
 from capstrata.operators.cleaning import clean_rows, drop_incomplete_rows, is_complete, kept_quotes, normalise_quotes
-from capstrata.operators.ordering import top_rows, with_position
+from capstrata.operators.ordering import top_rows, with_position, with_running_totals
 from capstrata.operators.runs import with_run_facts
 from capstrata.scratch import materialize
 from capstrata.settings import DEFAULT_RULES, HIGHCAP, HIGHCAP_THRESHOLD, MOST_TRADED, Rules
@@ -65,10 +65,11 @@ def volume_rank_before_clean(labelled: DataFrame) -> DataFrame:
 
     ``dropped_ahead`` counts the gaps before a row: its rank less its rank among complete rows.
     """
-    survivors = volume_rank(labelled).where(is_complete())
-    placed = with_position(survivors, ["ds", "subset"], [F.col("volume_rank")], "clean_rank")
-    gaps = (F.col("volume_rank") - F.col("clean_rank")).cast("int")
-    return placed.withColumn("dropped_ahead", gaps).drop("clean_rank")
+    counted = labelled.withColumns({"_one": F.lit(1), "_dropped": F.when(is_complete(), 0).otherwise(1)})
+    totals = {"volume_rank": "_one", "dropped_ahead": "_dropped"}
+    ranked = with_running_totals(counted, ["ds", "subset"], volume_order(labelled), totals)
+    as_integers = {name: F.col(name).cast("int") for name in totals}
+    return ranked.where(is_complete()).withColumns(as_integers).drop(*totals.values())
 
 
 def highcap_snapshot(quotes: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:

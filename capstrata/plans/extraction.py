@@ -1,5 +1,7 @@
 """Extraction: from the market service, its response log or files to the raw zone."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from capstrata.sources.array_files import files_as_responses, read_array_files
 from capstrata.sources.market_api import MarketService, fetch_pages, page_requests
 from capstrata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def land_responses(responses: DataFrame, warehouse: Warehouse) -> Decision:
     """Store each run's full payload in the raw zone, unchecked and with every key.
@@ -29,15 +33,21 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> Decision:
     return runs
 
 
-def fetch_runs(
-    runs: DataFrame, service: MarketService, warehouse: Warehouse, pages: int = 1
-) -> DataFrame:
-    """Fetch the pages of ``runs``, store every response, and return the log as stored.
+def fetch_runs(runs: DataFrame, service: MarketService, warehouse: Warehouse, pages: int | None = 1) -> DataFrame:
+    """Fetch the first ``pages`` of ``runs``, or with None all of them, and return the log as stored.
 
-    Later steps read the stored log, so that no retry of theirs calls the service again.
+    Later steps read the stored log, so that no retry of theirs calls the service again. A run whose
+    last allowed page is full may have more; it is logged and noted in ``fetch_cutoffs``.
     """
-    warehouse.responses.replace(fetch_pages(page_requests(runs, pages), service))
-    return warehouse.responses.read(dates_of(runs))
+    dates = dates_of(runs)
+    warehouse.responses.replace(fetch_pages(page_requests(runs, pages, service.connections), service))
+    responses = warehouse.responses.read(dates)
+    last_pages = with_element_counts(responses.where(F.col("page") == F.lit(pages)))
+    cut_off = pinned(last_pages.where(F.col("n_elements") >= service.per_page).select("ds", "page").distinct())
+    warehouse.fetch_cutoffs.replace(cut_off, dates)
+    for ds in dates_of(cut_off):
+        log.warning("run %s stopped at the limit of %d pages on a full page; the listing may go on", ds, pages)
+    return responses
 
 
 def land_array_files(folder: str, warehouse: Warehouse) -> Decision:

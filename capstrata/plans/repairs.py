@@ -7,14 +7,14 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.operators.audit import retracted_outcomes, run_audit
+from capstrata.operators.audit import retracted_outcomes, run_audit, salvaged_outcomes
 from capstrata.operators.cleaning import is_kept, quote_time
 from capstrata.operators.ordering import first_rows
-from capstrata.operators.quality import delivery_verdict, has_bad_price
-from capstrata.operators.runs import dates_of, on_dates, pinned
-from capstrata.operators.state import last_written_by, loadable_rows, undo_writes
+from capstrata.operators.quality import delivery_verdict, has_bad_price, quality_verdict
+from capstrata.operators.runs import dates_of, on_dates, only_runs, pinned
 from capstrata.operators.tiers import is_lowcap, listed_quotes, merged_snapshot, volume_rank
 from capstrata.plans.routing import report_quarantine
+from capstrata.plans.state_load import undo_loads
 from capstrata.scratch import materialize, scratch_space
 from capstrata.settings import DEFAULT_RULES, LOWCAP, Rules
 from capstrata.sources.dated import gathered
@@ -48,7 +48,7 @@ def salvage_runs(
 
     Rows without an id or with a bad price go, and of each id only the newest quote stays, the
     earliest delivered among equals. The rest is ranked anew in both tiers and leaves quarantine.
-    Every removed row is stored with its reason.
+    Every removed row is stored with its reason, and a run's stored verdict and audit row follow it.
     """
     fault = F.when(F.col("id").isNull(), "null_id").when(has_bad_price(), "bad_price")
     newest_first = [quote_time().desc_nulls_last(), F.col("src_pos")]
@@ -64,6 +64,10 @@ def salvage_runs(
         warehouse.processed.replace(snapshot, dates)
     warehouse.failed.clear(dates)
     warehouse.quarantine_issues.clear(dates)
+    if set(dates).intersection([*warehouse.verdicts.dates(), *warehouse.audit.dates()]):
+        verdicts = pinned(quality_verdict(warehouse.processed.read(dates), rules))
+        warehouse.verdicts.replace(only_runs(verdicts, warehouse.verdicts.read(dates)), dates)
+        warehouse.audit.replace(run_audit(salvaged_outcomes(warehouse.audit.read(dates), verdicts)))
 
 
 def retract_runs(
@@ -71,21 +75,16 @@ def retract_runs(
 ) -> list[date]:
     """Quarantine published runs that turned out to be wrong, undo their load, and return their dates.
 
-    Only assets whose stored row came from these runs change. Each falls back to its last row in the
-    other published runs that keep the table's limits, or else to ``baseline_version``, the table as
-    it was before any run of the zone was loaded. The runs leave the processed zone last of all, so a
-    start that was stopped can be repeated.
+    The assets fall back as in ``undo_loads``: only to runs that were really loaded, in the order in
+    which they were. The runs leave the processed zone last of all, so a start that was stopped can
+    be repeated.
     """
-    processed, state = warehouse.processed, warehouse.state
+    processed = warehouse.processed
     outcomes = pinned(retracted_outcomes(processed.read(dates), warehouse.audit.read(dates), issue))
     retracted = dates_of(outcomes)
     if not retracted:
         return []
-    if state.versions():
-        with scratch_space(warehouse.spark):
-            undone = materialize(last_written_by(state.read(), processed.read(retracted)))
-            others = loadable_rows(processed.read(set(processed.dates()) - set(retracted)))
-            state.commit(undo_writes(state.read(), undone, others, state.read(baseline_version)))
+    undo_loads(retracted, warehouse, baseline_version)
     warehouse.failed.replace(processed.read(retracted))
     report_quarantine(outcomes, warehouse, retracted)
     warehouse.audit.replace(run_audit(outcomes))

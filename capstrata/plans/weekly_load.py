@@ -84,10 +84,11 @@ def weekly_load(
             parsed = materialize(parse_records(records, rules.required_keys))
             published = publish_parsed(parsed, warehouse, now, rules, runs)
             outcomes = audit.load_failed(published)
-            loadable = warehouse.processed.read(loadable_dates(published))
+            dates = loadable_dates(published)
+            loadable = warehouse.processed.read(dates)
             if database is not None:
                 upsert_database(loadable, database, now)
-            commit_upsert(loadable, warehouse.state, now)
+            commit_upsert(loadable, dates, warehouse.state, now)
             outcomes = published
         finally:
             warehouse.audit.replace(audit.run_audit(outcomes))

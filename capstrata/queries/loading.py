@@ -74,8 +74,7 @@ def database_upsert(
     if url is None and not is_local(spark):
         raise ValueError("on a cluster, pass the url of a database that the executors can reach")
     target = DatabaseTable(spark, url or f"jdbc:derby:memory:trial_{uuid4().hex};create=true", table)
-    if target.create_if_absent():
-        target.upsert(read_input(spark, data_dir, "asset_state"))
+    target.create_if_absent(read_input(spark, data_dir, "asset_state"))
     load_database(read_input(spark, data_dir, "published_snapshots"), target, TRIAL_TIME)
     return target.read()
 

@@ -9,6 +9,7 @@ from capstrata.queries.trial import TRIAL_TIME, seeded_warehouse
 from capstrata.scratch import new_folder
 from capstrata.sources.inputs import stream_input
 from capstrata.streaming import aggregates
+from capstrata.streaming.crossings import AlertTable, start_crossing_alerts
 from capstrata.streaming.monitor import start_quality_monitor, verdict_table
 from capstrata.streaming.pages import page_table, start_page_landing
 from capstrata.streaming.snapshot_load import start_snapshot_load
@@ -57,7 +58,9 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tier_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert for every time that a published asset crossed the billion-dollar line."""
     snapshots = stream_input(spark, data_dir, "published_snapshots")
-    return aggregates.crossing_alerts(_stored(aggregates.crossings_by_asset(snapshots), ["id"]))
+    alerts = AlertTable(spark, new_folder(spark, "alerts"))
+    start_crossing_alerts(snapshots, alerts, new_folder(spark, "checkpoint")).awaitTermination()
+    return alerts.read()
 
 
 def _stored(aggregate: DataFrame, key: Sequence[str]) -> DataFrame:

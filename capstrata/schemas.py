@@ -101,6 +101,8 @@ STATE = columns(
     etl_extracted_at=INSTANT,
     inserted_at=INSTANT,
 )
+# As stored, each row also names the run that loaded it; rows that the table began with have none.
+TRACKED_STATE = columns(STATE, loaded_ds=DATE)
 STATE_TEXT_LIMITS = {"id": 100, "symbol": 20, "name": 200, "subset": 10}
 STATE_NOT_NULL = ("id", "symbol", "name")
 STATE_DECIMALS = {f.name: f.dataType for f in STATE if isinstance(f.dataType, T.DecimalType)}
@@ -143,6 +145,9 @@ QUARANTINE_ISSUE = columns(RUN, issue_no=INT, issue=STRING, zone=STRING, quarant
 # Why a stage turned a run down, and how many pages or rows were at fault.
 REFUSAL = columns(RUN, reason=STRING, n_faults=BIGINT)
 
+# The last page that was fetched of a listing that had not ended.
+CUTOFF = columns(RUN, page=BIGINT)
+
 REMOVED_ROW = columns(RUN, src_pos=BIGINT, id=STRING, current_price=DOUBLE, reason=STRING)
 
 FINISHED_RUN = columns(RUN, zone=STRING, finished_in=INT)

@@ -2,11 +2,12 @@
 
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata import schemas
+from capstrata.filesystem import list_files
+from capstrata.functions.json_text import array_length
 from capstrata.operators.ordering import with_position
 from capstrata.operators.pages import HTTP_OK, explode_elements
 from capstrata.operators.records import is_well_formed, parse_records
@@ -30,13 +31,12 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     files = found.select(
-        _spelled_alike(F.col("_metadata.file_path")).alias("file"),
+        F.col("path").alias("file"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
     # Spark lists files of zero bytes but gives no row for them, so a page would go missing unnoticed.
-    listing = spark.createDataFrame(pa.table({"file": pa.array(found.inputFiles(), pa.string())}))
-    hollow = listing.select(_spelled_alike(F.col("file")).alias("file")).join(files, "file", "left_anti")
+    hollow = list_files(spark, folder).join(files, "file", "left_anti")
     ds = F.regexp_extract("file", _LAST_DATE_FOLDER, 1).try_cast("date")
     return files.unionByName(hollow, allowMissingColumns=True).withColumn("ds", ds)
 
@@ -47,7 +47,8 @@ def scan_array_files(spark: SparkSession, folder: str) -> ScannedFiles:
     A bad element costs only itself. A file that is not one complete array gives no records at all,
     not even its leading ones. Both are listed in ``rejects`` with their ``fault``.
     """
-    elements = explode_elements(read_array_files(spark, folder).drop("modified_at"), "body")
+    files = read_array_files(spark, folder).drop("modified_at")
+    elements = explode_elements(files.withColumn("n_elements", array_length(F.col("body"))))
     parsed = materialize(parse_records(elements.withColumn("readable", F.isnotnull("record"))))
     fault = (
         F.when(~F.col("readable"), "unreadable_file")
@@ -74,8 +75,3 @@ def files_as_responses(files: DataFrame) -> DataFrame:
         }
     )
     return schemas.conform(paged, schemas.RESPONSE)
-
-
-def _spelled_alike(uri: Column) -> Column:
-    """A file's address without an empty host part, which Spark writes in some places only."""
-    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")

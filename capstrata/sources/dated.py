@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.filesystem import partition_values
+from capstrata.filesystem import any_file, exists, partition_values
 from capstrata.operators.runs import pinned, run_dates
 from capstrata.sources.inputs import no_rows
 
@@ -54,11 +54,11 @@ class DatedTable:
         nothing leaves nothing stale behind. Nothing is shuffled: rows keep their order, and each task
         writes one file per date that it holds. Rows that lie scattered are best ``gathered`` first.
         """
-        obsolete = set(self.dates()).intersection(dates)
-        if obsolete:
-            obsolete -= set(run_dates(rows))
+        stored = set(self.dates()).intersection(dates)
+        old_files = {ds: any_file(self.spark, self.path_of(ds)) for ds in stored}
         self._write(rows, ["ds"])
-        self.clear(obsolete)
+        # A date whose old file outlived the write got no rows. Asking ``rows`` would compute them again.
+        self.clear([ds for ds, file in old_files.items() if file and exists(self.spark, file)])
 
     def clear(self, dates: Collection[date]) -> None:
         """Overwrite dates with no rows, which a dynamic partition overwrite cannot do."""

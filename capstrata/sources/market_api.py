@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -22,27 +24,42 @@ from capstrata import schemas
 # The listing that is asked for: USD quotes by falling volume, with their 24-hour change.
 LISTING = {"vs_currency": "usd", "order": "volume_desc", "price_change_percentage": "24h"}
 
+# Client errors that may pass. Any other, such as a wrong key or address, is not worth a retry.
+_PASSING_CLIENT_ERRORS = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_EARLY, HTTPStatus.TOO_MANY_REQUESTS)
+
 _ATTEMPTS = "ds date, page bigint, attempt int, fetched_at timestamp, http_status int, body string"
 
 # Executors run the code below without needing a copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """The status and body of a GET request. Only a request that gets no answer raises."""
+class Answer(NamedTuple):
+    """A response, and how many seconds the service asks to be left alone after it."""
+
+    status: int | None
+    body: str | None
+    retry_after: float = 0.0
+
+
+def http_get(url: str, timeout: float) -> Answer:
+    """The answer to a GET request. Only a request that gets none raises."""
     try:
         response = urlopen(Request(url, headers={"Accept": "application/json"}), timeout=timeout)
     except HTTPError as refusal:
         response = refusal
     with response:
-        return response.status or HTTPStatus.OK, response.read().decode("utf-8", "replace")
+        wait = (response.headers or {}).get("Retry-After", "")
+        body = response.read().decode("utf-8", "replace")
+        return Answer(response.status or HTTPStatus.OK, body, float(wait) if wait.isdecimal() else 0.0)
 
 
-def _is_array(body: str) -> bool:
+def _page_length(status: int | None, body: str | None) -> int | None:
+    """The number of elements of a page that arrived whole."""
     try:
-        return isinstance(json.loads(body), list)
+        elements = json.loads(body, parse_int=str) if status == HTTPStatus.OK else None
     except ValueError:
-        return False
+        return None
+    return len(elements) if isinstance(elements, list) else None
 
 
 @dataclass(frozen=True)
@@ -51,7 +68,8 @@ class MarketService:
 
     The live service knows only today's market, whatever run it is fetched for; the address of an
     archive can name the run with ``{ds}``. ``connections`` bounds the requests in flight, for the
-    sake of rate limits. The wait before a retry starts at ``retry_delay`` seconds and doubles.
+    sake of rate limits. The wait before a retry starts at ``retry_delay`` seconds and doubles; a
+    longer one that the service asks for is granted up to ``max_retry_after``.
     """
 
     url: str
@@ -60,7 +78,8 @@ class MarketService:
     retries: int = 2
     retry_delay: float = 5.0
     connections: int = 4
-    transport: Callable[[str, float], tuple[int, str]] = http_get
+    max_retry_after: float = 300.0
+    transport: Callable[[str, float], tuple] = http_get
 
     def page_url(self, ds: date, page: int) -> str:
         """The address of one page of a run's listing."""
@@ -69,14 +88,12 @@ class MarketService:
         return f"{base}{'&' if '?' in base else '?'}{query}"
 
     def attempts(self, ds: date, page: int) -> Iterator[dict]:
-        """Request a page until it arrives whole or the retries are spent, and yield every try."""
-        for attempt in range(1, self.retries + 2):
-            if attempt > 1:
-                time.sleep(self.retry_delay * 2 ** (attempt - 2))
+        """Request a page until it arrives whole, is refused for good or the retries are spent; yield every try."""
+        for attempt in count(1):
             try:
-                status, body = self.transport(self.page_url(ds, page), self.timeout)
+                status, body, retry_after = Answer(*self.transport(self.page_url(ds, page), self.timeout))
             except (OSError, HTTPException):
-                status = body = None
+                status, body, retry_after = Answer(None, None)
             yield {
                 "ds": ds,
                 "page": page,
@@ -85,18 +102,33 @@ class MarketService:
                 "http_status": status,
                 "body": body,
             }
-            if status == HTTPStatus.OK and _is_array(body):
+            is_final = status in range(400, 500) and status not in _PASSING_CLIENT_ERRORS
+            if is_final or attempt > self.retries or _page_length(status, body) is not None:
                 return
+            time.sleep(max(self.retry_delay * 2 ** (attempt - 1), min(retry_after, self.max_retry_after)))
+
+    def fetch(self, ds: date, page: int, stride: int | None) -> Iterator[list[dict]]:
+        """The attempts at a page and, with a ``stride``, at every such further one until one is not full."""
+        while True:
+            tries = list(self.attempts(ds, page))
+            yield tries
+            if not stride or (_page_length(tries[-1]["http_status"], tries[-1]["body"]) or 0) < self.per_page:
+                return
+            page += stride
+
 
+def page_requests(runs: DataFrame, pages: int | None, connections: int) -> DataFrame:
+    """(ds, page, stride) for pages 1 to ``pages`` of every run or, without that limit, for all of them.
 
-def page_requests(runs: DataFrame, pages: int = 1) -> DataFrame:
-    """(ds, page) for pages 1 to ``pages`` of every run, or to its own ``pages`` column if any."""
-    last = F.col("pages") if "pages" in runs.columns else F.lit(pages)
-    return runs.select("ds", F.explode(F.sequence(F.lit(1).cast("bigint"), last)).alias("page"))
+    How long a listing is shows only at its end, so each connection then takes every n-th page.
+    """
+    first_pages = F.sequence(F.lit(1).cast("bigint"), F.lit(pages or connections))
+    stride = F.lit(None if pages else connections).cast("int")
+    return runs.select("ds", F.explode(first_pages).alias("page"), stride.alias("stride"))
 
 
 def fetch_pages(requests: DataFrame, service: MarketService) -> DataFrame:
-    """The response log of fetching every (ds, page): one row per attempt, failed ones included.
+    """The response log of fetching all ``page_requests``: one row per attempt, failed ones included.
 
     Each action on the result calls the service again, so store it before using it.
     """
@@ -114,9 +146,10 @@ def fetch_pages(requests: DataFrame, service: MarketService) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(service.attempts(**request)), layout)
+                yield from (pa.RecordBatch.from_pylist(tries, layout) for tries in service.fetch(**request))
 
-    spread = requests.select("ds", "page").repartition(service.connections, "ds", "page")
+    connection = F.pmod("page", F.lit(service.connections)).cast("int")
+    spread = requests.select("ds", "page", "stride").repartitionById(service.connections, connection)
     log = spread.mapInArrow(fetch, _ATTEMPTS)
     response_id = F.xxhash64("ds", "page", "attempt", "fetched_at")
     return schemas.conform(log.withColumn("response_id", response_id), schemas.RESPONSE)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.filesystem import partition_values, touch
+from capstrata.filesystem import exists, partition_values, read_text, touch, write_text
 from capstrata.operators.ordering import first_rows
 from capstrata.sources.inputs import no_rows
 
 _MARKER = "_COMMITTED"
+_NOTE = "_NOTE"
 
 
 @dataclass(frozen=True)
@@ -41,24 +42,33 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         if version is not None and version not in committed:
             raise ValueError(f"{self.path} has no committed version {version}")
-        folder = self._folder(committed[-1] if version is None else version)
+        folder = self.folder_of(committed[-1] if version is None else version)
         return self.spark.read.schema(self.schema).parquet(folder).select(self.schema.names)
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the next version, or as the given one, replacing any failed attempt."""
+    def commit(self, rows: DataFrame, version: int | None = None, note: str | None = None) -> int:
+        """Store ``rows`` and a ``note`` as the next version, or as the given one, replacing any failed attempt."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         rows = schemas.conform(rows, self.schema)
         writer = rows.write.partitionBy("ds") if self.by_date else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), "overwrite")
-        touch(self.spark, f"{self._folder(version)}/{_MARKER}")
+        writer.option("partitionOverwriteMode", "static").parquet(self.folder_of(version), "overwrite")
+        if note is not None:
+            write_text(self.spark, f"{self.folder_of(version)}/{_NOTE}", note)
+        touch(self.spark, f"{self.folder_of(version)}/{_MARKER}")
+        return version
+
+    def note(self, version: int) -> str | None:
+        """The note that a version was committed with, if any."""
+        location = f"{self.folder_of(version)}/{_NOTE}"
+        return read_text(self.spark, location) if exists(self.spark, location) else None
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or with ``rows``, unless it exists."""
         if not self.versions():
             self.commit(no_rows(self.spark, self.schema) if rows is None else rows)
 
-    def _folder(self, version: int) -> str:
+    def folder_of(self, version: int) -> str:
+        """The folder of one version."""
         return f"{self.path}/version={version}"
 
 

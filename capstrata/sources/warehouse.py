@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from capstrata import schemas
 from capstrata.settings import FAILED, PROCESSED
 from capstrata.sources.dated import DatedTable, RunTable
-from capstrata.sources.versioned import VersionedTable
+from capstrata.sources.state_table import StateTable
 
 
 class Warehouse:
@@ -30,7 +30,7 @@ class Warehouse:
         self.processed = DatedTable(spark, at("processed"), schemas.ZONE)
         self.failed = DatedTable(spark, at("failed"), schemas.ZONE)
         self.salvage_removals = DatedTable(spark, at("salvage_removals"), schemas.REMOVED_ROW)
-        self.state = VersionedTable(spark, at("state"), schemas.STATE)
+        self.state = StateTable(spark, at("state"))
 
         self.summaries = RunTable(spark, at("summaries"), schemas.STORED_SUMMARY)
         self.audit = RunTable(spark, at("audit"), schemas.AUDIT)
@@ -38,6 +38,7 @@ class Warehouse:
         self.quarantine_issues = RunTable(spark, at("quarantine_issues"), schemas.QUARANTINE_ISSUE)
         self.finished_runs = RunTable(spark, at("finished_runs"), schemas.FINISHED_RUN)
         self.fetch_refusals = RunTable(spark, at("fetch_refusals"), schemas.REFUSAL)
+        self.fetch_cutoffs = RunTable(spark, at("fetch_cutoffs"), schemas.CUTOFF)
         self.highcap_refusals = RunTable(spark, at("highcap_refusals"), schemas.REFUSAL)
         self.lowcap_refusals = RunTable(spark, at("lowcap_refusals"), schemas.REFUSAL)
         self.load_refusals = RunTable(spark, at("load_refusals"), schemas.REFUSAL)

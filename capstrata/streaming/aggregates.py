@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from capstrata.functions.times import truncate_to_millis
 from capstrata.operators.cleaning import normalise_quotes, quote_time
-from capstrata.settings import HIGHCAP_THRESHOLD
 from capstrata.sources.versioned import KeyedTable
 from capstrata.streaming.runner import start_stream
 
@@ -52,35 +51,6 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return priced.groupBy("id").agg(F.max(quote).alias("newest")).select("id", "newest.*")
 
 
-def crossings_by_asset(snapshots: DataFrame, threshold: float = HIGHCAP_THRESHOLD) -> DataFrame:
-    """One row per id, listing the runs in which its cap crossed the threshold.
-
-    The state is the id's caps, one per run. The list is derived from it anew whenever a row
-    arrives, so that a late row can add, alter or withdraw a crossing.
-    """
-    caps = F.sort_array(F.collect_list(F.struct("ds", "market_cap")))
-    histories = snapshots.where(F.col("id").isNotNull()).groupBy("id").agg(caps.alias("caps"))
-
-    def crossing(before: Column, after: Column) -> Column:
-        is_high = after["market_cap"] >= threshold
-        details = F.struct(
-            after["ds"].alias("ds"),
-            F.when(is_high, "up").otherwise("down").alias("direction"),
-            after["market_cap"].alias("market_cap"),
-            before["ds"].alias("prev_ds"),
-            before["market_cap"].alias("prev_cap"),
-        )
-        return F.when(is_high != (before["market_cap"] >= threshold), details)
-
-    following = F.slice("caps", 2, F.size("caps"))
-    return histories.select("id", F.array_compact(F.zip_with("caps", following, crossing)).alias("crossings"))
-
-
-def crossing_alerts(by_asset: DataFrame) -> DataFrame:
-    """One row per crossing, from the rows of ``crossings_by_asset``."""
-    return by_asset.select("id", F.inline("crossings"))
-
-
 def _identified(quotes: DataFrame, quoted_at: Column) -> DataFrame:
     timed = normalise_quotes(quotes).withColumn("quoted_at", quoted_at)
     return timed.where(F.col("id").isNotNull() & F.col("quoted_at").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from capstrata import schemas
 from capstrata.operators.pages import best_responses, is_usable, with_element_counts
-from capstrata.sources.dated import ArrivalLog, DatedTable
+from capstrata.sources.dated import ArrivalLog, DatedTable, gathered
 from capstrata.streaming.runner import start_stream
 
 _CHOICE = schemas.columns(
@@ -34,7 +34,7 @@ def start_page_landing(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counted = with_element_counts(batch).withColumn("body", F.when(is_usable(), F.col("body")))
-        touched = arrivals.record(counted, batch_id)
+        touched = arrivals.record(gathered(counted), batch_id)
         pages.replace(chosen_pages(arrivals.read(touched)))
 
     return start_stream(responses, write_batch, checkpoint, interval)

@@ -1,37 +1,33 @@
 """The weekly load as a stream of landed records."""
 
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from capstrata import schemas
 from capstrata.operators.audit import run_audit
 from capstrata.operators.records import parse_records
-from capstrata.operators.runs import on_dates
-from capstrata.operators.state import upsert_state
+from capstrata.operators.state import newer_rows
+from capstrata.plans.state_load import undo_loads
 from capstrata.plans.weekly_load import loadable_dates, publish_parsed
-from capstrata.scratch import materialize, scratch_space
+from capstrata.scratch import scratch_space
 from capstrata.settings import DEFAULT_RULES, Rules
 from capstrata.sources.dated import ArrivalLog
-from capstrata.sources.versioned import VersionedTable
 from capstrata.sources.warehouse import Warehouse
 from capstrata.streaming.runner import start_stream
 
-# The state table as the stream writes it, with the run that each row came from. Rows from before
-# the stream have none.
-_TRACKED_STATE = schemas.columns(schemas.STATE, loaded_ds=schemas.DATE)
-
 
 class SnapshotLoader:
     """Folds micro-batches of records into the zones, the state table and the audit.
 
     A run is judged on all the rows that have arrived for it so far, and of several loaded runs the
     greatest date wins an id. A late row can fail a run that was already loaded. The ids that it had
-    won then fall back to their best remaining run, or to the table as the stream first found it.
-    The stream must be the table's only writer.
+    won then fall back to their best remaining run, or to the table's first version. Apart from
+    retractions between its batches, the stream must be the table's only writer.
+
+    A batch writes only the state rows that it changes, and the stream's own old versions expire.
+    The zone files of a touched run are written anew, since one more row can move every rank in it.
     """
 
     def __init__(
@@ -41,13 +37,10 @@ class SnapshotLoader:
         self.now = now
         self.rules = rules
         self.arrivals = ArrivalLog(warehouse.spark, f"{checkpoint}/arrivals", schemas.PARSED_RECORD)
-        self.baseline = VersionedTable(warehouse.spark, f"{checkpoint}/baseline", schemas.STATE)
-        self.state = replace(warehouse.state, schema=_TRACKED_STATE)
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         now = self.now or datetime.now(UTC)
         self.warehouse.state.create_if_absent()
-        self.baseline.create_if_absent(self.warehouse.state.read())
         touched = self.arrivals.record(parse_records(records, self.rules.required_keys), batch_id)
         if not touched:
             return
@@ -57,20 +50,12 @@ class SnapshotLoader:
             self.warehouse.audit.replace(run_audit(outcomes))
 
     def _update_state(self, touched: list[date], loadable: list[date], now: datetime) -> None:
-        processed = self.warehouse.processed
-        stored, snapshots = self.state.read(), processed.read(loadable)
-        withdrawn = on_dates(set(touched) - set(loadable), "loaded_ds")
-        if not stored.where(withdrawn).isEmpty():
-            orphans = materialize(stored.where(withdrawn).select("id"))
-            restored = self.baseline.read().join(orphans, "id", "left_semi")
-            stored = stored.where(F.col("loaded_ds").isNull() | ~withdrawn)
-            stored = stored.unionByName(restored, allowMissingColumns=True)
-            earlier = set(self.arrivals.dates()) - set(touched)
-            fallback = processed.read(loadable_dates(self.warehouse.audit.read(earlier)))
-            snapshots = snapshots.unionByName(fallback.join(orphans, "id", "left_semi"))
-        dated = snapshots.withColumn("loaded_ds", F.col("ds"))
-        is_newer = F.col("stored.loaded_ds") > F.col("loaded.loaded_ds")
-        self.state.commit(upsert_state(stored, dated, now, unless=is_newer))
+        state = self.warehouse.state
+        undo_loads(set(touched) - set(loadable), self.warehouse)
+        if loadable:
+            changes = newer_rows(state.tracked(), self.warehouse.processed.read(loadable), now)
+            state.commit_changes(changes, sorted({*state.loaded_runs(), *loadable}))
+        state.expire_own_versions()
 
 
 def start_snapshot_load(

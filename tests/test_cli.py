@@ -92,7 +92,14 @@ def test_a_folder_of_records_can_be_followed(warehouse, run, tmp_path):
     assert warehouse.state.read().isEmpty()
 
 
-def test_one_run_is_summarised_and_a_failure_keeps_the_old_output(spark, warehouse, run, tmp_path, caplog):
+def test_the_run_log_gives_an_empty_run_its_audit_row(warehouse, run, tmp_path):
+    pq.write_table(arrow_table(record_rows({week(0): RUN}), schemas.RAW_RECORD), tmp_path / "records.parquet")
+    pq.write_table(arrow_table([{"ds": week(0)}, {"ds": week(1)}], schemas.RUN_LOG), tmp_path / "runs.parquet")
+    run("load", "--input", tmp_path / "records.parquet", "--runs", tmp_path / "runs.parquet")
+    assert rows_of(warehouse.audit.read().select("ds", "error_stage")) == [(week(0), None), (week(1), "raw_check")]
+
+
+def test_one_run_is_summarised_and_a_failure_keeps_the_old_output(spark, warehouse, run, tmp_path, caplog, capsys):
     table, output = tmp_path / "records.parquet", str(tmp_path / "summary")
     pq.write_table(arrow_table(record_rows({week(0): RUN[:1], week(1): RUN}), schemas.RAW_RECORD), table)
     run("load", "--input", table)
@@ -100,6 +107,7 @@ def test_one_run_is_summarised_and_a_failure_keeps_the_old_output(spark, warehou
     statuses = [cli.main(["summarise-run", warehouse.processed.path_of(week(n)), output], spark) for n in range(3)]
 
     assert statuses == [0, 0, 1]
+    assert "|highcap|1" in capsys.readouterr().out
     assert cli.main(["summarise-run", warehouse.processed.path_of(week(0)), f"file:{warehouse.root}/"], spark) == 1
     assert warehouse.processed.read().count() == 3
     assert "summarised 2 records" in caplog.text and "summarise-run failed" in caplog.text

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from decimal import Decimal
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -14,7 +15,7 @@ from capstrata.operators.runs import runs_on
 from capstrata.plans.extraction import fetch_runs, land_array_files, land_responses
 from capstrata.queries.landing import extract_land_raw
 from capstrata.sources import market_api
-from capstrata.sources.array_files import scan_array_files
+from capstrata.sources.array_files import read_array_files, scan_array_files
 from capstrata.sources.market_api import MarketService, http_get
 from tests.builders import asset, frame, response, week
 from tests.compare import rows_of
@@ -60,6 +61,41 @@ def test_landing_keeps_every_element_with_every_key(spark, request, tables):
         assert key_count == (len(element) if isinstance(element, dict) else None)
 
 
+@pytest.mark.parametrize("beside", [[], ['"text"', "7", "null", "[1.10]"]], ids=["only objects", "with non-objects"])
+def test_numbers_land_with_all_their_digits(spark, warehouse, beside):
+    numbers = ["120708029.123456789012345678", "9007199254740993.0", "1" * 20 + "." + "3" * 25, "7" * 45]
+    numbers += ["1.00000000000000000001e-7", "-12345678901234567890123E+300", "1e-400", "-0.0"]
+    sent = [*(f'{{"n": {number},\n "deep": [{{"n": {number}}}]}}' for number in numbers), *beside]
+    land_responses(frame(spark, [response(1, week(0), 1, f"[ {' , '.join(sent)} ]")], schemas.RESPONSE), warehouse)
+
+    def exact(text):
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+    landed = [row.record for row in warehouse.raw.read().orderBy("src_pos").collect()]
+    assert list(map(exact, landed)) == list(map(exact, sent))
+
+
+def test_a_listing_is_fetched_to_its_end_and_an_earlier_stop_is_reported(spark, warehouse, caplog):
+    lengths = {"/2026-01-02": 23, "/2026-01-09": 4, "/2026-01-16": 3}
+
+    def listing(url, timeout):
+        address = urlsplit(url)
+        page = int(parse_qs(address.query)["page"][0])
+        return 200, json.dumps(list(range(lengths[address.path]))[2 * page - 2 : 2 * page])
+
+    service = MarketService("https://market.invalid/{ds}", per_page=2, connections=3, transport=listing)
+    runs = runs_on(spark, map(week, range(3)))
+
+    fetch_runs(runs, service, warehouse, pages=2)
+    assert rows_of(warehouse.fetch_cutoffs.read()) == [(week(0), 2), (week(1), 2)]
+    assert "run 2026-01-02 stopped at the limit of 2 pages" in caplog.text
+
+    land_responses(fetch_runs(runs, service, warehouse, pages=None), warehouse)
+    sent = {(week(n), pos): pos for n, size in enumerate(lengths.values()) for pos in range(size)}
+    assert raw_zone(warehouse) == sent
+    assert warehouse.fetch_cutoffs.read().isEmpty()
+
+
 def test_an_outage_is_reported_and_never_replaces_a_landed_run(spark, warehouse):
     def land(*log):
         return land_responses(frame(spark, log, schemas.RESPONSE), warehouse)
@@ -119,16 +155,27 @@ def test_the_wait_before_a_retry_doubles(monkeypatch):
     assert waits == [5, 10]
 
 
+@pytest.mark.parametrize(
+    ("answer", "expected"), [((401, ""), []), ((404, ""), []), ((429, "", 7), [7, 10]), ((503, "", 9999), [300, 300])]
+)
+def test_permanent_errors_are_not_retried_and_a_requested_wait_is_kept(monkeypatch, answer, expected):
+    waits = []
+    monkeypatch.setattr(market_api.time, "sleep", waits.append)
+    service = MarketService("https://market.invalid", transport=lambda url, timeout: answer)
+    assert len(list(service.attempts(week(0), 1))) == len(expected) + 1
+    assert waits == expected
+
+
 def test_an_error_status_is_an_answer_and_not_an_exception(tmp_path, monkeypatch):
     page = tmp_path / "page.json"
     page.write_text('["é"]', encoding="utf-8")
-    assert http_get(page.as_uri(), 1) == (200, '["é"]')
+    assert http_get(page.as_uri(), 1) == (200, '["é"]', 0)
 
     def refuse(request, timeout):
-        raise HTTPError(request.full_url, 429, "Too Many Requests", None, page.open("rb"))
+        raise HTTPError(request.full_url, 429, "Too Many Requests", {"Retry-After": "12"}, page.open("rb"))
 
     monkeypatch.setattr(market_api, "urlopen", refuse)
-    assert http_get("https://market.invalid", 1) == (429, '["é"]')
+    assert http_get("https://market.invalid", 1) == (429, '["é"]', 12)
 
 
 @pytest.fixture
@@ -163,6 +210,16 @@ def test_a_bad_element_costs_only_itself_and_a_bad_file_all_of_its_own(spark, ar
     }
 
 
+def test_empty_files_are_found_without_a_list_of_files_in_the_plan(spark, archive):
+    (archive / "ds=2026-01-16" / "deep er").mkdir()
+    (archive / "ds=2026-01-16" / "deep er" / "100%.json").touch()
+    (archive / "ds=2026-01-16" / "_SUCCESS").touch()
+    files = read_array_files(spark, str(archive))
+    empty = [row.file.rpartition("/")[2] for row in files.where("body IS NULL").collect()]
+    assert sorted(empty) == ["100%.json", "hollow.json"]
+    assert files.count() == 6 and "LocalRelation" not in files._jdf.queryExecution().analyzed().toString()
+
+
 def test_an_archive_lands_file_by_file(warehouse, archive):
     assert land_array_files(str(archive), warehouse) == ([week(0)], [week(1), week(2)])
     landed = raw_zone(warehouse)

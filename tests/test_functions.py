@@ -92,7 +92,9 @@ def test_arrays_must_be_complete_and_alone(spark):
     others += ["null", "[{}", "[{},]", "[{}] x", "[{}],[{}]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": "line\nbreak"}]']
     others += ['[{}],[{"_seal":1}]]}', '[{}]],"other":[[{}]', '[{"a": tru}]']
 
-    found = evaluate(spark, json_text.array_elements, arrays + others, "string")
+    arrays += ['["]", "\\\\", {"[": "\\"}"} , [[], {}]]', "[1," + "[" * 150 + "]" * 150 + ",2]"]
+
+    found = evaluate(spark, lambda x: json_text.array_elements(x, json_text.array_length(x)), arrays + others, "string")
     assert [list(map(json.loads, elements)) for elements in found[: len(arrays)]] == list(map(json.loads, arrays))
     assert found[len(arrays) :] == [None] * len(others)
     lengths = [len(json.loads(text)) for text in arrays] + [None] * len(others)

@@ -17,8 +17,9 @@ from capstrata.plans.routing import merge_tiers, publish_quotes
 from capstrata.plans.staging import stage_highcap, stage_lowcap
 from capstrata.plans.state_load import load_quotes, load_snapshots
 from capstrata.plans.summaries import summarise_run, summarise_snapshots
+from capstrata.plans.weekly_load import weekly_load
 from capstrata.sources.versioned import VersionedTable
-from tests.builders import NOW, asset, by_key, published, quotes, snapshots, week
+from tests.builders import NOW, asset, by_key, published, quotes, records, snapshots, week
 from tests.compare import rows_of
 
 
@@ -116,6 +117,33 @@ def test_a_salvaged_run_leaves_quarantine_and_accounts_for_every_row(spark, ware
     assert warehouse.quarantine_issues.read().isEmpty()
 
 
+def test_the_audit_and_the_verdict_follow_a_salvaged_run(spark, warehouse):
+    runs = {week(0): [asset("a"), asset("a"), asset("b")], week(1): [asset("a")]}
+    delivery = quotes(spark, runs)
+    weekly_load(records(spark, runs), warehouse, NOW)
+    warehouse.verdicts.replace(publish_quotes(delivery, warehouse, NOW))
+    salvage_runs(delivery, warehouse, NOW)
+
+    assert rows_of(warehouse.audit.read()) == [
+        (week(0), "LOADED", (), "load", 3, "load", "processed", 2, 0),
+        (week(1), "LOADED", (), None, 1, None, "processed", 1, 1),
+    ]
+    assert by_key(warehouse.verdicts.read(), "ds")[week(0)] == dict(
+        ds=week(0), n_rows=2, duplicates=0, bad_prices=0, null_cap_rate=0.0, qc_passed=True, qc_issues=[]
+    )
+
+
+@pytest.mark.parametrize(("loads", "expected"), [([[0, 2]], 0), ([[1], [0], [2]], 0), ([[0, 1, 2]], 1)])
+def test_a_retraction_falls_back_to_the_run_that_was_loaded_last(spark, warehouse, loads, expected):
+    warehouse.processed.replace(snapshots(spark, [published(week(n), "a") for n in range(3)]))
+    for weeks in loads:
+        load_snapshots(warehouse.processed.read(map(week, weeks)), warehouse, NOW)
+    retract_runs([week(2)], warehouse, "prices in cents")
+
+    assert rows_of(warehouse.state.read().select("etl_run_id")) == [(str(week(expected)),)]
+    assert warehouse.state.loaded_runs()[-1] == week(expected)
+
+
 def test_a_retracted_run_leaves_no_trace_but_its_quarantine(spark, warehouse):
     load_snapshots(snapshots(spark, [published(week(-9), "older", 1.0)]), warehouse, NOW)
     baseline = warehouse.state.versions()[-1]

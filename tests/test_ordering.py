@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from capstrata.operators import runs
+from capstrata.operators import ordering, runs
 from capstrata.operators.ordering import (
     ONE_TASK_ROWS,
     exact_median,
@@ -103,3 +103,11 @@ def test_no_rows_give_no_rows(spark):
     nothing = frame(spark, [], SCHEMA)
     assert with_position(nothing, ["label"], order(), "place").isEmpty()
     assert exact_median(nothing, ["label"], "x", "median").isEmpty()
+
+
+def test_a_median_outside_its_bracket_is_an_error(spark, monkeypatch):
+    # A bracket that misses the middle, as a broken sketch would give.
+    monkeypatch.setattr(ordering.F, "percentile_approx", lambda *args: F.array(F.lit(10.0), F.lit(20.0)))
+    values = spark.range(20_000).select(F.lit(1).alias("key"), F.col("id").cast("double").alias("x"))
+    with pytest.raises(Exception, match="outside its bracket"):
+        exact_median(values, ["key"], "x", "median").collect()

@@ -6,6 +6,8 @@ import pytest
 
 from capstrata.analytics import indices, listings, prices
 from capstrata.operators.cleaning import clean_quotes
+from capstrata.operators import ordering
+from capstrata.operators.pages import best_responses, pages_to_records, with_element_counts
 from capstrata.operators.tiers import lowcap_snapshot
 from capstrata.queries import history, landing, loading, quality, tiers
 from capstrata.queries.catalog import all_queries
@@ -58,6 +60,19 @@ def test_ranking_puts_no_run_into_a_window(spark, sample_dir):
     assert "Window" not in plan_of(tiers.tier_volume_ranks(spark, sample_dir))
 
 
+def test_ranking_before_cleaning_sorts_once(spark, sample_dir, monkeypatch):
+    sorts, in_slices = [], ordering.in_slices
+    monkeypatch.setattr(ordering, "in_slices", lambda *args: sorts.append(args) or in_slices(*args))
+    tiers.rank_before_clean(spark, sample_dir)
+    assert len(sorts) == 1
+
+
+def test_landing_moves_each_body_once(spark, sample_dir):
+    responses = read_input(spark, sample_dir, "api_pages")
+    plan = plan_of(pages_to_records(best_responses(with_element_counts(responses).drop("body")), responses))
+    assert len(re.findall(r"^\(\d+\) \w*Exchange\nInput .*\bbody#", plan, re.MULTILINE)) == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 50, Partial" in plan_of(tiers.top_volume_assets(spark, sample_dir))
 

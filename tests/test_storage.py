@@ -114,3 +114,18 @@ def test_zones_can_lie_elsewhere(spark):
     assert warehouse.failed.path == "s3a://quarantine/market"
     with pytest.raises(ValueError, match="faild"):
         Warehouse(spark, "s3a://lake/market", faild="s3a://quarantine/market")
+
+
+def test_replacing_dates_computes_the_rows_once(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), SCHEMA)
+    table.replace(frame(spark, [{"ds": week(n), "x": n} for n in range(3)], SCHEMA))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table.replace(frame(spark, [{"ds": week(0), "x": 9}], SCHEMA).mapInArrow(counting, SCHEMA), [week(0), week(1)])
+    assert computed.value == 1
+    assert sorted(rows_of(table.read())) == [(week(0), 9), (week(2), 2)]

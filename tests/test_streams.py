@@ -1,17 +1,22 @@
 """Batching, arrival order, restarts and replays must not change what a stream stores."""
 
+import os
 import random
+import time
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from capstrata import schemas
+from capstrata import Warehouse, schemas
 from capstrata.operators.summary import subset_summary
+from capstrata.plans.repairs import retract_runs
+from capstrata.plans.weekly_load import weekly_load
 from capstrata.queries.equivalent_sql import equivalent_sql
 from capstrata.sources.inputs import INPUT_TABLES, read_input, stream_files
 from capstrata.streaming import aggregates
+from capstrata.streaming.crossings import AlertTable, start_crossing_alerts
 from capstrata.streaming.monitor import start_quality_monitor, verdict_table
 from capstrata.streaming.pages import page_table, start_page_landing
 from capstrata.streaming.snapshot_load import start_snapshot_load
@@ -32,7 +37,11 @@ class Inbox:
         self._numbers = count()
 
     def deliver(self, rows: list[dict]) -> None:
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{next(self._numbers)}.parquet")
+        number = next(self._numbers)
+        file = self.folder / f"{number}.parquet"
+        pq.write_table(arrow_table(rows, self.schema), file)
+        # A stream takes files in the order of their times, which must therefore differ.
+        os.utime(file, (time.time() + number,) * 2)
 
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as if the process had died just after writing its last batch."""
@@ -42,6 +51,10 @@ class Inbox:
             (commits / name).unlink(missing_ok=True)
 
 
+def rows_in(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*.parquet"))
+
+
 def run_in_pieces(inbox: Inbox, source: str, start) -> None:
     """Stream a table's rows shuffled, in three batches over two starts, one of them replayed."""
     rows = pq.read_table(source).to_pylist()
@@ -60,7 +73,6 @@ def run_in_pieces(inbox: Inbox, source: str, start) -> None:
         ("stream_tier_summary", "published_snapshots", subset_summary, ["ds", "subset"]),
         ("stream_distinct_quotes", "market_quotes", aggregates.distinct_quotes, ["id", "quoted_at"]),
         ("stream_latest_quote", "market_quotes", aggregates.latest_quotes, ["id"]),
-        ("stream_tier_crossings", "published_snapshots", aggregates.crossings_by_asset, ["id"]),
     ],
 )
 def test_aggregates_end_as_if_all_rows_had_come_at_once(spark, tmp_path, hostile_dir, name, table, aggregate, key):
@@ -71,25 +83,34 @@ def test_aggregates_end_as_if_all_rows_had_come_at_once(spark, tmp_path, hostile
         f"{hostile_dir}/{table}.parquet",
         lambda: aggregates.keep_current(aggregate(inbox.rows), stored, inbox.checkpoint),
     )
-    result = aggregates.crossing_alerts(stored.read()) if "crossings" in stored.read().columns else stored.read()
-    assert_same_rows(result, run_sql(equivalent_sql(name), hostile_dir))
+    assert_same_rows(stored.read(), run_sql(equivalent_sql(name), hostile_dir))
     assert list(Path(inbox.checkpoint).rglob("*.changelog"))
 
 
-def test_a_late_row_withdraws_a_crossing(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "published_snapshots")
-    by_asset = aggregates.crossings_by_asset(inbox.rows)
-    stored = aggregates.current_table(by_asset, ["id"], str(tmp_path / "table"))
+def test_alerts_end_as_if_all_rows_had_come_at_once(spark, tmp_path, hostile_dir):
+    inbox, alerts = Inbox(spark, tmp_path, "published_snapshots"), AlertTable(spark, str(tmp_path / "alerts"))
+    source = f"{hostile_dir}/published_snapshots.parquet"
+    run_in_pieces(inbox, source, lambda: start_crossing_alerts(inbox.rows, alerts, inbox.checkpoint))
+    assert_same_rows(alerts.read(), run_sql(equivalent_sql("stream_tier_crossings"), hostile_dir))
+
+
+def test_a_late_row_withdraws_a_crossing_and_only_changed_alerts_are_stored(spark, tmp_path):
+    inbox, alerts = Inbox(spark, tmp_path, "published_snapshots"), AlertTable(spark, str(tmp_path / "alerts"))
 
     def alerts_after(*rows):
         inbox.deliver(list(rows))
-        aggregates.keep_current(by_asset, stored, inbox.checkpoint).awaitTermination()
-        return rows_of(aggregates.crossing_alerts(stored.read()))
+        start_crossing_alerts(inbox.rows, alerts, inbox.checkpoint).awaitTermination()
+        return sorted(rows_of(alerts.read()))
 
-    assert alerts_after(published(week(0), "a", cap=1.0), published(week(2), "a")) == [
+    steady = [published(week(n), f"steady-{k}") for n in range(3) for k in range(10)]
+    assert alerts_after(published(week(0), "a", cap=1.0), published(week(2), "a"), *steady) == [
         ("a", week(2), "up", 2e9, week(0), 1.0)
     ]
     assert alerts_after(published(week(1), "a", cap=1e9)) == [("a", week(1), "up", 1e9, week(0), 1.0)]
+    assert alerts_after(published(week(3), "a", cap=2.0), published(week(3), "steady-0"))[1:] == [
+        ("a", week(3), "down", 2.0, week(2), 2e9)
+    ]
+    assert [rows_in(tmp_path / "alerts" / "changes" / f"version={n}") for n in range(3)] == [1, 2, 1]
 
 
 def test_the_quality_monitor_sees_copies_in_different_batches(spark, tmp_path, hostile_dir):
@@ -140,3 +161,38 @@ def test_a_late_fault_takes_a_loaded_run_back_out_of_the_table(spark, tmp_path,
     assert runs_after(landed({week(0): [asset("both")]}))["both"] == "2026-01-09"
     assert runs_after([late_fault]) == {"seeded": "manual", "both": "2026-01-02"}
     assert set(rows_of(warehouse.both_zones().select("zone", "ds"))) == {("processed", week(0)), ("failed", week(1))}
+
+
+def test_a_late_older_run_loses_also_after_a_retraction(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path, "raw_records")
+
+    def runs_after(runs):
+        inbox.deliver(landed(runs))
+        start_snapshot_load(inbox.rows, warehouse, inbox.checkpoint, NOW).awaitTermination()
+        return {id: row["etl_run_id"] for id, row in by_key(warehouse.state.read()).items()}
+
+    runs_after({week(1): [asset("undone"), asset("bystander")], week(2): [asset("undone")]})
+    retract_runs([week(2)], warehouse, "prices in cents")
+    assert runs_after({week(0): [asset("undone"), asset("bystander"), asset("old")]}) == {
+        "undone": "2026-01-09",
+        "bystander": "2026-01-09",
+        "old": "2026-01-02",
+    }
+
+
+def test_many_small_batches_write_only_what_they_change_and_old_versions_expire(spark, tmp_path, warehouse):
+    seed = frame(spark, [{"id": f"seeded-{n}", "symbol": "s", "name": "S"} for n in range(50)], schemas.STATE)
+    rows = landed({week(0): [asset(f"coin-{n}", volume=100.0 - n) for n in range(14)]})
+    inbox, at_once = Inbox(spark, tmp_path, "raw_records"), Warehouse(spark, str(tmp_path / "batch"))
+    for target in (warehouse, at_once):
+        target.state.create_if_absent(seed)
+    for first in range(0, len(rows), 2):
+        inbox.deliver(rows[first : first + 2])
+    warehouse.state.max_pending = 2
+
+    start_snapshot_load(inbox.rows, warehouse, inbox.checkpoint, NOW).awaitTermination()
+    weekly_load(frame(spark, rows, schemas.RAW_RECORD), at_once, NOW)
+
+    stored = {n: rows_in(Path(warehouse.state.path) / f"version={n}") for n in warehouse.state.versions()}
+    assert stored == {0: 50, 3: 56, 4: 2, 5: 2, 6: 62, 7: 2}
+    assert_same_rows(warehouse.state.read(), at_once.state.read())
