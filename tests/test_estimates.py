@@ -11,11 +11,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from capstrata import schemas
 from capstrata.analytics import sketches
 from capstrata.models.anomalies import flag_quotes, learn_profiles
 from capstrata.models.dropout import score_dropouts
 from capstrata.models.missing_caps import estimate_caps, fit_cap_model
 from capstrata.models.segments import FEATURES, segment_assets
+from capstrata.operators.runs import run_dates
 from capstrata.queries import estimates
 from capstrata.sources.inputs import read_input
 from tests.builders import asset, by_key, published, quotes, snapshots, week
@@ -191,3 +193,19 @@ def test_planted_faults_are_flagged_and_ordinary_drift_is_not(spark):
 
     assert flagged.keys() == faults.keys()
     assert all(trait in flagged[id]["departures"] for id, (_, trait) in faults.items())
+
+
+def test_held_out_runs_raise_few_false_alarms_and_planted_slips_are_caught(spark, sample_dir):
+    history = read_input(spark, sample_dir, "published_snapshots")
+    held_out = F.col("ds") >= run_dates(history)[-12]
+    profiles = learn_profiles(history.where(~held_out))
+    is_sound = (F.col("total_volume") > 0) & (F.col("market_cap") > 0)
+    fresh = history.where(held_out & is_sound).join(profiles, "id", "left_semi").withColumn("src_pos", F.hash("id"))
+    fresh = schemas.conform(fresh, schemas.QUOTE)
+    slip = F.when(F.col("src_pos") > 0, 10).otherwise(0.1)
+    slipped = fresh.withColumn("current_price", F.col("current_price") * slip)
+
+    alarms, n_quotes = flag_quotes(fresh, profiles), fresh.count()
+    assert alarms.where(F.col("departures") == F.array(F.lit("volume"))).count() <= 0.003 * n_quotes
+    assert alarms.count() <= 0.015 * n_quotes
+    assert flag_quotes(slipped, profiles).count() >= 0.98 * n_quotes
