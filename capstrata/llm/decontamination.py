@@ -18,17 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, offsets_of, ranges
-from capstrata.llm.tasks import (
-    Columns,
-    broadcast_if_small,
-    map_partitions,
-    map_slices,
-    row_key,
-    texts_of,
-    whole_text,
-)
+from capstrata.llm.tasks import Columns, map_partitions, map_slices, row_key, texts_of, whole_text
 from capstrata.llm.words import Words, plain_words
-from capstrata.operators.runs import pinned
+from capstrata.operators.runs import broadcast_if_small, pinned
 from capstrata.scratch import materialize, result_only
 
 # Pieces overlap by half, so any stretch of half their length lies within one of them.

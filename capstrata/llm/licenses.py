@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from capstrata.llm.arrays import as_lists
 from capstrata.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from capstrata.llm.tasks import Columns, broadcast_if_small, map_partitions, map_slices, row_key, sliced, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, map_slices, row_key, sliced, texts_of
 from capstrata.llm.words import NOT_ALPHANUMERIC, Words
-from capstrata.operators.runs import MAX_PINNED_ROWS, pinned
+from capstrata.operators.runs import MAX_PINNED_ROWS, broadcast_if_small, pinned
 from capstrata.scratch import result_only
 
 GRAM_WORDS = 3

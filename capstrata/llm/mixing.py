@@ -198,8 +198,9 @@ def _cuts(
 ) -> dict[tuple[Pattern, int], float]:
     """For every partial pass, the priority of the last document whose middle lies within it."""
     patterns = list(stretches)
+    rests = {pattern: sorted({rest for _, rest in ends}) for pattern, ends in stretches.items()}
     partial = docs.sparkSession.createDataFrame(
-        [(n, pattern, rates[pattern], sorted({rest for _, rest in stretches[pattern]})) for n, pattern in enumerate(patterns)],
+        [(number, pattern, rates[pattern], rests[pattern]) for number, pattern in enumerate(patterns)],
         "number int, pattern array<string>, rate double, rests array<long>",
     )
     ordered = docs.where("size > 0").join(F.broadcast(partial), "pattern").withColumn("priority", _priority())

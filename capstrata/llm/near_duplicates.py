@@ -36,12 +36,12 @@ from capstrata.llm.arrays import (
     row_sums,
     run_starts,
 )
-from capstrata.llm.tasks import Columns, broadcast_if_small, map_partitions, map_slices, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, map_slices, texts_of
 from capstrata.llm.words import Words
 from capstrata.operators.components import component_roots
 from capstrata.operators.groups import with_group_summary
 from capstrata.operators.ordering import first_rows
-from capstrata.operators.runs import pinned
+from capstrata.operators.runs import broadcast_if_small, pinned
 from capstrata.scratch import materialize, result_only
 
 MISS_CHANCE = 1e-9
@@ -78,7 +78,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     If rows share that id, the one with the least text stays. Rows without an id all stay.
     """
-    by_id = near_duplicate_groups(docs, similarity).groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
+    groups = near_duplicate_groups(docs, similarity)
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
     affected = pinned(by_id.where(F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("rows") > 1))))
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     survivors = packed.join(broadcast_if_small(affected), "doc_id", "left_anti")

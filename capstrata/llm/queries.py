@@ -18,7 +18,7 @@ from capstrata.llm.repetition import judge_repetition
 from capstrata.llm.tasks import word_count
 from capstrata.llm.token_shards import write_token_shards
 from capstrata.llm.toxicity import learn_toxicity, score_toxicity
-from capstrata.scratch import materialize, result_only, step_folder
+from capstrata.scratch import materialize, new_folder, result_only, step_folder
 
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -96,14 +96,15 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_index(docs: DataFrame) -> DataFrame:
     """The index of new token shards of ``docs``, with the ``folder`` that they lie in."""
-    folder = step_folder(docs.sparkSession)
+    folder = new_folder(docs.sparkSession, "token-shards")
     index = write_token_shards(docs, folder, tokenizer_file(TRAINING_TOKENIZER), CONTEXT_TOKENS)
     return index.withColumn("folder", F.lit(folder))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3 in turn."""
-    sizes = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("words")))
+    docs = read_table(spark, data_dir, "documents")
+    sizes = materialize(docs.select("doc_id", "source", word_count().alias("words")))
     share = F.col("shares")[0]
     return mix_sources(sizes, F.array("source"), F.col("words"), repeating_weights).select(
         "row.doc_id",

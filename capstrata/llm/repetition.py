@@ -51,7 +51,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     """
     measured = per_document(docs, per_text(lambda texts: _measure(texts, rules.min_repeat), _MEASURES))
     n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_short_repeat_percent * n_words)
+    too_many_short_repeats = 100 * F.col("n_repeat_words") > rules.max_short_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | too_many_short_repeats
     repetitive = (F.col("covered_words") > rules.max_covered_share * n_words) | (
         F.col("longest_repeat") > rules.max_longest_repeat
     )

@@ -1,4 +1,4 @@
-"""Running array code over a document table in slices of bounded size, and joining results back."""
+"""Running array code over a document table in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -100,8 +100,3 @@ def per_document(docs: DataFrame, measures: Column) -> DataFrame:
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return per_text(lambda texts: {"words": Words(texts).counts}, "words long", text)["words"]
-
-
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """A ``pinned`` frame of narrow rows, marked for broadcast only if it proved small."""
-    return F.broadcast(side) if side.isLocal() else side

@@ -131,7 +131,8 @@ def write_token_shards(
         n_shards = -(-manifest.n_sequences // sequences_per_shard)
         per_wave = max(-(-n_shards // waves), 1)
         for first in range(0, max(n_shards, 1), per_wave):
-            cut = partial(_cut, starts=dict(zip(totals, starts)), manifest=manifest, shards=range(first, first + per_wave))
+            wave = range(first, first + per_wave)
+            cut = partial(_cut, starts=dict(zip(totals, starts)), manifest=manifest, shards=wave)
             shards = map_partitions(tokenized, cut, _PIECE).repartitionById(per_wave, "shard").groupBy("shard")
             shards.applyInArrow(write_shard, _INDEX).write.parquet(f"{folder}/index", "append")
     _write_whole(folder, "manifest.json", json.dumps(asdict(manifest), indent=2).encode())

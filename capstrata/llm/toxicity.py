@@ -8,8 +8,7 @@ addresses the reader. A small logistic regression turns a document's hits into a
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +47,7 @@ class ToxicityModel:
     """
 
     terms: dict[str, float]
-    harmless: frozenset[str] = field(default_factory=frozenset)
+    harmless: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = _PRIOR
 
 
@@ -61,21 +60,16 @@ def learn_toxicity(
     ``max_chance``. Near copies count as one document. Null labels are ignored, an id with both
     labels is toxic, and without examples of both kinds no term is learned.
     """
-    spark = docs.sparkSession
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-    by_id = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    with scratch_space(spark):
-        sample = materialize(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-        families = map_slices(texts_of(docs).join(F.broadcast(sample), "doc_id"), _family, "doc_id long, toxic int, family long")
-        chosen = materialize(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
+    with scratch_space(docs.sparkSession):
+        chosen = _chosen_examples(docs, labels, max_examples)
         examples = texts_of(docs).join(F.broadcast(chosen), "doc_id")
         counted = map_slices(examples, _documents_per_word, "word string, toxic long, clean long")
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+        vocabulary = materialize(counted.groupBy("word").sum("toxic", "clean").toDF("word", "toxic", "clean"))
         n_toxic, n_all = chosen.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
         terms = _telling_words(vocabulary, n_toxic / n_all, max_terms, max_chance) if 0 < n_toxic < n_all else {}
         model = ToxicityModel(terms, _harmless_spellings(vocabulary, terms))
-        measured = _measured(examples, model, "toxic int").groupBy("doc_id", "toxic").agg(F.max("features").alias("features"))
-        rows = measured.toArrow().sort_by("doc_id")
+        by_id = _measured(examples, model, "toxic int").groupBy("doc_id", "toxic")
+        rows = by_id.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(_PRIOR))
     return replace(model, coefficients=_fit_logistic(features, rows["toxic"].to_numpy()))
 
@@ -88,7 +82,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     logit = sum(F.col("features")[n] * float(coefficient) for n, coefficient in enumerate(model.coefficients))
     scored = _measured(texts_of(docs), model).withColumn("score", 1 / (1 + F.exp(-logit)))
-    return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_hits", "n_quoted")
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", "score", predicted.alias("predicted"), "n_hits", "n_quoted")
+
+
+def _chosen_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` rows (doc_id, toxic), which is what allows them to be broadcast."""
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
+    by_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = materialize(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
+    families = map_slices(labelled, _family, "doc_id long, toxic int, family long").groupBy("family", "toxic")
+    return materialize(families.agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
 
 
 def _family(batch: pa.RecordBatch) -> Columns:
@@ -146,9 +151,9 @@ def _measured(texts: DataFrame, model: ToxicityModel, *carried: str) -> DataFram
         return (weights[terms] * _PER_EDIT**edits).tolist()
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        measure = partial(_measure, weigh=Memo(weigh, capacity=1_000_000))
+        weights_of = Memo(weigh)
         for batch in sliced(batches):
-            yield {**dict(zip(batch.column_names, batch.columns, strict=True)), **measure(batch["text"])}
+            yield {**dict(zip(batch.column_names, batch.columns, strict=True)), **_measure(batch["text"], weights_of)}
 
     schema = ", ".join(["doc_id long", *carried, "n_hits long, n_quoted long, features array<double>"])
     return map_partitions(texts, measure_partition, schema)

@@ -16,7 +16,7 @@ from capstrata.llm.mixing import mix_sources, mixed_rows
 from capstrata.llm.near_duplicates import drop_near_duplicates
 from capstrata.llm.queries import language_profiles, read_table, repeating_weights, shard_index
 from capstrata.llm.tasks import word_count
-from capstrata.scratch import materialize
+from capstrata.scratch import materialize, result_only
 from capstrata.session import get_session
 
 
@@ -61,12 +61,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet table that the one before it wrote."""
+    """Apply the stages to ``documents``. Each reads the Parquet table that the one before it wrote.
+
+    Only the last of these tables and the shards stay in the shared folder.
+    """
     *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+
+    def filtered() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for n, (_, stage) in enumerate(filters):
+            docs = stage(spark, materialize(docs) if n else docs, sf_dir)
+        return docs
+
+    return last(spark, result_only(spark, filtered), sf_dir)
 
 
 if __name__ == "__main__":

@@ -70,4 +70,5 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     survivors = drop_near_duplicates(odd_docs)
     assert survivors.columns == odd_docs.columns
-    assert ordered(survivors.select("doc_id").collect()) == ordered((n,) for n in (1, 2, 3, 4, 5, 6, 7, 9, 12, 13, None, None))
+    expected = (1, 2, 3, 4, 5, 6, 7, 9, 12, 13, None, None)
+    assert ordered(survivors.select("doc_id").collect()) == ordered((doc_id,) for doc_id in expected)

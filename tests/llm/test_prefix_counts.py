@@ -47,7 +47,7 @@ def test_the_stored_table_answers_truncation_and_budget_questions(spark):
     assert any(after < before for before, after in zip(counts, counts[1:]))
     stored = count_prefix_tokens(numbered(spark, [text]), FILE, budgets=[2])
     asked = stored.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(len(text) + 1))))
-    answers = asked.select("n", tokens_in_prefix(F.col("steps"), F.col("n")), longest_prefix(F.col("steps"), F.col("n")))
+    answers = asked.select("n", tokens_in_prefix(asked.steps, asked.n), longest_prefix(asked.steps, asked.n))
 
     def fitting(budget):
         return max(chars for chars, count in enumerate(counts) if count <= budget)

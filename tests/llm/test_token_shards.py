@@ -26,7 +26,8 @@ def stored_documents(folder, index):
     sequences = list(read_sequences(folder))
     assert sorted(row.slot for row in index) == sorted(row.sequence for row in index) == list(range(len(sequences)))
     assert all(zlib.crc32(sequences[row.slot]) == row.crc32 for row in index)
-    stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)])
+    in_order = sorted(index, key=lambda row: row.sequence)
+    stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in in_order])
     ends = np.flatnonzero(stream == read_manifest(folder).end_token)
     return [part[:-1].tolist() for part in np.split(stream, ends + 1)[:-1]]
 

@@ -23,7 +23,9 @@ def distance(a, b):
     return row[-1]
 
 
-@given(st.lists(st.text("abé", min_size=1, max_size=11), unique=True), st.lists(st.text("abéx", min_size=1, max_size=12)))
+@given(
+    st.lists(st.text("abé", min_size=1, max_size=11), unique=True), st.lists(st.text("abéx", min_size=1, max_size=12))
+)
 @settings(deadline=None, max_examples=300)
 def test_the_automata_find_the_nearest_term_within_the_allowed_edits(terms, words):
     words = [*words, *(term[:3] + "x" + term[4:-1] for term in terms), "a" * 200]
@@ -49,14 +51,15 @@ def test_misspellings_count_and_quotation_does_not(spark):
         "harmless": "Shall we dance?",
         "clean": "Nothing to see.",
     }
-    rows = dict(zip(texts, (row for _, row in sorted(by_id(score_toxicity(numbered(spark, texts.values()), MODEL)).items()))))
+    rows = dict(zip(texts, sorted(score_toxicity(numbered(spark, texts.values()), MODEL).collect()), strict=True))
     assert [name for name, row in rows.items() if not row.predicted] == ["reported", "quoted", "harmless", "clean"]
     assert rows["addressed"].score > rows["plain"].score > rows["reported"].score > rows["quoted"].score
     assert (rows["quoted"].n_quoted, rows["misspelled"].n_hits, rows["harmless"].n_hits) == (1, 2, 0)
 
 
 def test_terms_and_harmless_neighbours_are_learned_and_copies_count_once(spark):
-    texts = [f"{prose(n, 40)} {'dunce' if n % 5 == 0 else 'dance'}" for n in range(150)] + [f"{prose(0, 40)} dunce"] * 50
+    texts = [f"{prose(n, 40)} {'dunce' if n % 5 == 0 else 'dance'}" for n in range(150)]
+    texts += texts[:1] * 50
     labels = [(n, int("dunce" in text)) for n, text in enumerate(texts)] + [(1, None), (None, 1), (5, 1), (999, 1)]
     model = learn_toxicity(numbered(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert (list(model.terms), model.harmless) == (["dunce"], {"dance"})
@@ -65,7 +68,8 @@ def test_terms_and_harmless_neighbours_are_learned_and_copies_count_once(spark):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    held_out = toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    held_out = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     caught, false_alarms = (F.avg(F.when(F.col("toxic") == label, F.col("predicted"))) for label in (1, 0))
     recall, false_alarm_rate = held_out.agg(caught, false_alarms).first()
     assert recall >= 0.5 and false_alarm_rate <= 0.02
