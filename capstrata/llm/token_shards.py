@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from capstrata.filesystem import hadoop_path
 from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, mix, offsets_of, ranges, run_starts
-from capstrata.llm.tasks import Columns, arrow_schema, map_partitions, record_batch, sliced, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, sliced, texts_of
 from capstrata.llm.words import map_chunks
 from capstrata.scratch import early_shuffle_cleanup, scratch_space, step_folder
 
@@ -116,7 +116,6 @@ def write_token_shards(
         .withColumn("draw", F.xxhash64(F.monotonically_increasing_id(), F.lit(key)))
         .sortWithinPartitions("draw")
     )
-    index_types = arrow_schema(_INDEX)
     with scratch_space(spark), early_shuffle_cleanup(spark):
         stored = step_folder(spark)
         map_partitions(drawn, tokenizer.encode, _TOKENIZED).write.parquet(stored, compression="zstd")
@@ -125,16 +124,14 @@ def write_token_shards(
         starts = offsets_of(np.array(list(totals.values()), np.int64)).tolist()
         manifest = Manifest(starts[-1], sequence_length, sequences_per_shard, tokenizer.dtype, tokenizer.end_token, key)
 
-        def write_shard(pieces: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([record_batch(_write_shard(pieces, folder, manifest), index_types)])
-
         n_shards = -(-manifest.n_sequences // sequences_per_shard)
         per_wave = max(-(-n_shards // waves), 1)
         for first in range(0, max(n_shards, 1), per_wave):
             wave = range(first, first + per_wave)
             cut = partial(_cut, starts=dict(zip(totals, starts)), manifest=manifest, shards=wave)
-            shards = map_partitions(tokenized, cut, _PIECE).repartitionById(per_wave, "shard").groupBy("shard")
-            shards.applyInArrow(write_shard, _INDEX).write.parquet(f"{folder}/index", "append")
+            pieces = map_partitions(tokenized, cut, _PIECE).repartitionById(per_wave, "shard")
+            index = map_partitions(pieces, partial(_write_shard, folder=folder, manifest=manifest), _INDEX)
+            index.write.parquet(f"{folder}/index", "append")
     _write_whole(folder, "manifest.json", json.dumps(asdict(manifest), indent=2).encode())
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
@@ -231,9 +228,11 @@ def _cut(
             }
 
 
-def _write_shard(pieces: pa.Table, folder: str, manifest: Manifest) -> Columns:
-    """Put a shard together from its pieces, write it, and give its rows of the index."""
-    pieces = pieces.sort_by([("slot", "ascending"), ("start", "ascending")])
+def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest) -> Iterator[Columns]:
+    """Put the one shard of a partition together from its pieces, write it, and give its rows of the index."""
+    if not (batches := list(batches)):
+        return
+    pieces = pa.Table.from_batches(batches).sort_by([("slot", "ascending"), ("start", "ascending")])
     shard = pieces["shard"][0].as_py()
     slots, first_pieces = np.unique(pieces["slot"].to_numpy(), return_index=True)
     bounds = np.append(first_pieces, len(pieces))
@@ -245,7 +244,7 @@ def _write_shard(pieces: pa.Table, folder: str, manifest: Manifest) -> Columns:
     sequences = np.frombuffer(data[:end] + padding + data[end:] if padding else data, np.uint8).reshape(len(slots), -1)
     _write_whole(folder, _shard_name(shard), sequences.ravel().data)
     doc_ids = pieces["doc_ids"].combine_chunks()
-    return {
+    yield {
         "slot": slots,
         "sequence": feistel_permute(slots, manifest.n_sequences, manifest.key, inverse=True),
         "shard": np.full(len(slots), shard),
