@@ -80,7 +80,7 @@ class Order:
         counts[seen] = table.counts[places]
         for holder in (self.head,) if table is self.head else (self.head, table):
             known, places = find(holder.contexts, contexts)
-            masses[:, known] = holder.masses[:, places]
+            masses[:, known] = holder.masses.take(places, axis=1)
         total, kept, lower = masses
         # Where no count was discounted, one more occurrence is imagined, or unseen words would be impossible.
         total = total + (total == kept)
@@ -195,7 +195,8 @@ def _key(grams: np.ndarray) -> np.ndarray:
 
 def _shard_of(grams: np.ndarray, hot_contexts: np.ndarray, n_shards: int) -> np.ndarray:
     contexts = _key(grams[:-1])
-    return np.where(find(hot_contexts, contexts)[0], _key(grams), contexts) % np.uint64(n_shards)
+    keys = np.where(find(hot_contexts, contexts)[0], _key(grams), contexts) if len(grams) > 1 else _key(grams)
+    return keys % np.uint64(n_shards)
 
 
 def _hot_contexts(n: int, lower: Order | None) -> np.ndarray:
@@ -211,8 +212,12 @@ def _token_grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     stream = np.full(offsets[-1], _BEGIN)
     stream[ranges(offsets[:-1] + n - 1, words.counts)] = words.hashes()
     stream[offsets[1:] - 1] = _END
-    firsts = ranges(offsets[:-1], words.counts + 1)
-    return np.array([stream[firsts + shift] for shift in range(n)]), owners_of(words.counts + 1)
+    is_token = np.ones(len(stream), bool)
+    is_token[ranges(offsets[:-1], np.full(len(texts), n - 1))] = False
+    grams = np.empty((n, len(stream) - (n - 1) * len(texts)), np.uint64)
+    for shift in range(n):
+        grams[shift] = stream[shift : len(stream) - n + 1 + shift][is_token[n - 1 :]]
+    return grams, owners_of(words.counts + 1)
 
 
 def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +226,7 @@ def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     keys = _key(grams) & ~high_bits | grams[-1] & high_bits
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return grams[:, order[starts]], np.add.reduceat(counts[order], starts)
+    return grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
 
 
 def _counted(texts: DataFrame, n: int, n_shards: int, lower: tuple[Order, DataFrame] | None) -> DataFrame:
@@ -317,9 +322,13 @@ def _sum_over_tokens(texts: DataFrame, model: KatzModel, top: int, terms: Callab
     def ask(grams: np.ndarray, rows: np.ndarray, sums: list[Records]) -> Iterator[Columns]:
         """Answer frequent n-grams from the head, and send the others to their shards."""
         order = model.orders[len(grams) - 1]
-        in_head = find(order.head.grams, _key(grams))[0]
-        sums.append(row_sums(rows[in_head], terms(*order.look_up(order.head, grams[:, in_head]))))
-        grams, rows = grams[:, ~in_head], rows[~in_head]
+        in_head, places = find(order.head.grams, _key(grams))
+        example = np.full(len(order.head.grams), -1)
+        example[places] = np.flatnonzero(in_head)
+        asked = example >= 0
+        values = terms(*order.look_up(order.head, grams[:, example[asked]]))
+        sums.append(row_sums(rows[in_head], values.take((np.cumsum(asked) - 1)[places], axis=1)))
+        grams, rows = grams.compress(~in_head, axis=1), rows[~in_head]
         yield from scatter(order.shard_of(grams), _GRAMS, (grams, rows))
 
     def send(sums: list[Records]) -> Iterator[Columns]:

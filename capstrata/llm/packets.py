@@ -53,7 +53,7 @@ def scatter(shards: np.ndarray, kind: int, records: Records) -> Iterator[Columns
     if not len(shards):
         return
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    shards, records = shards[order], [column[..., order] for column in records]
+    shards, records = shards[order], [column.take(order, axis=-1) for column in records]
     packets = [
         packet(int(shards[start]), kind, [column[..., start:stop] for column in records])
         for start, stop in pairwise([*run_starts(shards), len(shards)])
@@ -87,7 +87,7 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> Records:
     """The distinct keys in order, and each column summed by key."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], *(np.add.reduceat(column[..., order], starts, axis=-1) for column in columns)
+    return keys[order[starts]], *(np.add.reduceat(part.take(order, axis=-1), starts, axis=-1) for part in columns)
 
 
 def find(among: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
