@@ -37,7 +37,7 @@ from capstrata.scratch import early_shuffle_cleanup, materialize, result_only, s
 
 # Counts above this are reliable and stay as they are.
 MAX_DISCOUNTED = 5
-# A head holds at most this many n-grams, or one for each shard if there are more shards.
+# An n-gram is frequent if it is one in about this many tokens or fills a shard, which bounds the head.
 HEAD_SIZE = 100_000
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)

@@ -23,6 +23,7 @@ Pattern = tuple[Source, ...]
 # The flow is solved on the driver, and its result is broadcast.
 MAX_MEMBERSHIPS = 100_000
 _COST_STEPS_PER_PASS = 8
+_LAST_PASS = "last_pass long, capacity long"
 
 
 def mix_sources(
@@ -73,13 +74,13 @@ def mix_sources(
             members: [divmod(end, capacity or 1) for end in accumulate(flows[members].values())]
             for members, capacity in capacities.items()
         }
-        rates = {members: ends[-1][1] / (capacities[members] or 1) for members, ends in stretches.items()}
-        cuts = _cuts(narrow, stretches, rates)
+        last_passes = {members: (ends[-1][1], capacities[members]) for members, ends in stretches.items()}
+        cuts = _cuts(narrow, stretches, last_passes)
 
     plans = [
         (
             members,
-            rates[members],
+            *last_passes[members],
             [
                 (source, source_sizes[source], float(targets[source]), passes, cuts.get((members, rest)))
                 for source, (passes, rest) in zip(members, ends, strict=True)
@@ -88,7 +89,7 @@ def mix_sources(
         for members, ends in stretches.items()
     ]
     stretch_type = "struct<source: string, source_size: long, target: double, passes: int, cut: double>"
-    plan = spark.createDataFrame(plans, f"pattern array<string>, rate double, stretches array<{stretch_type}>")
+    plan = spark.createDataFrame(plans, f"pattern array<string>, {_LAST_PASS}, stretches array<{stretch_type}>")
 
     def copies_up_to(stretch: Column) -> Column:
         one_more = F.coalesce(_priority() <= stretch["cut"], F.lit(False)).cast("int")
@@ -184,24 +185,29 @@ def _pattern_sizes(docs: DataFrame) -> dict[Pattern, int]:
 
 
 def _priority() -> Column:
-    """The seeded order. A document lies below 0 with the chance ``rate``, whatever its size.
+    """The seeded order. A document lies below 0 as often as the last, partial pass takes a word.
 
     Long documents lie far from 0 on either side, so the last cut, which falls near 0, meets short
-    ones and the target is missed by little.
+    ones and the target is missed by little. One that is long beside what the pass takes or leaves,
+    as happens only in a small source, goes to the likelier side without a draw.
     """
+    size, taken, left = F.col("size"), F.col("last_pass"), F.col("capacity") - F.col("last_pass")
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    return (uniform - F.col("rate")) * F.col("size")
+    likelier_side = F.when(taken < left, 1).otherwise(-1) * (size + uniform)
+    return F.when(8 * size > F.least(taken, left), likelier_side).otherwise((uniform - taken / (taken + left)) * size)
 
 
 def _cuts(
-    docs: DataFrame, stretches: Mapping[Pattern, list[tuple[int, int]]], rates: Mapping[Pattern, float]
+    docs: DataFrame,
+    stretches: Mapping[Pattern, list[tuple[int, int]]],
+    last_passes: Mapping[Pattern, tuple[int, int]],
 ) -> dict[tuple[Pattern, int], float]:
     """For every partial pass, the priority of the last document whose middle lies within it."""
     patterns = list(stretches)
     rests = {pattern: sorted({rest for _, rest in ends}) for pattern, ends in stretches.items()}
     partial = docs.sparkSession.createDataFrame(
-        [(number, pattern, rates[pattern], rests[pattern]) for number, pattern in enumerate(patterns)],
-        "number int, pattern array<string>, rate double, rests array<long>",
+        [(number, pattern, *last_passes[pattern], rests[pattern]) for number, pattern in enumerate(patterns)],
+        f"number int, pattern array<string>, {_LAST_PASS}, rests array<long>",
     )
     ordered = docs.where("size > 0").join(F.broadcast(partial), "pattern").withColumn("priority", _priority())
     blocks = ordered.groupBy("number", "priority", "rests").agg(F.sum("size").alias("size"))

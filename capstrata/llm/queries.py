@@ -80,7 +80,19 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether it is kept."""
-    return judge_repetition(read_table(spark, data_dir, "documents")).drop("spans")
+    return judge_repetition(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "n_maximal_repeats",
+        "covered_words",
+        "longest_repeat",
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
