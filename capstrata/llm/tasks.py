@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from capstrata.llm.words import Words
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 10_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000b"
+
 Columns = Mapping[str, object]
 
 
@@ -61,10 +63,20 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its user has chosen a size.
+
+    A task holds each batch several times over outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` yields, as named columns, for the record batches of each partition."""
+    _use_small_batches(rows.sparkSession)
     types = arrow_schema(schema)
 
     def typed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +94,7 @@ def map_slices(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
 
 def per_text(work: Callable[[pa.Array], Columns], schema: str, text: Column | str = "text", **limits: int) -> Column:
     """A struct of what ``work`` gives for each text. Only the text travels to Python."""
+    _use_small_batches(SparkSession.active())
     types = arrow_schema(schema)
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
