@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capstrata.filesystem import read_text, write_text
 from capstrata.llm.arrays import joint_hash, offsets_of, owners_of, ranges, run_starts
 from capstrata.llm.packets import PACKET, Records, find, joined, packet, per_shard, scatter, sum_by_key, unpack
 from capstrata.llm.tasks import Columns, map_partitions, row_key, sliced, texts_of, whole_text
@@ -139,13 +140,13 @@ def train_katz(docs: DataFrame, folder: str, order: int = 2, tokens_per_shard: i
         "n_tokens": int(tallies[0][-1]),
         "n_types": int(tallies[0][:-1].sum()),
     }
-    spark.createDataFrame([(json.dumps(summary),)], "value string").coalesce(1).write.text(f"{folder}/summary")
+    write_text(spark, f"{folder}/summary.json", json.dumps(summary))
     return KatzModel(folder, orders, summary["n_tokens"], summary["n_types"])
 
 
 def load_katz(spark: SparkSession, folder: str) -> KatzModel:
     """The model that ``train_katz`` stored in ``folder``."""
-    summary = json.loads(spark.read.text(f"{folder}/summary").first()[0])
+    summary = json.loads(read_text(spark, f"{folder}/summary.json"))
     heads = (spark.read.parquet(f"{folder}/head={n + 1}").first().payload for n in range(len(summary["discounts"])))
     orders = [
         Order(summary["n_shards"], np.array(discounts), Table(*unpack(head)))

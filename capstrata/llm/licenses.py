@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from capstrata.llm.arrays import as_lists
 from capstrata.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from capstrata.llm.tasks import Columns, map_partitions, map_slices, row_key, sliced, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, map_slices, row_key, sliced, small_table, texts_of
 from capstrata.llm.words import NOT_ALPHANUMERIC, Words
 from capstrata.operators.runs import MAX_PINNED_ROWS, broadcast_if_small, pinned
 from capstrata.scratch import result_only
@@ -93,7 +93,7 @@ def _voted_spans(
                 rules = (lengths[n], max(len(own) - spoiled, 1), 0 if templates[n].exact else max_drift)
                 places += [(gram, n, place, *rules) for place, gram in enumerate(own.tolist())]
     columns = "gram long, template int, place int, length int, min_votes int, drift int"
-    index = texts.sparkSession.createDataFrame(places, columns)
+    index = small_table(texts.sparkSession, places, columns)
 
     def rolling_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches):

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstrata.llm.tasks import small_table
 from capstrata.operators.ordering import with_running_totals
 from capstrata.scratch import materialize, scratch_space
 
@@ -89,7 +90,7 @@ def mix_sources(
         for members, ends in stretches.items()
     ]
     stretch_type = "struct<source: string, source_size: long, target: double, passes: int, cut: double>"
-    plan = spark.createDataFrame(plans, f"pattern array<string>, {_LAST_PASS}, stretches array<{stretch_type}>")
+    plan = small_table(spark, plans, f"pattern array<string>, {_LAST_PASS}, stretches array<{stretch_type}>")
 
     def copies_up_to(stretch: Column) -> Column:
         one_more = F.coalesce(_priority() <= stretch["cut"], F.lit(False)).cast("int")
@@ -205,7 +206,8 @@ def _cuts(
     """For every partial pass, the priority of the last document whose middle lies within it."""
     patterns = list(stretches)
     rests = {pattern: sorted({rest for _, rest in ends}) for pattern, ends in stretches.items()}
-    partial = docs.sparkSession.createDataFrame(
+    partial = small_table(
+        docs.sparkSession,
         [(number, pattern, *last_passes[pattern], rests[pattern]) for number, pattern in enumerate(patterns)],
         f"number int, pattern array<string>, {_LAST_PASS}, rests array<long>",
     )

@@ -1,6 +1,6 @@
 """Running array code over a document table in slices of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,13 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows that lie in the plan itself, so that reading them starts no Python workers."""
+    types = arrow_schema(schema)
+    columns = {name: [row[n] for row in rows] for n, name in enumerate(types.names)}
+    return spark.createDataFrame(pa.Table.from_batches([record_batch(columns, types)]), StructType.fromDDL(schema))
+
+
 def _use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python a few megabytes at a time, unless its user has chosen a size.
 
