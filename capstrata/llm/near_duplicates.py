@@ -36,7 +36,7 @@ from capstrata.llm.arrays import (
     row_sums,
     run_starts,
 )
-from capstrata.llm.tasks import Columns, map_partitions, map_slices, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, map_slices, sliced, texts_of
 from capstrata.llm.words import Words
 from capstrata.operators.components import component_roots
 from capstrata.operators.groups import with_group_summary
@@ -215,13 +215,20 @@ def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    def full_sets(batch: pa.RecordBatch) -> Columns:
-        sets = _shingle_sets(batch["text"], similarity.shingle_words)
-        return {"doc_id": batch["doc_id"], "shingles": [values.tobytes() for values in sets]}
+    """The members' distinct sets of ``shingles``, partitioned by id. A repeated row leaves its task only once."""
+
+    def distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        seen = set()
+        for batch in sliced(batches):
+            sets = _shingle_sets(batch["text"], similarity.shingle_words)
+            rows = {(doc_id, values.tobytes()) for doc_id, values in zip(batch["doc_id"].to_pylist(), sets)}
+            new = [row for row in rows if row[1] and (row[0], hash(row[1])) not in seen]
+            seen.update((doc_id, hash(shingles)) for doc_id, shingles in new)
+            yield {"doc_id": [row[0] for row in new], "shingles": [row[1] for row in new]}
 
     wanted = broadcast_if_small(pinned(members.select("doc_id").distinct()))
-    sets = map_slices(texts.join(wanted, "doc_id", "left_semi"), full_sets, "doc_id long, shingles binary")
-    return materialize(sets.where(F.length("shingles") > 0).distinct())
+    sets = map_partitions(texts.join(wanted, "doc_id", "left_semi"), distinct_sets, "doc_id long, shingles binary")
+    return sets.repartition("doc_id").distinct()
 
 
 def _verified_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -234,18 +241,14 @@ def _verified_links(members: DataFrame, sets: DataFrame, similarity: Similarity)
         return (_connect(tile, similarity) for tile in _whole_tiles(batches))
 
     def compare(rows: DataFrame) -> DataFrame:
-        carried = "cell long, doc_id long, load double, hub long, blocks long"
-        tiles = (
-            rows.withColumn("tile", F.xxhash64("cell", "tile"))
-            .join(sets, "doc_id")
-            .repartition("tile")
-            .sortWithinPartitions("tile")
-        )
-        return materialize(map_partitions(tiles, connect, f"{carried}, root long"))
+        tiles = rows.withColumn("tile", F.xxhash64("cell", "tile")).repartition("tile").sortWithinPartitions("tile")
+        schema = "cell long, doc_id long, load double, hub long, blocks long, shingles binary, root long"
+        return map_partitions(tiles, connect, schema)
 
     is_hub = F.col("doc_id") == F.col("hub")
     own_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_among("blocks")))
-    found = compare(members.withColumns({"tile": F.explode(own_blocks), "with_hub": is_hub}))
+    found = compare(members.join(sets, "doc_id").withColumns({"tile": F.explode(own_blocks), "with_hub": is_hub}))
+    found = materialize(found.withColumn("shingles", F.when(F.col("blocks") > 1, F.col("shingles"))))
 
     divided = found.where("blocks > 1").withColumn("with_hub", F.col("root") == F.col("hub"))
     if not divided.where("NOT with_hub").isEmpty():
