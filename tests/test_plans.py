@@ -6,7 +6,7 @@ import pytest
 
 from capstrata.analytics import indices, listings, prices
 from capstrata.operators.cleaning import clean_quotes
-from capstrata.operators import ordering
+from capstrata.operators import ordering, runs
 from capstrata.operators.pages import best_responses, pages_to_records, with_element_counts
 from capstrata.operators.tiers import lowcap_snapshot
 from capstrata.queries import history, landing, loading, quality, tiers
@@ -97,5 +97,15 @@ def test_pairs_with_the_leaders_are_never_shuffled(spark, sample_dir):
     assert not re.search(r"hashpartitioning\([^)]*leader_id", plan)
 
 
+def test_the_leaders_rows_are_broadcast_only_while_they_are_few(spark, sample_dir, monkeypatch):
+    def forced_broadcasts():
+        leaders = indices.closest_leaders(read_input(spark, sample_dir, "published_snapshots"))
+        return leaders._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
+
+    assert forced_broadcasts() == 1
+    monkeypatch.setattr(runs, "MAX_PINNED_ROWS", 100)
+    assert forced_broadcasts() == 0
+
+
 def test_the_change_feed_joins_nothing_on_id(spark, sample_dir):
     assert "SortMergeJoin" not in plan_of(loading.upsert_change_feed(spark, sample_dir))
