@@ -12,11 +12,10 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from capstrata.llm.arrays import run_starts
+from capstrata.llm.arrays import offsets_of, run_starts
 from capstrata.llm.tasks import Columns, map_partitions
 
 PACKET = "shard int, kind int, payload binary"
@@ -91,6 +90,19 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> Records:
 
 
 def find(among: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``keys`` are in ``among``, and where those are."""
-    places = pc.index_in(pa.array(keys), pa.array(among))
-    return places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
+    """Which of ``keys`` are in ``among``, and where those are. ``among`` holds hashes in ascending order.
+
+    Hashes are spread evenly, so their leading bits say nearly where each one lies, and a search
+    takes a step or two from there. That costs far less than building a hash table for every call.
+    """
+    bits = len(among).bit_length() + 1
+    shift = np.uint64(64 - bits)
+    first_with = offsets_of(np.bincount((among >> shift).view(np.int64), minlength=1 << bits))
+    padded = np.append(among, np.uint64(np.iinfo(np.uint64).max))
+    places = first_with[(keys >> shift).view(np.int64)]
+    behind = np.flatnonzero(padded[places] < keys)
+    while len(behind):
+        places[behind] += 1
+        behind = behind[padded[places[behind]] < keys[behind]]
+    found = (padded[places] == keys) & (places < len(among))
+    return found, places[found]
