@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.operators.runs import on_dates, run_dates, runs_on
+from capstrata.operators.runs import MAX_PINNED_ROWS, on_dates, run_dates, runs_on
 from capstrata.plans import extraction, repairs, routing, staging, state_load, summaries, weekly_load
 from capstrata.plans.backfill import backfill
+from capstrata.plans.catch_up import catch_up as catch_up_runs
+from capstrata.plans.compaction import MAX_FILE_ROWS, compact_runs
+from capstrata.plans.importing import import_runs as import_run_folders
 from capstrata.queries.catalog import all_queries
 from capstrata.scratch import scratch_space
 from capstrata.session import get_session
@@ -97,6 +100,26 @@ def resume_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("finished %d runs", len(done))
 
 
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry every run on from the furthest stage that holds it, and show how far each got and the summaries."""
+    warehouse = _warehouse(spark, args)
+    report = catch_up_runs(warehouse, args.now, _rules(args))
+    for table in (report.orderBy("ds"), warehouse.summaries.read().drop("delivery").orderBy("ds", "subset")):
+        table.show(MAX_PINNED_ROWS, truncate=False)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a zone, so that each run lies in as few files as possible."""
+    zone = getattr(_warehouse(spark, args), args.zone)
+    compact_runs(zone, args.max_file_rows).orderBy("ds").show(MAX_PINNED_ROWS)
+
+
+def import_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take another producer's run folders into the processed zone, whatever the types of their files."""
+    runs = import_run_folders(args.input, _warehouse(spark, args))
+    log.info("imported %d runs, refused %d", len(runs.accepted), len(runs.refused))
+
+
 def salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish what is sound in the runs of a delivery that fail the quality rules."""
     repairs.salvage_runs(_input(spark, args, schemas.QUOTE), _warehouse(spark, args), args.now, _rules(args))
@@ -190,6 +213,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, *batch, _quotes_input).add_argument("--delivery", type=int, default=1)
     add(resume_backfill, *batch, _quotes_input)
     add(salvage, *batch, _quotes_input)
+    add(catch_up, _warehouse_options, _clock_option, _rule_options)
+    add(import_runs, _warehouse_options).add_argument("input", help="folder with one yyyy-MM-dd folder per run")
+
+    command = add(compact, _warehouse_options)
+    command.add_argument("zone", choices=["processed", "failed", "highcap", "lowcap", "responses"])
+    command.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
 
     command = add(retract, _warehouse_options)
     command.add_argument("dates", type=date.fromisoformat, nargs="+", metavar="date")
@@ -240,6 +269,10 @@ def _warehouse_options(command: argparse.ArgumentParser) -> None:
 
 def _run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--date", type=date.fromisoformat, action="append", help="only this run; repeatable")
+    _clock_option(command)
+
+
+def _clock_option(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--now",
         type=datetime.fromisoformat,

@@ -49,6 +49,12 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return matches[0].getPath().toString() if matches else None
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many data files lie directly in ``folder``, those without rows included."""
+    filesystem, pattern = hadoop_path(spark, f"{folder}/[^._]*")
+    return len(filesystem.globStatus(pattern) or [])
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     filesystem, path = hadoop_path(spark, location)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.operators.cleaning import is_kept
-from capstrata.operators.quality import delivery_verdict, zone_of_verdict
+from capstrata.operators.quality import delivery_verdict, quality_verdict, zone_of_verdict
 from capstrata.operators.state import breaks_limits
 from capstrata.settings import DEFAULT_RULES, Rules
 
@@ -67,6 +67,20 @@ def salvaged_outcomes(audit: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def zone_outcomes(passed: DataFrame, failed: DataFrame, audit: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Outcomes for runs that a zone holds already. The zone is their verdict; only the limits are still open."""
+    published = passed.groupBy("ds").agg(
+        F.when(F.count_if(breaks_limits(passed)) > 0, LOAD).alias("stopped_at"),
+        F.lit(True).alias("qc_passed"),
+        F.count("*").alias("n_rows"),
+    )
+    held_back = quality_verdict(failed, rules).select(
+        "ds", F.lit(QUALITY).alias("stopped_at"), F.lit(False).alias("qc_passed"), "qc_issues", "n_rows"
+    )
+    outcomes = held_back.unionByName(published, allowMissingColumns=True)
+    return outcomes.join(audit.select("ds", "landed_rows"), "ds", "left")
+
+
 def load_failed(outcomes: DataFrame) -> DataFrame:
     """The outcomes if the state table could not be written: no run got past the load."""
     return outcomes.withColumn("stopped_at", F.coalesce("stopped_at", F.lit(LOAD)))

@@ -93,6 +93,12 @@ def newer_rows(state: DataFrame, snapshots: DataFrame, now: datetime) -> DataFra
     return joined.where(~is_outdated & ~stored.eqNullSafe(loaded)).select(*(_upserted(n, now) for n in state.columns))
 
 
+def inserts_per_run(state: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per run, the ``new_ids`` that it adds to ``state`` if the runs are loaded in date order."""
+    first_listed = snapshots.groupBy("id").agg(F.min("ds").alias("ds"))
+    return first_listed.join(state, "id", "left_anti").groupBy("ds").agg(F.count("*").alias("new_ids"))
+
+
 def restored_rows(undone: DataFrame, others: DataFrame, load_order: Sequence[date], baseline: DataFrame) -> DataFrame:
     """For each of the ``undone`` state rows, what the asset would hold had its run not been loaded.
 

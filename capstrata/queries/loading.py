@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capstrata.plans.catch_up import catch_up
 from capstrata.plans.repairs import retract_runs
 from capstrata.plans.state_load import load_database, load_quotes, load_snapshots
 from capstrata.plans.weekly_load import land_and_load, weekly_load
@@ -38,6 +39,15 @@ def fetch_to_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.audit.read().select("ds", "landed_rows", "stopped_at", "zone", "zone_rows", "loaded_rows")
 
 
+def catch_up_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry landed, staged and published runs on to the state table, and report how far each got."""
+    warehouse = seeded_warehouse(spark, data_dir)
+    warehouse.processed.replace(read_input(spark, data_dir, "published_snapshots"))
+    warehouse.highcap.replace(read_input(spark, data_dir, "stage_highcap"))
+    warehouse.lowcap.replace(read_input(spark, data_dir, "stage_lowcap"))
+    return catch_up(warehouse, TRIAL_TIME, records=read_input(spark, data_dir, "raw_records"))
+
+
 def load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the published runs that keep the table's limits, and return the state table."""
     warehouse = seeded_warehouse(spark, data_dir)

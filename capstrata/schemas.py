@@ -151,3 +151,6 @@ CUTOFF = columns(RUN, page=BIGINT)
 REMOVED_ROW = columns(RUN, src_pos=BIGINT, id=STRING, current_price=DOUBLE, reason=STRING)
 
 FINISHED_RUN = columns(RUN, zone=STRING, finished_in=INT)
+
+# The numeric columns that another producer's file of a run held as integers.
+IMPORTED_RUN = columns(RUN, integer_columns=STRINGS)

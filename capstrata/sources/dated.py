@@ -27,6 +27,7 @@ class DatedTable:
     path: str
     schema: StructType
     file_format: str = "parquet"
+    max_file_rows: int | None = None
 
     def path_of(self, ds: date) -> str:
         """The folder of one run."""
@@ -70,6 +71,8 @@ class DatedTable:
 
     def _write(self, rows: DataFrame, folders: list[str]) -> None:
         writer = schemas.conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
+        if self.max_file_rows:
+            writer = writer.option("maxRecordsPerFile", self.max_file_rows)
         writer.partitionBy(folders).save(self.path, self.file_format, mode="overwrite")
 
 

@@ -37,6 +37,8 @@ class Warehouse:
         self.verdicts = RunTable(spark, at("verdicts"), schemas.VERDICT)
         self.quarantine_issues = RunTable(spark, at("quarantine_issues"), schemas.QUARANTINE_ISSUE)
         self.finished_runs = RunTable(spark, at("finished_runs"), schemas.FINISHED_RUN)
+        self.imports = RunTable(spark, at("imports"), schemas.IMPORTED_RUN)
+        self.import_refusals = RunTable(spark, at("import_refusals"), schemas.REFUSAL)
         self.fetch_refusals = RunTable(spark, at("fetch_refusals"), schemas.REFUSAL)
         self.fetch_cutoffs = RunTable(spark, at("fetch_cutoffs"), schemas.CUTOFF)
         self.highcap_refusals = RunTable(spark, at("highcap_refusals"), schemas.REFUSAL)
