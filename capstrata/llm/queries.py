@@ -1,4 +1,4 @@
-"""Each operator applied, with production settings, to the whole ``documents`` table of a data folder."""
+"""Each operator applied, with production settings, to a whole table of a data folder."""
 
 import os
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata.llm.decontamination import find_leaks
+from capstrata.llm.hard_negatives import mine_hard_negatives, quantized
+from capstrata.llm.importance import bucket_gains, rank_by_importance
 from capstrata.llm.katz import score_documents, train_katz
 from capstrata.llm.language import LanguageProfiles, identify_languages, learn_profiles
 from capstrata.llm.license_templates import BASE_PHRASES
@@ -15,6 +17,7 @@ from capstrata.llm.mixing import Source, mix_sources
 from capstrata.llm.near_duplicates import Similarity, near_duplicate_groups
 from capstrata.llm.prefix_counts import count_prefix_tokens
 from capstrata.llm.repetition import judge_repetition
+from capstrata.llm.sharding import write_shuffled_shards
 from capstrata.llm.tasks import word_count
 from capstrata.llm.token_shards import write_token_shards
 from capstrata.llm.toxicity import learn_toxicity, score_toxicity
@@ -23,10 +26,11 @@ from capstrata.scratch import materialize, new_folder, result_only, step_folder
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.tiktoken"
+DOCUMENT_SHARDS = 24
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark`` of a data folder."""
+    """``documents``, ``labels``, ``benchmark`` or ``embeddings`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -165,3 +169,33 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
         F.col(f"chars_within_{CONTEXT_TOKENS}").alias("chars_within_limit"),
     )
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and its rank if it is among the quarter drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    ranking = rank_by_importance(docs, bucket_gains(docs, read_table(spark, data_dir, "benchmark")))
+    return ranking.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into shards of equal length in the shared folder, and list what these hold.
+
+    A record's size is its text's bytes and eight for its id. A null text has no bytes, and so the checksum 0.
+    """
+    folder = new_folder(spark, "document-shards")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return write_shuffled_shards(read_table(spark, data_dir, "documents"), folder, DOCUMENT_SHARDS).select(
+        "doc_id",
+        (F.length(text).cast("long") + 8).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth of (vec_id, embedding, label)."""
+    return mine_hard_negatives(embeddings, quantized(F.col("embedding")), F.col("label"), F.col("vec_id") % 100 == 0)

@@ -70,6 +70,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_batches([record_batch(columns, types)]), StructType.fromDDL(schema))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python a few megabytes at a time, unless its user has chosen a size.
 

@@ -22,13 +22,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.filesystem import hadoop_path
 from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, mix, offsets_of, ranges, run_starts
+from capstrata.llm.folders import open_folder
 from capstrata.llm.tasks import Columns, map_partitions, sliced, texts_of
 from capstrata.llm.words import map_chunks
 from capstrata.scratch import early_shuffle_cleanup, scratch_space, step_folder
@@ -138,14 +138,14 @@ def write_token_shards(
 
 def read_manifest(folder: str) -> Manifest:
     """The manifest of a folder, which exists only once all shards do."""
-    filesystem, path = _open_folder(folder)
+    filesystem, path = open_folder(folder)
     with filesystem.open_input_stream(f"{path}/manifest.json") as file:
         return Manifest(**json.loads(file.read()))
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from ``first_slot`` on. This needs no Spark session."""
-    manifest, (filesystem, path) = read_manifest(folder), _open_folder(folder)
+    manifest, (filesystem, path) = read_manifest(folder), open_folder(folder)
     while first_slot < manifest.n_sequences:
         shard, skipped = divmod(first_slot, manifest.sequences_per_shard)
         with filesystem.open_input_file(f"{path}/{_shard_name(shard)}") as file:
@@ -259,15 +259,9 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:07d}.bin"
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(), "/" + str(Path(folder.removeprefix("file:")).absolute()).lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _write_whole(folder: str, name: str, data: bytes | memoryview) -> None:
     """Write under a name of its own and rename, so that a lost or repeated attempt leaves no partial file."""
-    filesystem, path = _open_folder(folder)
+    filesystem, path = open_folder(folder)
     filesystem.create_dir(path)
     attempt = f"{path}/.{name}.{uuid4().hex}"
     with filesystem.open_output_stream(attempt) as file:

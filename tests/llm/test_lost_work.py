@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from capstrata.llm.importance import bucket_gains, rank_by_importance
 from capstrata.llm.katz import score_documents, train_katz
 from capstrata.llm.near_duplicates import near_duplicate_groups
 from capstrata.llm.queries import TRAINING_TOKENIZER, tokenizer_file
+from capstrata.llm.sharding import write_shuffled_shards
 from capstrata.llm.token_shards import write_token_shards
 from capstrata.scratch import shared_folder
 from tests.compare import assert_same_rows
@@ -26,7 +28,15 @@ def shard(docs, folder):
     return write_token_shards(docs, folder, tokenizer_file(TRAINING_TOKENIZER), 128, sequences_per_shard=20)
 
 
-@pytest.mark.parametrize("job, tables_left", [(deduplicate, 1), (model, 1), (shard, 0)])
+def resample(docs, folder):
+    return rank_by_importance(docs, bucket_gains(docs, docs.where("doc_id % 10 = 3")))
+
+
+def shuffle(docs, folder):
+    return write_shuffled_shards(docs.union(docs), folder, 3, bucket_bytes=20_000)
+
+
+@pytest.mark.parametrize("job, tables_left", [(deduplicate, 1), (model, 1), (shard, 0), (resample, 1), (shuffle, 0)])
 def test_tasks_that_die_halfway_change_nothing(spark, tmp_path, job, tables_left):
     docs = numbered(spark, [edited(prose(n % 10, 120), n, n % 3) for n in range(40)])
     scratch = Path(shared_folder(spark).removeprefix("file:"))

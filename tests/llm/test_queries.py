@@ -1,5 +1,6 @@
 """The ready-made queries on the sample tables, against plain Python."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -11,11 +12,14 @@ from capstrata.llm import queries
 from capstrata.llm.license_templates import BASE_PHRASES
 from capstrata.llm.near_duplicates import Similarity
 from tests.llm.corpus import by_id, ordered, words_of
+from tests.llm.test_hard_negatives import mined_by_hand
+from tests.llm.test_importance import ranked_by_hand
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_licenses import license_words
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_prefix_counts import encoded
 from tests.llm.test_repetition import base_measures
+from tests.llm.test_sharding import assert_even_and_gapless
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +101,24 @@ def test_token_counts(spark, sample_dir, docs):
         assert row[1:4] == (len(text.encode()), n_tokens := encoded(text), n_tokens > 2048)
         if row.over_limit:
             assert encoded(text[: row.chars_within_limit]) <= 2048 < encoded(text[: row.chars_within_limit + 1])
+
+
+def test_importance_draw(spark, sample_dir, docs):
+    target = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
+    expected = ranked_by_hand([(doc["doc_id"], doc["text"]) for doc in docs], target)
+    assert ordered(queries.importance_draw(spark, sample_dir).drop("n_words").collect()) == expected
+
+
+def test_document_shards(spark, sample_dir, docs):
+    stored = by_id(queries.document_shards(spark, sample_dir))
+    assert_even_and_gapless(stored.values(), 24)
+    assert {doc_id: row[1:4] for doc_id, row in stored.items()} == {
+        doc["doc_id"]: (len(doc["text"].encode()) + 8, zlib.crc32(doc["text"].encode()), "rows") for doc in docs
+    }
+
+
+def test_hard_negatives(spark, sample_dir):
+    embeddings = queries.read_table(spark, sample_dir, "embeddings")
+    rows = [(row.vec_id, [math.floor(256 * x) for x in row.embedding], row.label) for row in embeddings.collect()]
+    expected = mined_by_hand(rows, every=100)
+    assert expected and ordered(queries.hard_negatives(embeddings).collect()) == expected
