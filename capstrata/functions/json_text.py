@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, VariantType
 
+from capstrata.functions.brackets import children, counted_length, once
+
 _UNPARSED = "_unparsed"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,12 +20,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
-# An element is cut out of its array by matching brackets, down to this depth.
-MAX_NESTING = 100
-
 # Every JSON object can be read as this, by skipping all its keys but that of a seal.
 _SKIMMED_OBJECT = StructType([StructField("_seal", LongType())])
 
+# Spark's parsers refuse nesting that is deeper, and numbers that are longer.
+_PARSER_LIMIT = 1000
+
 
 def typed_fields(text: Column, types: Mapping[str, DataType]) -> Column:
     """A struct with one field per top-level key, read in the given type.
@@ -82,32 +84,42 @@ def json_type(value: Column) -> Column:
 
 
 def array_length(text: Column) -> Column:
-    """The number of elements of text that is one complete JSON array; else null."""
-    return F.coalesce(*(F.array_size(_complete_array(text, kind)) for kind in (_SKIMMED_OBJECT, VariantType())))
+    """The number of elements of text that is one complete JSON array, however deep; else null.
+
+    Spark's parser is quickest for an array of objects. Whatever it does not accept has its brackets counted.
+    """
+    return F.coalesce(F.array_size(_skimmed_objects(text)), counted_length(text))
 
 
 def array_elements(text: Column, length: Column) -> Column:
     """The JSON text of each element of ``text``, given its ``array_length``; null if that is null.
 
-    The elements are cut out as they stand, since a parser would round numbers that are longer than
-    its types. Only an array nested deeper than ``MAX_NESTING`` is parsed and written anew.
+    The elements are cut out as they stand, since a parser would round numbers that are longer than its types.
+    """
+    return F.when(length.isNotNull(), children(text))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether text is exactly one JSON value; never null."""
+    return (F.is_valid_utf8(text) & (array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)).eqNullSafe(True)
+
+
+def top_level_strings(value: Column) -> Column:
+    """A valid JSON object in a form from which any parser can read its keys and their string values.
+
+    In an object long enough to exceed a parser's limits, all other values are replaced by null.
     """
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    container = "(?!)"
-    for _ in range(MAX_NESTING):
-        container = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{container})*+[\]}}]'
-    next_element = rf'\G\s*+[\[,]\s*+({container}|{string}|[^"\[\]{{}},\s]++)'
-    rewritten = F.transform(_complete_array(text, VariantType()), lambda element: F.to_json(element))
 
-    def if_complete(elements: Column) -> Column:
-        return F.when(F.size(elements) == length, elements).otherwise(rewritten)
+    def member_part(part: Column, place: Column) -> Column:
+        separator = F.when(place % 2 == 1, ":").when(place > 0, ",").otherwise("")
+        return F.concat(separator, F.when(part.startswith('"'), part).otherwise("null"))
 
-    cut_out = F.regexp_extract_all(text, F.lit(next_element), 1)
-    return F.when(length.isNotNull(), F.transform(F.array(cut_out), if_complete)[0])
+    stripped = F.concat(F.lit("{"), F.array_join(F.transform(children(value), member_part), ""), F.lit("}"))
+    return F.when((F.octet_length(value) > _PARSER_LIMIT) & value.startswith("{"), stripped).otherwise(value)
 
 
-def _complete_array(text: Column, element: DataType) -> Column:
-    """The elements of text that is one complete JSON array, if all can be read as ``element``; else null.
+def _skimmed_objects(text: Column) -> Column:
+    """One entry per element of text that is one complete JSON array of objects; else null.
 
     Spark's parsers stop after the first value and ignore whatever follows it. The text is therefore
     parsed as the first of two list items, and counts only if the second, made of its hash, was reached.
@@ -119,5 +131,4 @@ def _complete_array(text: Column, element: DataType) -> Column:
         reached = F.to_json(F.get(fields["pair"], 1)) == seal
         return F.when(was_read_whole(fields) & reached, F.get(fields["pair"], 0))
 
-    # The lambda looks at the parsed value several times without parsing the text again.
-    return F.transform(F.array(typed_fields(sealed, {"pair": ArrayType(ArrayType(element))})), unseal)[0]
+    return once(typed_fields(sealed, {"pair": ArrayType(ArrayType(_SKIMMED_OBJECT))}), unseal)
