@@ -8,7 +8,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from capstrata import schemas
 from capstrata.operators.runs import MAX_PINNED_ROWS, on_dates, run_dates, runs_on
-from capstrata.plans import extraction, repairs, routing, staging, state_load, summaries, weekly_load
+from capstrata.plans import extraction, raw_archive, repairs, routing, staging, state_load, summaries, weekly_load
 from capstrata.plans.backfill import backfill
 from capstrata.plans.catch_up import catch_up as catch_up_runs
 from capstrata.plans.compaction import MAX_FILE_ROWS, compact_runs
@@ -72,7 +72,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     records = stream_files(spark, args.input, schemas.RAW_RECORD, bytes_per_batch=args.bytes_per_batch)
     warehouse = _warehouse(spark, args)
     start_snapshot_load(
-        records, warehouse, args.checkpoint, rules=_rules(args), interval=args.interval
+        records, warehouse, args.checkpoint, rules=_rules(args), interval=args.interval, quiet_for=args.quiet_minutes
     ).awaitTermination()
 
 
@@ -120,6 +120,22 @@ def import_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("imported %d runs, refused %d", len(runs.accepted), len(runs.refused))
 
 
+def import_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take another producer's raw archive, one JSON array per run however large, into the raw zone."""
+    runs = raw_archive.import_archive(args.input, _warehouse(spark, args))
+    log.info("imported %d runs, refused %d", len(runs.accepted), len(runs.refused))
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the state table readable by name in SQL, through a view that every later load moves on."""
+    _warehouse(spark, args).state.serve(args.name)
+
+
+def fold_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the changes that loads have written into one full copy of the state table."""
+    _warehouse(spark, args).state.fold(args.buckets)
+
+
 def salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish what is sound in the runs of a delivery that fail the quality rules."""
     repairs.salvage_runs(_input(spark, args, schemas.QUOTE), _warehouse(spark, args), args.now, _rules(args))
@@ -207,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its place")
     command.add_argument("--interval", help="keep running, with batches this far apart, as in '5 minutes'")
     command.add_argument("--bytes-per-batch", type=int)
+    command.add_argument("--quiet-minutes", type=_minutes, help="rank a run for good this long after its last row")
 
     add(stage, *batch, _quotes_input).add_argument("--tier", required=True, choices=["highcap", "lowcap"])
     add(merge, *batch)
@@ -215,6 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(salvage, *batch, _quotes_input)
     add(catch_up, _warehouse_options, _clock_option, _rule_options)
     add(import_runs, _warehouse_options).add_argument("input", help="folder with one yyyy-MM-dd folder per run")
+    add(import_archive, _warehouse_options).add_argument("input", help="folder with one yyyy-MM-dd/raw.json per run")
+    add(serve, _warehouse_options).add_argument("name", help="name of the view, as in market.asset_state")
+    add(fold_state, _warehouse_options).add_argument("--buckets", type=int, help="a new number of buckets")
 
     command = add(compact, _warehouse_options)
     command.add_argument("zone", choices=["processed", "failed", "highcap", "lowcap", "responses"])
@@ -300,6 +320,10 @@ def _page_limit(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _quotes_input(command: argparse.ArgumentParser) -> None:
     command.add_argument("input", help="Parquet table of parsed quotes")
 

@@ -4,12 +4,14 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DATA_FILES = "[^._]*"
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 _RECURSIVE = "mapreduce.input.fileinputformat.input.dir.recursive"
 
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system of ``location``, with the session's settings, and its path object."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, _PATH_CLASS)(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -42,33 +44,58 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return DataFrame(strings.toDF(), spark).toDF("file")
 
 
-def any_file(spark: SparkSession, folder: str) -> str | None:
-    """The address of some data file directly in ``folder``, if it has one."""
-    filesystem, pattern = hadoop_path(spark, f"{folder}/[^._]*")
-    matches = filesystem.globStatus(pattern)
-    return matches[0].getPath().toString() if matches else None
+class Subfolders:
+    """Telling cheaply whether the folders under ``root`` still hold the data files that they held."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._filesystem, self._root = hadoop_path(spark, root)
+        self._path = getattr(spark._jvm, _PATH_CLASS)
+
+    def footprint(self, folder: str) -> str:
+        """The number of a folder's files with the size and name of the first; empty if it has none."""
+        files = self._filesystem.globStatus(self._path(self._root, f"{folder}/{_DATA_FILES}"))
+        if not files:
+            return ""
+        first = files[0]
+        return f"{len(files)}/{first.getLen()}/{first.getPath().getName()}"
+
+    def still_holds(self, folder: str, footprint: str) -> bool:
+        """Whether the first file of an earlier footprint is still there, which takes no listing."""
+        name = footprint.rpartition("/")[2]
+        return bool(name) and self._filesystem.exists(self._path(self._root, f"{folder}/{name}"))
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """How many data files lie directly in ``folder``, those without rows included."""
-    filesystem, pattern = hadoop_path(spark, f"{folder}/[^._]*")
+    filesystem, pattern = hadoop_path(spark, f"{folder}/{_DATA_FILES}")
     return len(filesystem.globStatus(pattern) or [])
 
 
+def move_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Add the data files that were just written to ``folder`` to the folder ``target``."""
+    filesystem, pattern = hadoop_path(spark, f"{folder}/{_DATA_FILES}")
+    _, destination = hadoop_path(spark, target)
+    filesystem.mkdirs(destination)
+    for file in (status.getPath() for status in filesystem.globStatus(pattern) or []):
+        if not filesystem.rename(file, destination.suffix(f"/{file.getName()}")):
+            raise OSError(f"could not move {file.toString()} to {target}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     filesystem, path = hadoop_path(spark, location)
     return filesystem.exists(path)
 
 
-def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
-    """Whether ``location`` is ``folder`` or lies under it, however the two are spelled."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one full address of ``location``, however it is spelled."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString().rstrip("/")
 
-    def qualified(spelling: str) -> str:
-        filesystem, path = hadoop_path(spark, spelling)
-        return filesystem.makeQualified(path).toString().rstrip("/") + "/"
 
-    return qualified(location).startswith(qualified(folder))
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether ``location`` is ``folder`` or lies under it, however the two are spelled."""
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -23,8 +23,12 @@ def load_verdict(
 ) -> DataFrame:
     """The quality verdict plus ``stopped_at``, which is null only for runs that may be loaded."""
     over_limits = F.count_if(is_kept() & breaks_limits(listed)).alias("over_limits")
-    stopped_at = F.when(~F.col("qc_passed"), QUALITY).when(F.col("over_limits") > 0, LOAD)
-    return delivery_verdict(listed, rules, [over_limits, *also]).withColumn("stopped_at", stopped_at)
+    return with_stop(delivery_verdict(listed, rules, [over_limits, *also]))
+
+
+def with_stop(verdicts: DataFrame) -> DataFrame:
+    """Add ``stopped_at`` to quality verdicts that also count the rows ``over_limits``."""
+    return verdicts.withColumn("stopped_at", F.when(~F.col("qc_passed"), QUALITY).when(F.col("over_limits") > 0, LOAD))
 
 
 def run_outcomes(gate: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from capstrata.operators.runs import broadcast_if_small, pinned
-from capstrata.scratch import materialize
+from capstrata.scratch import checkpointed, materialize
 
 _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -39,9 +39,10 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add each row's position from 1 within its group, like ``row_number`` but without a window.
 
-    The result lies in sorted slices, so it can be written by date without another shuffle.
+    Each partition of the result is one sorted slice, and they follow each other. Written by date, which
+    takes no further shuffle, the files of a date are therefore in order by name, on any number of cores.
     """
-    numbered = materialize(in_slices(rows, keys, order).withColumn("_serial", F.monotonically_increasing_id()))
+    numbered = checkpointed(in_slices(rows, keys, order).withColumn("_serial", F.monotonically_increasing_id()))
     slices = numbered.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shift = _total_before("_rows", keys) - F.col("_first") + 1
     shifts = pinned(slices.select(*keys, "_slice", shift.alias("_shift")))

@@ -8,7 +8,7 @@ from capstrata.operators.ordering import first_rows, with_running_totals
 
 HTTP_OK = 200
 
-_RESPONSE_KEY = ["ds", "page", "response_id"]
+RESPONSE_KEY = ["ds", "page", "response_id"]
 
 
 def with_element_counts(responses: DataFrame) -> DataFrame:
@@ -35,13 +35,10 @@ def page_totals(pages: DataFrame) -> DataFrame:
     return pages.groupBy("ds").agg(F.sum("n_elements").alias("n_elements"), F.count_if(~is_usable()).alias("n_faults"))
 
 
-def explode_elements(arrays: DataFrame) -> DataFrame:
-    """Replace ``body`` and ``n_elements`` by one row per element: its place ``pos`` and its text ``record``.
-
-    A body that is not one complete array gives a single row whose ``record`` is null.
-    """
-    elements = F.coalesce(array_elements(F.col("body"), F.col("n_elements")), F.array(F.lit(None).cast("string")))
-    return arrays.select("*", F.posexplode(elements).alias("pos", "record")).drop("body", "n_elements")
+def distinct_bodies(responses: DataFrame) -> DataFrame:
+    """The ``body`` of every answered response, once however often it was logged."""
+    answered = responses.where(F.col("http_status") == HTTP_OK).select(*RESPONSE_KEY, "body")
+    return first_rows(answered, RESPONSE_KEY, [F.col("response_id")])
 
 
 def pages_to_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -53,10 +50,10 @@ def pages_to_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """
     running = with_running_totals(pages, ["ds"], [F.col("page")], {"elements_so_far": "n_elements"})
     start = F.col("elements_so_far") - F.col("n_elements")
-    starts = running.select(*_RESPONSE_KEY, "n_elements", start.alias("start"))
-    answered = responses.where(F.col("http_status") == HTTP_OK).select(*_RESPONSE_KEY, "body")
-    bodies = first_rows(answered, _RESPONSE_KEY, [F.col("response_id")])
+    starts = running.select(*RESPONSE_KEY, "n_elements", start.alias("start"))
     # Without the hint, bodies that compress well on disk could be mistaken for the small side.
-    return explode_elements(bodies.join(starts.hint("shuffle_hash"), _RESPONSE_KEY)).select(
+    bodies = distinct_bodies(responses).join(starts.hint("shuffle_hash"), RESPONSE_KEY)
+    elements = F.posexplode(array_elements(F.col("body"), F.col("n_elements"))).alias("pos", "record")
+    return bodies.select("ds", "page", "start", elements).select(
         "ds", (F.col("start") + F.col("pos")).alias("src_pos"), "page", "record"
     )

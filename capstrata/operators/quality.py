@@ -72,6 +72,11 @@ def quality_verdict(
         F.count_if(judged & (cap.isNull() | F.isnan(cap))).alias("null_caps"),
         *also,
     )
+    return with_verdict(measured, rules)
+
+
+def with_verdict(measured: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Judge runs by their ``n_rows``, ``duplicates``, ``bad_prices`` and ``null_caps``."""
     return measured.withColumns(
         {
             "null_cap_rate": F.try_divide("null_caps", "n_rows"),

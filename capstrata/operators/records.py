@@ -11,6 +11,7 @@ from capstrata.functions.json_text import (
     holds_string,
     holds_value,
     must_be_string,
+    top_level_strings,
     typed_fields,
     variant_fields,
     was_read_whole,
@@ -83,6 +84,22 @@ def check_required_keys(records: DataFrame, required: Sequence[str] = REQUIRED_K
     return parsed.select("ds", "src_pos", F.inline(offender))
 
 
+def with_id_and_key_count(landed: DataFrame) -> DataFrame:
+    """Add each ``record``'s top-level ``id`` if that is a string, and its ``key_count`` if it is an object."""
+    outline, fields = F.col("_outline"), F.col("_fields")
+    read = landed.withColumn("_outline", top_level_strings(F.col("record")))
+    found = {
+        "id": F.when(was_read_whole(fields) & holds_string(fields["id"]), fields["id"].cast("string")),
+        "key_count": F.array_size(F.json_object_keys(outline)),
+    }
+    return read.withColumn("_fields", variant_fields(outline, ["id"])).withColumns(found).drop("_outline", "_fields")
+
+
+def passes_gate() -> Column:
+    """Whether a run with these ``n_records`` and ``bad_records`` may be transformed."""
+    return (F.col("n_records") > 0) & (F.col("bad_records") == 0)
+
+
 def gate_runs(parsed: DataFrame, runs: DataFrame | None = None, strict: bool = True) -> DataFrame:
     """One row per run: whether it may be transformed, and its first offending record if not.
 
@@ -103,7 +120,7 @@ def gate_runs(parsed: DataFrame, runs: DataFrame | None = None, strict: bool = T
         "ds",
         "n_records",
         "bad_records",
-        ((F.col("n_records") > 0) & (F.col("bad_records") == 0)).alias("passed"),
+        passes_gate().alias("passed"),
         F.col("first.src_pos").alias("first_bad_pos"),
         F.col("first.id").alias("first_bad_id"),
         F.col("first.missing").alias("first_missing"),

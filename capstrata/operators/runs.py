@@ -41,6 +41,12 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.isLocal() else side
 
 
+def stored_side(side: DataFrame) -> DataFrame:
+    """A narrow frame that grows with the data, stored once and marked for broadcast only if it proved small."""
+    stored = materialize(side)
+    return F.broadcast(stored) if stored.count() <= MAX_PINNED_ROWS else stored
+
+
 def dates_of(per_run: DataFrame) -> list[date]:
     """The dates of a per-run frame, oldest first."""
     return sorted({row.ds for row in per_run.select("ds").collect()})

@@ -71,26 +71,30 @@ def latest_per_asset(snapshots: DataFrame) -> DataFrame:
     return first_rows(snapshots, ["id"], [F.desc("ds")])
 
 
-def upsert_state(state: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
-    """The state after loading ``snapshots`` in date order, with one shuffle of each side on id.
+def upserted_rows(state: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
+    """The state rows of the ids that are loaded, given each one's ``latest`` snapshot row.
 
-    A loaded row replaces the stored one whole, nulls included and however new that one is; only
-    ``inserted_at`` stays, and is ``now`` for a new id. Nothing is ever deleted.
+    A loaded row replaces the stored one whole, nulls included and however new that one is. Only
+    ``inserted_at`` is read from ``state``, and is ``now`` for a new id.
     """
-    joined = state.alias("stored").join(_as_loaded(latest_per_asset(snapshots)), _same_id(), "full")
-    return joined.select(*(_upserted(name, now) for name in state.columns))
+    return _beside_stored(state, latest).select(*(_upserted(name, now) for name in state.columns))
+
+
+def upsert_state(state: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
+    """The whole state after loading ``snapshots`` in date order. Nothing is ever deleted."""
+    return state.join(snapshots, "id", "left_anti").unionByName(upserted_rows(state, latest_per_asset(snapshots), now))
 
 
-def newer_rows(state: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
-    """The rows of a tracked state that change if the greatest date wins each id.
+def newer_rows(state: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
+    """Those ``upserted_rows`` of a tracked state that change it if the greatest date wins each id.
 
     A row that would differ only in the time of its transform does not count as changed.
     """
     compared = [name for name in state.columns if name not in ("etl_extracted_at", "inserted_at")]
     stored, loaded = (F.struct(*(f"{side}.{name}" for name in compared)) for side in ("stored", "loaded"))
     is_outdated = F.coalesce(F.col("stored.loaded_ds") > F.col("loaded.loaded_ds"), F.lit(False))
-    joined = state.alias("stored").join(_as_loaded(latest_per_asset(snapshots)), _same_id(), "right")
-    return joined.where(~is_outdated & ~stored.eqNullSafe(loaded)).select(*(_upserted(n, now) for n in state.columns))
+    changing = _beside_stored(state, latest).where(~is_outdated & ~stored.eqNullSafe(loaded))
+    return changing.select(*(_upserted(name, now) for name in state.columns))
 
 
 def inserts_per_run(state: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -119,12 +123,13 @@ def _as_loaded(snapshots: DataFrame) -> DataFrame:
     return cast_to_state_types(snapshots).withColumn("loaded_ds", F.col("ds")).alias("loaded")
 
 
-def _same_id() -> Column:
-    return F.col("stored.id") == F.col("loaded.id")
+def _beside_stored(state: DataFrame, latest: DataFrame) -> DataFrame:
+    # A merge join can spill, and leaves a table that is bucketed by id where it lies.
+    stored = state.alias("stored").hint("merge")
+    return _as_loaded(latest).join(stored, F.col("loaded.id") == F.col("stored.id"), "left")
 
 
 def _upserted(name: str, now: datetime) -> Column:
-    stored = F.col(f"stored.{name}")
     if name == "inserted_at":
-        return F.when(F.col("stored.id").isNull(), clock_instant(now)).otherwise(stored).alias(name)
-    return F.when(F.col("loaded.id").isNotNull(), F.col(f"loaded.{name}")).otherwise(stored).alias(name)
+        return F.when(F.col("stored.id").isNull(), clock_instant(now)).otherwise(F.col(f"stored.{name}")).alias(name)
+    return F.col(f"loaded.{name}")

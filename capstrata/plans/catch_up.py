@@ -3,9 +3,11 @@
     landed --raw gate, transform--> staged --quality rules--> published --limits--> state table
                                                           +-> quarantined
 
-No record of the outage is needed, since a stage writes a run whole or not at all.
+No record of the outage is needed beyond the tables' own commits. They show which dates a stop has
+left half-written, and which were published anew after their audit row or summary was written.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
@@ -16,15 +18,21 @@ from pyspark.sql import functions as F
 from capstrata.operators import audit
 from capstrata.operators.records import parse_records
 from capstrata.operators.runs import on_dates, pinned, run_dates, runs_on
-from capstrata.operators.state import inserts_per_run, newer_rows
+from capstrata.operators.state import inserts_per_run
 from capstrata.plans.routing import merge_tiers, report_quarantine
+from capstrata.plans.state_load import commit_newer
 from capstrata.plans.summaries import summarise_snapshots
 from capstrata.plans.weekly_load import loadable_dates, publish_parsed
 from capstrata.scratch import materialize, scratch_space
 from capstrata.settings import DEFAULT_RULES, FAILED, Rules
+from capstrata.sources.dated import DatedTable
 from capstrata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LANDED, STAGED, PUBLISHED, QUARANTINED = "landed", "staged", "published", "quarantined"
+# In place of a stage, for a run that none holds whole. The job that was writing it has to be started again.
+HALF_WRITTEN = "half_written"
 
 
 def catch_up(
@@ -33,22 +41,27 @@ def catch_up(
     """Take every stored run through its remaining stages to the state table, its summary and the audit.
 
     ``records`` stands in for the raw zone. Only the data of a run's furthest stage counts. A run
-    that is in the failed zone stays there, so a retraction holds, and one that is loaded and audited
-    is not loaded again. The state ends up as if all runs had been loaded in date order.
+    that is in the failed zone stays there, so a retraction holds. One that is loaded and audited is
+    loaded again only if it has been published anew since. A stage does not hold a run that it has only
+    half written. The state ends up as if all runs had been loaded in date order.
 
     Returns per run the stage that it was ``resumed_from``, the check that it ``stopped_at``, its
     ``zone_rows``, the ``new_ids`` that this start inserted for it, and its ``current_rows`` in the state.
     """
-    landed_dates = warehouse.raw.dates() if records is None else run_dates(records)
+    landed_dates = warehouse.raw.whole_dates() if records is None else run_dates(records)
     stage_of = _furthest_stages(warehouse, landed_dates)
     open_dates = set(stage_of) - _finished(warehouse, stage_of)
-    landed, staged, quarantined = (
-        {ds for ds in open_dates if stage_of[ds] == stage} for stage in (LANDED, STAGED, QUARANTINED)
+    landed, staged, quarantined, lost = (
+        {ds for ds in open_dates if stage_of[ds] == stage} for stage in (LANDED, STAGED, QUARANTINED, HALF_WRITTEN)
     )
     with scratch_space(warehouse.spark):
         if staged:
             merge_tiers(warehouse.highcap.read(staged), warehouse.lowcap.read(staged), warehouse, rules)
-        outcomes = _stored_outcomes(warehouse, open_dates - landed, quarantined, rules)
+        outcomes = _stored_outcomes(warehouse, open_dates - landed - lost, quarantined, rules)
+        if lost:
+            log.error("no stage holds all of %s; repeat the job that stopped", ", ".join(map(str, sorted(lost))))
+            stopped = audit.stopped_outcomes(runs_on(warehouse.spark, sorted(lost)), audit.TRANSFORM)
+            outcomes = pinned(outcomes.unionByName(stopped))
         if quarantined:
             report_quarantine(outcomes.where(on_dates(quarantined)), warehouse, quarantined)
         if landed:
@@ -56,8 +69,7 @@ def catch_up(
             parsed = materialize(parse_records(unparsed, rules.required_keys))
             judged = publish_parsed(parsed, warehouse, now, rules, runs_on(warehouse.spark, sorted(landed)))
             outcomes = pinned(outcomes.unionByName(judged))
-        unsummarised = set(warehouse.processed.dates()) - set(run_dates(warehouse.summaries.read()))
-        summarise_snapshots(warehouse.processed.read(open_dates | unsummarised), warehouse, open_dates)
+        _refresh_summaries(warehouse, open_dates)
         # The audit comes last and marks a run as finished, so it must not claim a load that failed.
         reached = audit.load_failed(outcomes)
         try:
@@ -70,37 +82,50 @@ def catch_up(
 
 def _furthest_stages(warehouse: Warehouse, landed_dates: Collection[date]) -> dict[date, str]:
     """Later entries win. A run that an outage left in both zones is held back rather than loaded."""
+    stages = (warehouse.raw, warehouse.highcap, warehouse.lowcap, warehouse.processed, warehouse.failed)
     holding = {
+        HALF_WRITTEN: [ds for table in stages for ds in table.commits.half_written()],
         LANDED: landed_dates,
-        STAGED: [*run_dates(warehouse.highcap.read()), *run_dates(warehouse.lowcap.read())],
-        PUBLISHED: run_dates(warehouse.processed.read()),
-        QUARANTINED: run_dates(warehouse.failed.read()),
+        STAGED: _held_whole(warehouse.highcap, warehouse.lowcap),
+        PUBLISHED: _held_whole(warehouse.processed).difference(warehouse.failed.commits.half_written()),
+        QUARANTINED: _held_whole(warehouse.failed),
     }
     return {ds: stage for stage, dates in holding.items() for ds in dates}
 
 
+def _held_whole(*tables: DatedTable) -> set[date]:
+    """The runs that have rows in any of the tables, and are half-written in none."""
+    filled = {ds for table in tables for ds in run_dates(table.read(table.whole_dates()))}
+    return filled.difference(*(table.commits.half_written() for table in tables))
+
+
 def _finished(warehouse: Warehouse, stage_of: Mapping[date, str]) -> set[date]:
-    """The runs whose audit row agrees with where they are: in the state table or in the failed zone."""
+    """The runs whose audit row is of their present generation and puts them in the state table or the failed zone."""
     loaded = set(warehouse.state.loaded_runs())
     return {
         run.ds
-        for run in warehouse.audit.read(stage_of).collect()
+        for run in warehouse.audit.read(stage_of.keys() & warehouse.audit.commits.up_to_date()).collect()
         if (run.zone == FAILED if stage_of[run.ds] == QUARANTINED else run.stopped_at is None and run.ds in loaded)
     }
 
 
+def _refresh_summaries(warehouse: Warehouse, open_dates: set[date]) -> None:
+    processed, summaries = warehouse.processed, warehouse.summaries
+    behind = {*processed.dates(), *summaries.commits.half_written()}.difference(summaries.commits.up_to_date())
+    dates = (open_dates | behind).difference(processed.commits.half_written())
+    summarise_snapshots(processed.read(dates), warehouse, dates)
+
+
 def _stored_outcomes(warehouse: Warehouse, dates: set[date], quarantined: set[date], rules: Rules) -> DataFrame:
     passed, failed = warehouse.processed.read(dates - quarantined), warehouse.failed.read(dates)
-    return pinned(audit.zone_outcomes(passed, failed, warehouse.audit.read(dates), rules))
+    return pinned(audit.zone_outcomes(passed, failed, warehouse.audit.read_unchecked(dates), rules))
 
 
 def _load(dates: list[date], warehouse: Warehouse, now: datetime) -> DataFrame:
     """Upsert the runs in one version, keeping the rows of later runs, and return their ``new_ids``."""
     state, snapshots = warehouse.state, warehouse.processed.read(dates)
-    state.create_if_absent()
     inserts = pinned(inserts_per_run(state.read(), snapshots))
-    if dates:
-        state.commit_changes(newer_rows(state.tracked(), snapshots, now), sorted({*state.loaded_runs(), *dates}))
+    commit_newer(snapshots, dates, state, now)
     return inserts
 
 

@@ -83,15 +83,15 @@ def _compact(zone: DatedTable, numbered: DataFrame, max_file_rows: int) -> None:
     copy = _safety_copy(zone, uuid4().hex)
     copy.replace(numbered)
     touch(zone.spark, f"{copy.path}/{_COMPLETE}")
-    _rewrite(zone, copy.read(), max_file_rows)
+    _rewrite(zone, copy, copy.dates(), max_file_rows)
     filesystem, own_folder = hadoop_path(zone.spark, copy.path)
     filesystem.delete(own_folder, True)
 
 
-def _rewrite(zone: DatedTable, numbered: DataFrame, max_file_rows: int) -> None:
+def _rewrite(zone: DatedTable, copy: DatedTable, dates: list[date], max_file_rows: int) -> None:
     """A task gets whole files' worth of a run and cuts them apart again, so only the run's last file is short."""
-    dealt = numbered.repartition("ds", F.expr(f"_place DIV {max_file_rows}")).sortWithinPartitions("ds", "_place")
-    replace(zone, max_file_rows=max_file_rows).replace(dealt)
+    dealt = copy.read(dates).repartition("ds", F.expr(f"_place DIV {max_file_rows}"))
+    replace(zone, max_file_rows=max_file_rows).rearrange(dealt.sortWithinPartitions("ds", "_place"), dates)
 
 
 def _safety_copy(zone: DatedTable, start: str) -> DatedTable:
@@ -107,19 +107,19 @@ def _mend_after_stopped_starts(zone: DatedTable, max_file_rows: int) -> None:
     for start in sorted(complete - settled):
         copy = _safety_copy(zone, start)
         if torn := _torn_dates(zone, copy):
-            _rewrite(zone, copy.read(torn), max_file_rows)
+            _rewrite(zone, copy, torn, max_file_rows)
         touch(zone.spark, f"{copy.path}/{_SETTLED}")
         log.warning("restored %d runs from %s, which is no longer needed", len(torn), copy.path)
 
 
 def _torn_dates(zone: DatedTable, copy: DatedTable) -> list[date]:
-    """The dates that lack rows of the copy and hold no others.
+    """The dates that are half-written or lack rows of the copy, and that hold no others.
 
     One that another job has replaced since has rows of its own, and one that it has emptied has a
     file without rows. Neither may get its old rows back.
     """
     dates = copy.dates()
-    stored, saved = zone.read(dates), copy.read().drop("_place")
+    stored, saved = zone.read_unchecked(dates), copy.read().drop("_place")
     filled, replaced = run_dates(stored), run_dates(stored.exceptAll(saved))
     emptied = [ds for ds in dates if ds not in filled and count_files(zone.spark, zone.path_of(ds))]
-    return [ds for ds in run_dates(saved.exceptAll(stored)) if ds not in replaced and ds not in emptied]
+    return sorted({*zone.commits.half_written(dates), *run_dates(saved.exceptAll(stored))} - {*replaced, *emptied})

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capstrata.operators.ordering import with_running_totals
 from capstrata.operators.pages import best_responses, page_totals, pages_to_records, with_element_counts
-from capstrata.operators.runs import dates_of, on_dates, pinned
+from capstrata.operators.runs import dates_of, on_dates, pinned, stored_side
 from capstrata.plans.refusals import Decision, refuse_faulty_runs
 from capstrata.scratch import materialize, scratch_space
-from capstrata.sources.array_files import files_as_responses, read_array_files
+from capstrata.sources.array_files import read_array_files
 from capstrata.sources.market_api import MarketService, fetch_pages, page_requests
 from capstrata.sources.warehouse import Warehouse
 
@@ -25,11 +26,9 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> Decision:
     """
     with scratch_space(warehouse.spark):
         pages = materialize(best_responses(with_element_counts(responses).drop("body")))
-        totals = pinned(page_totals(pages))
-        runs = refuse_faulty_runs(totals.withColumn("reason", F.lit("pages never arrived")), warehouse.fetch_refusals)
+        runs = _complete_runs(pages, warehouse)
         accepted = on_dates(runs.accepted)
-        warehouse.raw.replace(pages_to_records(pages.where(accepted), responses.where(accepted)))
-    warehouse.raw.clear(dates_of(totals.where(accepted & (F.col("n_elements") == 0))))
+        warehouse.raw.replace(pages_to_records(pages.where(accepted), responses.where(accepted)), runs.accepted)
     return runs
 
 
@@ -51,6 +50,22 @@ def fetch_runs(runs: DataFrame, service: MarketService, warehouse: Warehouse, pa
 
 
 def land_array_files(folder: str, warehouse: Warehouse) -> Decision:
-    """Land an archive of JSON array files that lie in one folder per run date."""
+    """Land an archive of JSON array files, of any size, that lie in one folder per run date.
+
+    A run's pages are its files by name. If one of them is not a complete array, the run is refused.
+    """
+    undated = F.raise_error(F.concat(F.lit("no run date in the path of "), F.col("file")))
     with scratch_space(warehouse.spark):
-        return land_responses(files_as_responses(read_array_files(warehouse.spark, folder)), warehouse)
+        files, elements = read_array_files(warehouse.spark, folder)
+        runs = _complete_runs(files.withColumn("ds", F.coalesce("ds", undated)), warehouse)
+        pages = files.where(on_dates(runs.accepted)).withColumn("one", F.lit(1))
+        running = with_running_totals(pages, ["ds"], [F.col("file")], {"page": "one", "so_far": "n_elements"})
+        starts = stored_side(running.select("file", "page", (F.col("so_far") - F.col("n_elements")).alias("start")))
+        records = elements.join(starts, "file").withColumn("src_pos", F.col("start") + F.col("pos"))
+        warehouse.raw.replace(records, runs.accepted)
+    return runs
+
+
+def _complete_runs(pages: DataFrame, warehouse: Warehouse) -> Decision:
+    checked = page_totals(pages).withColumn("reason", F.lit("pages never arrived"))
+    return refuse_faulty_runs(checked, warehouse.fetch_refusals)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata.functions.times import parse_instant
-from capstrata.operators.records import check_required_keys, gate_runs, parse_records
+from capstrata.operators.records import check_required_keys, gate_runs, parse_records, with_id_and_key_count
 from capstrata.plans.extraction import land_responses
 from capstrata.queries.trial import trial_warehouse
 from capstrata.reports.service import quote_ages, response_health, schema_drift
@@ -15,11 +15,7 @@ def extract_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run whose pages all arrived, and list the raw zone with each record's id and size."""
     warehouse = trial_warehouse(spark)
     land_responses(read_input(spark, data_dir, "api_pages"), warehouse)
-    raw = warehouse.raw.read().withColumn("text", F.col("record"))
-    key_count = F.array_size(F.json_object_keys("text"))
-    return parse_records(raw, required=()).select(
-        "ds", "src_pos", "page", "id", key_count.alias("key_count"), F.col("text").alias("record")
-    )
+    return with_id_and_key_count(warehouse.raw.read()).select("ds", "src_pos", "page", "id", "key_count", "record")
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

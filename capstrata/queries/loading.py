@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capstrata.plans.catch_up import catch_up
 from capstrata.plans.repairs import retract_runs
+from capstrata.plans.serving import load_served
 from capstrata.plans.state_load import load_database, load_quotes, load_snapshots
 from capstrata.plans.weekly_load import land_and_load, weekly_load
 from capstrata.queries.trial import TRIAL_TIME, seeded_warehouse, trial_warehouse
-from capstrata.reports import state
+from capstrata.reports import lineage, state
 from capstrata.scratch import is_local
 from capstrata.sources.database import DatabaseTable
 from capstrata.sources.inputs import read_input
@@ -55,6 +56,19 @@ def load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.state.read()
 
 
+def serve_state_table(
+    spark: SparkSession, data_dir: str, name: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Load the published runs quarter by quarter into a table that SQL reads by name, and report each load.
+
+    A table that has to be created at ``location`` is first filled from ``asset_state``. By default
+    it lies in a trial warehouse, under a new name.
+    """
+    warehouse = seeded_warehouse(spark, data_dir, **({"state": location} if location else {}))
+    snapshots = read_input(spark, data_dir, "published_snapshots")
+    return load_served(snapshots, warehouse, name or f"asset_state_{uuid4().hex}", TRIAL_TIME)
+
+
 def rerun_reload_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first deliveries, and the reruns a week later; the last load wins."""
     warehouse = seeded_warehouse(spark, data_dir)
@@ -101,6 +115,11 @@ def state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.disagreements(read_input(spark, data_dir, "asset_state"), snapshots)
 
 
+def state_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed record behind each asset's state row, and the stage that held back its newer quotes."""
+    return lineage.trace_state(read_input(spark, data_dir, "raw_records"), read_input(spark, data_dir, "asset_state"))
+
+
 def stale_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state rows of assets that the newest run no longer lists."""
     snapshots = read_input(spark, data_dir, "published_snapshots")

@@ -11,7 +11,7 @@ from capstrata.sources.inputs import stream_input
 from capstrata.streaming import aggregates
 from capstrata.streaming.crossings import AlertTable, start_crossing_alerts
 from capstrata.streaming.monitor import start_quality_monitor, verdict_table
-from capstrata.streaming.pages import page_table, start_page_landing
+from capstrata.streaming.pages import PageTable, start_page_landing
 from capstrata.streaming.snapshot_load import start_snapshot_load
 
 
@@ -25,10 +25,10 @@ def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the best response for every page of the response log."""
-    pages = page_table(spark, new_folder(spark, "pages"))
+    pages = PageTable(spark, new_folder(spark, "pages"))
     responses = stream_input(spark, data_dir, "api_pages")
     start_page_landing(responses, pages, new_folder(spark, "checkpoint")).awaitTermination()
-    return pages.read().drop("body")
+    return pages.choices()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

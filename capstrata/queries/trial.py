@@ -12,13 +12,13 @@ from capstrata.sources.warehouse import Warehouse
 TRIAL_TIME = datetime(2026, 1, 2, 18, tzinfo=UTC)
 
 
-def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in the shared scratch folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+def trial_warehouse(spark: SparkSession, **locations: str) -> Warehouse:
+    """A new, empty warehouse in the shared scratch folder, but for the tables at ``locations``."""
+    return Warehouse(spark, new_folder(spark, "warehouse"), **locations)
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, data_dir: str, **locations: str) -> Warehouse:
     """A trial warehouse whose state table starts as a copy of ``asset_state``."""
-    warehouse = trial_warehouse(spark)
+    warehouse = trial_warehouse(spark, **locations)
     warehouse.state.create_if_absent(read_input(spark, data_dir, "asset_state"))
     return warehouse

@@ -154,3 +154,16 @@ FINISHED_RUN = columns(RUN, zone=STRING, finished_in=INT)
 
 # The numeric columns that another producer's file of a run held as integers.
 IMPORTED_RUN = columns(RUN, integer_columns=STRINGS)
+
+# How many elements the array of a run in another producer's raw archive had.
+IMPORTED_ARRAY = columns(RUN, n_elements=BIGINT)
+
+# One load of the served state table: the rows in its files, and what SQL read of the table right after it.
+SERVED_LOAD = columns(
+    last_ds=DATE,
+    written_rows=BIGINT,
+    table_rows=BIGINT,
+    highcap_rows=BIGINT,
+    total_price=T.DecimalType(30, 8),
+    total_market_cap=T.DecimalType(38, 2),
+)

@@ -12,7 +12,8 @@ from capstrata.filesystem import hadoop_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+# The folder of the enclosing ``scratch_space``, followed by those of the checkpoints made within it.
+_job_folders: ContextVar[list[str] | None] = ContextVar("job_folders", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -39,8 +40,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def step_folder(spark: SparkSession) -> str:
     """A new path that lasts until the enclosing ``scratch_space`` ends, or for good outside of one."""
-    job_folder = _job_folder.get()
-    return f"{job_folder}/{uuid4().hex}" if job_folder else new_folder(spark, "step")
+    job_folders = _job_folders.get()
+    return f"{job_folders[0]}/{uuid4().hex}" if job_folders else new_folder(spark, "step")
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -54,6 +55,21 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but every partition stays a task of its own and keeps its number.
+
+    A Parquet scan packs small files into one task, largest first, which would undo an order across partitions.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    if job_folders := _job_folders.get():
+        job_folders.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
+
+
 def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and free the tables and shuffle files that led to it."""
     path = step_folder(spark)
@@ -75,11 +91,12 @@ def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Keep everything that the block materializes in a new folder, and remove that afterwards."""
-    own_folder = new_folder(spark, "job")
-    outer = _job_folder.set(own_folder)
+    own_folders = [new_folder(spark, "job")]
+    outer = _job_folders.set(own_folders)
     try:
         yield
     finally:
-        _job_folder.reset(outer)
-        filesystem, path = hadoop_path(spark, own_folder)
-        filesystem.delete(path, True)
+        _job_folders.reset(outer)
+        for own_folder in own_folders:
+            filesystem, path = hadoop_path(spark, own_folder)
+            filesystem.delete(path, True)

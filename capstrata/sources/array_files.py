@@ -2,16 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata import schemas
 from capstrata.filesystem import list_files
-from capstrata.functions.json_text import array_length
-from capstrata.operators.ordering import with_position
-from capstrata.operators.pages import HTTP_OK, explode_elements
 from capstrata.operators.records import is_well_formed, parse_records
 from capstrata.scratch import materialize
+from capstrata.sources.json_arrays import JsonArrays, read_json_arrays
 
 _LAST_DATE_FOLDER = r".*[/=](\d{4}-\d\d-\d\d)/"
 
@@ -23,22 +21,17 @@ class ScannedFiles(NamedTuple):
     rejects: DataFrame
 
 
-def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder``, at any depth: ``file``, ``modified_at``, ``body``, ``ds``.
+def run_of_file() -> Column:
+    """The date of the innermost folder of ``file`` that is named like ``2025-01-03`` or ``ds=2025-01-03``."""
+    return F.regexp_extract("file", _LAST_DATE_FOLDER, 1).try_cast("date")
 
-    ``ds`` comes from the innermost folder named ``2025-01-03`` or ``ds=2025-01-03``. A file is read
-    by one task, so it should be a page of a listing and not the whole of a large one.
-    """
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    files = found.select(
-        F.col("path").alias("file"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+
+def read_array_files(spark: SparkSession, folder: str) -> JsonArrays:
+    """All files under ``folder``, at any depth and of any size, and their elements, each with its ``ds``."""
+    files, elements = read_json_arrays(spark, [folder], ds=run_of_file())
     # Spark lists files of zero bytes but gives no row for them, so a page would go missing unnoticed.
-    hollow = list_files(spark, folder).join(files, "file", "left_anti")
-    ds = F.regexp_extract("file", _LAST_DATE_FOLDER, 1).try_cast("date")
-    return files.unionByName(hollow, allowMissingColumns=True).withColumn("ds", ds)
+    hollow = list_files(spark, folder).join(files, "file", "left_anti").withColumn("ds", run_of_file())
+    return JsonArrays(files.unionByName(hollow, allowMissingColumns=True), elements)
 
 
 def scan_array_files(spark: SparkSession, folder: str) -> ScannedFiles:
@@ -47,31 +40,12 @@ def scan_array_files(spark: SparkSession, folder: str) -> ScannedFiles:
     A bad element costs only itself. A file that is not one complete array gives no records at all,
     not even its leading ones. Both are listed in ``rejects`` with their ``fault``.
     """
-    files = read_array_files(spark, folder).drop("modified_at")
-    elements = explode_elements(files.withColumn("n_elements", array_length(F.col("body"))))
-    parsed = materialize(parse_records(elements.withColumn("readable", F.isnotnull("record"))))
-    fault = (
-        F.when(~F.col("readable"), "unreadable_file")
-        .when(~F.col("is_object"), "not_an_object")
-        .otherwise("bad_fields")
-    )
-    element = F.when(F.col("readable"), F.col("pos"))
+    files, elements = read_array_files(spark, folder)
+    parsed = materialize(parse_records(elements))
+    fault = F.when(~F.col("is_object"), "not_an_object").otherwise("bad_fields")
+    bad_elements = parsed.where(~is_well_formed()).select("file", "ds", "pos", fault.alias("fault"), "bad_fields")
+    bad_files = files.where(F.col("n_elements").isNull()).select("file", "ds", F.lit("unreadable_file").alias("fault"))
     return ScannedFiles(
         parsed.where(is_well_formed()).select("file", "ds", "pos", *schemas.RECORD_FIELDS.names),
-        parsed.where(~is_well_formed()).select("file", "ds", element.alias("pos"), fault.alias("fault"), "bad_fields"),
-    )
-
-
-def files_as_responses(files: DataFrame) -> DataFrame:
-    """Files as a response log, so that they can be landed: a run's pages are its files by name."""
-    undated = F.raise_error(F.concat(F.lit("no run date in the path of "), F.col("file")))
-    dated = files.withColumn("ds", F.coalesce("ds", undated))
-    paged = with_position(dated, ["ds"], [F.col("file")], "page").withColumns(
-        {
-            "response_id": F.xxhash64("file"),
-            "attempt": F.lit(1),
-            "fetched_at": F.col("modified_at"),
-            "http_status": F.lit(HTTP_OK),
-        }
+        bad_elements.unionByName(bad_files, allowMissingColumns=True),
     )
-    return schemas.conform(paged, schemas.RESPONSE)

@@ -3,14 +3,16 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capstrata import schemas
-from capstrata.filesystem import any_file, exists, partition_values
+from capstrata.filesystem import hadoop_path, move_files, partition_values
 from capstrata.operators.runs import pinned, run_dates
+from capstrata.sources.commits import CommitRecord, HalfWrittenError
 from capstrata.sources.inputs import no_rows
 
 
@@ -21,13 +23,22 @@ def gathered(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A plain partitioned table that any Parquet or JSON reader understands."""
+    """A plain partitioned table that any Parquet or JSON reader understands, with a record of its commits.
+
+    A table that ``follows`` others notes their generations with each date, and so knows when it is behind.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "parquet"
     max_file_rows: int | None = None
+    follows: tuple["DatedTable", ...] = ()
+
+    @property
+    def commits(self) -> CommitRecord:
+        """Which generation of each date the table holds, and whether whole."""
+        return CommitRecord(self.spark, self.path, [table.commits for table in self.follows])
 
     def path_of(self, ds: date) -> str:
         """The folder of one run."""
@@ -38,8 +49,21 @@ class DatedTable:
         folders = partition_values(self.spark, self.path, "ds", holding)
         return sorted(map(date.fromisoformat, folders))
 
+    def whole_dates(self) -> list[date]:
+        """As ``dates``, without the half-written ones."""
+        return sorted(set(self.dates()).difference(self.commits.half_written()))
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of ``dates``; the files of other dates are then not even listed."""
+        """All rows, or those of ``dates``; the files of other dates are then not even listed.
+
+        Asking for a half-written date is an error, since part of a run would pass for all of it.
+        """
+        if torn := self.commits.half_written(dates):
+            raise HalfWrittenError(f"a write to {self.path} has not finished {', '.join(map(str, torn))}; repeat it")
+        return self.read_unchecked(dates)
+
+    def read_unchecked(self, dates: Collection[date] | None = None) -> DataFrame:
+        """As ``read``, but with whatever is left of half-written dates, for a repair."""
         stored = set(self.dates())
         wanted = stored if dates is None else stored.intersection(dates)
         if not wanted:
@@ -49,32 +73,58 @@ class DatedTable:
         return reader.load(folders, self.file_format, mode="FAILFAST").select(self.schema.names)
 
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
-        """Make ``rows`` the whole content of their dates, and leave all other dates alone.
+        """Make ``rows`` the whole content of their dates, as a new generation, and leave all other dates alone.
 
         Any of ``dates`` for which there are no rows ends up empty, so that a rerun which keeps
         nothing leaves nothing stale behind. Nothing is shuffled: rows keep their order, and each task
         writes one file per date that it holds. Rows that lie scattered are best ``gathered`` first.
         """
-        stored = set(self.dates()).intersection(dates)
-        old_files = {ds: any_file(self.spark, self.path_of(ds)) for ds in stored}
-        self._write(rows, ["ds"])
-        # A date whose old file outlived the write got no rows. Asking ``rows`` would compute them again.
-        self.clear([ds for ds, file in old_files.items() if file and exists(self.spark, file)])
+        with self.commits.writing(dates) as left_alone:
+            self._write(rows, ["ds"])
+            # The files tell which dates got no rows. Asking ``rows`` would compute them again.
+            self._empty(left_alone())
+
+    def rearrange(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """As ``replace``, for the very rows that ``dates`` were committed with. Their generations stay."""
+        with self.commits.writing(dates, same_rows=True):
+            self._write(rows, ["ds"])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their dates in new files, as a new generation."""
+        # An append by Spark itself would also commit the files that a stopped one left in its work folder.
+        own_folder = f"{self.path}/_appending-{uuid4().hex}"
+        try:
+            self._writer(rows).partitionBy("ds").save(own_folder, self.file_format)
+            dates = [date.fromisoformat(ds) for ds in partition_values(self.spark, own_folder, "ds")]
+            if self.commits.half_written(dates):
+                raise HalfWrittenError(f"a half-written date of {self.path} can only be replaced")
+            with self.commits.writing(dates):
+                for ds in dates:
+                    move_files(self.spark, f"{own_folder}/ds={ds}", self.path_of(ds))
+        finally:
+            filesystem, path = hadoop_path(self.spark, own_folder)
+            filesystem.delete(path, True)
 
     def clear(self, dates: Collection[date]) -> None:
         """Overwrite dates with no rows, which a dynamic partition overwrite cannot do."""
-        if not set(self.dates()).intersection(dates):
-            return
-        nothing = no_rows(self.spark, self.schema).drop("ds")
-        for ds in run_dates(self.read(dates)):
-            nothing.write.save(self.path_of(ds), self.file_format, mode="overwrite")
+        if set(self.dates()).intersection(dates) or dates and self.commits.half_written(dates):
+            with self.commits.writing(dates):
+                self._empty(dates)
+
+    def _empty(self, dates: Collection[date]) -> None:
+        if set(self.dates()).intersection(dates):
+            nothing = no_rows(self.spark, self.schema).drop("ds")
+            for ds in run_dates(self.read_unchecked(dates)):
+                nothing.write.save(self.path_of(ds), self.file_format, mode="overwrite")
 
     def _write(self, rows: DataFrame, folders: list[str]) -> None:
-        writer = schemas.conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
-        if self.max_file_rows:
-            writer = writer.option("maxRecordsPerFile", self.max_file_rows)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(folders).save(self.path, self.file_format, mode="overwrite")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = schemas.conform(rows, self.schema).write
+        return writer.option("maxRecordsPerFile", self.max_file_rows) if self.max_file_rows else writer
+
 
 class RunTable(DatedTable):
     """A dated table with only a handful of rows per run, such as a log or a summary."""
@@ -82,10 +132,10 @@ class RunTable(DatedTable):
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """As for any dated table. The rows are computed once, and their files written side by side."""
         held = pinned(schemas.conform(rows, self.schema))
-        filled = run_dates(held)
-        if filled:
-            self._write(held, ["ds"])
-        self.clear(set(dates).difference(filled))
+        if filled := run_dates(held):
+            super().replace(held, {*dates, *filled})
+        else:
+            self.clear(dates)
 
 
 class ArrivalLog(DatedTable):

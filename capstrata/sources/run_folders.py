@@ -37,9 +37,9 @@ class RunFolders:
     spark: SparkSession
     root: str
 
-    def file_of(self, ds: date) -> str:
-        """The merged file of one run. The tier files beside it hold the same rows again."""
-        return f"{self.root.rstrip('/')}/{ds.isoformat()}/{MERGED_FILE}"
+    def file_of(self, ds: date, name: str = MERGED_FILE) -> str:
+        """A file of one run, by default the merged one. The tier files beside that hold the same rows again."""
+        return f"{self.root.rstrip('/')}/{ds.isoformat()}/{name}"
 
     def dates(self) -> list[date]:
         """The dates that a folder is named after, oldest first."""

@@ -1,33 +1,62 @@
-"""The current-state table, stored as full copies with layers of changes between them."""
+"""The current-state table, stored as full copies with layers of changes between them.
 
+All versions are bucketed by id in the same way. Laying the changes over a copy, and matching a load
+with the stored rows, therefore never shuffles the table. Spark knows buckets only through its
+catalog, so the folder is declared there as an external table, with one partition per version.
+"""
+
+import hashlib
 import json
+import re
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capstrata import schemas
-from capstrata.filesystem import hadoop_path
-from capstrata.operators.ordering import first_rows
+from capstrata.filesystem import count_files, exists, hadoop_path, qualified, read_text, write_text
 from capstrata.sources.inputs import no_rows
 from capstrata.sources.versioned import VersionedTable
 
 _STORED = schemas.columns(schemas.TRACKED_STATE, is_removed=schemas.BOOLEAN)
 
+# The file that names the table's view, and the property by which a view names its table.
+_VIEW_FILE, _VIEW_PROPERTY = "_VIEW", "capstrata.state"
+
+# An anti join, so that the full copy need not even be sorted while the changes are few.
+_LAYERED_SQL = """
+SELECT {columns} FROM (SELECT * FROM {table} WHERE version = {full})
+LEFT ANTI JOIN (SELECT id FROM {table} WHERE version IN ({changes})) USING (id)
+UNION ALL
+SELECT {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS age
+    FROM {table} WHERE version IN ({changes})
+) WHERE age = 1 AND is_removed IS NOT TRUE
+"""
+
+
+class _Note(NamedTuple):
+    """A version's ``layers`` from its full copy up, its loaded ``runs``, and its ``buckets``, 0 if it has none."""
+
+    layers: Sequence[int] = ()
+    runs: Sequence[str] = ()
+    buckets: int = 0
+
 
 class StateTable:
     """One row per asset, and the list of the runs that were loaded, which change together or not at all.
 
     A version holds either all rows or only those that changed. Readers lay the changes over the
-    last full copy, and after ``max_pending`` of them the next version is a full copy again.
+    last full copy, and once there are more than ``max_pending`` it is time to ``fold`` them in. A
+    new table gets ``buckets`` buckets, by default one for each task of the session's shuffles.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pending: int = 10) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = 10, buckets: int | None = None) -> None:
         self.spark = spark
         self.path = path
         self.max_pending = max_pending
+        self._first_buckets = buckets
         self._stored = VersionedTable(spark, path, _STORED)
         self._own_versions: set[int] = set()
 
@@ -41,33 +70,67 @@ class StateTable:
 
     def tracked(self, version: int | None = None) -> DataFrame:
         """As ``read``, with the ``loaded_ds`` of every row."""
-        full, *pending = (self._stored.read(layer) for layer in self._note(version)["layers"] or [None])
-        if not pending:
-            return full.drop("is_removed")
-        layers = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(pending))
-        changes = first_rows(reduce(DataFrame.unionByName, layers), ["id"], [F.desc("_layer")]).drop("_layer")
-        return _with_changes(full, changes)
+        note = self._note(version)
+        if not note.layers:
+            return no_rows(self.spark, schemas.TRACKED_STATE)
+        return self.spark.sql(self._select(note, schemas.TRACKED_STATE.names))
 
     def loaded_runs(self) -> list[date]:
         """The runs that the table holds; of those that list an asset, the last gave it its row."""
-        return [date.fromisoformat(ds) for ds in self._note()["runs"]]
+        return [date.fromisoformat(ds) for ds in self._note().runs]
+
+    def rows_written(self, version: int) -> int:
+        """How many rows the files of one version hold."""
+        return self._stored.read(version).count()
+
+    def is_due_for_folding(self) -> bool:
+        """Whether one more layer of changes would be more than ``max_pending``."""
+        return len(self._note().layers) > self.max_pending
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned as the table is, so that joining the two on id leaves the table where it lies."""
+        return rows.repartition(self._buckets(), "id")
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or with ``rows``, unless it exists."""
         if not self.versions():
             self.commit(no_rows(self.spark, _STORED) if rows is None else rows)
 
-    def commit(self, rows: DataFrame, runs: Sequence[date] = ()) -> None:
+    def serve(self, name: str) -> None:
+        """Make the table readable in SQL as ``name``: a view that every later commit, by any job, moves on.
+
+        The table is created if absent. Calling this again restores the view in a catalog that has
+        lost it, or that a stop left one version behind. A name that is taken otherwise is refused.
+        """
+        if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
+            raise ValueError(f"{name!r} is no plain table name")
+        self.create_if_absent()
+        self._move_view(name)
+        write_text(self.spark, f"{self.path}/{_VIEW_FILE}", name)
+
+    def commit(self, rows: DataFrame, runs: Sequence[date] = (), buckets: int | None = None) -> None:
         """Make ``rows`` the whole table and ``runs`` its loaded runs."""
-        self._commit(rows, [], runs)
+        self._commit(rows, _Note([], list(map(str, runs)), buckets or self._buckets()))
 
-    def commit_changes(self, changes: DataFrame, runs: Sequence[date]) -> None:
-        """Replace or add the rows of ``changes``, one per id, and take out those marked ``is_removed``."""
-        layers = self._note()["layers"]
-        if 0 < len(layers) <= self.max_pending:
-            self._commit(changes, layers, runs)
-        else:
-            self.commit(_with_changes(self.tracked(), schemas.conform(changes, _STORED)), runs)
+    def commit_changes(self, changes: DataFrame, runs: Sequence[date], may_fold: bool = False) -> None:
+        """Replace or add the rows of ``changes``, one per id, and take out those marked ``is_removed``.
+
+        No other row is written, unless the caller allows that a fold which is due is done on the
+        way. Changing no row and no run makes no version.
+        """
+        note = self._note()
+        if note.layers and not (may_fold and self.is_due_for_folding()):
+            self._commit(changes, note._replace(runs=list(map(str, runs))))
+            return
+        changes = schemas.conform(changes, _STORED)
+        staying = self.tracked().join(self.aligned(changes.select("id")), "id", "left_anti")
+        self.commit(staying.unionByName(changes.where("is_removed IS NOT TRUE").drop("is_removed")), runs)
+
+    def fold(self, buckets: int | None = None) -> None:
+        """Write the table as one full copy, optionally in another number of buckets, unless it is that already."""
+        note, buckets = self._note(), buckets or self._buckets()
+        if note.layers and (len(note.layers), note.buckets) != (1, buckets):
+            self.commit(self.tracked(), self.loaded_runs(), buckets)
 
     def expire_own_versions(self) -> None:
         """Remove the versions that this object wrote and that are older than the last two full copies.
@@ -76,32 +139,77 @@ class StateTable:
         do the versions of all other writers, which the store's lifecycle rules may expire.
         """
         committed = self.versions()
-        last_copy = min(self._note()["layers"], default=0)
+        last_copy = min(self._note().layers, default=0)
         earlier = [version for version in committed if version < last_copy]
-        oldest_needed = self._note(earlier[-1])["layers"][0] if earlier else 0
+        oldest_needed = self._note(earlier[-1]).layers[0] if earlier else 0
         for version in sorted(self._own_versions.intersection(committed[1:]), reverse=True):
             if version < oldest_needed:
+                table = self._declared(self._note(version).buckets)
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (version = {version})")
                 filesystem, folder = hadoop_path(self.spark, self._stored.folder_of(version))
                 filesystem.delete(folder, True)
 
-    def _commit(self, rows: DataFrame, below: list[int], runs: Sequence[date]) -> None:
+    def _commit(self, rows: DataFrame, below: _Note) -> None:
+        """Store ``rows`` as the next version, on top of the layers ``below``."""
         version = max(self.versions(), default=-1) + 1
-        note = {"layers": [*below, version], "runs": [ds.isoformat() for ds in runs]}
-        self._own_versions.add(self._stored.commit(rows, version, json.dumps(note)))
-
-    def _note(self, version: int | None = None) -> dict:
-        """A version's ``layers``, from its full copy up, and its ``runs``. One without a note is a full copy."""
+        self._write(schemas.conform(rows, _STORED), version, below.buckets)
+        if not below.layers or below != self._note() or count_files(self.spark, self._stored.folder_of(version)):
+            self._stored.mark(version, json.dumps(below._replace(layers=[*below.layers, version])._asdict()))
+            self._own_versions.add(version)
+        if exists(self.spark, f"{self.path}/{_VIEW_FILE}"):
+            self._move_view(read_text(self.spark, f"{self.path}/{_VIEW_FILE}"))
+
+    def _write(self, rows: DataFrame, version: int, buckets: int) -> None:
+        """One sorted file per bucket, replacing any failed attempt. Only a table can be written in buckets."""
+        writer = rows.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id") if buckets else rows.write
+        declaration = f"capstrata_state_{self._identity()}_writing"
+        folder = qualified(self.spark, self._stored.folder_of(version))
+        writer.saveAsTable(declaration, "parquet", "overwrite", path=folder)
+        # The table is external, so its files stay.
+        self.spark.sql(f"DROP TABLE {declaration}")
+
+    def _move_view(self, name: str) -> None:
+        """The view is altered and not replaced, so that readers never find it missing."""
+        select = self._select(self._note(), schemas.STATE.names)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ('{_VIEW_PROPERTY}' = '{self._identity()}') AS {select}")
+        elif (_VIEW_PROPERTY, self._identity()) in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+            self.spark.sql(f"ALTER VIEW {name} AS {select}")
+        else:
+            raise ValueError(f"the name {name} is taken by something other than the table at {self.path}")
+
+    def _select(self, note: _Note, columns: Sequence[str]) -> str:
+        """The SQL that reads a version. Its layers are declared on the way, as another session may have made them."""
+        table, (full, *changes) = self._declared(note.buckets), note.layers
+        partitions = " ".join(f"PARTITION (version = {layer})" for layer in note.layers)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        template = _LAYERED_SQL if changes else "SELECT {columns} FROM {table} WHERE version = {full}"
+        return template.format(columns=", ".join(columns), table=table, full=full, changes=", ".join(map(str, changes)))
+
+    def _declared(self, buckets: int) -> str:
+        """The catalog's name for the versions that have this many buckets."""
+        table = f"capstrata_state_{self._identity()}_{buckets}"
+        bucketing = f"CLUSTERED BY (id) SORTED BY (id) INTO {buckets} BUCKETS" if buckets else ""
+        location = qualified(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({_STORED.toDDL()}, version INT) USING parquet"
+            f" PARTITIONED BY (version) {bucketing} LOCATION '{location}'"
+        )
+        return table
+
+    def _identity(self) -> str:
+        return hashlib.sha256(qualified(self.spark, self.path).encode()).hexdigest()[:16]
+
+    def _buckets(self) -> int:
+        return self._note().buckets or self._first_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _note(self, version: int | None = None) -> _Note:
+        """The note of a version, by default the newest. One without a note is a plain full copy."""
         committed = self.versions()
         if version is not None and version not in committed:
             raise ValueError(f"{self.path} has no committed version {version}")
         if not committed:
-            return {"layers": [], "runs": []}
+            return _Note()
         version = committed[-1] if version is None else version
         note = self._stored.note(version)
-        return json.loads(note) if note else {"layers": [version], "runs": []}
-
-
-def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """An anti join, so that the full copy is not shuffled while the changes are few."""
-    staying = rows.drop("is_removed").join(changes.select("id"), "id", "left_anti")
-    return staying.unionByName(changes.where(~F.col("is_removed").eqNullSafe(True)).drop("is_removed"))
+        return _Note(**json.loads(note)) if note else _Note([version], [])

@@ -45,17 +45,21 @@ class VersionedTable:
         folder = self.folder_of(committed[-1] if version is None else version)
         return self.spark.read.schema(self.schema).parquet(folder).select(self.schema.names)
 
-    def commit(self, rows: DataFrame, version: int | None = None, note: str | None = None) -> int:
-        """Store ``rows`` and a ``note`` as the next version, or as the given one, replacing any failed attempt."""
+    def commit(self, rows: DataFrame, version: int | None = None) -> int:
+        """Store ``rows`` as the next version, or as the given one, replacing any failed attempt."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         rows = schemas.conform(rows, self.schema)
         writer = rows.write.partitionBy("ds") if self.by_date else rows.write
         writer.option("partitionOverwriteMode", "static").parquet(self.folder_of(version), "overwrite")
+        self.mark(version)
+        return version
+
+    def mark(self, version: int, note: str | None = None) -> None:
+        """Commit a version whose files are all in place, optionally with a ``note``."""
         if note is not None:
             write_text(self.spark, f"{self.folder_of(version)}/{_NOTE}", note)
         touch(self.spark, f"{self.folder_of(version)}/{_MARKER}")
-        return version
 
     def note(self, version: int) -> str | None:
         """The note that a version was committed with, if any."""

@@ -32,13 +32,15 @@ class Warehouse:
         self.salvage_removals = DatedTable(spark, at("salvage_removals"), schemas.REMOVED_ROW)
         self.state = StateTable(spark, at("state"))
 
-        self.summaries = RunTable(spark, at("summaries"), schemas.STORED_SUMMARY)
-        self.audit = RunTable(spark, at("audit"), schemas.AUDIT)
+        self.summaries = RunTable(spark, at("summaries"), schemas.STORED_SUMMARY, follows=(self.processed,))
+        self.audit = RunTable(spark, at("audit"), schemas.AUDIT, follows=(self.processed, self.failed))
         self.verdicts = RunTable(spark, at("verdicts"), schemas.VERDICT)
         self.quarantine_issues = RunTable(spark, at("quarantine_issues"), schemas.QUARANTINE_ISSUE)
         self.finished_runs = RunTable(spark, at("finished_runs"), schemas.FINISHED_RUN)
         self.imports = RunTable(spark, at("imports"), schemas.IMPORTED_RUN)
         self.import_refusals = RunTable(spark, at("import_refusals"), schemas.REFUSAL)
+        self.archive_imports = RunTable(spark, at("archive_imports"), schemas.IMPORTED_ARRAY)
+        self.archive_refusals = RunTable(spark, at("archive_refusals"), schemas.REFUSAL)
         self.fetch_refusals = RunTable(spark, at("fetch_refusals"), schemas.REFUSAL)
         self.fetch_cutoffs = RunTable(spark, at("fetch_cutoffs"), schemas.CUTOFF)
         self.highcap_refusals = RunTable(spark, at("highcap_refusals"), schemas.REFUSAL)

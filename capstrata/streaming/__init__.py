@@ -3,7 +3,7 @@
 No row is ever too late for them: neither batching, nor arrival order, nor a restart changes what
 the tables end up holding. They come in two kinds. Where a result can be updated key by key, Spark's
 state store holds it and only changed keys are written. Where a run must be judged whole, arrivals
-are logged by date and each batch recomputes only the dates that it touched.
+are logged by date, and each batch looks only at the dates that it touched.
 
 Every function returns the started query. Without an ``interval`` it works off the files that have
 arrived and stops, which suits a scheduler; with one, such as "5 minutes", it keeps running.

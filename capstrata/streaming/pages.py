@@ -1,40 +1,58 @@
 """Keeping the best response for every page while the response log streams in."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from capstrata import schemas
-from capstrata.operators.pages import best_responses, is_usable, with_element_counts
-from capstrata.sources.dated import ArrivalLog, DatedTable, gathered
+from capstrata.operators.pages import RESPONSE_KEY, best_responses, distinct_bodies, is_usable, with_element_counts
+from capstrata.operators.runs import run_dates
+from capstrata.scratch import materialize, scratch_space
+from capstrata.sources.dated import ArrivalLog, gathered
 from capstrata.streaming.runner import start_stream
 
-_CHOICE = schemas.columns(
-    response_id=schemas.BIGINT, fetched_at=schemas.INSTANT, n_elements=schemas.INT, body=schemas.STRING
-)
-_PAGE = schemas.columns(schemas.RUN, page=schemas.BIGINT)
+_KEY = schemas.columns(schemas.RUN, page=schemas.BIGINT, response_id=schemas.BIGINT)
+_HEADER = schemas.columns(_KEY, fetched_at=schemas.INSTANT, n_elements=schemas.INT)
+
+
+class PageTable:
+    """Every response without its body, and the bodies of those that were once chosen for a page, both by date.
 
+    A body is written in the batch in which it becomes the choice, and never again.
+    """
 
-def page_table(spark: SparkSession, path: str) -> DatedTable:
-    """One row per page: how many responses it had, and the chosen one if any was usable."""
-    return DatedTable(spark, path, schemas.columns(schemas.columns(_PAGE, responses=schemas.BIGINT), _CHOICE))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._headers = ArrivalLog(spark, f"{path}/responses", _HEADER)
+        self._bodies = ArrivalLog(spark, f"{path}/bodies", schemas.columns(_KEY, body=schemas.STRING))
 
+    def choices(self, dates: Collection[date] | None = None) -> DataFrame:
+        """One row per page: how many ``responses`` it had, and the chosen one if any was usable."""
+        headers = self._headers.read(dates).drop("batch")
+        tallies = headers.groupBy("ds", "page").agg(F.count_distinct("response_id").alias("responses"))
+        return tallies.join(best_responses(headers.where(is_usable())), ["ds", "page"], "left")
 
-def chosen_pages(counted: DataFrame) -> DataFrame:
-    """The rows of ``page_table`` for a log with ``n_elements``. Repeated log rows count once."""
-    tallies = counted.groupBy("ds", "page").agg(F.count_distinct("response_id").alias("responses"))
-    return tallies.join(best_responses(counted.where(is_usable())), ["ds", "page"], "left")
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """As ``choices``, with the chosen ``body``."""
+        choices = self.choices(dates)
+        return choices.join(self._bodies.read(dates), RESPONSE_KEY, "left").select(*choices.columns, "body")
+
+    def apply(self, responses: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. The bodies are stored first, so a reader never finds a choice without its own."""
+        with scratch_space(self.spark):
+            headers = materialize(with_element_counts(responses).select(_HEADER.names))
+            earlier = self._headers.read(run_dates(headers)).where(F.col("batch") < batch_id).drop("batch")
+            chosen = best_responses(headers.unionByName(earlier).where(is_usable()))
+            newly_chosen = chosen.join(earlier, RESPONSE_KEY, "left_anti")
+            self._bodies.record(distinct_bodies(responses).join(newly_chosen, RESPONSE_KEY, "left_semi"), batch_id)
+            self._headers.record(gathered(headers), batch_id)
 
 
 def start_page_landing(
-    responses: DataFrame, pages: DatedTable, checkpoint: str, interval: str | None = None
+    responses: DataFrame, pages: PageTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``pages`` current. Bodies are parsed once, on arrival, and never enter stream state."""
-    arrivals = ArrivalLog(pages.spark, f"{checkpoint}/arrivals", schemas.columns(_PAGE, _CHOICE))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = with_element_counts(batch).withColumn("body", F.when(is_usable(), F.col("body")))
-        touched = arrivals.record(gathered(counted), batch_id)
-        pages.replace(chosen_pages(arrivals.read(touched)))
-
-    return start_stream(responses, write_batch, checkpoint, interval)
+    return start_stream(responses, pages.apply, checkpoint, interval)

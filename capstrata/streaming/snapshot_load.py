@@ -1,22 +1,55 @@
-"""The weekly load as a stream of landed records."""
+"""The weekly load as a stream of landed records, in which a batch costs what has arrived.
 
-from datetime import UTC, date, datetime
+A batch adds its counts to the tallies of its runs, its rows to their zone, and its ids to the state
+table. Only the volume ranks have to wait, since one more row can move every rank of a run. New rows
+are first ranked behind those that came before, which is already right if they arrive by falling
+volume, as the service sends them. Once a run has gone quiet it is *settled*: ranked and written
+whole, one time.
+"""
 
-from pyspark.sql import DataFrame
+import time
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime, timedelta
+from itertools import chain
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from capstrata import schemas
 from capstrata.operators.audit import run_audit
 from capstrata.operators.records import parse_records
-from capstrata.operators.state import newer_rows
-from capstrata.plans.state_load import undo_loads
-from capstrata.plans.weekly_load import loadable_dates, publish_parsed
+from capstrata.operators.runs import on_dates, pinned
+from capstrata.operators.tallies import Tally, tallied_outcomes, tally_records
+from capstrata.operators.tiers import listed_quotes, merged_snapshot
+from capstrata.plans.routing import report_quarantine, write_zones
+from capstrata.plans.state_load import commit_newer, release_unlisted, undo_loads
+from capstrata.plans.weekly_load import loadable_dates
 from capstrata.scratch import scratch_space
-from capstrata.settings import DEFAULT_RULES, Rules
+from capstrata.settings import DEFAULT_RULES, HIGHCAP, Rules
 from capstrata.sources.dated import ArrivalLog
+from capstrata.sources.ledger import Ledger
 from capstrata.sources.warehouse import Warehouse
 from capstrata.streaming.runner import start_stream
 
+# After how long without new rows a stream that keeps running settles a run, and how often it looks.
+QUIET_TIME = timedelta(minutes=15)
+_POLL_SECONDS = 10
+
+
+@dataclass
+class _Run:
+    """What the stream remembers of a run: its counts, its verdict, and the generations that it left in the zones."""
+
+    tally: Tally = field(default_factory=Counter)
+    qc_passed: bool | None = None
+    generations: list[str] = field(default_factory=list)
+    settled: bool = False
+    last_arrival: float = 0.0
+
 
 class SnapshotLoader:
     """Folds micro-batches of records into the zones, the state table and the audit.
@@ -24,38 +57,132 @@ class SnapshotLoader:
     A run is judged on all the rows that have arrived for it so far, and of several loaded runs the
     greatest date wins an id. A late row can fail a run that was already loaded. The ids that it had
     won then fall back to their best remaining run, or to the table's first version. Apart from
-    retractions between its batches, the stream must be the table's only writer.
+    retractions of settled runs, the stream must be the table's only writer. Its own old versions expire.
 
-    A batch writes only the state rows that it changes, and the stream's own old versions expire.
-    The zone files of a touched run are written anew, since one more row can move every rank in it.
+    A run is written whole, from the log of arrivals, when its verdict turns or its zone is not as
+    the stream left it. The second case is what makes a batch that was stopped halfway harmless.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, checkpoint: str, now: datetime | None, rules: Rules
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, checkpoint: str, now: datetime | None, rules: Rules) -> None:
         self.warehouse = warehouse
         self.now = now
         self.rules = rules
         self.arrivals = ArrivalLog(warehouse.spark, f"{checkpoint}/arrivals", schemas.PARSED_RECORD)
+        self._progress = Ledger(warehouse.spark, f"{checkpoint}/progress")
+        self._one_at_a_time = Lock()
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        now = self.now or datetime.now(UTC)
-        self.warehouse.state.create_if_absent()
-        touched = self.arrivals.record(parse_records(records, self.rules.required_keys), batch_id)
-        if not touched:
-            return
-        with scratch_space(self.warehouse.spark):
-            outcomes = publish_parsed(self.arrivals.read(touched), self.warehouse, now, self.rules)
-            self._update_state(touched, loadable_dates(outcomes), now)
-            self.warehouse.audit.replace(run_audit(outcomes))
-
-    def _update_state(self, touched: list[date], loadable: list[date], now: datetime) -> None:
-        state = self.warehouse.state
-        undo_loads(set(touched) - set(loadable), self.warehouse)
-        if loadable:
-            changes = newer_rows(state.tracked(), self.warehouse.processed.read(loadable), now)
-            state.commit_changes(changes, sorted({*state.loaded_runs(), *loadable}))
-        state.expire_own_versions()
+        with self._one_at_a_time:
+            last_batch, runs = self._remembered()
+            if batch_id <= last_batch:
+                return
+            self.warehouse.state.create_if_absent()
+            if touched := self.arrivals.record(parse_records(records, self.rules.required_keys), batch_id):
+                runs |= self._take_in(touched, runs, batch_id)
+                self._remember(batch_id, runs)
+
+    def settle(self, quiet_for: timedelta = timedelta(0)) -> list[date]:
+        """Give their final ranks to the runs that have had no new rows for that long, and return their dates."""
+        with self._one_at_a_time:
+            last_batch, runs = self._remembered()
+            since = time.time() - quiet_for.total_seconds()
+            if due := {ds: run for ds, run in runs.items() if not run.settled and run.last_arrival <= since}:
+                self._publish(due, {}, last_batch)
+                self._remember(last_batch, runs)
+            return sorted(due)
+
+    def _take_in(self, touched: list[date], known: Mapping[date, _Run], batch_id: int) -> dict[date, _Run]:
+        # A new row can push an older one out of a top list, so such a run is counted anew. It is short, though.
+        before = {ds: known[ds] for ds in touched if ds in known and self.rules.top_n is None}
+        arrived, is_counted = self.arrivals.read(touched), on_dates(before) & (F.col("batch") < batch_id)
+        added = tally_records(arrived.where(~is_counted), arrived.where(is_counted), self.rules)
+        runs = {ds: _Run(before.get(ds, _Run()).tally + added[ds], last_arrival=time.time()) for ds in touched}
+        self._publish(runs, before, batch_id)
+        return runs
+
+    def _publish(self, runs: Mapping[date, _Run], before: Mapping[date, _Run], batch_id: int) -> None:
+        """Bring the warehouse in line with ``runs``; one that still lies as it did ``before`` gets only this batch."""
+        warehouse, now = self.warehouse, self.now or datetime.now(UTC)
+        outcomes = pinned(tallied_outcomes(warehouse.spark, {ds: run.tally for ds, run in runs.items()}, self.rules))
+        verdicts, found = dict(outcomes.select("ds", "qc_passed").collect()), self._generations(before)
+        growing = {
+            ds: run for ds, run in before.items() if run.qc_passed == verdicts[ds] and run.generations == found[ds]
+        }
+        rewritten, loadable = runs.keys() - growing, loadable_dates(outcomes)
+        zoned = {ds for ds, qc_passed in verdicts.items() if qc_passed is not None}
+        with scratch_space(warehouse.spark):
+            if rewritten:
+                snapshot = self._snapshot(rewritten & zoned, F.col("batch") <= batch_id, now)
+                write_zones(snapshot, outcomes, warehouse, rewritten)
+            written = warehouse.processed.read(rewritten.intersection(loadable))
+            if extended := {ds: run for ds, run in growing.items() if ds in zoned}:
+                written = written.unionByName(self._append(extended, batch_id, now).where(on_dates(loadable)))
+            undo_loads(runs.keys() - loadable, warehouse)
+            commit_newer(written, loadable, warehouse.state, now, may_fold=True)
+            if self.rules.top_n is not None:
+                release_unlisted(loadable, warehouse)
+        warehouse.state.expire_own_versions()
+        report_quarantine(outcomes, warehouse, runs.keys())
+        warehouse.audit.replace(run_audit(outcomes))
+        for ds, generations in self._generations(runs).items():
+            runs[ds].qc_passed, runs[ds].generations, runs[ds].settled = verdicts[ds], generations, ds not in extended
+
+    def _append(self, runs: Mapping[date, _Run], batch_id: int, now: datetime) -> DataFrame:
+        """Add a batch's rows to the zones of their runs, ranked behind the rows that these have, and return them."""
+
+        def so_far(count: str) -> Column:
+            entries = chain.from_iterable((ds, run.tally[count]) for ds, run in runs.items())
+            return F.create_map(*map(F.lit, entries))[F.col("ds")]
+
+        high_rows = so_far("high_rows")
+        ahead = F.when(F.col("subset") == HIGHCAP, high_rows).otherwise(so_far("n_rows") - high_rows)
+        snapshot = self._snapshot(runs.keys(), F.col("batch") == batch_id, now)
+        rows = schemas.conform(snapshot.withColumn("volume_rank", F.col("volume_rank") + ahead), schemas.ZONE)
+        for qc_passed, zone in ((False, self.warehouse.failed), (True, self.warehouse.processed)):
+            if dates := [ds for ds, run in runs.items() if run.qc_passed == qc_passed]:
+                zone.append(rows.where(on_dates(dates)))
+        return rows
+
+    def _snapshot(self, dates: Collection[date], of_batches: Column, now: datetime) -> DataFrame:
+        return merged_snapshot(listed_quotes(self.arrivals.read(dates).where(of_batches), self.rules), now, self.rules)
+
+    def _generations(self, dates: Collection[date]) -> dict[date, list[str]]:
+        zones = [zone.commits.generations(dates) for zone in (self.warehouse.processed, self.warehouse.failed)]
+        return {ds: [generations[ds] for generations in zones] for ds in dates}
+
+    def _remembered(self) -> tuple[int, dict[date, _Run]]:
+        progress = self._progress.read()
+        runs = {
+            date.fromisoformat(ds): _Run(**run | {"tally": Counter(run["tally"])})
+            for ds, run in progress.get("runs", {}).items()
+        }
+        return progress.get("batch", -1), runs
+
+    def _remember(self, batch_id: int, runs: Mapping[date, _Run]) -> None:
+        self._progress.write({"batch": batch_id, "runs": {str(ds): vars(run) for ds, run in runs.items()}})
+
+
+@dataclass(frozen=True)
+class SnapshotStream:
+    """A started load. Spark calls the loader only when rows arrive, so quiet runs are settled from here."""
+
+    query: StreamingQuery
+    loader: SnapshotLoader
+    quiet_for: timedelta
+
+    def awaitTermination(self) -> None:
+        """Wait for the end of the stream, settling runs as they go quiet."""
+        has_ended = False
+        while not has_ended:
+            has_ended = self.query.awaitTermination(_POLL_SECONDS)
+            # A start that is still working off its files has more rows to come, however long ago the last ones came.
+            if has_ended or self.quiet_for:
+                self.loader.settle(self.quiet_for)
+
+    def stop(self) -> None:
+        """Stop the stream and settle every run."""
+        self.query.stop()
+        self.loader.settle()
 
 
 def start_snapshot_load(
@@ -65,6 +192,14 @@ def start_snapshot_load(
     now: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
-) -> StreamingQuery:
-    """Load a stream of (ds, src_pos, record). Without ``now``, each batch reads the clock."""
-    return start_stream(records, SnapshotLoader(warehouse, checkpoint, now, rules), checkpoint, interval)
+    quiet_for: timedelta | None = None,
+) -> SnapshotStream:
+    """Load a stream of (ds, src_pos, record). Without ``now``, each batch reads the clock.
+
+    By default a stream with an ``interval`` settles a run after ``QUIET_TIME``, and one without
+    settles all runs at its end. If a scheduler starts that one often, give it a ``quiet_for`` too.
+    """
+    loader = SnapshotLoader(warehouse, checkpoint, now, rules)
+    if quiet_for is None:
+        quiet_for = QUIET_TIME if interval else timedelta(0)
+    return SnapshotStream(start_stream(records, loader, checkpoint, interval), loader, quiet_for)

@@ -1,7 +1,8 @@
 """Small inputs for the tests. All assets and their figures are made up."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
@@ -106,3 +107,15 @@ def by_key(rows: DataFrame, key: str = "id") -> dict:
     keyed = {row[key]: row for row in listed}
     assert len(keyed) == len(listed), f"{key} is not unique"
     return keyed
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Give the session settings that it does not otherwise have, for the block only."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)

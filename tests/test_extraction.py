@@ -214,9 +214,9 @@ def test_empty_files_are_found_without_a_list_of_files_in_the_plan(spark, archiv
     (archive / "ds=2026-01-16" / "deep er").mkdir()
     (archive / "ds=2026-01-16" / "deep er" / "100%.json").touch()
     (archive / "ds=2026-01-16" / "_SUCCESS").touch()
-    files = read_array_files(spark, str(archive))
-    empty = [row.file.rpartition("/")[2] for row in files.where("body IS NULL").collect()]
-    assert sorted(empty) == ["100%.json", "hollow.json"]
+    files = read_array_files(spark, str(archive)).files
+    unreadable = [row.file.rpartition("/")[2] for row in files.where("n_elements IS NULL").collect()]
+    assert sorted(unreadable) == ["100%.json", "cut off.json", "hollow.json"]
     assert files.count() == 6 and "LocalRelation" not in files._jdf.queryExecution().analyzed().toString()
 
 

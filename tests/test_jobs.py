@@ -19,7 +19,7 @@ from capstrata.plans.state_load import load_quotes, load_snapshots
 from capstrata.plans.summaries import summarise_run, summarise_snapshots
 from capstrata.plans.weekly_load import weekly_load
 from capstrata.sources.versioned import VersionedTable
-from tests.builders import NOW, asset, by_key, published, quotes, records, snapshots, week
+from tests.builders import NOW, asset, by_key, published, quotes, records, settings, snapshots, week
 from tests.compare import rows_of
 
 
@@ -51,6 +51,17 @@ def test_tiers_are_staged_by_falling_volume_and_merge_like_a_direct_publication(
     assert [verdicts[week(n)]["qc_issues"] for n in (0, 1)] == [[], ["1 duplicate coin IDs"]]
 
 
+@pytest.mark.parametrize("cores", [1, 2])
+def test_the_files_of_a_run_follow_each_other_by_name_on_few_cores(spark, warehouse, cores):
+    delivery = quotes(spark, {week(0): [asset(f"coin-{n}" * (n % 9 + 1), volume=n * 7.0 % 50) for n in range(300)]})
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": cores}):
+        stage_highcap(delivery, warehouse, NOW)
+        publish_quotes(delivery, warehouse, NOW)
+    for table in (warehouse.highcap, warehouse.processed):
+        files = in_file_order(table, week(0), "volume_rank")
+        assert len(files) > 2 and [rank for file in files for rank in file] == list(range(1, 301))
+
+
 def test_an_invalid_time_refuses_only_its_own_tier(spark, warehouse):
     stage_highcap(quotes(spark, {week(0): [asset("high")]}), warehouse, NOW)
     delivery = quotes(spark, {week(0): [asset("high", price=None, last_updated="soon"), asset("low", cap=1.0)]})

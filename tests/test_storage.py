@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from capstrata import Warehouse, schemas
-from capstrata.scratch import materialize, scratch_space, shared_folder
+from capstrata.scratch import checkpointed, materialize, scratch_space, shared_folder
 from capstrata.sources.dated import ArrivalLog, DatedTable, RunTable
 from capstrata.sources.versioned import KeyedTable, VersionedTable
 from tests.builders import frame, week
@@ -101,6 +101,15 @@ def test_a_job_removes_its_own_scratch_and_nothing_else(spark):
     assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_removes_its_own_checkpoints_and_no_others(spark):
+    lasting, shared = checkpointed(spark.range(3)), Path(shared_folder(spark))
+    earlier = set(shared.glob("*/rdd-*"))
+    with scratch_space(spark):
+        checkpointed(spark.range(3))
+        assert set(shared.glob("*/rdd-*")) > earlier
+    assert set(shared.glob("*/rdd-*")) == earlier and lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

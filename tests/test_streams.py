@@ -3,24 +3,25 @@
 import os
 import random
 import time
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from capstrata import Warehouse, schemas
+from capstrata import Rules, Warehouse, schemas
 from capstrata.operators.summary import subset_summary
 from capstrata.plans.repairs import retract_runs
 from capstrata.plans.weekly_load import weekly_load
 from capstrata.queries.equivalent_sql import equivalent_sql
 from capstrata.sources.inputs import INPUT_TABLES, read_input, stream_files
-from capstrata.streaming import aggregates
+from capstrata.streaming import aggregates, snapshot_load
 from capstrata.streaming.crossings import AlertTable, start_crossing_alerts
 from capstrata.streaming.monitor import start_quality_monitor, verdict_table
-from capstrata.streaming.pages import page_table, start_page_landing
-from capstrata.streaming.snapshot_load import start_snapshot_load
-from tests.builders import NOW, arrow_table, asset, by_key, frame, published, week
+from capstrata.streaming.pages import PageTable, start_page_landing
+from capstrata.streaming.snapshot_load import SnapshotLoader, start_snapshot_load
+from tests.builders import NOW, arrow_table, asset, by_key, frame, published, response, week
 from tests.builders import record_rows as landed
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -123,7 +124,7 @@ def test_the_quality_monitor_sees_copies_in_different_batches(spark, tmp_path, h
 
 def test_each_page_keeps_its_best_body(spark, tmp_path, hostile_dir):
     inbox = Inbox(spark, tmp_path, "api_pages")
-    pages = page_table(spark, str(tmp_path / "pages"))
+    pages = PageTable(spark, str(tmp_path / "pages"))
     source = f"{hostile_dir}/api_pages.parquet"
     run_in_pieces(inbox, source, lambda: start_page_landing(inbox.rows, pages, inbox.checkpoint))
 
@@ -132,6 +133,17 @@ def test_each_page_keeps_its_best_body(spark, tmp_path, hostile_dir):
     assert all(body == bodies.get(id) for id, body in rows_of(pages.read().select("response_id", "body")))
 
 
+def test_a_body_is_stored_only_when_it_becomes_the_choice(spark, tmp_path):
+    pages, first = PageTable(spark, str(tmp_path)), [response(n, week(0), n, [n], minute=5) for n in range(20)]
+    better, older = response(20, week(0), 0, ["better"], minute=9), response(21, week(0), 1, ["older"])
+    later = [better, better, older, first[2], response(22, week(0), 3, "[", minute=9)]
+    for batch_id, batch in [(0, first), (1, later), (1, later)]:
+        pages.apply(frame(spark, batch, schemas.RESPONSE), batch_id)
+
+    assert [rows_in(tmp_path / "bodies" / f"ds={week(0)}" / f"batch={n}") for n in (0, 1)] == [20, 1]
+    assert dict(rows_of(pages.read().select("page", "body"))) == {n: f"[{n}]" for n in range(20)} | {0: '["better"]'}
+
+
 def test_the_streamed_load_ends_like_the_batch_load(spark, tmp_path, hostile_dir, warehouse):
     inbox = Inbox(spark, tmp_path, "raw_records")
     warehouse.state.create_if_absent(read_input(spark, hostile_dir, "asset_state"))
@@ -196,3 +208,58 @@ def test_many_small_batches_write_only_what_they_change_and_old_versions_expire(
     stored = {n: rows_in(Path(warehouse.state.path) / f"version={n}") for n in warehouse.state.versions()}
     assert stored == {0: 50, 3: 56, 4: 2, 5: 2, 6: 62, 7: 2}
     assert_same_rows(warehouse.state.read(), at_once.state.read())
+
+
+def assert_like_one_load(spark, rows, warehouse, rules):
+    at_once = Warehouse(spark, f"{warehouse.root}-at-once")
+    weekly_load(frame(spark, rows, schemas.RAW_RECORD), at_once, NOW, rules)
+    assert_same_rows(warehouse.state.read(), at_once.state.read())
+    assert_same_rows(warehouse.both_zones(), at_once.both_zones())
+    assert_same_rows(warehouse.audit.read(), at_once.audit.read())
+
+
+def test_a_run_in_twenty_batches_is_written_twice_at_most(spark, tmp_path, warehouse):
+    chance, rules, written = random.Random(5), Rules(label_lowcap=True), {}
+    run = [asset(f"coin-{n}", volume=chance.random(), cap=chance.choice([1.0, 2e9])) for n in range(200)]
+    rows, loader = landed({week(0): run}), SnapshotLoader(warehouse, str(tmp_path / "checkpoint"), NOW, rules)
+    warehouse.state.max_pending = 25
+
+    def rows_ever_written(table):
+        written.update({file: pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")})
+        return sum(n_rows for file, n_rows in written.items() if file.is_relative_to(table.path))
+
+    for batch_id in range(20):
+        loader(frame(spark, rows[10 * batch_id :][:10], schemas.RAW_RECORD).coalesce(1), batch_id)
+        assert rows_ever_written(warehouse.processed) == rows_ever_written(warehouse.state) == 10 * (batch_id + 1)
+    ranks = [row.volume_rank for row in warehouse.state.read().where("subset = 'lowcap'").collect()]
+    assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+    assert loader.settle(timedelta(hours=1)) == [] and loader.settle() == [week(0)] and loader.settle() == []
+    assert rows_ever_written(warehouse.processed) == 400 and rows_ever_written(warehouse.state) <= 400
+    assert_like_one_load(spark, rows, warehouse, rules)
+
+
+def test_a_batch_that_stops_after_adding_to_the_zone_doubles_nothing(spark, tmp_path, warehouse, monkeypatch):
+    rows = landed({week(0): [asset("a", volume=1.0), asset("b", volume=2.0)]})
+    first, second = (frame(spark, [row], schemas.RAW_RECORD) for row in rows)
+
+    def load(batch, batch_id):
+        SnapshotLoader(warehouse, str(tmp_path / "checkpoint"), NOW, Rules())(batch, batch_id)
+
+    def stop(*args, **options):
+        raise KeyboardInterrupt
+
+    load(first, 0)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(snapshot_load, "commit_newer", stop)
+        load(second, 1)
+    load(second, 1)
+    assert_like_one_load(spark, rows, warehouse, Rules())
+
+
+def test_an_asset_that_a_later_row_pushes_off_the_top_list_leaves_the_table(spark, tmp_path, warehouse):
+    rules, rows = Rules(top_n=2), landed({week(0): [asset(id, volume=float(n)) for n, id in enumerate("abc")]})
+    loader = SnapshotLoader(warehouse, str(tmp_path / "checkpoint"), NOW, rules)
+    for batch_id, batch in enumerate([rows[:2], rows[2:]]):
+        loader(frame(spark, batch, schemas.RAW_RECORD), batch_id)
+    assert_like_one_load(spark, rows, warehouse, rules)
