@@ -6,21 +6,23 @@ n-grams, and Smith-Waterman alignment of their words then scores the pair.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would hardly meet by
 chance. How often it really occurs plays no part, or the most widely leaked items would lose their
-seeds.
+seeds. The words of an n-gram may also be taken with regular gaps, on either side, so that a copy
+in which every third word is changed, added or missing still shares some.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, offsets_of, ranges
+from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, joint_hash, offsets_of, owners_of, ranges
 from capstrata.llm.tasks import Columns, map_partitions, map_slices, row_key, texts_of, whole_text
 from capstrata.llm.words import Words, plain_words
-from capstrata.operators.runs import broadcast_if_small, pinned
+from capstrata.operators.runs import stored_side
 from capstrata.scratch import materialize, result_only
 
 # Pieces overlap by half, so any stretch of half their length lies within one of them.
@@ -31,6 +33,12 @@ _MATCH, _MISMATCH, _GAP = 2, 1, 1
 _FILTER_BITS = 1 << 26
 _PAIRS_AT_ONCE = 512
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+# The places of an n-gram's words, counted from its first.
+Shape = Sequence[int]
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -48,14 +56,21 @@ class LeakRules:
     min_words: int = 8
     enough_words: int = 20
 
+    def shapes(self) -> list[Shape]:
+        """Words in a row, two of every three, and every other one."""
+        places = range(self.seed_words)
+        return [list(places), [n + n // 2 for n in places], [2 * n for n in places]]
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """For every document, whether it is ``contaminated`` by ``benchmark`` (item_id, text).
 
     ``item_ids`` are the leaked items in order, and ``score`` (0 to 1), ``first_word`` and
-    ``last_word`` describe the best leak; a clean document has no items, 0 and nulls. Words are runs
-    of letters and digits, whatever their case. Items shorter than a seed, null ones included, match
-    nothing, and null or empty documents are clean.
+    ``last_word`` describe the best leak, the first one among equals; a clean document has no items,
+    0 and nulls. Words are runs of letters and digits, whatever their case, and single characters
+    in scripts without spaces. An item that is shorter than a seed leaks wherever it stands whole,
+    so leave answers such as "yes" out of the benchmark. One with a null id contaminates without
+    being listed. Null and empty items match nothing, and null or empty documents are clean.
     """
     leaks = _leaks_by_row(docs, benchmark, rules)
     return (
@@ -75,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, that ``find_leaks`` finds clean."""
-    leaked = broadcast_if_small(pinned(_leaks_by_row(docs, benchmark, rules).select("row")))
+    leaked = stored_side(_leaks_by_row(docs, benchmark, rules).select("row"))
     keyed = texts_of(docs, F.struct("*").alias("whole")).select(row_key().alias("row"), "whole")
     return keyed.join(leaked, "row", "left_anti").select("whole.*")
 
@@ -83,57 +98,63 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     def compute() -> DataFrame:
         texts = texts_of(docs).select(row_key().alias("row"), "text")
-        segments = materialize(_segments(benchmark, rules.seed_words))
-        seeds = pinned(_rare_seeds(segments, texts, rules))
-        passages = materialize(_seeded_passages(texts, _Filter(seeds), rules.seed_words))
+        segments = materialize(_segments(benchmark))
+        seeds = stored_side(_rare_seeds(segments, texts, rules))
+        short = segments.select(F.size("hashes")).where(F.size("hashes") < rules.seed_words).distinct().collect()
+        shapes = [*rules.shapes(), *(range(length) for length, in short)]
+        passages = materialize(_seeded_passages(texts, _Filter(seeds), shapes))
         meetings = (
             passages.select("row", "start", F.explode("seeds").alias("hash"))
-            .join(broadcast_if_small(seeds), "hash")
+            .join(seeds, "hash")
             .select("row", "start", "segment")
             .distinct()
         )
-        item_words = pinned(segments.select("segment", "item_id", "item_words"))
-        pairs = meetings.join(passages.drop("seeds"), ["row", "start"]).join(broadcast_if_small(item_words), "segment")
+        item_words = stored_side(segments.select("segment", "item_id", "item_words"))
+        pairs = meetings.join(passages.drop("seeds"), ["row", "start"]).join(item_words, "segment")
         schema = "row long, item_id long, points int, perfect int, first_word long, last_word long"
         points, perfect = F.col("points"), F.col("perfect")
         needed = F.greatest(rules.min_score * perfect, F.lit(_MATCH * rules.min_words))
         leaks = map_partitions(pairs, _align_pairs, schema).where(
             points >= F.least(needed, perfect, F.lit(_MATCH * rules.enough_words))
         )
-        best = F.max(F.struct((points / perfect).alias("score"), "first_word", "last_word"))
+        score, span = points / perfect, ("first_word", "last_word")
+        best = F.min_by(F.struct(score.alias("score"), *span), F.struct(-score, *span))
         return leaks.groupBy("row").agg(best.alias("best"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     return result_only(docs.sparkSession, compute)
 
 
 class _Filter:
-    """A bit set of fixed size that passes every ``hash`` of a table, and few others, before any join."""
+    """A Bloom filter of fixed size that passes every ``hash`` of a table, and few others, before any join."""
 
     def __init__(self, table: DataFrame):
-        bit = F.pmod("hash", F.lit(_FILTER_BITS))
-        cells = table.select(F.shiftright(bit, 6).alias("cell"), (bit % 64).cast("int").alias("bit"))
+        halves = table.select(F.explode(F.array("hash", F.shiftrightunsigned("hash", 32))).alias("half"))
+        bit = F.pmod("half", F.lit(_FILTER_BITS))
+        cells = halves.select(F.shiftright(bit, 6).alias("cell"), (bit % 64).cast("int").alias("bit"))
         filled = cells.groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
         self.cells = np.zeros(_FILTER_BITS // 64, np.uint64)
         self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
 
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        bits = hashes & np.uint64(_FILTER_BITS - 1)
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that pass."""
+        places = np.flatnonzero(self._is_set(hashes))
+        return places[self._is_set(hashes[places] >> np.uint64(32))]
+
+    def _is_set(self, halves: np.ndarray) -> np.ndarray:
+        bits = halves & np.uint64(_FILTER_BITS - 1)
         return (self.cells[(bits >> np.uint64(6)).view(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 class _Pieces:
     """Texts cut into pieces of ``width`` words that overlap by half; the last one ends with the text."""
 
-    def __init__(self, words: Words, width: int, seed_words: int):
-        step = width // 2
-        counts = np.where(words.counts >= seed_words, -(-np.maximum(words.counts - width, 0) // step) + 1, 0)
-        self.text = np.repeat(np.arange(len(counts)), counts)
+    def __init__(self, texts: pa.Array, width: int):
+        words, step = _words(texts), width // 2
+        counts = np.where(words.counts > 0, -(-np.maximum(words.counts - width, 0) // step) + 1, 0)
+        self.text = owners_of(counts)
         self.lengths = np.minimum(words.counts[self.text], width)
         self.starts = np.minimum(step * ranges(np.zeros_like(counts), counts), words.counts[self.text] - self.lengths)
         self.hashes, self.first_words = words.hashes(), words.offsets[self.text] + self.starts
-        self.grams, gram_counts = words.grams(self.hashes, seed_words)
-        self.first_grams = offsets_of(gram_counts)[self.text] + self.starts
-        self.gram_counts = self.lengths - seed_words + 1
 
     def words(self, chosen=slice(None)) -> pa.Array:
         """The pieces as 32 bits per word."""
@@ -142,63 +163,86 @@ class _Pieces:
         return as_binaries(codes.tobytes(), 4 * offsets_of(lengths))
 
 
-def _segments(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
+def _taken(values: np.ndarray, shape: Shape) -> list[np.ndarray]:
+    """For every start at which ``shape`` fits into ``values``, the value at each of its places."""
+    n_starts = max(len(values) - shape[-1], 0)
+    return [values[place : place + n_starts] for place in shape]
+
+
+def _grams(hashes: np.ndarray, shape: Shape) -> np.ndarray:
+    """The hash of an n-gram depends on its words and not on its gaps."""
+    columns = _taken(hashes, shape)
+    return joint_hash(columns, len(columns[0]))
+
+
+def _segments(benchmark: DataFrame) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Columns:
-        pieces = _Pieces(plain_words(batch["text"]), SEGMENT_WORDS, seed_words)
+        pieces = _Pieces(batch["text"], SEGMENT_WORDS)
         hashes = pieces.hashes[ranges(pieces.first_words, pieces.lengths)]
-        grams = pieces.grams[ranges(pieces.first_grams, pieces.gram_counts)]
         return {
             "item_id": batch["item_id"].take(pieces.text),
             "item_words": pieces.words(),
             "hashes": as_lists(hashes.view(np.int64), pieces.lengths),
-            "grams": as_lists(grams.view(np.int64), pieces.gram_counts),
         }
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    segments = map_slices(items, cut, "item_id long, item_words binary, hashes array<long>, grams array<long>")
+    segments = map_slices(items, cut, "item_id long, item_words binary, hashes array<long>")
     return segments.withColumn("segment", F.xxhash64("item_id", "item_words")).dropDuplicates(["segment"])
 
 
 def _rare_seeds(segments: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
     """The seeds (hash, segment). Counting the items' words takes a pass over all texts."""
-    places = segments.select("segment", "grams", F.posexplode("hashes").alias("place", "hash"))
+    places = segments.select("segment", F.posexplode("hashes").alias("place", "hash"))
     vocabulary = _Filter(places)
 
     def count_words(batch: pa.RecordBatch) -> Columns:
-        hashes = plain_words(batch["text"]).hashes()
-        wanted, counts = np.unique(hashes[vocabulary.passes(hashes)], return_counts=True)
+        hashes = _words(batch["text"]).hashes()
+        wanted, counts = np.unique(hashes[vocabulary.passing(hashes)], return_counts=True)
         return {"hash": [None, *wanted.view(np.int64).tolist()], "count": np.append(len(hashes), counts)}
 
+    def seeds_of(hashes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        shapes = rules.shapes() if len(hashes) >= rules.seed_words else [range(len(hashes))]
+        grams = np.concatenate([_grams(hashes.view(np.uint64), shape) for shape in shapes])
+        joint = np.concatenate([np.prod(_taken(chances, shape), axis=0) for shape in shapes])
+        return np.unique(grams[joint <= max(rules.max_seed_chance, np.quantile(joint, 0.25))]).view(np.int64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("hash", "chance"))
+            yield {"segment": batch["segment"], "seeds": list(map(seeds_of, *columns))}
+
     counted = map_slices(texts, count_words, "hash long, count long")
     counts = materialize(counted.groupBy("hash").agg(F.sum("count").alias("count")))
     total = counts.where(F.col("hash").isNull()).agg(F.sum("count")).first()[0] or 0
-    segment = Window.partitionBy("segment")
-    log_chance = F.log((F.coalesce("count", F.lit(0)) + 1) / (total + 1))
-    grams = (
-        places.withColumn("gram", F.get("grams", "place"))
-        .drop("grams")
-        .join(counts, "hash", "left")
-        .withColumn("log_chance", F.sum(log_chance).over(segment.orderBy("place").rowsBetween(0, rules.seed_words - 1)))
-        .where(F.col("gram").isNotNull())
-        .withColumn("commonness", F.percent_rank().over(segment.orderBy("log_chance", "place")))
-    )
-    rare = (F.exp("log_chance") <= rules.max_seed_chance) | (F.col("commonness") <= 0.25)
-    return grams.where(rare).select(F.col("gram").alias("hash"), "segment").distinct()
-
+    chance = ((F.coalesce("count", F.lit(0)) + 1) / (total + 1)).alias("chance")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "hash", chance))).alias("words")
+    weighed = places.join(counts, "hash", "left").groupBy("segment").agg(in_order)
+    words = weighed.select("segment", "words.hash", "words.chance")
+    chosen = map_partitions(words, choose, "segment long, seeds array<long>")
+    return chosen.select(F.explode("seeds").alias("hash"), "segment")
+
+
+def _seeded_passages(texts: DataFrame, seeds: _Filter, shapes: Sequence[Shape]) -> DataFrame:
+    def seeds_within(pieces: _Pieces, shape: Shape) -> np.ndarray:
+        grams = _grams(pieces.hashes, shape)
+        hits = seeds.passing(grams)
+        first = np.searchsorted(hits, pieces.first_words)
+        counts = np.maximum(np.searchsorted(hits, pieces.first_words + pieces.lengths - shape[-1]) - first, 0)
+        return np.array([owners_of(counts), grams[hits[ranges(first, counts)]].view(np.int64)])
 
-def _seeded_passages(texts: DataFrame, seeds: _Filter, seed_words: int) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Columns:
-        pieces = _Pieces(plain_words(batch["text"]), PASSAGE_WORDS, seed_words)
-        hits = np.flatnonzero(seeds.passes(pieces.grams))
-        first = np.searchsorted(hits, pieces.first_grams)
-        counts = np.searchsorted(hits, pieces.first_grams + pieces.gram_counts) - first
-        seeded = np.flatnonzero(counts)
-        grams = pieces.grams[hits[ranges(first[seeded], counts[seeded])]]
+        pieces = _Pieces(batch["text"], PASSAGE_WORDS)
+        piece, grams = np.hstack([seeds_within(pieces, shape) for shape in shapes])
+        seeded, counts = np.unique(piece, return_counts=True)
         return {
             "row": batch["row"].take(pieces.text[seeded]),
             "start": pieces.starts[seeded],
             "words": pieces.words(seeded),
-            "seeds": as_lists(grams.view(np.int64), counts[seeded]),
+            "seeds": as_lists(grams[np.argsort(piece)], counts),
         }
 
     return map_slices(texts, cut, "row long, start long, words binary, seeds array<long>")
