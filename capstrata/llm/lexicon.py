@@ -3,6 +3,7 @@
 The automaton of a word is kept as bit masks, one for each number of edits: bit ``j`` says that the
 word's first ``j`` letters can be turned into the trie path walked so far (Wu and Manber, 1992). All
 words of a batch walk the trie together, level by level, and a path ends when its automaton dies.
+Only the bits near the path's length can be set, so the masks slide along, and terms may have any length.
 """
 
 from collections.abc import Sequence
@@ -12,29 +13,36 @@ import pyarrow as pa
 
 from capstrata.llm.arrays import code_points_of, offsets_of, owners_of, ranges
 
-MAX_TERM_LETTERS = 28
 NO_TERM = -1
 
 # Words of these lengths and more may be one and two edits away from a term.
 _EDITS_FROM = (4, 9)
-_WORDS_AT_ONCE = 8192
+_MASKS_AT_ONCE = 1 << 18
+# The masks have 32 bits. They slide on by some when the walk has reached this one.
+_SLIDE_AT, _SLIDE_BY = 24, 16
 
 
 class Lexicon:
-    """Distinct terms of up to ``MAX_TERM_LETTERS`` letters. Of equally near terms the earlier one wins."""
+    """Distinct terms that are not empty. Of equally near terms the earlier one wins."""
 
     def __init__(self, terms: Sequence[str]):
-        if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
-            raise ValueError(f"terms must have 1 to {MAX_TERM_LETTERS} letters")
-        # In this order the children of every node are neighbours, and follow those of the node before.
-        paths = sorted({"", *(term[:n] for term in terms for n in range(len(term) + 1))}, key=lambda p: (len(p), p))
-        node_of = {path: node for node, path in enumerate(paths)}
-        self.alphabet = np.array(sorted({0, *(ord(path[-1]) for path in paths[1:])}), np.uint32)
-        self.letter = np.searchsorted(self.alphabet, [ord(path[-1:] or "\0") for path in paths])
-        self.n_children = np.bincount(np.array([node_of[path[:-1]] for path in paths[1:]], int), minlength=len(paths))
+        if not all(terms):
+            raise ValueError("a term needs a letter")
+        self.longest = max(map(len, terms), default=0)
+        letters, parents, reached, growing = [0], [], [0] * len(terms), range(len(terms))
+        for depth in range(self.longest):
+            growing = {n: (reached[n], ord(terms[n][depth])) for n in growing if len(terms[n]) > depth}
+            # In this order the children of every node are neighbours, and follow those of the node before.
+            node_of = {edge: node for node, edge in enumerate(sorted(set(growing.values())), len(letters))}
+            parents += [parent for parent, _ in node_of]
+            letters += [letter for _, letter in node_of]
+            for n, edge in growing.items():
+                reached[n] = node_of[edge]
+        self.alphabet, self.letter = np.unique(np.array(letters, np.uint32), return_inverse=True)
+        self.n_children = np.bincount(np.array(parents, int), minlength=len(letters))
         self.first_child = offsets_of(self.n_children)[:-1] + 1
-        self.term = np.full(len(paths), NO_TERM)
-        self.term[[node_of[term] for term in terms]] = np.arange(len(terms))
+        self.term = np.full(len(letters), NO_TERM)
+        self.term[reached] = np.arange(len(terms))
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the nearest term, or ``NO_TERM``, and its edit distance.
@@ -42,36 +50,42 @@ class Lexicon:
         A word may be one edit away from 4 letters on, and two from 9 if its first letter is right.
         """
         best = np.full(len(words), np.iinfo(np.int64).max)
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            self._walk(words.slice(first, _WORDS_AT_ONCE), best[first : first + _WORDS_AT_ONCE])
+        at_once = _MASKS_AT_ONCE // len(self.alphabet) + 1
+        for first in range(0, len(words), at_once):
+            self._walk(words.slice(first, at_once), best[first : first + at_once])
         edits, terms = np.divmod(best, len(self.term))
         found = edits <= len(_EDITS_FROM)
         return np.where(found, terms, NO_TERM), np.where(found, edits, 0)
 
-    def _letter_masks(self, points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each word and each letter of the trie, the bits of the places after which the word has it."""
+    def _letter_masks(self, points: np.ndarray, lengths: np.ndarray, slid: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the bits of the places after which it has each letter, and the bit of its end."""
         letter = np.searchsorted(self.alphabet, points).clip(max=len(self.alphabet) - 1)
-        place = ranges(np.ones_like(lengths), lengths)
-        used = (self.alphabet[letter] == points) & (place < 32)
+        place = ranges(np.ones_like(lengths), lengths) - slid
+        used = (self.alphabet[letter] == points) & (place > 0) & (place < 32)
         cells = (owners_of(lengths) * len(self.alphabet) + letter)[used]
         masks = np.bincount(cells, 1 << place[used], len(lengths) * len(self.alphabet))
-        return masks.astype(np.uint32).reshape(len(lengths), -1)
+        ends = np.uint32(1) << (lengths - slid).clip(0, 31).astype(np.uint32)
+        return masks.astype(np.uint32).reshape(len(lengths), -1), ends
 
     def _walk(self, words: pa.Array, best: np.ndarray) -> None:
         points, lengths = code_points_of(words)
-        masks = self._letter_masks(points, lengths)
-        word = np.flatnonzero(lengths <= MAX_TERM_LETTERS + len(_EDITS_FROM))
-        whole = np.uint32(1) << np.minimum(lengths, 31).astype(np.uint32)
+        depth = slid = 0
+        masks, whole = self._letter_masks(points, lengths, slid)
+        word = np.flatnonzero(lengths <= self.longest + len(_EDITS_FROM))
         allowed = np.searchsorted(_EDITS_FROM, lengths[word], "right").astype(np.int8)
-        node, at_root = np.zeros(len(word), np.int64), True
+        node = np.zeros(len(word), np.int64)
         states = [np.full(len(word), (2 << edits) - 1, np.uint32) for edits in range(len(_EDITS_FROM) + 1)]
         while len(word):
+            if depth - slid == _SLIDE_AT:
+                slid, states = slid + _SLIDE_BY, [state >> _SLIDE_BY for state in states]
+                masks, whole = self._letter_masks(points, lengths, slid)
+            depth += 1
             fan_out = self.n_children[node]
             node = ranges(self.first_child[node], fan_out)
             word, allowed, *before = (np.repeat(column, fan_out) for column in (word, allowed, *states))
             matching = masks[word, self.letter[node]]
-            if at_root:
-                allowed, at_root = np.where(matching & 2, allowed, np.minimum(allowed, 1)), False
+            if depth == 1:
+                allowed = np.where(matching & 2, allowed, np.minimum(allowed, 1))
             states = [before[0] << 1 & matching]
             for fewer, same in zip(before, before[1:]):
                 states.append(same << 1 & matching | fewer | (fewer | states[-1]) << 1)

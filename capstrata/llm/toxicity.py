@@ -13,11 +13,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from capstrata.llm.arrays import as_lists, mix
-from capstrata.llm.lexicon import MAX_TERM_LETTERS, NO_TERM, Lexicon
+from capstrata.llm.lexicon import NO_TERM, Lexicon
 from capstrata.llm.tasks import Columns, map_partitions, map_slices, sliced, texts_of
 from capstrata.llm.words import Memo, Words, plain_words
 from capstrata.scratch import materialize, scratch_space
@@ -34,7 +34,8 @@ ADDRESSING_WORDS = "you your yourself dich dein deine toi vous eres tú usted".s
 WINDOW_WORDS = 12
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.5, 0.1, 0.4, 1.5
 _MAX_TERM_WEIGHT = 4.0
-_MAX_HARMLESS = 100_000
+# Every task holds the terms and the harmless spellings. Learning refuses to go on if either list is larger.
+MAX_WORD_LIST_BYTES = 16 << 20
 # The coefficients that the regression starts from and is drawn towards: more evidence, more toxic.
 _PRIOR = (-3.0, 1.0, 1.0, 1.0)
 
@@ -52,13 +53,14 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_terms: int = 1_000, max_chance: float = 1e-3
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_chance: float = 1e-3
 ) -> ToxicityModel:
     """Fit a model to at most ``max_examples`` of ``labels`` (doc_id, toxic), drawn by a hash of the id.
 
     A word becomes a term if it would lean so far towards toxic documents with no more than
-    ``max_chance``. Near copies count as one document. Null labels are ignored, an id with both
-    labels is toxic, and without examples of both kinds no term is learned.
+    ``max_chance``; that test alone decides, however many and however long the words are. Near copies
+    count as one document. Null labels are ignored, an id with both labels is toxic, and without
+    examples of both kinds no term is learned.
     """
     with scratch_space(docs.sparkSession):
         chosen = _chosen_examples(docs, labels, max_examples)
@@ -66,7 +68,7 @@ def learn_toxicity(
         counted = map_slices(examples, _documents_per_word, "word string, toxic long, clean long")
         vocabulary = materialize(counted.groupBy("word").sum("toxic", "clean").toDF("word", "toxic", "clean"))
         n_toxic, n_all = chosen.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-        terms = _telling_words(vocabulary, n_toxic / n_all, max_terms, max_chance) if 0 < n_toxic < n_all else {}
+        terms = _telling_words(vocabulary, n_toxic / n_all, max_chance) if 0 < n_toxic < n_all else {}
         model = ToxicityModel(terms, _harmless_spellings(vocabulary, terms))
         by_id = _measured(examples, model, "toxic int").groupBy("doc_id", "toxic")
         rows = by_id.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
@@ -114,21 +116,19 @@ def _documents_per_word(batch: pa.RecordBatch) -> Columns:
     return {"word": spellings, "toxic": toxic, "clean": clean}
 
 
-def _telling_words(vocabulary: DataFrame, toxic_share: float, max_terms: int, max_chance: float) -> dict[str, float]:
+def _telling_words(vocabulary: DataFrame, toxic_share: float, max_chance: float) -> dict[str, float]:
     """The words that occur mostly in toxic documents, the surest first, weighed by how seldom they mislead."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     # Chernoff's bound on the chance of so many toxic documents among those that have the word.
     surprise = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    leaning = vocabulary.where((share > (1 + toxic_share) / 2) & (F.length("word") <= MAX_TERM_LETTERS))
-    best = leaning.where(surprise >= -math.log(max_chance)).orderBy(surprise.desc(), "word").limit(max_terms)
-    return {
-        row.word: min(math.log((row.toxic + row.clean) / (row.clean + 2)), _MAX_TERM_WEIGHT) for row in best.collect()
-    }
+    telling = vocabulary.where((share > (1 + toxic_share) / 2) & (surprise >= -math.log(max_chance)))
+    best = sorted(_all_words(telling.withColumn("surprise", surprise)), key=lambda row: (-row.surprise, row.word))
+    return {row.word: min(math.log((row.toxic + row.clean) / (row.clean + 2)), _MAX_TERM_WEIGHT) for row in best}
 
 
 def _harmless_spellings(vocabulary: DataFrame, terms: dict[str, float]) -> frozenset[str]:
-    """The most frequent of the words near a term that occur mostly in clean documents."""
+    """The words near a term that occur mostly in clean documents."""
     lexicon = Lexicon(list(terms))
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +136,14 @@ def _harmless_spellings(vocabulary: DataFrame, terms: dict[str, float]) -> froze
             yield batch.filter(lexicon.nearest(batch["word"])[1] > 0)
 
     mostly_clean = vocabulary.where("clean > toxic")
-    near = mostly_clean.mapInArrow(near_terms, mostly_clean.schema).orderBy(F.desc("clean"), "word")
-    return frozenset(row.word for row in near.limit(_MAX_HARMLESS).collect())
+    return frozenset(row.word for row in _all_words(mostly_clean.mapInArrow(near_terms, mostly_clean.schema)))
+
+
+def _all_words(words: DataFrame) -> list[Row]:
+    stored = materialize(words)
+    if (stored.agg(F.sum(F.octet_length("word"))).first()[0] or 0) > MAX_WORD_LIST_BYTES:
+        raise ValueError("the model is too large to send to every task; lower max_chance or max_examples")
+    return stored.collect()
 
 
 def _measured(texts: DataFrame, model: ToxicityModel, *carried: str) -> DataFrame:

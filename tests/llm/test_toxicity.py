@@ -1,13 +1,20 @@
 """Fuzzy lexicon search, context windows and the learned model. The insults are made up for the tests."""
 
+import math
+import random
+import re
+import zlib
+from functools import cache
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from capstrata.llm import toxicity
 from capstrata.llm.lexicon import NO_TERM, Lexicon
-from capstrata.llm.queries import read_table, toxicity_scores
+from capstrata.llm.queries import in_fold, read_table, toxicity_scores
 from capstrata.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm.corpus import ODD_ROWS, by_id, numbered, ordered, prose
 
@@ -39,6 +46,16 @@ def test_the_automata_find_the_nearest_term_within_the_allowed_edits(terms, word
         assert (n_edits, term) == min(near, default=(0, NO_TERM))
 
 
+def test_terms_of_any_length_are_found_with_edits_anywhere():
+    chance = random.Random(0)
+    terms = ["t" + "".join(chance.choices("abc", k=length)) for length in range(20, 90, 6)]
+    words = [term[:a] + "x" + term[a:b] + term[b + 1 :] for term in terms for a in range(1, 90, 7) for b in (a, a + 9)]
+    words += [f"{word[:-1]}yy" for word in words]
+    for word, term, n_edits in zip(words, *Lexicon(terms).nearest(pa.array(words)), strict=True):
+        near = [(distance(word, other), n) for n, other in enumerate(terms) if abs(len(word) - len(other)) < 3]
+        assert (n_edits, term) == min((pair for pair in near if pair[0] < 3), default=(0, NO_TERM))
+
+
 def test_misspellings_count_and_quotation_does_not(spark):
     texts = {
         "addressed": "You are a blockhead!",
@@ -67,6 +84,51 @@ def test_terms_and_harmless_neighbours_are_learned_and_copies_count_once(spark):
     assert [scored[0].predicted, scored[1].predicted] == [1, 0]
 
 
+def test_every_telling_word_is_learned_or_the_model_is_refused(spark, monkeypatch):
+    chance, insults = random.Random(1), [*{*prose(1, 1500, 10**8).split()}, "block" * 12]
+    texts = [" ".join(chance.sample(insults, len(insults))) if n < 8 else prose(n, 20, 9) for n in range(40)]
+    docs = numbered(spark, texts)
+    labels = docs.selectExpr("doc_id", "INT(doc_id < 8) AS toxic")
+    assert learn_toxicity(docs, labels).terms.keys() == set(insults)
+    monkeypatch.setattr(toxicity, "MAX_WORD_LIST_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        learn_toxicity(docs, labels)
+
+
+def scorer_by_hand(model):
+    """The score of a text without quotation marks, word by word."""
+
+    @cache
+    def weight_of(word):
+        close = (term for term in model.terms if abs(len(term) - len(word)) < 3 and len(set(word) - set(term)) < 3)
+        edits = {term: distance(word, term) for term in close}
+        near = [term for term in edits if edits[term] <= (len(word) >= 4) + (len(word) >= 9 and word[0] == term[0])]
+        best = min(near, key=edits.get, default=None)
+        return model.terms[best] * 0.5 ** edits[best] if best and word not in model.harmless else 0
+
+    def score(text):
+        words, evidence = re.findall(r"[^\W_]+", text.lower()), {}
+        for n in (n for n, word in enumerate(words) if weight_of(word) > 0):
+            addressed = set(words[max(n - 4, 0) : n + 3]) & set(toxicity.ADDRESSING_WORDS)
+            reported = set(words[max(n - 4, 0) : n + 1]) & set(toxicity.REPORTING_WORDS)
+            evidence[n] = weight_of(words[n]) * (1.5 if addressed else 1) * (0.4 if reported else 1)
+        total = sum(evidence.values())
+        worst = max((sum(evidence.get(n + step, 0) for step in range(25)) for n in evidence), default=0)
+        features = [1, *map(math.log1p, (total, 100 * total / max(len(words), 100), worst))]
+        return 1 / (1 + math.exp(-math.sumprod(features, model.coefficients)))
+
+    return score
+
+
+def test_the_query_scores_as_plain_python_does_with_the_same_model(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    score = scorer_by_hand(learn_toxicity(docs, read_table(spark, sample_dir, "labels").where(~in_fold(0))))
+    scores = by_id(toxicity_scores(spark, sample_dir))
+    for doc in docs.where(~F.col("text").rlike('["“”„«»]')).collect():
+        expected = (zlib.crc32(str(doc.doc_id).encode()) % 5 == 0, pytest.approx(score(doc.text), abs=1e-5))
+        assert scores[doc.doc_id][1:3] == expected
+
+
 def test_held_out_accuracy(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     held_out = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
