@@ -1,33 +1,61 @@
 """The wording by which public licences are named or applied."""
 
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording and its label. An ``exact`` one must occur word for word; others may be edited."""
+    """A wording and its label. An ``exact`` one must occur word for word; others may be edited.
+
+    Where matches with different labels overlap only the best counts, unless a template is ``always`` reported.
+    """
 
     label: str
     text: str
     exact: bool = False
+    always: bool = False
 
 
 # The names of the four most common licence families.
 BASE_PHRASES = (
-    Template("gpl", "GNU General Public License", exact=True),
-    Template("apache", "Apache License", exact=True),
-    Template("cc-by", "CC BY", exact=True),
-    Template("mit", "MIT License", exact=True),
+    Template("gpl", "GNU General Public License", exact=True, always=True),
+    Template("apache", "Apache License", exact=True, always=True),
+    Template("cc-by", "CC BY", exact=True, always=True),
+    Template("mit", "MIT License", exact=True, always=True),
+)
+
+# The names of the GNU licences, which share one notice.
+_GNU_NAMES = (
+    ("gpl", "GNU General Public License"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+)
+_GNU_NOTICE = (
+    "under the terms of the {} as published by the Free Software Foundation, either version 3 of the License, "
+    "or (at your option) any later version"
 )
 
+# The restrictions of Creative Commons licences as they are spelled out, and the combinations that exist.
+_CC_SPELLINGS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_CC_LABELS = ("cc-by-nc", "cc-by-nd", "cc-by-sa", "cc-by-nc-nd", "cc-by-nc-sa")
+
 # Further names, and the standard notices that the licences' stewards publish.
 NOTICES = (
-    Template("lgpl", "GNU Lesser General Public License", exact=True),
-    Template("agpl", "GNU Affero General Public License", exact=True),
+    *(Template(label, name, exact=True) for label, name in _GNU_NAMES[1:]),
+    *(Template(label, _GNU_NOTICE.format(name)) for label, name in _GNU_NAMES),
     Template("mpl", "Mozilla Public License", exact=True),
     Template("cc-by", "Creative Commons Attribution", exact=True),
-    Template("cc-by-nc", "CC BY-NC", exact=True),
-    Template("cc-by-nd", "CC BY-ND", exact=True),
-    Template("cc-by-sa", "CC BY-SA", exact=True),
+    *(Template(label, label, exact=True) for label in _CC_LABELS),
+    *(
+        Template(label, "-".join(["Creative Commons Attribution", *spelled_out]), exact=True)
+        for label in _CC_LABELS
+        for spelled_out in product(*map(_CC_SPELLINGS.get, label.split("-")[2:]))
+    ),
     Template("cc0", "CC0 1.0 Universal", exact=True),
     Template("all-rights-reserved", "All rights reserved", exact=True),
     Template(
@@ -42,11 +70,6 @@ NOTICES = (
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
         "copies of the Software",
     ),
-    Template(
-        "gpl",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version",
-    ),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "

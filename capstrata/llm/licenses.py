@@ -4,26 +4,37 @@ Every word k-gram of every text is joined to the places where a template has it.
 template puts all its hits on one *diagonal*, the text position minus the template position, and an
 added or missing word moves the rest to a neighbouring one. So hits vote for diagonals, neighbouring
 diagonals are merged, and only the spans with enough votes are compared with the template's words.
+A hit takes the hashes of the words around it along, so no text is shuffled or looked up again.
 """
 
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capstrata.llm.arrays import as_lists
+from capstrata.llm.arrays import as_binaries, as_lists
 from capstrata.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from capstrata.llm.tasks import Columns, map_partitions, map_slices, row_key, sliced, small_table, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, per_text, row_key, sliced, small_table, texts_of
 from capstrata.llm.words import NOT_ALPHANUMERIC, Words
-from capstrata.operators.runs import MAX_PINNED_ROWS, broadcast_if_small, pinned
+from capstrata.operators.runs import MAX_PINNED_ROWS
 from capstrata.scratch import result_only
 
 GRAM_WORDS = 3
 
 _MATCH = "struct<template: int, label: string, first_word: long, last_word: long, similarity: double>"
+_WORD_BYTES = 4
+
+
+class _Match(NamedTuple):
+    template: int
+    label: str
+    first_word: int
+    last_word: int
+    similarity: float
 
 
 def scan_licenses(
@@ -38,33 +49,35 @@ def scan_licenses(
     are numbered from 0. A match names its ``template`` by index and gives its span and
     ``similarity``: the words in common, in order, as a share of the longer of span and template.
     An exact template matches at every place where it stands, overlaps included. Another may have up
-    to ``max_drift`` words added or missing at a time. A null or empty text has no words, no
-    matches and a score of 0.
+    to ``max_drift`` words added or missing at a time. Of overlapping matches with different labels,
+    that with the most words in common counts, then the more similar, then the earlier template. A
+    null or empty text has no words, no matches and a score of 0.
     """
     spark, texts = docs.sparkSession, texts_of(docs).withColumn("row", row_key())
     template_words = _words(pa.array([template.text for template in templates], pa.string()))
     if not 0 < len(template_words) <= MAX_PINNED_ROWS or not template_words.counts.all():
         raise ValueError(f"every template needs a word, and all together may have {MAX_PINNED_ROWS}")
-    wordings = np.split(template_words.hashes(), template_words.offsets[1:-1])
-    spans = result_only(spark, lambda: _voted_spans(texts, templates, template_words, min_similarity, max_drift))
-
-    def verify(batch: pa.RecordBatch) -> Columns:
-        words = _words(batch["text"])
-        hashes, matches = words.hashes(), [[] for _ in range(len(batch))]
-        for row, candidates in enumerate(batch["spans"].to_pylist()):
-            for span in candidates or ():
-                n, start = span["template"], max(span["start"], 0)
-                own = hashes[words.offsets[row] : words.offsets[row + 1]][start : span["stop"]]
-                first, last, similarity = _compare(own.tolist(), wordings[n].tolist())
-                if similarity >= (1 if templates[n].exact else min_similarity):
-                    matches[row].append((n, templates[n].label, start + first, start + last, similarity))
-        return {"doc_id": batch["doc_id"], "n_words": words.counts, "matches": matches}
-
-    # Few texts have a span, and only those need to be shuffled to meet theirs.
-    voted_rows = broadcast_if_small(pinned(spans.select("row")))
-    with_spans = texts.join(voted_rows, "row", "left_semi").join(spans, "row")
-    candidates = with_spans.unionByName(texts.join(voted_rows, "row", "left_anti"), allowMissingColumns=True)
-    return map_slices(candidates, verify, f"doc_id long, n_words long, matches array<{_MATCH}>").withColumns(
+    wordings = as_lists(template_words.hashes().astype(np.uint32), template_words.counts).to_pylist()
+
+    def matches_among(spans: list[dict]) -> list[_Match]:
+        verified = {}
+        for span in spans:
+            n, (start, own) = span["template"], _span_words(span["windows"])
+            first, last, in_common = _compare(own, wordings[n])
+            similarity = in_common / max(len(wordings[n]), last - first + 1)
+            if similarity >= (1 if templates[n].exact else min_similarity):
+                verified[_Match(n, templates[n].label, start + first, start + last, similarity)] = in_common
+        return _best_of_overlapping(verified, templates)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"row": batch["row"], "matches": list(map(matches_among, batch["spans"].to_pylist()))}
+
+    spans = _voted_spans(texts, templates, template_words, min_similarity, max_drift)
+    matches = result_only(spark, lambda: map_partitions(spans, verify, f"row long, matches array<{_MATCH}>"))
+    n_words = per_text(lambda own: {"n_words": _words(own).counts}, "n_words long")["n_words"]
+    found = texts.select("doc_id", n_words.alias("n_words"), "row").join(matches, "row", "left").drop("row")
+    return found.withColumn("matches", F.coalesce("matches", F.array())).withColumns(
         {
             "labels": F.array_sort(F.array_distinct("matches.label")),
             "score": F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)),
@@ -79,7 +92,7 @@ def _words(texts: pa.Array) -> Words:
 def _voted_spans(
     texts: DataFrame, templates: Sequence[Template], template_words: Words, min_similarity: float, max_drift: int
 ) -> DataFrame:
-    """For each ``row`` with any, the ``spans`` (template, start, stop) that deserve a comparison."""
+    """For each ``row`` with any, the ``spans`` that deserve a comparison: a template, and one window per diagonal."""
     # A template of fewer words than a k-gram is a single, shorter one.
     lengths = template_words.counts.tolist()
     sizes = sorted({min(length, GRAM_WORDS) for length in lengths})
@@ -99,16 +112,23 @@ def _voted_spans(
         for batch in sliced(batches):
             words = _words(batch["text"])
             hashes = words.hashes()
+            short_hashes = as_binaries(hashes.astype(np.uint32).tobytes(), _WORD_BYTES * words.offsets)
             for grams, counts in (words.grams(hashes, size) for size in sizes):
-                yield {"row": batch["row"], "grams": as_lists(grams.view(np.int64), counts)}
+                yield {"row": batch["row"], "words": short_hashes, "grams": as_lists(grams.view(np.int64), counts)}
 
     of_template = ["row", "template", "length", "min_votes", "drift"]
+    start = F.greatest(F.col("diagonal") - F.col("drift"), F.lit(0))
+    n_words = F.col("diagonal") + F.col("length") + F.col("drift") - start
+    around = F.substring("words", _WORD_BYTES * start + 1, _WORD_BYTES * n_words)
+    window = F.struct(start.alias("start"), around.alias("words"))
     diagonals = (
-        map_partitions(texts.select("row", "text"), rolling_hashes, "row long, grams array<long>")
-        .select("row", F.posexplode("grams").alias("position", "gram"))
+        map_partitions(texts.select("row", "text"), rolling_hashes, "row long, words binary, grams array<long>")
+        .select("row", "words", F.posexplode("grams").alias("position", "gram"))
         .join(F.broadcast(index), "gram")
-        .groupBy(*of_template, (F.col("position") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set("place").alias("places"))
+        .withColumn("diagonal", F.col("position") - F.col("place"))
+        .select(*of_template, "diagonal", "place", window.alias("window"))
+        .groupBy(*of_template, "diagonal")
+        .agg(F.collect_set("place").alias("places"), F.first("window").alias("window"))
     )
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     opens_band = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift"), F.lit(True))
@@ -117,20 +137,37 @@ def _voted_spans(
         .groupBy(*of_template, "band")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"),
-            (F.min("diagonal") - F.col("drift")).alias("start"),
-            (F.max("diagonal") + F.col("length") + F.col("drift")).alias("stop"),
+            F.sort_array(F.collect_list("window")).alias("windows"),
         )
     )
-    spans = F.sort_array(F.collect_list(F.struct("start", "stop", "template")))
+    spans = F.collect_list(F.struct("template", "windows"))
     return bands.where("votes >= min_votes").groupBy("row").agg(spans.alias("spans"))
 
 
-def _compare(span: list[int], wording: list[int]) -> tuple[int, int, float]:
-    """The first and last word of ``span`` that match the wording, and the similarity between them."""
+def _span_words(windows: list[dict]) -> tuple[int, list[int]]:
+    """The first word of overlapping windows that are in order, and all words that they cover."""
+    first, covered = windows[0]["start"], bytearray()
+    for window in windows:
+        covered += window["words"][len(covered) - _WORD_BYTES * (window["start"] - first) :]
+    return first, np.frombuffer(covered, np.uint32).tolist()
+
+
+def _compare(span: list[int], wording: list[int]) -> tuple[int, int, int]:
+    """The first and last word of ``span`` that match the wording, and how many do."""
     if span == wording:
-        return 0, len(span) - 1, 1.0
+        return 0, len(span) - 1, len(span)
     blocks = SequenceMatcher(None, span, wording, autojunk=False).get_matching_blocks()[:-1]
     if not blocks:
-        return 0, 0, 0.0
-    first, last = blocks[0].a, blocks[-1].a + blocks[-1].size - 1
-    return first, last, sum(block.size for block in blocks) / max(len(wording), last - first + 1)
+        return 0, 0, 0
+    return blocks[0].a, blocks[-1].a + blocks[-1].size - 1, sum(block.size for block in blocks)
+
+
+def _best_of_overlapping(in_common: dict[_Match, int], templates: Sequence[Template]) -> list[_Match]:
+    """The matches that count, in the order of the text. Each claims its words for its label, the best first."""
+    kept, claims = [match for match in in_common if templates[match.template].always], {}
+    for match in sorted(in_common.keys() - kept, key=lambda match: (-in_common[match], -match.similarity, match)):
+        own = range(match.first_word, match.last_word + 1)
+        if all(claims.get(word, match.label) == match.label for word in own):
+            claims |= dict.fromkeys(own, match.label)
+            kept.append(match)
+    return sorted(kept, key=lambda match: (match.first_word, match.last_word, match.template))

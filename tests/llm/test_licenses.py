@@ -3,9 +3,12 @@
 import random
 import re
 
+from capstrata.llm import licenses
 from capstrata.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from capstrata.llm.licenses import scan_licenses
+from tests.builders import settings
 from tests.llm.corpus import ODD_ROWS, ascii_lower, by_id, numbered, ordered, prose
+from tests.test_plans import plan_of
 
 MIT_NOTICE = next(template.text for template in NOTICES if template.label == "mit")
 
@@ -48,6 +51,31 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
     assert [(rows[n].labels, rows[n].score) for n in (2, 3)] == [([], 0.0)] * 2
 
 
+def test_of_overlapping_wordings_the_best_gives_the_label(spark):
+    notice = (
+        "You can redistribute it under the terms of the GNU {}General Public License as published by the Free "
+        "Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    )
+    expected = {
+        notice.format("Lesser "): ["lgpl"],
+        notice.format("Affero "): ["agpl"],
+        notice.format(""): ["gpl"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd"],
+        "Creative Commons Attribution-Share Alike 3.0, or Creative Commons Attribution 4.0": ["cc-by", "cc-by-sa"],
+        "CC BY-NC-SA 4.0": ["cc-by", "cc-by-nc-sa"],
+    }
+    found = sorted(scan_licenses(numbered(spark, expected)).collect())
+    assert [row.labels for row in found] == list(expected.values())
+
+
+def test_no_text_is_shuffled_even_without_automatic_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "result_only", lambda spark, compute: compute())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(scan_licenses(numbered(spark, [MIT_NOTICE])))
+    exchanged = re.findall(r"^\(\d+\) \w*Exchange\nInput .*", plan, re.MULTILINE)
+    assert len(exchanged) > 3 and not [columns for columns in exchanged if re.search(r"\b(text|words)#", columns)]
+
+
 def test_repeated_rows_and_null_ids_keep_their_own_matches(spark):
     docs = spark.createDataFrame([(1, "cc by"), (1, "cc by"), (1, "none"), (None, "cc by")], "doc_id long, text string")
     found = scan_licenses(docs).selectExpr("doc_id", "size(matches)").collect()
