@@ -8,8 +8,10 @@
 3. Overlapping lists become *cells*. Within a cell the union of two sketches estimates the
    similarity, and the pairs that this does not rule out are verified on their full sets.
 4. A cell emits only enough links to connect what is connected, never all pairs. A large cell is cut
-   into blocks that are each compared with its most typical member. Only the documents which that
-   leaves unconnected are then compared with the other blocks.
+   into blocks that are each compared with its most typical member.
+5. If that leaves documents unconnected, as pages from one template are, the cell is divided anew by
+   its members' rarest shingles, which loses no link. Only where even those are widely shared do
+   blocks have to meet each other.
 
 Every link is exact. A link at the very threshold is missed with a chance of about ``MISS_CHANCE``.
 """
@@ -41,7 +43,7 @@ from capstrata.llm.words import Words
 from capstrata.operators.components import component_roots
 from capstrata.operators.groups import with_group_summary
 from capstrata.operators.ordering import first_rows
-from capstrata.operators.runs import broadcast_if_small, pinned
+from capstrata.operators.runs import stored_side
 from capstrata.scratch import materialize, result_only
 
 MISS_CHANCE = 1e-9
@@ -80,11 +82,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = near_duplicate_groups(docs, similarity)
     by_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
-    affected = pinned(by_id.where(F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("rows") > 1))))
+    affected = stored_side(by_id.where(F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("rows") > 1))))
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    survivors = packed.join(broadcast_if_small(affected), "doc_id", "left_anti")
+    survivors = packed.join(affected, "doc_id", "left_anti")
     if not affected.where("kept").isEmpty():
-        repeated = packed.join(broadcast_if_small(affected.where("kept")), "doc_id", "left_semi")
+        repeated = packed.join(affected.where("kept"), "doc_id", "left_semi")
         survivors = survivors.unionByName(first_rows(repeated, ["doc_id"], [F.col("text")]))
     return survivors.select("row.*")
 
@@ -226,44 +228,101 @@ def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
             seen.update((doc_id, hash(shingles)) for doc_id, shingles in new)
             yield {"doc_id": [row[0] for row in new], "shingles": [row[1] for row in new]}
 
-    wanted = broadcast_if_small(pinned(members.select("doc_id").distinct()))
+    wanted = stored_side(members.select("doc_id").distinct())
     sets = map_partitions(texts.join(wanted, "doc_id", "left_semi"), distinct_sets, "doc_id long, shingles binary")
     return sets.repartition("doc_id").distinct()
 
 
-def _verified_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(members: DataFrame, sets: DataFrame, similarity: Similarity, may_divide: bool = True) -> DataFrame:
     """Links (a, b) that connect exactly those members of each cell that chains of near copies connect."""
+    is_hub = F.col("doc_id") == F.col("hub")
+    own_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
+    tiles = members.join(sets, "doc_id").withColumns({"tile": F.explode(own_blocks), "with_hub": is_hub})
+    found = _compared(tiles, similarity).withColumn("shingles", F.when(F.col("blocks") > 1, F.col("shingles")))
+    found = materialize(found.withColumn("with_hub", F.col("root") == F.col("hub")))
+    open_cells = found.where("blocks > 1 AND NOT with_hub").select("cell")
+    if open_cells.isEmpty():
+        return _links_to_roots(found)
+    unsettled = found.join(stored_side(open_cells.distinct()), "cell", "left_semi")
+    if not may_divide:
+        return _links_to_roots(found).union(_links_to_roots(_compared(_pairs_of_blocks(unsettled), similarity)))
+    finer = _members(_rarest_shingles(unsettled, similarity), similarity)
+    own_sets = unsettled.select("doc_id", "shingles").join(finer, "doc_id", "left_semi").distinct()
+    return _links_to_roots(found).union(_verified_links(finer, own_sets, similarity, may_divide=False))
+
+
+def _links_to_roots(compared: DataFrame) -> DataFrame:
+    return compared.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+
 
-    def block_among(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
+
+def _compared(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_connect(tile, similarity) for tile in _whole_tiles(batches))
 
-    def compare(rows: DataFrame) -> DataFrame:
-        tiles = rows.withColumn("tile", F.xxhash64("cell", "tile")).repartition("tile").sortWithinPartitions("tile")
-        schema = "cell long, doc_id long, load double, hub long, blocks long, shingles binary, root long"
-        return map_partitions(tiles, connect, schema)
+    tiles = rows.withColumn("tile", F.xxhash64("cell", "tile")).repartition("tile").sortWithinPartitions("tile")
+    schema = "cell long, doc_id long, load double, hub long, blocks long, shingles binary, root long"
+    return map_partitions(tiles, connect, schema)
 
-    is_hub = F.col("doc_id") == F.col("hub")
-    own_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_among("blocks")))
-    found = compare(members.join(sets, "doc_id").withColumns({"tile": F.explode(own_blocks), "with_hub": is_hub}))
-    found = materialize(found.withColumn("shingles", F.when(F.col("blocks") > 1, F.col("shingles"))))
-
-    divided = found.where("blocks > 1").withColumn("with_hub", F.col("root") == F.col("hub"))
-    if not divided.where("NOT with_hub").isEmpty():
-        apart, joined = (F.ceil(F.sum(F.when(F.col("with_hub") == side, F.col("load")))) for side in (False, True))
-        sides = with_group_summary(divided, "cell", "doc_id", apart.alias("apart"), joined.alias("joined"))
-        # The blocks that are apart from the hub come first. Those joined with it need not meet each other.
-        block = F.when(F.col("with_hub"), F.col("apart") + block_among("joined")).otherwise(block_among("apart"))
-        partners = F.col("apart") + F.when(F.col("with_hub"), 0).otherwise(F.col("joined"))
-        pairings = (
-            sides.where("apart > 0")
-            .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-            .where("block != partner")
+
+def _rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """As ``_rarest_lists``, with one list per cell and shingle: an exact prefix filter (Xiao et al., 2008).
+
+    Each set is ordered by how many of its cell have each shingle. Two sets have nothing in common
+    before the rarest shingle that they share, so from that one on, both must have enough left.
+    """
+    numerator, denominator = Fraction(str(similarity.threshold)).as_integer_ratio()
+    size, left = F.col("n_shingles"), F.col("n_shingles") - F.col("place")
+
+    def suffices_with(other_size: Column) -> Column:
+        return (numerator + denominator) * left >= numerator * (size + other_size)
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            data, offsets = bytes_of(batch["shingles"])
+            sizes = np.diff(offsets) // 8
+            lists = np.frombuffer(data, np.uint64) ^ mix(batch["cell"].to_numpy()).repeat(sizes)
+            yield {**{name: batch[name] for name in of_set}, "lists": as_lists(lists.view(np.int64), sizes)}
+
+    of_set = ["doc_id", "with_hub", "set"]
+    keyed = members.withColumn("set", F.xxhash64("cell", "shingles"))
+    sets = map_partitions(keyed, unpacked, "doc_id long, with_hub boolean, set long, lists array<long>")
+    entries = sets.select(*of_set, F.explode("lists").alias("list"))
+    counted = with_group_summary(entries, "list", "doc_id", F.count("*").alias("length"))
+    in_order = counted.groupBy(of_set).agg(
+        F.count("*").alias("n_shingles"), F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists")
+    )
+    placed = in_order.select("doc_id", "with_hub", "n_shingles", F.posexplode("lists").alias("place", "entry"))
+    prefixes = placed.where((F.col("entry.length") > 1) & (denominator * left >= numerator * size))
+    prefixes = materialize(prefixes.withColumn("list", F.col("entry.list")).drop("entry"))
+    # The smaller of two near copies would have enough left even for a partner of its own size.
+    smallest = F.min(F.when(suffices_with(size), size)).alias("smallest")
+    partnered = with_group_summary(prefixes, "list", "doc_id", smallest)
+    possible = materialize(partnered.where(suffices_with(F.col("smallest"))))
+    facts = [F.count("*").alias("length"), F.min("doc_id").alias("leader"), F.bool_and("with_hub").alias("connected")]
+    shared = with_group_summary(possible, "list", "doc_id", *facts).where("length > 1 AND NOT connected")
+    return materialize(
+        shared.groupBy("doc_id").agg(
+            F.max("n_shingles").alias("n_shingles"),
+            F.sum("length").alias("typicality"),
+            F.collect_set("list").alias("lists"),
+            F.min("leader").alias("home"),
         )
-        found = found.unionByName(compare(pairings.withColumn("tile", F.sort_array(F.array("block", "partner")))))
-    return found.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    )
+
+
+def _pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which every member that is apart from its cell's hub meets all others."""
+    apart, joined = (F.ceil(F.sum(F.when(F.col("with_hub") == side, F.col("load")))) for side in (False, True))
+    sides = with_group_summary(members, "cell", "doc_id", apart.alias("apart"), joined.alias("joined"))
+    # The blocks that are apart from the hub come first. Those joined with it need not meet each other.
+    block = F.when(F.col("with_hub"), F.col("apart") + _block_among("joined")).otherwise(_block_among("apart"))
+    partners = F.col("apart") + F.when(F.col("with_hub"), 0).otherwise(F.col("joined"))
+    pairings = sides.withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
+    return pairings.where("block != partner").withColumn("tile", F.sort_array(F.array("block", "partner")))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from capstrata.llm import near_duplicates
 from capstrata.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, ascii_lower, edited, numbered, ordered, prose, words_of
 
@@ -50,6 +51,23 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
     assert ordered(near_duplicate_groups(numbered(spark, texts), similarity).collect()) == expected
 
 
+def test_pages_from_one_template_move_each_set_twice_at_most(spark, monkeypatch):
+    template, similarity = prose(1, 100, 10**7), Similarity(3, 0.85, block_docs=16)
+    texts = [f"{template} {prose(n, 15, 10**7)}" for n in range(2, 602)]
+    texts += [f"{text} twin" for text in texts[:100]]
+    moved, compared = [], near_duplicates._compared
+
+    def counting(rows, similarity):
+        moved.append(rows.count())
+        return compared(rows, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
+    groups = near_duplicate_groups(numbered(spark, texts), similarity).collect()
+
+    assert ordered(groups) == brute_force(list(enumerate(texts)), similarity)
+    assert sum(not row.kept for row in groups) == 100 and sum(moved) <= 2 * len(texts)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = prose(5, 22, 10**7).split()
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:])]
