@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.llm.tasks import shuffle_partitions
-from capstrata.operators.runs import broadcast_if_small, pinned
+from capstrata.operators.runs import stored_side
 from capstrata.scratch import materialize
 
 # The copies of a repeated row are multiplied out in portions of about this size.
@@ -31,10 +31,9 @@ def seeded_draws(rows: DataFrame, size: Column, seed: int) -> Draws:
     """
     hashed = rows.withColumns({"draw": F.xxhash64(F.lit(seed), *rows.columns), "size": size.cast("long")})
     sizes = materialize(hashed.select("draw", "size"))
-    repeated = materialize(sizes.groupBy("draw").count().where("count > 1").select("draw"))
+    repeated = stored_side(sizes.groupBy("draw").count().where("count > 1").select("draw"))
     if repeated.isEmpty():
         return Draws(hashed, sizes)
-    repeated = broadcast_if_small(pinned(repeated))
     copies = _each_copy(materialize(hashed.join(repeated, "draw", "left_semi").groupBy(hashed.columns).count()))
 
     def with_copies_apart(table: DataFrame) -> DataFrame:

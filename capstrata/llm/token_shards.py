@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from capstrata.filesystem import hadoop_path
 from capstrata.llm.arrays import as_binaries, as_lists, bytes_of, mix, offsets_of, ranges, run_starts
+from capstrata.llm.draws import bucket_of_draw, seeded_draws
 from capstrata.llm.folders import open_folder
-from capstrata.llm.tasks import Columns, map_partitions, sliced, texts_of
+from capstrata.llm.tasks import Columns, map_partitions, shuffle_partitions, sliced, texts_of
 from capstrata.llm.words import map_chunks
 from capstrata.scratch import early_shuffle_cleanup, scratch_space, step_folder
 
@@ -38,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPACE_AND_WORD = r"^ [^\s\v\x{85}\pZ]+$"
 _SLICE_BYTES = 4 << 20
+_RANGE_BYTES = 128 << 20
 _TOKENIZED = "partition int, position long, doc_id long, n_tokens long, tokens binary"
 _PIECE = "shard int, slot long, start int, tokens binary, doc_ids array<long>"
 _FEISTEL_ROUNDS = 6
@@ -100,7 +102,8 @@ def write_token_shards(
     repeated row is written again, and an empty table gives a manifest and no shards. ``folder`` must
     be new or empty, on a file system that all executors share.
 
-    The stream takes the partitions of ``docs`` in turn, and the ``key`` draws the order within each.
+    The ``key`` also draws the order of the documents in the stream, in which repeats lie apart. The
+    same rows and key therefore give the same shards, however the rows are partitioned.
     The shards are written in ``waves``, so that only that part of the tokens lies in a shuffle at once.
     """
     spark = docs.sparkSession
@@ -109,16 +112,11 @@ def write_token_shards(
         raise FileExistsError(f"{folder} is not empty")
     folder = filesystem.makeQualified(path).toString()
     tokenizer = _Tokenizer(Path(ranks_file).read_bytes())
-    # The first sort makes the order repeatable; the second parts the repeats of a document.
-    drawn = (
-        texts_of(docs)
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("draw", F.xxhash64(F.monotonically_increasing_id(), F.lit(key)))
-        .sortWithinPartitions("draw")
-    )
     with scratch_space(spark), early_shuffle_cleanup(spark):
         stored = step_folder(spark)
-        map_partitions(drawn, tokenizer.encode, _TOKENIZED).write.parquet(stored, compression="zstd")
+        with scratch_space(spark):
+            encoded = map_partitions(_in_drawn_order(texts_of(docs), key), tokenizer.encode, _TOKENIZED)
+            encoded.write.parquet(stored, compression="zstd")
         tokenized = spark.read.schema(_TOKENIZED).parquet(stored)
         totals = dict(sorted(tokenized.groupBy("partition").sum("n_tokens").collect()))
         starts = offsets_of(np.array(list(totals.values()), np.int64)).tolist()
@@ -155,6 +153,14 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         first_slot = (shard + 1) * manifest.sequences_per_shard
 
 
+def _in_drawn_order(texts: DataFrame, key: int) -> DataFrame:
+    """Partitions are ranges of the draws, so their number does not change the order."""
+    draws = seeded_draws(texts, F.octet_length("text") + 1, key)
+    n_bytes = draws.sizes.agg(F.sum("size")).first()[0] or 0
+    n_ranges = max(-(-n_bytes // _RANGE_BYTES), shuffle_partitions(texts.sparkSession))
+    return draws.rows.repartitionById(n_ranges, bucket_of_draw(n_ranges)).sortWithinPartitions("draw", "doc_id", "text")
+
+
 class _Tokenizer:
     """A rank file on its way to the tasks. The end token is the first id that it leaves free."""
 

@@ -56,7 +56,8 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_at_any_slot(spark, tmp_p
     everything = np.array(list(read_sequences(folder))).tolist()
     for slot in (1, 10, 27, len(index)):
         assert [sequence.tolist() for sequence in read_sequences(folder, slot)] == everything[slot:]
-    write_token_shards(numbered(spark, texts), f"{folder}-again", RANKS, 64, sequences_per_shard=10, key=3, waves=3)
+    dealt_otherwise = numbered(spark, texts).repartition(2)
+    write_token_shards(dealt_otherwise, f"{folder}-again", RANKS, 64, sequences_per_shard=10, key=3, waves=3)
     assert np.array(list(read_sequences(f"{folder}-again"))).tolist() == everything
     with pytest.raises(FileExistsError):
         write_token_shards(numbered(spark, texts), folder, RANKS)
