@@ -10,7 +10,7 @@ with the word-end mark if the text is cut there.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -39,6 +39,7 @@ class LastTokens:
         self.known_pairs = np.full(_REMEMBERED_PAIRS, -1)
         self.known_ends = np.zeros(_REMEMBERED_PAIRS, np.int32)
         self.end_of_pair = lru_cache(100_000)(self._end_of_pair)
+        self.known_starts = lru_cache(10_000)(self.token_starts)
 
     def steps(self, points: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
         """For the code points of words that lie back to back, by how much each changes its word's count."""
@@ -62,21 +63,38 @@ class LastTokens:
     def counts(self, word: str) -> Iterator[int]:
         """For every character of one word of any length, the number of tokens if it were cut there."""
         data, last, counts = word.encode(), [], [0]
-
-        def last_token(is_cut: int) -> tuple[int, int]:
-            token = int(self.bytes[is_cut, data[len(last)]])
-            while (before := len(last) - self.widths[token]) >= 0:
-                guess, token = token, self.end_of_pair(last[before], token)
-                if token == guess:
-                    break
-            return token, counts[before + 1] + 1
-
-        for following in [*data[1:], 0]:
+        for byte, following in pairwise([*data, 0]):
             if following & 0xC0 != 0x80:
-                yield last_token(1)[1]
-            token, total = last_token(0)
-            last.append(token)
-            counts.append(total)
+                yield counts[-self.widths[self._last_token(last, byte, True)]] + 1
+            last.append(self._last_token(last, byte, False))
+            counts.append(counts[-self.widths[last[-1]]] + 1)
+
+    def token_starts(self, data: bytes, ends_word: bool) -> bytes:
+        """For every byte of a stretch of a word, whether a token starts there if the stretch is encoded alone."""
+        last, starts, place = [], bytearray(len(data)), len(data)
+        for n, byte in enumerate(data, 1):
+            last.append(self._last_token(last, byte, ends_word and n == len(data)))
+        while place:
+            place -= self.widths[last[place - 1]]
+            starts[place] = 1
+        return bytes(starts)
+
+    def never_joins(self, before: str, after: str) -> bool:
+        """Whether no token can span the place between two characters, so that their sides are encoded apart."""
+        left, right = (self.tokens[self.bytes[0, byte]] for byte in (before.encode()[-1], after.encode()[0]))
+        return (left, right) not in self._neighbours
+
+    @cached_property
+    def _neighbours(self) -> set[tuple[str, str]]:
+        return {(left[-1], right[0]) for left, right in self.ranks}
+
+    def _last_token(self, earlier: list[int], byte: int, is_cut: bool) -> int:
+        token = int(self.bytes[int(is_cut), byte])
+        while (before := len(earlier) - self.widths[token]) >= 0:
+            guess, token = token, self.end_of_pair(earlier[before], token)
+            if token == guess:
+                break
+        return token
 
     def _last_tokens(self, guesses: np.ndarray, places: np.ndarray, depth: int, last: np.ndarray) -> np.ndarray:
         unsure = np.arange(len(guesses) if depth else 0)
@@ -113,3 +131,32 @@ class LastTokens:
             if at < len(ranks):
                 ranks[at] = rank_of((parts[at], parts[at + 1]), never)
         return self.ids[parts[-1]]
+
+
+class GrowingWord:
+    """A word that keeps its encoding while bytes are inserted anywhere.
+
+    Only a window of tokens around an insertion is encoded anew. If the first and the last of them
+    stay as they were, they still fit their neighbours, and so the rest of the word stays too.
+    """
+
+    def __init__(self, word: str, last_tokens: LastTokens):
+        self.last_tokens, self.data = last_tokens, bytearray(word.encode())
+        # The end of the word counts as one more start.
+        self.starts = bytearray(last_tokens.token_starts(self.data, True) + b"\1")
+
+    def insert(self, place: int, piece: bytes) -> int:
+        """Insert ``piece`` before the byte at ``place``, and return by how much the count of tokens changes."""
+        size, starts = len(self.data), self.starts
+        left, right = self._token_bounds(place - 1, place + 1)
+        while True:
+            left, right = self._token_bounds(2 * left - place, 2 * right - place)
+            window = bytes(self.data[left:place] + piece + self.data[place:right])
+            old, new = starts[left:right], self.last_tokens.known_starts(window, right == size)
+            first_stays = left == 0 or new.find(1, 1) == old.find(1, 1)
+            if first_stays and (right == size or len(new) - new.rindex(1) == len(old) - old.rindex(1)):
+                self.data[place:place], starts[left:right] = piece, new
+                return new.count(1) - old.count(1)
+
+    def _token_bounds(self, first: int, last: int) -> tuple[int, int]:
+        return self.starts.rindex(1, 0, max(first, 0) + 1), self.starts.index(1, min(last, len(self.data)))

@@ -8,11 +8,13 @@ character, the change that this character makes, and answers later questions wit
 
 import json
 import re
+import unicodedata
 from array import array
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, takewhile
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from capstrata.llm.arrays import as_binaries, bytes_of, code_points_of, offsets_of, ranges, row_sums, run_starts
-from capstrata.llm.last_tokens import LastTokens
+from capstrata.llm.last_tokens import GrowingWord, LastTokens
 from capstrata.llm.tasks import Columns, map_partitions, sliced, texts_of
 from capstrata.llm.words import map_chunks
 
@@ -33,6 +35,8 @@ _LONGEST_PLAIN_CHUNK = 64
 # How a character takes part in splitting. The last kind depends on its neighbours.
 _SPACE, _LETTER, _SYMBOL, _ALONE, _CONTEXTUAL = range(5)
 _COMPOSING = regex.compile(r"[\p{M}\u1100-\u11ff]")
+# A character with all that normalisation may join to it or reorder behind it.
+_CLUSTER = regex.compile(r".[\P{ccc=0}\P{NFC_QC=Y}]*", regex.DOTALL)
 
 
 def count_prefix_tokens(docs: DataFrame, tokenizer_file: str, budgets: Sequence[int] = ()) -> DataFrame:
@@ -40,7 +44,8 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_file: str, budgets: Sequence[
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file for byte-level BPE that marks word ends and
     drops white space. No tokens are added; a special token's string in a text counts as that token.
-    A null or empty text has no tokens and an empty table.
+    A null or empty text has no tokens and an empty table. A run of combining marks of any length is
+    counted mark by mark, although normalisation reorders each of its prefixes differently.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     PrefixCounter(definition)
@@ -113,7 +118,7 @@ class PrefixCounter:
         self.specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self.contextual = {"'", *(special[0] for special in specials)}
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.classify = cache(self._classify)
+        self.classify, self.marks_of = cache(self._classify), cache(self._marks_of)
 
     def steps(self, chunks: pa.Array) -> pa.Array:
         """For every character of every chunk, by how much it changes the count.
@@ -147,6 +152,13 @@ class PrefixCounter:
         doubled, after_letter = len(self.split(2 * normal)), len(self.split("a" + normal))
         return {0: _SPACE, 1: _LETTER if after_letter == 1 else _SYMBOL, 2: _ALONE}[doubled], ord(normal)
 
+    def _marks_of(self, char: str) -> list[tuple[int, bytes]]:
+        """The marks that a character stands for, each with its class, if this normaliser reorders them; else none."""
+        normal, high, low = self.normalize(char), "\u0301", "\u0334"
+        if self.normalize(high + char + low).endswith(normal + low) and self.normalize(high + char).startswith(high):
+            return []
+        return [(unicodedata.combining(mark), mark.encode()) for mark in normal]
+
     def _any_text(self, text: str) -> bytes:
         parts, steps = self.specials.split(text), []
         # Until its last character, a special token's string is ordinary text.
@@ -156,23 +168,57 @@ class PrefixCounter:
         return b"".join([*steps, self._ordinary(parts[-1])])
 
     def _ordinary(self, text: str) -> bytes:
-        clusters = regex.findall(r"\X", text)
+        clusters = _CLUSTER.findall(text)
         normal_clusters = [self.normalize(cluster) for cluster in clusters]
         normal = "".join(normal_clusters)
         whole, counts = [*accumulate(array("b", self._normalised(normal)), initial=0)], [0]
         word_starts = [0, *(start for _, (start, _) in self.split(normal))]
         for cluster, (start, stop) in zip(clusters, pairwise(accumulate(map(len, normal_clusters), initial=0))):
-            for cut in range(1, len(cluster)):
+            cut = 1
+            while cut < len(cluster):
                 part = self.normalize(cluster[:cut])
+                context = self._context(normal, word_starts[max(bisect_left(word_starts, start) - 3, 0)], start)
                 if normal.startswith(part, start):
                     counts.append(whole[start + len(part)])
                 else:
-                    # This prefix composes otherwise than the whole cluster, so its last words are counted anew.
-                    since = word_starts[max(bisect_left(word_starts, start) - 3, 0)]
-                    counts.append(whole[since] + _total(self._normalised(normal[since:start] + part)))
+                    # This prefix composes otherwise than the whole cluster, so its end is counted anew.
+                    added = _total(self._normalised(context + part)) - _total(self._normalised(context))
+                    counts.append(whole[start] + added)
+                if len(cluster) > _LONGEST_PLAIN_CHUNK:
+                    for step in self._further_marks(context + part, cluster[cut:-1]):
+                        counts.append(counts[-1] + step)
+                        cut += 1
+                cut += 1
             counts.append(whole[stop])
         return _as_steps(counts)
 
+    def _context(self, normal: str, since: int, stop: int) -> str:
+        """The last words before ``stop``, or less where they end in marks that no token joins."""
+        for place in range(stop - 1, since, -1):
+            if not _COMPOSING.match(normal[place]):
+                break
+            if all(map(self.marks_of, pair := normal[place - 1 : place + 1])) and self.last_tokens.never_joins(*pair):
+                return normal[place:stop]
+        return normal[since:stop]
+
+    def _further_marks(self, normal: str, following: str) -> Iterator[int]:
+        """The steps of the next characters, for as long as each is a mark of a class that ``normal`` ends with.
+
+        Such a mark composes with nothing. Normalisation just puts it behind the others of its class.
+        """
+        class_bytes, word = Counter(), None
+        for mark in takewhile(self.marks_of, reversed(normal)):
+            class_bytes[unicodedata.combining(mark)] += len(mark.encode())
+        for marks in map(self.marks_of, following):
+            if not marks or not all(own_class in class_bytes for own_class, _ in marks):
+                return
+            word, step = word or GrowingWord(normal[self.split(normal)[-1][1][0] :], self.last_tokens), 0
+            for own_class, mark in marks:
+                behind = sum(n_bytes for other_class, n_bytes in class_bytes.items() if other_class > own_class)
+                step += word.insert(len(word.data) - behind, mark)
+                class_bytes[own_class] += len(mark)
+            yield step
+
     def _normalised(self, text: str) -> bytes:
         steps = bytearray(len(text))
         for _, (start, stop) in self.split(text):

@@ -1,5 +1,6 @@
 """Prefix counts against encoding every prefix with the tokenizer library."""
 
+import random
 from array import array
 from itertools import accumulate
 from pathlib import Path
@@ -41,6 +42,25 @@ def test_every_prefix_has_the_count_that_the_library_gives(text):
         assert [*accumulate(array("b", steps), initial=0)] == prefix_counts(chunk)
 
 
+def counted(text):
+    return [*accumulate(array("b", COUNTER.steps(pa.array([text]).cast("binary"))[0].as_py()), initial=0)]
+
+
+def test_long_runs_of_marks_that_reorder_compose_and_merge():
+    chance = random.Random(1)
+    marks = "\u0301\u0323\u0307\u0308\u0334\u0332\u0344\u0345\u034f\u0361\u0e48\u0e38\u094d\u093e\u0f73\u1df9\u1161"
+    for _ in range(150):
+        run = "".join(chance.choices(chance.sample(marks, chance.randint(1, 5)), k=90))
+        text = chance.choice(["", "a", "I", "J", "x!<", "ก", "it'", "7"]) + run + chance.choice(["", "s", "!"])
+        assert counted(text) == prefix_counts(text)
+
+
+@pytest.mark.parametrize("marks", ["\u0301\u0323" * 50_000, "\u0301\u0323\u0301\u034f" * 25_000], ids=len)
+def test_a_hundred_thousand_marks_are_counted_exactly(marks):
+    counts = counted(f"a{marks}")
+    assert all(counts[n] == encoded(f"a{marks}"[:n]) for n in (777, 50_003, 100_001))
+
+
 def test_the_stored_table_answers_truncation_and_budget_questions(spark):
     text = "Internationalisation  isn't  easy,\n<|endoftext|> café 2025"
     counts = prefix_counts(text)
