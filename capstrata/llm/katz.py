@@ -6,8 +6,9 @@ For a word ``w`` after the context ``h``, where ``h'`` is ``h`` without its firs
              = backoff(h) * P(w | h')              otherwise
 
 ``backoff(h)`` is the mass that discounting frees, divided by the mass that ``h'`` gives to the words
-not seen after ``h``, so every distribution sums to 1. The freed mass of the empty context goes to
-the unknown word. No n-gram is pruned.
+not seen after ``h``, so every distribution sums to 1. The freed mass of the empty context is
+shared by as many unknown words as makes each half as likely as a word that was seen once, so
+gibberish scores below any text of known words. No n-gram is pruned.
 
 Each order is a table sharded by context, so that a shard can normalise its own contexts. Training
 sends an n-gram to the shard of its suffix, for the lower-order probability, and on to its own.
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from capstrata.filesystem import read_text, write_text
 from capstrata.llm.arrays import joint_hash, offsets_of, owners_of, ranges, run_starts
-from capstrata.llm.packets import PACKET, Records, find, joined, packet, per_shard, scatter, sum_by_key, unpack
+from capstrata.llm.packets import PACKET, Records, Routes, find, joined, merged, packet, sum_by_key, unpack
 from capstrata.llm.tasks import Columns, map_partitions, row_key, sliced, texts_of, whole_text
 from capstrata.llm.words import Words
 from capstrata.scratch import early_shuffle_cleanup, materialize, result_only, scratch_space
@@ -85,7 +86,8 @@ class Order:
         total, kept, lower = masses
         # Where no count was discounted, one more occurrence is imagined, or unseen words would be impossible.
         total = total + (total == kept)
-        return counts, np.where(seen, self.discounted(counts), (total - kept) / (1 - lower)) / total
+        unseen = 1 - lower if len(grams) > 1 else np.ceil(2 * (total - kept) / self.discounts[1] - 1e-6)
+        return counts, np.where(seen, self.discounted(counts), (total - kept) / unseen) / total
 
 
 @dataclass(frozen=True)
@@ -115,23 +117,23 @@ def train_katz(docs: DataFrame, folder: str, order: int = 2, tokens_per_shard: i
 
     Tokens are runs of characters other than ASCII white space, with A to Z lower-cased, and then
     one end token, which is all that a null or empty text has. A repeated row counts again. A model
-    of no text gives every token the probability 1.
+    of no text gives every token the probability 1/2.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     tokens = (texts.agg(F.sum(F.octet_length("text") / _BYTES_PER_TOKEN + 1)).first()[0] or 0) + 1
     n_shards = max(int(tokens // tokens_per_shard) + 1, min(spark.sparkContext.defaultParallelism, 8))
     frequent = int(max(min(tokens / HEAD_SIZE, tokens_per_shard), 2))
-    orders, tallies = [], []
+    orders, tallies, routes = [], [], Routes.to(n_shards)
     for n in range(1, order + 1):
         with scratch_space(spark), early_shuffle_cleanup(spark):
             lower = (orders[-1], _shards(spark, folder, n - 1)) if orders else None
-            counted = materialize(_counted(texts, n, n_shards, lower))
-            tallies.append(sum((tally for tally, in _collected(counted, _TALLY)), np.zeros(MAX_DISCOUNTED + 4, int)))
+            counted = materialize(_counted(texts, n, routes, lower))
+            tallies.append(_total_tally(counted))
             hot = _hot_contexts(n, orders[-1] if orders else None)
             unfinished = Order(n_shards, good_turing_discounts(tallies[-1]), Table(contexts=hot))
-            tables = per_shard(counted.where(F.col("kind") == _GRAMS), n_shards, _tabulator(unfinished, frequent))
+            tables = routes.per_shard(counted.where(F.col("kind") == _GRAMS), _tabulator(unfinished, frequent))
             stored = materialize(tables, f"{folder}/order={n}")
-            head = _head(stored, n_shards, hot)
+            head = _head(stored, routes, hot)
             orders.append(Order(n_shards, unfinished.discounts, head))
             materialize(_one_packet(spark, head), f"{folder}/head={n}")
     summary = {
@@ -230,10 +232,10 @@ def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
 
 
-def _counted(texts: DataFrame, n: int, n_shards: int, lower: tuple[Order, DataFrame] | None) -> DataFrame:
+def _counted(texts: DataFrame, n: int, routes: Routes, lower: tuple[Order, DataFrame] | None) -> DataFrame:
     """Packets of (n-gram, count, lower-order probability) for the n-grams' own shards, and of count tallies."""
     order, table = lower or (None, None)
-    hot = _hot_contexts(n, order)
+    hot, n_shards = _hot_contexts(n, order), routes.n_shards
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, _SLICE_BYTES):
@@ -242,33 +244,43 @@ def _counted(texts: DataFrame, n: int, n_shards: int, lower: tuple[Order, DataFr
             shards = _key(grams) % np.uint64(n_shards)
             if order:
                 shards = np.where(find(order.head.grams, _key(grams[1:]))[0], shards, order.shard_of(grams[1:]))
-            yield from scatter(shards, _GRAMS, (grams, counts))
+            yield from routes.scatter(shards, _GRAMS, (grams, counts))
 
     def merge_shard(shard: int, packets: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
-        suffixes, parts, waiting, merged = Table(), [], 0, 0
+        suffixes, parts, waiting, held = Table(), [], 0, 0
         for kind, records in packets:
             if kind == _TABLE:
                 suffixes = Table(*records)
                 continue
             parts.append((records[0], records[1].astype(np.int64)))
             waiting += len(records[1])
-            if waiting > merged + 1_000_000:
+            if waiting > held + 1_000_000:
                 parts = [_distinct(*joined(parts))]
-                waiting, merged = 0, len(parts[0][1])
+                waiting, held = 0, len(parts[0][1])
         if not parts:
             return
         grams, counts = _distinct(*joined(parts))
         chances = np.zeros(len(counts))
         if order:
             in_head = find(order.head.grams, _key(grams[1:]))[0]
-            for holder, held in ((order.head, in_head), (suffixes, ~in_head)):
-                chances[held] = order.look_up(holder, grams[1:, held])[1]
+            for holder, own in ((order.head, in_head), (suffixes, ~in_head)):
+                chances[own] = order.look_up(holder, grams[1:, own])[1]
         tally = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
         yield packet(shard, _TALLY, (np.append(tally, counts.sum()),))
-        yield from scatter(_shard_of(grams, hot, n_shards), _GRAMS, (grams, counts, chances))
+        yield from routes.scatter(_shard_of(grams, hot, n_shards), _GRAMS, (grams, counts, chances))
 
-    requests = map_partitions(texts, count_partition, PACKET)
-    return per_shard(requests.unionByName(table) if order else requests, n_shards, merge_shard)
+    return routes.per_shard(map_partitions(texts, count_partition, PACKET), merge_shard, at_home=table)
+
+
+def _total_tally(counted: DataFrame) -> np.ndarray:
+    """How many n-grams have each small count, and last the sum of all counts."""
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"tally": [unpack(payload)[0] for payload in batch["payload"].to_pylist()]} for batch in batches)
+
+    tallies = map_partitions(counted.where(F.col("kind") == _TALLY), as_rows, "tally array<long>")
+    totals = tallies.agg(*(F.sum(F.col("tally")[n]) for n in range(MAX_DISCOUNTED + 4))).first()
+    return np.array([total or 0 for total in totals])
 
 
 def _tabulator(order: Order, frequent: int) -> Callable:
@@ -281,22 +293,23 @@ def _tabulator(order: Order, frequent: int) -> Callable:
         hot, often = find(order.head.contexts, contexts)[0], counts >= frequent
         yield packet(shard, _TABLE, Table(keys, counts, contexts[~hot], masses[:, ~hot]))
         yield packet(shard, _HEAD_GRAMS, (keys[often], counts[often]))
-        yield from scatter(contexts[hot] % np.uint64(order.n_shards), _HEAD_CONTEXTS, (contexts[hot], masses[:, hot]))
+        shards = contexts[hot] % np.uint64(order.n_shards)
+        yield from Routes.to(order.n_shards).scatter(shards, _HEAD_CONTEXTS, (contexts[hot], masses[:, hot]))
 
     return tabulate
 
 
-def _head(stored: DataFrame, n_shards: int, hot: np.ndarray) -> Table:
+def _head(stored: DataFrame, routes: Routes, hot: np.ndarray) -> Table:
     def add_up(shard: int, packets: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
         yield packet(shard, _HEAD_CONTEXTS, sum_by_key(*joined(records for _, records in packets)))
 
-    totals = _collected(per_shard(stored.where(F.col("kind") == _HEAD_CONTEXTS), n_shards, add_up), _HEAD_CONTEXTS)
+    totals = _collected(routes.per_shard(stored.where(F.col("kind") == _HEAD_CONTEXTS), add_up), _HEAD_CONTEXTS)
     grams = sum_by_key(*joined([Table()[:2], *_collected(stored, _HEAD_GRAMS)]))
     return Table(*grams, *sum_by_key(*joined([(hot, np.zeros((3, len(hot)))), *totals])))
 
 
 def _collected(packets: DataFrame, kind: int) -> list[Records]:
-    """The packets of a kind that is bounded by the size of the head or the number of shards."""
+    """The packets of a kind that is bounded by the size of the head."""
     return [unpack(row.payload) for row in packets.where(F.col("kind") == kind).collect()]
 
 
@@ -315,6 +328,7 @@ def _sum_over_tokens(texts: DataFrame, model: KatzModel, top: int, terms: Callab
     the backoff weights on the way and then its probability, so their product is ``P(w | h)``.
     """
     spark, n_shards = texts.sparkSession, model.orders[0].n_shards
+    routes = Routes.to(n_shards)
 
     def row_sums(rows: np.ndarray, values: np.ndarray) -> Records:
         starts = run_starts(rows)
@@ -330,12 +344,12 @@ def _sum_over_tokens(texts: DataFrame, model: KatzModel, top: int, terms: Callab
         values = terms(*order.look_up(order.head, grams[:, example[asked]]))
         sums.append(row_sums(rows[in_head], values.take((np.cumsum(asked) - 1)[places], axis=1)))
         grams, rows = grams.compress(~in_head, axis=1), rows[~in_head]
-        yield from scatter(order.shard_of(grams), _GRAMS, (grams, rows))
+        yield from routes.scatter(order.shard_of(grams), _GRAMS, (grams, rows))
 
     def send(sums: list[Records]) -> Iterator[Columns]:
         rows, values = sum_by_key(*joined(sums))
         sums.clear()
-        yield from scatter(rows % np.uint64(n_shards), _SUMS, (rows, values))
+        yield from routes.scatter(rows % np.uint64(n_shards), _SUMS, (rows, values))
 
     def ask_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, _SLICE_BYTES):
@@ -347,11 +361,11 @@ def _sum_over_tokens(texts: DataFrame, model: KatzModel, top: int, terms: Callab
     def answerer(order: Order) -> Callable:
         def answer(shard: int, packets: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
             table = Table()
-            for kind, records in _merged(packets):
+            for kind, records in merged(packets):
                 if kind == _TABLE:
                     table = Table(*records)
                 elif kind == _SUMS:
-                    yield packet(shard, _SUMS, sum_by_key(*records))
+                    yield from send([records])
                 else:
                     grams, rows = records
                     counts, chances = order.look_up(table, grams)
@@ -363,28 +377,13 @@ def _sum_over_tokens(texts: DataFrame, model: KatzModel, top: int, terms: Callab
         return answer
 
     def add_up(shard: int, packets: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
-        rows, values = sum_by_key(*joined(sum_by_key(*records) for _, records in _merged(packets)))
+        rows, values = sum_by_key(*joined(sum_by_key(*records) for _, records in merged(packets)))
         yield {"row": rows.view(np.int64), **dict(zip(names, values, strict=True))}
 
     def compute() -> DataFrame:
         packets = map_partitions(texts.select("row", "text"), ask_partition, PACKET)
         for n in range(top, 0, -1):
-            with_table = packets.unionByName(_shards(spark, model.folder, n))
-            packets = per_shard(with_table, n_shards, answerer(model.orders[n - 1]))
-        return per_shard(packets, n_shards, add_up, ", ".join(["row long", *(f"{name} double" for name in names)]))
+            packets = routes.per_shard(packets, answerer(model.orders[n - 1]), at_home=_shards(spark, model.folder, n))
+        return routes.per_shard(packets, add_up, ", ".join(["row long", *(f"{name} double" for name in names)]))
 
     return result_only(spark, compute)
-
-
-def _merged(packets: Iterator[tuple[int, Records]], records_at_once: int = 500_000) -> Iterator[tuple[int, Records]]:
-    """Successive packets of a kind, joined up to a size that is worth a pass and fits in memory."""
-    kind, parts, waiting = _TABLE, [], 0
-    for next_kind, records in packets:
-        if parts and (next_kind != kind or waiting >= records_at_once):
-            yield kind, joined(parts)
-            parts, waiting = [], 0
-        kind = next_kind
-        parts.append(records)
-        waiting += records[0].shape[-1]
-    if parts:
-        yield kind, joined(parts)

@@ -2,25 +2,34 @@
 
 A Spark row costs more than the few bytes of an n-gram. So each task packs all records that it has
 for one shard into a single row, Spark shuffles these rows, and the shard unpacks them one by one.
+With many shards such packets would shrink to single records. A task therefore addresses a bounded
+number of ranges of shards, and relays join what they get and cut it into narrower ranges.
 """
 
 import io
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from capstrata.llm.arrays import offsets_of, run_starts
 from capstrata.llm.tasks import Columns, map_partitions
 
 PACKET = "shard int, kind int, payload binary"
 
+# The most packets into which a task cuts one lot of records.
+FAN_OUT = 320
+
 Records = tuple[np.ndarray, ...]
+ShardWork = Callable[[int, Iterator[tuple[int, Records]]], Iterable[Columns]]
 
 
 def packet(shard: int, kind: int, records: Records) -> Columns:
@@ -47,39 +56,84 @@ def unpack(payload: bytes) -> Records:
     return tuple(columns)
 
 
-def scatter(shards: np.ndarray, kind: int, records: Records) -> Iterator[Columns]:
-    """The packets that take each record to its shard. The last axis of every column runs over the records."""
+def joined(parts: Iterable[Records]) -> Records:
+    """The records of several packets as one."""
+    return tuple(np.concatenate(columns, axis=-1) for columns in zip(*parts, strict=True))
+
+
+def merged(packets: Iterator[tuple[int, Records]], records_at_once: int = 500_000) -> Iterator[tuple[int, Records]]:
+    """Successive packets of a kind, joined up to a size that is worth a pass and fits in memory."""
+    kind, parts, waiting = None, [], 0
+    for next_kind, records in packets:
+        if parts and (next_kind != kind or waiting >= records_at_once):
+            yield kind, joined(parts)
+            parts, waiting = [], 0
+        kind = next_kind
+        parts.append(records)
+        waiting += records[0].shape[-1]
+    if parts:
+        yield kind, joined(parts)
+
+
+@dataclass(frozen=True)
+class Routes:
+    """The way to ``n_shards`` shards. ``widths`` has the shards per address on each leg, down to 1."""
+
+    n_shards: int
+    widths: tuple[int, ...]
+
+    @classmethod
+    def to(cls, n_shards: int) -> "Routes":
+        """The fewest legs that keep to ``FAN_OUT``, each with the same fan-out."""
+        legs = max(math.ceil(math.log(n_shards, FAN_OUT)), 1)
+        fan_out = math.ceil(n_shards ** (1 / legs))
+        return cls(n_shards, tuple(fan_out**leg for leg in reversed(range(legs))))
+
+    def scatter(self, shards: np.ndarray, kind: int, records: Records) -> Iterator[Columns]:
+        """The packets that take each record towards its shard. The last axis of every column runs over the records."""
+        return _addressed(shards.astype(np.uint32), kind, records, self.widths[0])
+
+    def per_shard(
+        self, packets: DataFrame, work: ShardWork, schema: str = PACKET, at_home: DataFrame | None = None
+    ) -> DataFrame:
+        """What ``work`` yields for each shard, given its (kind, records) in order of kind.
+
+        ``packets`` were scattered. Those ``at_home`` name their very shard, and need no relay.
+        """
+        for width, narrower in pairwise(self.widths):
+            relay = (F.col("shard") + F.pmod(F.xxhash64("payload"), F.lit(width))).cast("int")
+            packets = _per_address(packets.repartitionById(self.n_shards, relay), partial(_relay, narrower), PACKET)
+        packets = packets if at_home is None else packets.unionByName(at_home)
+        return _per_address(packets.repartitionById(self.n_shards, "shard"), work, schema)
+
+
+def _addressed(shards: np.ndarray, kind: int, records: Records, width: int) -> Iterator[Columns]:
+    """One packet per range of ``width`` shards. Until the last leg, each record carries its shard along."""
     if not len(shards):
         return
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    shards, records = shards[order], [column.take(order, axis=-1) for column in records]
+    ranges = shards // width
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
+    carried = (*records, shards) if width > 1 else records
+    ranges, records = ranges[order], [column.take(order, axis=-1) for column in carried]
     packets = [
-        packet(int(shards[start]), kind, [column[..., start:stop] for column in records])
-        for start, stop in pairwise([*run_starts(shards), len(shards)])
+        packet(int(ranges[start]) * width, kind, [column[..., start:stop] for column in records])
+        for start, stop in pairwise([*run_starts(ranges), len(ranges)])
     ]
     yield {name: [row[name][0] for row in packets] for name in packets[0]}
 
 
-def joined(parts: Iterable[Records]) -> Records:
-    """The records of several packets as one."""
-    return tuple(np.concatenate(columns, axis=-1) for columns in zip(*parts, strict=True))
-
+def _relay(width: int, address: int, packets: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
+    for kind, (*records, shards) in merged(packets):
+        yield from _addressed(shards, kind, records, width)
 
-def per_shard(
-    packets: DataFrame,
-    n_shards: int,
-    work: Callable[[int, Iterator[tuple[int, Records]]], Iterable[Columns]],
-    schema: str = PACKET,
-) -> DataFrame:
-    """What ``work`` yields for each shard, given its (kind, records) in order of kind."""
 
+def _per_address(packets: DataFrame, work: ShardWork, schema: str) -> DataFrame:
     def work_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.select(["shard", "kind", "payload"]), strict=True))
         for shard, own in groupby(rows, lambda row: row[0].as_py()):
             yield from work(shard, ((kind.as_py(), unpack(payload.as_buffer())) for _, kind, payload in own))
 
-    dealt = packets.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "kind")
-    return map_partitions(dealt, work_partition, schema)
+    return map_partitions(packets.sortWithinPartitions("shard", "kind"), work_partition, schema)
 
 
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> Records:

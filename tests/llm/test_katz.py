@@ -8,9 +8,9 @@ from functools import cache
 import numpy as np
 import pytest
 
-from capstrata.llm import katz
+from capstrata.llm import katz, packets
 from capstrata.llm.katz import good_turing_discounts, load_katz, score_documents, train_katz
-from tests.llm.corpus import ODD_ROWS, ascii_lower, numbered, words_of
+from tests.llm.corpus import ODD_ROWS, ascii_lower, numbered, prose, words_of
 
 BEGIN, END = 0, 1
 
@@ -25,6 +25,8 @@ class PlainKatz:
             for gram, count in counts.items():
                 self.after[gram[:-1]][gram[-1]] = count
         self.weights = cache(self.weights)
+        freed = sum(count * (1 - self.discounts[1][min(count, 6)]) for count in self.after[()].values()) or 1
+        self.n_unknown = math.ceil(2 * freed / self.discounts[1][1] - 1e-6)
 
     @staticmethod
     def grams(text, n):
@@ -40,7 +42,7 @@ class PlainKatz:
 
     def chance(self, context, word):
         seen, backoff = self.weights(context)
-        return seen.get(word) or backoff * (self.chance(context[1:], word) if context else 1)
+        return seen.get(word) or backoff * (self.chance(context[1:], word) if context else 1 / self.n_unknown)
 
     def row(self, text):
         unigrams = self.after[()]
@@ -69,21 +71,24 @@ def test_discounts_follow_katzs_formula_and_free_the_mass_of_the_singletons():
     assert good_turing_discounts(np.zeros(8, int)).tolist() == [1] * 7
 
 
-@pytest.mark.parametrize("order, head_size", [(2, 100_000), (3, 300)])
-def test_scores_equal_those_of_the_plain_recursion(spark, tmp_path, monkeypatch, order, head_size):
+@pytest.mark.parametrize("order, head_size, fan_out", [(2, 100_000, 3), (3, 300, packets.FAN_OUT)])
+def test_scores_equal_those_of_the_plain_recursion(spark, tmp_path, monkeypatch, order, head_size, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
     monkeypatch.setattr(katz, "HEAD_SIZE", head_size)
     training, unseen = zipf_texts(1, 600), zipf_texts(2, 100)
     plain = PlainKatz(training, order)
     assert all(discounts[1] < 1 for discounts in plain.discounts.values())
     train_katz(numbered(spark, training), str(tmp_path / "model"), order, tokens_per_shard=2_000)
-    texts = training[:50] + unseen
+    texts = [*training[:50], *unseen, prose(1, 30, 10**9)]
     result = score_documents(numbered(spark, texts), load_katz(spark, str(tmp_path / "model")))
     assert_scores(result, list(enumerate(texts)), plain)
+    *others, gibberish = (row.score / row.n_tokens for row in sorted(result.collect()))
+    assert gibberish < min(others)
 
 
 def test_every_distribution_of_the_plain_recursion_sums_to_one():
     plain = PlainKatz(zipf_texts(1, 300), 3)
-    outcomes = [*plain.after[()], "unknown"]
+    outcomes = [*plain.after[()], *(f"unknown{n}" for n in range(plain.n_unknown))]
     for context in [(), ("w1",), ("never",), (BEGIN, BEGIN), ("w1", "w2"), ("never", "w1"), *list(plain.after)[-20:]]:
         assert sum(plain.chance(context, word) for word in outcomes) == pytest.approx(1, abs=1e-12)
 

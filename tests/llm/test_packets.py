@@ -1,10 +1,11 @@
 """Packing and searching columns of hashes, against plain Python."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from capstrata.llm.packets import find, packet, unpack
+from capstrata.llm.packets import FAN_OUT, Routes, find, packet, unpack
 
 LARGEST = 2**64 - 1
 # Values at either end crowd into one slot, which real hashes hardly ever do.
@@ -27,3 +28,13 @@ def test_a_packet_gives_back_sorted_and_unsorted_columns(values):
     records = np.array(values, np.uint64), np.array(sorted(set(values)), np.uint64), np.ones((3, len(values)))
     unpacked = unpack(packet(0, 0, records)["payload"][0])
     assert [column.tolist() for column in unpacked] == [column.tolist() for column in records]
+
+
+@pytest.mark.parametrize(("n_shards", "legs"), [(1, 1), (50, 1), (2_500, 2), (100_000, 2), (8_000_000, 3)])
+def test_a_lot_of_records_makes_few_packets_however_many_shards_there_are(n_shards, legs):
+    shards, routes = np.random.default_rng(0).integers(0, n_shards, 100_000), Routes.to(n_shards)
+    (packets,) = routes.scatter(shards, 0, (shards,))
+    assert len(routes.widths) == legs and len(packets["shard"]) <= FAN_OUT
+    addressed = zip(packets["shard"], packets["payload"], strict=True)
+    within = np.concatenate([unpack(payload)[0] - address for address, payload in addressed])
+    assert len(within) == len(shards) and 0 <= within.min() and within.max() < routes.widths[0]
