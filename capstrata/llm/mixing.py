@@ -25,6 +25,7 @@ Pattern = tuple[Source, ...]
 MAX_MEMBERSHIPS = 100_000
 _COST_STEPS_PER_PASS = 8
 _LAST_PASS = "last_pass long, capacity long"
+_NO_CUT = (float("-inf"), 0.0)
 
 
 def mix_sources(
@@ -38,17 +39,19 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often each document is taken. Returns ``row``, a struct of its columns, with:
 
-    - ``size`` and ``copies``, from 0 to ``max_passes``; documents are only ever taken whole;
-    - ``shares``: for each of its sources, a struct of ``source``, ``source_size``, ``target`` and
-      the ``copies`` that count towards that target.
+    - ``size``, and ``taken``: how much of that the mix takes, repeats counted. Only a document at
+      which a source's share ends is taken in part, so the targets are met exactly;
+    - ``copies``, from 0 to ``max_passes``: the nearest to that in whole documents;
+    - ``shares``: for each of its sources, a struct of ``source``, ``source_size``, ``target``, and
+      the ``taken`` and ``copies`` that count towards that target.
 
     ``sources`` is an array of names. A null name is a source like any other, and stands in for a
     null or empty array. ``weigh`` gets the names in order, null last, and gives their weights.
     ``total`` defaults to the size of the corpus. No target exceeds ``max_passes`` times its
-    source's size; the excess goes to the other sources by weight. A source misses its target by
-    half a document at either end of its share, or by more if overlapping sources exhaust what they
-    have in common. A null size is 0, and such a document is not taken. Rows with equal ids, sources
-    and sizes fare alike. The result depends on the rows and the ``seed``, not on their order.
+    source's size; the excess goes to the other sources by weight. A source falls short only if
+    overlapping sources exhaust what they have in common. A null size is 0, and such a document is
+    not taken. Every other is drawn, however long. Rows with equal ids, sources and sizes fare
+    alike. The result depends on the rows and the ``seed``, not on their order.
     """
     spark = docs.sparkSession
     pattern = F.when(F.size(sources) > 0, F.array_sort(F.array_distinct(sources))).otherwise(F.array(F.lit(None)))
@@ -83,36 +86,48 @@ def mix_sources(
             members,
             *last_passes[members],
             [
-                (source, source_sizes[source], float(targets[source]), passes, cuts.get((members, rest)))
+                (source, source_sizes[source], float(targets[source]), passes, *cuts.get((members, rest), _NO_CUT))
                 for source, (passes, rest) in zip(members, ends, strict=True)
             ],
         )
         for members, ends in stretches.items()
     ]
-    stretch_type = "struct<source: string, source_size: long, target: double, passes: int, cut: double>"
+    stretch_type = "struct<source: string, source_size: long, target: double, passes: int, cut: double, part: double>"
     plan = small_table(spark, plans, f"pattern array<string>, {_LAST_PASS}, stretches array<{stretch_type}>")
 
-    def copies_up_to(stretch: Column) -> Column:
-        one_more = F.coalesce(_priority() <= stretch["cut"], F.lit(False)).cast("int")
-        return F.when(F.col("size") > 0, F.coalesce(stretch["passes"], F.lit(0)) + one_more).otherwise(0)
+    def up_to(stretch: Column, unit: Column) -> Column:
+        """How many ``unit`` of a document lie on the tape before the end of a stretch, to the nearest."""
+        in_last_pass = F.when(_priority() < stretch["cut"], 1.0).when(_priority() == stretch["cut"], stretch["part"])
+        amount = unit * stretch["passes"] + F.floor(unit * F.coalesce(in_last_pass, F.lit(0)) + 0.5)
+        return F.coalesce(F.when(F.col("size") > 0, amount), F.lit(0))
+
+    def amounts(stretch: Column, before: Column) -> list[Column]:
+        taken, copies = (up_to(stretch, unit) - up_to(before, unit) for unit in (F.col("size"), F.lit(1)))
+        return [taken.alias("taken"), copies.cast("int").alias("copies")]
 
     def share(stretch: Column, index: Column) -> Column:
-        copies = copies_up_to(stretch) - copies_up_to(F.get("stretches", index - 1))
-        return stretch.dropFields("passes", "cut").withField("copies", copies)
-
-    return sized.join(F.broadcast(plan), "pattern").select(
-        "row",
-        "size",
-        copies_up_to(F.element_at("stretches", -1)).alias("copies"),
-        F.transform("stretches", share).alias("shares"),
-    )
+        source = (stretch[name].alias(name) for name in ("source", "source_size", "target"))
+        return F.struct(*source, *amounts(stretch, F.get("stretches", index - 1)))
+
+    in_all = amounts(F.element_at("stretches", -1), F.lit(None).cast(stretch_type))
+    shares = F.transform("stretches", share).alias("shares")
+    return sized.join(F.broadcast(plan), "pattern").select("row", "size", *in_all, shares)
 
 
 def mixed_rows(mix: DataFrame) -> DataFrame:
-    """The documents of a mix with their own columns, each as often as it is taken."""
+    """The whole documents of a mix with their own columns, each as many times as it has ``copies``."""
     return mix.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
+def exactly_mixed_rows(mix: DataFrame) -> DataFrame:
+    """As ``mixed_rows`` for sizes in words, but with exactly the words ``taken``: a part keeps its text's first."""
+    size, n_words = F.col("size"), F.col("n_words")
+    left = F.explode(F.sequence("taken", F.lit(1), -size)).alias("n_words")
+    beginning = F.regexp_substr("row.text", F.format_string(r"(?:\s*+\S++){%d}+", n_words))
+    row = F.when(n_words < size, F.col("row").withField("text", beginning)).otherwise(F.col("row"))
+    return mix.where("taken > 0").select("row", "size", left).select(row.alias("row")).select("row.*")
+
+
 def capped_targets(weights: Mapping[Source, float], caps: Mapping[Source, int], total: int) -> dict[Source, Fraction]:
     """``total`` shared by weight, with what would exceed a cap shared among the others in the same way."""
     if any(weight < 0 for weight in weights.values()):
@@ -189,21 +204,18 @@ def _priority() -> Column:
     """The seeded order. A document lies below 0 as often as the last, partial pass takes a word.
 
     Long documents lie far from 0 on either side, so the last cut, which falls near 0, meets short
-    ones and the target is missed by little. One that is long beside what the pass takes or leaves,
-    as happens only in a small source, goes to the likelier side without a draw.
+    ones, and whole documents too miss the target by little.
     """
-    size, taken, left = F.col("size"), F.col("last_pass"), F.col("capacity") - F.col("last_pass")
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    likelier_side = F.when(taken < left, 1).otherwise(-1) * (size + uniform)
-    return F.when(8 * size > F.least(taken, left), likelier_side).otherwise((uniform - taken / (taken + left)) * size)
+    return (uniform - F.try_divide("last_pass", "capacity")) * F.col("size")
 
 
 def _cuts(
     docs: DataFrame,
     stretches: Mapping[Pattern, list[tuple[int, int]]],
     last_passes: Mapping[Pattern, tuple[int, int]],
-) -> dict[tuple[Pattern, int], float]:
-    """For every partial pass, the priority of the last document whose middle lies within it."""
+) -> dict[tuple[Pattern, int], tuple[float, float]]:
+    """For every partial pass, the priority of the document in which it ends, and the part of that which it takes."""
     patterns = list(stretches)
     rests = {pattern: sorted({rest for _, rest in ends}) for pattern, ends in stretches.items()}
     partial = small_table(
@@ -214,6 +226,6 @@ def _cuts(
     ordered = docs.where("size > 0").join(F.broadcast(partial), "pattern").withColumn("priority", _priority())
     blocks = ordered.groupBy("number", "priority", "rests").agg(F.sum("size").alias("size"))
     running = with_running_totals(materialize(blocks), ["number"], [F.col("priority")], {"reached": "size"})
-    within = running.withColumn("rest", F.explode("rests")).where("2 * reached - size <= 2 * rest")
-    last = within.groupBy("number", "rest").agg(F.max("priority")).collect()
-    return {(patterns[number], rest): priority for number, rest, priority in last}
+    ends = running.withColumn("rest", F.explode("rests")).where("reached - size < rest AND rest <= reached")
+    cuts = ends.selectExpr("number", "rest", "priority", "(rest - reached + size) / size").collect()
+    return {(patterns[number], rest): (priority, part) for number, rest, priority, part in cuts}

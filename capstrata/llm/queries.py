@@ -127,9 +127,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "size",
         share["source_size"].alias("source_size"),
         share["target"].alias("target"),
-        (F.col("size") * F.col("copies")).alias("taken"),
+        "taken",
         "row.source",
-        "copies",
     )
 
 

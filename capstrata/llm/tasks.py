@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from capstrata.llm.words import Words
-
 # A slice holds about this much text; a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 10_000
@@ -124,4 +122,4 @@ def per_document(docs: DataFrame, measures: Column) -> DataFrame:
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return per_text(lambda texts: {"words": Words(texts).counts}, "words long", text)["words"]
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S++")).cast("long")

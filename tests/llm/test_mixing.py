@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from capstrata.llm.mixing import capped_targets, mix_sources, mixed_rows, route_capacity
+from capstrata.llm.mixing import capped_targets, exactly_mixed_rows, mix_sources, mixed_rows, route_capacity
 from capstrata.llm.queries import repeating_weights
 from capstrata.llm.tasks import word_count
-from tests.llm.corpus import ODD_ROWS, ordered, words_of
+from tests.llm.corpus import ODD_ROWS, ordered, prose, table, words_of
 
 
 def taken_by_source(rows):
@@ -62,9 +62,30 @@ def test_overlapping_sources_reach_their_targets_and_reruns_agree(spark):
     taken, targets = taken_by_source(mixed)
     assert round(sum(targets.values())) == sum(row[2] for row in rows)
     assert all(abs(taken[source] - target) < 0.015 * target for source, target in targets.items())
+    for source, target in targets.items():
+        assert sum(share.taken for row in mixed for share in row.shares if share.source == source) == round(target)
     assert ordered(mix(docs.repartition(5), 0)) == ordered(mixed) != ordered(mix(docs, 1))
 
 
+def test_every_document_is_drawn_and_the_last_is_cut_to_fit(spark):
+    texts = [prose(n, 1000 if n == 0 else 20 + n) for n in range(50)]
+    docs, sizes = table(spark, enumerate(texts)), [len(text.split()) for text in texts]
+    wanted, fates = round(0.45 * sum(sizes)), set()
+    for seed in range(3):
+        draws = docs.select("doc_id", F.xxhash64("doc_id", F.lit(seed))).collect()
+        priority = {n: (draw % 2**64 / 2**64 - wanted / sum(sizes)) * sizes[n] for n, draw in draws}
+        expected, left = {}, wanted
+        for n in sorted(priority, key=priority.get):
+            expected[n], left = " ".join(texts[n].split()[:left]), max(left - sizes[n], 0)
+
+        mix = mix_sources(docs, F.array("source"), word_count(), repeating_weights, total=wanted, seed=seed)
+
+        taken = ordered(exactly_mixed_rows(mix).select("doc_id", "text").collect())
+        assert taken == ordered(row for row in expected.items() if row[1])
+        fates.add(expected[0])
+    assert fates == {"", texts[0]}
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     mix = mix_sources(odd_docs, F.array("source"), word_count(), repeating_weights)
     rows = mix.collect()

@@ -20,6 +20,7 @@ from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_prefix_counts import encoded
 from tests.llm.test_repetition import base_measures
 from tests.llm.test_sharding import assert_even_and_gapless
+from tests.llm.test_token_shards import LIBRARY, stored_documents
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,12 @@ def test_benchmark_leaks(spark, sample_dir, docs):
     assert verbatim and verbatim <= flagged and len(flagged - verbatim) <= 0.005 * len(docs)
 
 
+def test_training_sequences(spark, sample_dir, docs):
+    index = queries.training_sequences(spark, sample_dir).collect()
+    assert sorted(stored_documents(index[0].folder, index)) == sorted(LIBRARY.encode_ordinary(d["text"]) for d in docs)
+    assert sorted(row.n_tokens for row in index)[1:] == [2048] * (len(index) - 1)
+
+
 def test_source_mix(spark, sample_dir, docs):
     mixed, sizes, taken = by_id(queries.source_mix(spark, sample_dir)), Counter(), Counter()
     for doc in docs:
@@ -79,7 +86,7 @@ def test_source_mix(spark, sample_dir, docs):
     for row in mixed.values():
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(sizes.total() * weights[row.source] / sum(weights.values()))
-        assert taken[row.source] == pytest.approx(row.target, rel=0.05)
+        assert taken[row.source] == round(row.target)
 
 
 def test_language_model_scores(spark, sample_dir, docs):
