@@ -1,6 +1,8 @@
 """Hyperdimensional language identification."""
 
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,30 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert tuple(identify_languages(numbered(spark, ["same text"]), tied).first()) == (0, "a", 1.0)
 
 
+def test_the_query_gives_the_cosines_of_prototypes_made_by_hand(spark, sample_dir, tmp_path):
+    read_table(spark, sample_dir, "documents").where("doc_id < 150").write.parquet(f"{tmp_path}/documents.parquet")
+    docs, prototypes = read_table(spark, str(tmp_path), "documents").collect(), defaultdict(int)
+
+    @cache
+    def rotated(char, turns):
+        return np.roll(language._letter_vectors(np.array([ord(char)]), 2048, 0)[0], turns).astype(int)
+
+    @cache
+    def bundle(text):
+        spaced = " ".join(["", *"".join(char if char.isalpha() else " " for char in text.lower()).split(), ""])
+        trigrams = Counter(zip(spaced, spaced[1:], spaced[2:])).items()
+        bound = (round(n**0.5) * rotated(a, 2) * rotated(b, 1) * rotated(c, 0) for (a, b, c), n in trigrams)
+        return sum(bound, np.zeros(2048))
+
+    for doc in docs:
+        prototypes[doc.lang] += bundle(doc.text) * (zlib.crc32(str(doc.doc_id).encode()) % 5 != 0)
+    predicted = by_id(language_predictions(spark, str(tmp_path)))
+    for doc in (doc for doc in docs if bundle(doc.text).any()):
+        own = bundle(doc.text) / np.linalg.norm(bundle(doc.text))
+        cosine, lang = max((own @ vector / np.linalg.norm(vector), lang) for lang, vector in prototypes.items())
+        assert predicted[doc.doc_id][2:] == (lang, pytest.approx(max(cosine, 0), abs=1e-6))
+
+
 def test_held_out_accuracy(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     held_out = language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")

@@ -8,6 +8,7 @@ import corpus_pipeline
 from capstrata.llm.token_shards import read_manifest, read_sequences
 from capstrata.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, edited, prose, table
+from tests.llm.test_token_shards import LIBRARY, stored_documents
 
 ITEM = prose(500, 30)
 PLANTED = [
@@ -44,6 +45,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert {doc_id for row in index for doc_id in row.doc_ids} == ids[4].keys()
 
 
+def test_the_whole_run_keeps_very_long_texts_whole(spark, data_dir):
+    long_text = prose(12, 200_000, 3_000)
+    rows = [*PLANTED, (12, long_text, "en"), (13, f"{long_text} more", "en")]
+    rows += [(14, f"{prose(14, 200_000)} {ITEM}", "en"), (15, "x" * 20_000, None)]
+    table(spark, [row[:3] for row in rows]).write.parquet(f"{data_dir}/documents.parquet")
+
+    index = corpus_pipeline.run(spark, data_dir).collect()
+
+    expected = [LIBRARY.encode_ordinary(text) for doc_id, text, *_ in rows if doc_id == 12 or 100 <= doc_id < 130]
+    assert sorted(stored_documents(index[0].folder, index)) == sorted(expected)
+
+
 def test_no_documents_give_no_sequences(spark, data_dir, no_docs):
     no_docs.write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
