@@ -3,6 +3,9 @@
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR INDEX_DIR``. ``DATA_DIR`` holds
 ``documents.parquet`` and ``benchmark.parquet``. The shards go to a new folder under
 ``spark.checkpoint.dir``, which the index in ``INDEX_DIR`` names.
+
+Every stage reads texts whole, however long they are, passes further columns on whatever their
+names, and gives no rows for no rows.
 """
 
 import sys
@@ -23,25 +26,32 @@ from capstrata.session import get_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the corpus's languages, such as null and empty ones.
 
-    If no document is marked with a language, none is known and all go.
+    If no document is marked with a language, none is known and all go. Repeated rows fare alike.
     """
     return keep_known_languages(docs, language_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: five-word shingles, a similarity of 0.8 or more."""
+    """Keep one row of each group of near copies: five-word shingles, a similarity of 0.8 or more.
+
+    The row with the least id stays, and of rows that share it the one with the least text. Null
+    and empty texts are copies of nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited. Null texts hold none."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Null and empty texts hold none. Rows are judged by their text, so repeats fare alike and ids may be null.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document 0 to 3 times, so that the sources, null last, weigh 1, 2, 3 in turn.
 
-    A document without words is not taken.
+    Documents are taken whole. One without words is not taken, and repeated rows fare alike.
     """
     return mixed_rows(mix_sources(docs, F.array("source"), word_count(), repeating_weights))
 
