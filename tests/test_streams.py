@@ -239,6 +239,27 @@ def test_a_run_in_twenty_batches_is_written_twice_at_most(spark, tmp_path, wareh
     assert_like_one_load(spark, rows, warehouse, rules)
 
 
+def test_a_stream_that_keeps_running_settles_a_run_when_it_goes_quiet(spark, tmp_path, warehouse, monkeypatch):
+    inbox, rows = Inbox(spark, tmp_path, "raw_records"), landed({week(0): [asset("a", volume=1.0), asset("b")]})
+    for row in rows:
+        inbox.deliver([row])
+    monkeypatch.setattr(snapshot_load, "_POLL_SECONDS", 0.1)
+    monkeypatch.setattr(snapshot_load, "QUIET_TIME", timedelta(milliseconds=1))
+    stream = start_snapshot_load(inbox.rows, warehouse, inbox.checkpoint, NOW, interval="1 second")
+    stream.query.processAllAvailable()
+    settle, settled = stream.loader.settle, []
+
+    def settle_and_stop(quiet_for):
+        settled.append((settle(quiet_for), stream.query.isActive))
+        stream.query.stop()
+
+    monkeypatch.setattr(stream.loader, "settle", settle_and_stop)
+    stream.awaitTermination()
+
+    assert settled == [([week(0)], True), ([], False)]
+    assert dict(rows_of(warehouse.state.read().select("id", "volume_rank"))) == {"b": 1, "a": 2}
+
+
 def test_a_batch_that_stops_after_adding_to_the_zone_doubles_nothing(spark, tmp_path, warehouse, monkeypatch):
     rows = landed({week(0): [asset("a", volume=1.0), asset("b", volume=2.0)]})
     first, second = (frame(spark, [row], schemas.RAW_RECORD) for row in rows)
