@@ -6,6 +6,7 @@ be looked at before they are converted, at several times the cost.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,18 +105,29 @@ def is_one_value(text: Column) -> Column:
     return (F.is_valid_utf8(text) & (array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)).eqNullSafe(True)
 
 
-def top_level_strings(value: Column) -> Column:
-    """A valid JSON object in a form from which any parser can read its keys and their string values.
+@cache
+def readable(column: str) -> Column:
+    """A column's text, but for a JSON object that is too deep, or has too long a number, for Spark's parsers.
 
-    In an object long enough to exceed a parser's limits, all other values are replaced by null.
+    That is given as its outline, with the same keys and the same types of values. Its arrays and objects
+    are emptied, and a long number becomes the nearest double. Text that is no valid JSON stays as it is.
     """
 
     def member_part(part: Column, place: Column) -> Column:
-        separator = F.when(place % 2 == 1, ":").when(place > 0, ",").otherwise("")
-        return F.concat(separator, F.when(part.startswith('"'), part).otherwise("null"))
-
-    stripped = F.concat(F.lit("{"), F.array_join(F.transform(children(value), member_part), ""), F.lit("}"))
-    return F.when((F.octet_length(value) > _PARSER_LIMIT) & value.startswith("{"), stripped).otherwise(value)
+        as_double = F.replace(part.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        shortened = (
+            F.when(part.startswith("["), "[]")
+            .when(part.startswith("{"), "{}")
+            .when(part.startswith('"') | (F.octet_length(part) <= _PARSER_LIMIT), part)
+            .otherwise(as_double)
+        )
+        return F.concat(F.when(place % 2 == 1, ":").when(place > 0, ",").otherwise(""), shortened)
+
+    text = F.col(column)
+    is_refused = (F.octet_length(text) > _PARSER_LIMIT) & F.json_object_keys(text).isNull()
+    is_object = text.rlike(r"\A\s*+\{") & (counted_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    outline = F.concat(F.lit("{"), F.array_join(F.transform(children(text), member_part), ""), F.lit("}"))
+    return F.when(~is_refused, text).when(is_object, outline).otherwise(text)
 
 
 def _skimmed_objects(text: Column) -> Column:

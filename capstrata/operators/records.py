@@ -11,7 +11,7 @@ from capstrata.functions.json_text import (
     holds_string,
     holds_value,
     must_be_string,
-    top_level_strings,
+    readable,
     typed_fields,
     variant_fields,
     was_read_whole,
@@ -32,13 +32,14 @@ def parse_records(records: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -
     become null. ``missing`` lists the ``required`` keys that are absent, which a null value is not.
 
     The values come from one typed reading. Only the records that it leaves in doubt are read again,
-    as variants, to see what was really sent.
+    as variants, to see what was really sent. No depth of nesting or length of a number makes a record bad.
     """
     carried = [name for name in records.columns if name != "record"]
     types = dict.fromkeys(required, STRING) | {field.name: field.dataType for field in RECORD_FIELDS}
     typed, sent, in_doubt = F.col("_typed"), F.col("_sent"), F.col("_in_doubt")
     read = (
-        records.withColumn("_typed", typed_fields(F.col("record"), types))
+        records.withColumn("record", readable("record"))
+        .withColumn("_typed", typed_fields(F.col("record"), types))
         .withColumn("_in_doubt", ~_is_beyond_doubt(typed, required))
         .withColumn("_sent", F.when(in_doubt, variant_fields(F.col("record"), types)))
     )
@@ -87,7 +88,7 @@ def check_required_keys(records: DataFrame, required: Sequence[str] = REQUIRED_K
 def with_id_and_key_count(landed: DataFrame) -> DataFrame:
     """Add each ``record``'s top-level ``id`` if that is a string, and its ``key_count`` if it is an object."""
     outline, fields = F.col("_outline"), F.col("_fields")
-    read = landed.withColumn("_outline", top_level_strings(F.col("record")))
+    read = landed.withColumn("_outline", readable("record"))
     found = {
         "id": F.when(was_read_whole(fields) & holds_string(fields["id"]), fields["id"].cast("string")),
         "key_count": F.array_size(F.json_object_keys(outline)),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capstrata.functions.json_text import json_type, object_entries, typed_fields
+from capstrata.functions.json_text import json_type, object_entries, readable, typed_fields
 from capstrata.functions.times import parse_instant
 from capstrata.operators.ordering import exact_median
 from capstrata.operators.pages import HTTP_OK, is_usable, with_element_counts
@@ -59,7 +59,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     """
     # Every object gets one more entry, with no key, so that the same pass counts the objects.
     marker = F.expr("array(struct(CAST(NULL AS string) AS key, CAST(NULL AS variant) AS value))")
-    entries = records.select("ds", F.inline(F.concat(F.map_entries(object_entries(F.col("record"))), marker)))
+    entries = records.select("ds", F.inline(F.concat(F.map_entries(object_entries(readable("record"))), marker)))
     counts = materialize(
         entries.groupBy("ds", F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_records"))
@@ -81,7 +81,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
 def quote_ages(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: how old its quotes were, in seconds, at the run's ``started_at``."""
     # No JSON value but a string can spell a valid time.
-    text = typed_fields(F.col("record"), {"last_updated": STRING})["last_updated"]
+    text = typed_fields(readable("record"), {"last_updated": STRING})["last_updated"]
     started = with_run_facts(records, runs.select("ds", "started_at"))
     micros = F.unix_micros("started_at") - F.unix_micros(parse_instant(F.col("text")))
     ages = materialize(started.withColumn("text", text).select("ds", (micros / 1e6).alias("age")))
