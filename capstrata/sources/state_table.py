@@ -13,12 +13,16 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capstrata import schemas
 from capstrata.filesystem import count_files, exists, hadoop_path, qualified, read_text, write_text
 from capstrata.sources.inputs import no_rows
 from capstrata.sources.versioned import VersionedTable
 
+# The most rows whose ids are looked up by name.
+MAX_LOOKUP_ROWS = 1_000
+
 _STORED = schemas.columns(schemas.TRACKED_STATE, is_removed=schemas.BOOLEAN)
 
 # The file that names the table's view, and the property by which a view names its table.
@@ -75,6 +79,18 @@ class StateTable:
             return no_rows(self.spark, schemas.TRACKED_STATE)
         return self.spark.sql(self._select(note, schemas.TRACKED_STATE.names))
 
+    def covering(self, rows: DataFrame) -> DataFrame:
+        """``tracked`` rows among which are all that have an id of ``rows``, to be joined with these.
+
+        The ids of a few rows become a filter, so that only the files of their buckets are opened.
+        For more than ``MAX_LOOKUP_ROWS`` the whole table is read, and the join picks them out.
+        """
+        ids = rows.select(F.hex("id")).dropna().limit(MAX_LOOKUP_ROWS + 1).collect()
+        if len(ids) > MAX_LOOKUP_ROWS:
+            return self.tracked()
+        literals = ", ".join(f"STRING(X'{digits}')" for (digits,) in ids)
+        return self.tracked().where(f"id IN ({literals})" if ids else "false")
+
     def loaded_runs(self) -> list[date]:
         """The runs that the table holds; of those that list an asset, the last gave it its row."""
         return [date.fromisoformat(ds) for ds in self._note().runs]

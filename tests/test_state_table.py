@@ -16,7 +16,7 @@ from capstrata.plans.state_load import commit_newer, commit_upsert, load_snapsho
 from capstrata.queries.equivalent_sql import equivalent_sql
 from capstrata.queries.loading import serve_state_table
 from capstrata.reports.lineage import trace_state
-from capstrata.sources.state_table import StateTable
+from capstrata.sources.state_table import MAX_LOOKUP_ROWS, StateTable
 from capstrata.sources.versioned import VersionedTable
 from tests.builders import NOW, asset, by_key, frame, published, records, settings, snapshots, week
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -69,6 +69,38 @@ def test_a_small_run_writes_only_its_ids_and_the_table_is_not_shuffled(spark, tm
     assert prices(state.read()) == dict.fromkeys(map(str, range(500))) | {"1": 3, "new": 1, "2": 2, "3": 3}
 
 
+@pytest.mark.parametrize("load", [commit_upsert, commit_newer])
+def test_a_small_run_opens_only_the_buckets_of_its_ids(spark, tmp_path, load):
+    state, ids = StateTable(spark, str(tmp_path), buckets=16), ["7", "it's \\ ${é} ", ""]
+    state.create_if_absent(stored_assets(spark, {*map(str, range(300)), *ids}))
+    load(run_of(spark, 0, map(str, range(60))), [week(0)], state, NOW)
+
+    def bucket_of(file: Path) -> str:
+        return re.search(r"_(\d+)\.c000", file.name)[1]
+
+    files = list(tmp_path.rglob("*.parquet"))
+    wanted = {bucket_of(file) for file in files if set(ids) & set(pq.read_table(file)["id"].to_pylist())}
+    others = {file: file.read_bytes() for file in files if bucket_of(file) not in wanted}
+    assert len(others) > 20
+    # The other buckets are corrupted on purpose while the load runs, so that opening one would fail it.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    load(run_of(spark, 1, ids), [week(1)], state, NOW)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    loaded = state.read().where("current_price = 2")
+    assert dict(rows_of(loaded.select("id", "inserted_at"))) == dict.fromkeys(ids)
+
+
+def test_no_stored_row_is_missed_on_either_side_of_the_lookup_limit(spark, tmp_path):
+    state = StateTable(spark, str(tmp_path))
+    state.create_if_absent(stored_assets(spark, map(str, range(MAX_LOOKUP_ROWS + 50))))
+    for n in (0, MAX_LOOKUP_ROWS, MAX_LOOKUP_ROWS + 1, MAX_LOOKUP_ROWS + 20):
+        rows = spark.range(n).select(F.col("id").cast("string"))
+        assert state.covering(rows).join(rows, "id").count() == n
+
+
 def test_the_view_follows_every_writer_and_only_whole_commits(spark, warehouse, name):
     def served():
         assert_same_rows(spark.table(name), warehouse.state.read())
