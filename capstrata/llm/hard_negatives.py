@@ -8,12 +8,13 @@ lies further than the angle ``spread`` from its cluster's centre, then for a can
 A cluster sorts the candidates by that bound once. Every member walks down the list and stops where
 the bound proves that nothing further on can enter its result.
 
-Candidates and anchors are both cut into blocks of bounded size by a hash of their ids, so equal
-vectors and a dominant label spread evenly. A task searches one block for one block of anchors and
-passes on only its best few. The blocks of anchors take turns, which bounds what lies in a shuffle.
+The vectors are stored once, spread by a hash of their ids, so equal vectors and a dominant label
+load no task more than another. They are not shuffled again. The anchors come to them in turns of a
+fixed greatest size, by broadcast. A task goes through its vectors block by block, and passes on only
+the best few of them all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import pairwise
@@ -24,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstrata.llm.arrays import mix, offsets_of, owners_of, ranges, run_starts
-from capstrata.llm.tasks import Columns, arrow_schema, record_batch, shuffle_partitions
-from capstrata.operators.ordering import first_rows, top_rows
+from capstrata.llm.tasks import Columns, map_partitions
+from capstrata.operators.ordering import first_rows, top_rows, with_position
 from capstrata.scratch import early_shuffle_cleanup, materialize, scratch_space, step_folder
 
 _FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
@@ -54,7 +55,11 @@ class Mining:
 
 @dataclass(frozen=True)
 class Blocks:
-    """The sizes by which the work is cut, none of which changes the result. ``components`` bounds a block's matrix."""
+    """The sizes by which the work is cut, none of which changes the result.
+
+    A block of candidates has at most ``components`` numbers. So has a turn, in at most ``anchors`` rows,
+    which bounds its broadcast to about 36 MB by default.
+    """
 
     components: int = 4_000_000
     anchors: int = 20_000
@@ -90,15 +95,14 @@ def mine_hard_negatives(
     spark, folder = rows.sparkSession, step_folder(rows.sparkSession)
     with scratch_space(spark), early_shuffle_cleanup(spark):
         vectors = materialize(_usable(rows, vector, label, is_anchor))
-        n_rows, n_anchors, width = vectors.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))).first()
+        n_anchors, width = vectors.agg(F.count_if("is_anchor"), F.max(F.size("vector"))).first()
         block_rows = max(blocks.components // (width or 1), 1)
-        n_blocks = max(-(-n_rows // block_rows), shuffle_partitions(spark))
-        n_turns = max(-(-n_anchors // min(blocks.anchors, block_rows)), 1)
-        candidates = vectors.drop("is_anchor").withColumn("block", _dealt(n_blocks))
-        anchors = materialize(_clustered(vectors.where("is_anchor").drop("is_anchor"), n_turns, blocks.cluster_anchors))
-        for turn in range(n_turns):
-            own = anchors.where(F.col("turn") == turn).drop("turn")
-            _mined(own, candidates, n_blocks, mining).write.parquet(folder, "append")
+        turn_rows = min(blocks.anchors, block_rows)
+        anchors = materialize(_clustered(vectors.where("is_anchor"), turn_rows, blocks.cluster_anchors))
+        for turn in range(max(-(-n_anchors // turn_rows), 1)):
+            with scratch_space(spark):
+                own = anchors.where(F.col("turn") == turn).drop("turn")
+                _mined(own, vectors.drop("is_anchor"), block_rows, mining).write.parquet(folder, "append")
     return spark.read.schema(_RESULT).parquet(folder)
 
 
@@ -113,23 +117,20 @@ def _usable(rows: DataFrame, vector: Column, label: Column, is_anchor: Column) -
     return first_rows(complete, ["vec_id"], [F.col("vector"), F.col("label"), F.col("is_anchor")])
 
 
-def _dealt(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
-
-
-def _clustered(anchors: DataFrame, n_turns: int, cluster_anchors: int) -> DataFrame:
-    """Add each anchor's ``turn``, and its ``cluster`` among the anchors of that turn."""
+def _clustered(anchors: DataFrame, turn_rows: int, cluster_anchors: int) -> DataFrame:
+    """Each anchor with its ``turn``, of which none has over ``turn_rows``, and its ``cluster`` within that turn."""
 
     def cluster(block: pa.Table) -> pa.Table:
         block = block.take(np.argsort(mix(block["vec_id"].to_numpy())))
         clusters = spherical_k_means(Vectors(block).directions(), -(-len(block) // cluster_anchors))
         return block.append_column("cluster", pa.array(clusters, pa.int32()))
 
-    schema = "vec_id long, label long, vector array<long>, turn int, cluster int"
-    return anchors.withColumn("turn", _dealt(n_turns)).groupBy("turn").applyInArrow(cluster, schema)
+    numbered = with_position(anchors, [], [F.col("vec_id")], "place")
+    in_turns = numbered.select("vec_id", "label", "vector", F.expr(f"(place - 1) DIV {turn_rows}").alias("turn"))
+    return in_turns.groupBy("turn").applyInArrow(cluster, f"{in_turns.schema.toNullable().toDDL()}, cluster int")
 
 
-def _mined(anchors: DataFrame, candidates: DataFrame, n_blocks: int, mining: Mining) -> DataFrame:
+def _mined(anchors: DataFrame, candidates: DataFrame, block_rows: int, mining: Mining) -> DataFrame:
     """Both searches look for the best rows within *bands* of scores: one open band, then one per positive."""
 
     def band(positive_id: Column, score: Column, low: Column, high: Column) -> Column:
@@ -137,27 +138,40 @@ def _mined(anchors: DataFrame, candidates: DataFrame, n_blocks: int, mining: Min
         return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
     any_score = F.array(band(F.lit(0), F.lit(0), F.lit(-(2**63)), F.lit(2**63 - 1)))
-    positives = _best(anchors.withColumn("bands", any_score), candidates, n_blocks, mining.positives, same_label=True)
+    unbounded = anchors.withColumn("bands", any_score)
+    positives = _best(unbounded, candidates, block_rows, mining.positives, same_label=True)
     low, high = (F.col("score") * F.lit(Decimal(str(ratio))) for ratio in (mining.min_ratio, mining.max_ratio))
     bands = F.collect_list(band(F.col("vec_id"), F.col("score"), F.ceil(low), F.floor(high)))
-    per_anchor = materialize(positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(bands.alias("bands")))
-    negatives = _best(anchors.join(per_anchor, "vec_id"), candidates, n_blocks, mining.negatives, same_label=False)
+    per_anchor = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(bands.alias("bands"))
+    negatives = _best(anchors.join(per_anchor, "vec_id"), candidates, block_rows, mining.negatives, same_label=False)
     return negatives.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
 
 
-def _best(anchors: DataFrame, candidates: DataFrame, n_blocks: int, k: int, same_label: bool) -> DataFrame:
-    """The first ``k`` candidates in each of the anchors' ``bands``, with their ``rank``."""
-    types = arrow_schema(_FOUND)
+def _best(anchors: DataFrame, candidates: DataFrame, block_rows: int, k: int, same_label: bool) -> DataFrame:
+    """The first ``k`` candidates in each of the ``bands`` of one turn's anchors, with their ``rank``."""
+    shared = anchors.sparkSession.sparkContext.broadcast(anchors.toArrow())
 
-    def search(own: pa.Table, block: pa.Table) -> pa.Table:
-        found = search_block(own, block, k, same_label) if len(own) and len(block) else []
-        return pa.Table.from_batches([record_batch(columns, types) for columns in found], types)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return search_blocks(shared.value, in_blocks(batches, block_rows), k, same_label)
 
-    spread = anchors.repartition(shuffle_partitions(anchors.sparkSession), "vec_id")
-    everywhere = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    left, right = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (everywhere, candidates))
-    found = left.cogroup(right).applyInArrow(search, _FOUND)
-    return top_rows(found, ["anchor_id", "positive_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
+    try:
+        found, best_first = map_partitions(candidates, search, _FOUND), [F.desc("score"), F.col("vec_id")]
+        return materialize(top_rows(found, ["anchor_id", "positive_id"], best_first, k, "rank"))
+    finally:
+        shared.destroy()
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of ``block_rows``. The last may be shorter, but none is empty."""
+    held = []
+    for batch in batches:
+        rest = pa.Table.from_batches([*held, batch])
+        while len(rest) >= block_rows:
+            yield rest[:block_rows]
+            rest = rest[block_rows:]
+        held = rest.to_batches() if len(rest) else []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 class Vectors:
@@ -213,21 +227,30 @@ def shared_list(members: Vectors, candidates: Vectors) -> tuple[np.ndarray, np.n
     return order, bounds[order]
 
 
-def search_block(anchors: pa.Table, block: pa.Table, k: int, same_label: bool) -> Iterator[Columns]:
-    """The first ``k`` rows of ``block`` in each band of each anchor, one cluster after the other."""
-    anchors, candidates = anchors.sort_by("cluster"), Vectors(block)
+def search_blocks(anchors: pa.Table, blocks: Iterable[pa.Table], k: int, same_label: bool) -> Iterator[Columns]:
+    """The first ``k`` rows of all ``blocks`` in each band of each anchor.
+
+    What an anchor has found so far is its bar in the next block, so its walks get shorter.
+    """
+    if not len(anchors):
+        return
+    anchors, clusters = anchors.sort_by("cluster"), []
     for start, stop in pairwise([*run_starts(anchors["cluster"].to_numpy()), len(anchors)]):
-        order, bounds = shared_list(Vectors(anchors[start:stop]), candidates)
-        for first in range(start, stop, _MEMBERS_AT_ONCE):
-            members = anchors[first : min(first + _MEMBERS_AT_ONCE, stop)]
-            yield _walk(members, candidates, order, bounds, k, same_label)
+        parts = (anchors[first : min(first + _MEMBERS_AT_ONCE, stop)] for first in range(start, stop, _MEMBERS_AT_ONCE))
+        parties = [(Vectors(part), _BestInBands(part["bands"].combine_chunks(), k)) for part in parts]
+        clusters.append((Vectors(anchors[start:stop]), parties))
+    for candidates in map(Vectors, blocks):
+        for cluster, parties in clusters:
+            order, bounds = shared_list(cluster, candidates)
+            for members, best in parties:
+                _walk(members, best, candidates, order, bounds, same_label)
+    yield from (best.columns(members.ids) for _, parties in clusters for members, best in parties)
 
 
 def _walk(
-    anchors: pa.Table, candidates: Vectors, order: np.ndarray, bounds: np.ndarray, k: int, same_label: bool
-) -> Columns:
+    members: Vectors, best: "_BestInBands", candidates: Vectors, order: np.ndarray, bounds: np.ndarray, same_label: bool
+) -> None:
     """The members step down the list together, and each leaves it when all its bands are certain."""
-    members, best = Vectors(anchors), _BestInBands(anchors["bands"].combine_chunks(), k)
     reached, step = 0, _FIRST_STEP
     while reached < len(order):
         needed = best.least_useful_scores()
@@ -242,7 +265,6 @@ def _walk(
         fits &= members.ids[member] != candidates.ids[other]
         best.offer(member[fits], scores[row[fits], column[fits]].astype(np.int64), candidates.ids[other[fits]])
         reached, step = reached + step, min(2 * step, _LONGEST_STEP)
-    return best.columns(members.ids)
 
 
 class _BestInBands:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from capstrata.llm.hard_negatives import (
     Blocks,
     Vectors,
+    in_blocks,
     mine_hard_negatives,
     quantized,
-    search_block,
+    search_blocks,
     shared_list,
     spherical_k_means,
 )
@@ -83,7 +84,8 @@ def test_no_member_scores_above_the_bound_of_its_cluster(seed):
         assert (members.exact @ matrix[order].T <= np.outer(members.norms, bounds)).all()
 
 
-def test_walks_end_early_where_vectors_cluster(monkeypatch):
+@pytest.mark.parametrize("block_rows", [20_000, 3_000])
+def test_walks_end_early_where_vectors_cluster(monkeypatch, block_rows):
     matrix, scored, scores = around_centres(20_000, 2), [], Vectors.scores
     anchors = block_of(matrix[:240])
     band = {"positive_id": 0, "positive_score": 0, "low": -(2**63), "high": 2**63 - 1}
@@ -91,7 +93,7 @@ def test_walks_end_early_where_vectors_cluster(monkeypatch):
     anchors = anchors.append_column("cluster", pa.array(spherical_k_means(Vectors(anchors).directions(), 12)))
     monkeypatch.setattr(Vectors, "scores", lambda *args: scored.append(scores(*args)) or scored[-1])
 
-    parts = search_block(anchors, block_of(matrix), 5, same_label=True)
+    parts = search_blocks(anchors, in_blocks(block_of(matrix).to_batches(700), block_rows), 5, same_label=True)
     found = [np.column_stack([part["anchor_id"], part["score"]]) for part in parts]
 
     all_pairs = matrix[:240] @ matrix.T
@@ -101,6 +103,21 @@ def test_walks_end_early_where_vectors_cluster(monkeypatch):
     assert sum(part.size for part in scored) < 0.15 * all_pairs.size
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 4, 50])
+def test_blocks_are_full_and_lose_no_row(batch_rows):
+    batches = [pa.record_batch({"n": pa.array([], pa.int64())}), *pa.table({"n": range(10)}).to_batches(batch_rows)]
+    assert [block["n"].to_pylist() for block in in_blocks(batches, 4)] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert [len(block) for block in in_blocks(batches, 5)] == [5, 5]
+
+
+def test_no_broadcast_has_more_anchors_than_a_turn_allows(spark, monkeypatch):
+    rows = [(n, vector, n % 3) for n, vector in enumerate(around_centres(50, 4).tolist())]
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sizes.append(len(value)) or broadcast(value))
+    assert mined(vector_table(spark, rows), 1, components=30 * 16) == mined_by_hand(rows, 1)
+    assert sizes == [30, 30, 20, 20]
+
+
 def test_odd_rows(spark):
     sound = [(n, [(n % 5 + 1) / 8, -(n % 3) / 300], n % 2) for n in range(20)]
     sound += [(20, [], 0), (21, [0.5], 1), (22, [0.25, 0.5, *[0.125] * 5_000], 0)]
