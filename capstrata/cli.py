@@ -22,6 +22,7 @@ from capstrata.plans.catch_up import catch_up as catch_up_runs
 from capstrata.plans.compaction import MAX_FILE_ROWS, compact_runs
 from capstrata.plans.importing import import_runs as import_run_folders
 from capstrata.queries.catalog import all_queries
+from capstrata.reports.storage import unfinished_dates
 from capstrata.scratch import scratch_space
 from capstrata.session import get_session
 from capstrata.settings import DEFAULT_RULES, Rules
@@ -100,6 +101,11 @@ def resume_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("finished %d runs", len(done))
 
 
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the dates that are half-written, or whose summary or audit row is stale or missing. Nothing is changed."""
+    unfinished_dates(_warehouse(spark, args)).orderBy("ds", "table_name").show(MAX_PINNED_ROWS, truncate=False)
+
+
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry every run on from the furthest stage that holds it, and show how far each got and the summaries."""
     warehouse = _warehouse(spark, args)
@@ -230,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, *batch, _quotes_input).add_argument("--delivery", type=int, default=1)
     add(resume_backfill, *batch, _quotes_input)
     add(salvage, *batch, _quotes_input)
+    add(status, _warehouse_options)
     add(catch_up, _warehouse_options, _clock_option, _rule_options)
     add(import_runs, _warehouse_options).add_argument("input", help="folder with one yyyy-MM-dd folder per run")
     add(import_archive, _warehouse_options).add_argument("input", help="folder with one yyyy-MM-dd/raw.json per run")

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from capstrata import schemas
+from capstrata import cli, schemas
 from capstrata.plans.catch_up import catch_up
 from capstrata.plans.compaction import compact_runs
 from capstrata.plans.routing import publish_quotes
+from capstrata.reports.storage import unfinished_dates
 from capstrata.sources.commits import HalfWrittenError
 from capstrata.sources.dated import DatedTable
 from capstrata.sources.ledger import Ledger
@@ -106,3 +107,27 @@ def test_catching_up_reloads_a_republished_date_but_not_a_compacted_one(spark, w
     compact_runs(warehouse.processed)
     assert by_key(warehouse.processed.read()).keys() == {"a", "b"}
     assert warehouse.audit.commits.up_to_date() == warehouse.summaries.commits.up_to_date() == [week(0)]
+
+
+def test_status_names_what_is_left_to_do_and_changes_nothing(spark, warehouse, monkeypatch, capsys):
+    def publish(*weeks):
+        warehouse.processed.replace(snapshots(spark, [published(week(n), "a") for n in weeks]))
+
+    assert rows_of(unfinished_dates(warehouse)) == [] and not Path(warehouse.root).exists()
+    publish(0, 1)
+    catch_up(warehouse, NOW)
+    assert rows_of(unfinished_dates(warehouse)) == []
+
+    publish(1, 2)
+    staged = snapshots(spark, [published(week(3), id) for id in "ab"])
+    in_two_files = DatedTable(spark, warehouse.highcap.path, schemas.SNAPSHOT, max_file_rows=1)
+    stop_while_moving_files(monkeypatch, lambda: in_two_files.replace(staged), [week(3)])
+    assert sorted(rows_of(unfinished_dates(warehouse))) == [
+        ("audit", week(1), "stale"),
+        ("audit", week(2), "missing"),
+        ("highcap", week(3), "half_written"),
+        ("summaries", week(1), "stale"),
+        ("summaries", week(2), "missing"),
+    ]
+    assert cli.main(["status", "--warehouse", warehouse.root], spark) == 0
+    assert f"{week(3)}|half_written" in capsys.readouterr().out
