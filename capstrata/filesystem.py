@@ -1,5 +1,7 @@
 """Looking at folders on any file system that Spark can read."""
 
+import hashlib
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,25 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def _path_reader(spark: SparkSession) -> Callable[..., list[str]]:
+    """A function that gives the paths of a glob's statuses in three calls to the JVM, however many there are."""
+    paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
+
+    def read(statuses) -> list[str]:
+        joined = "" if statuses is None else as_sequence(paths_of(statuses)).mkString("\0")
+        return joined.split("\0") if joined else []
+
+    return read
+
+
 def partition_values(spark: SparkSession, root: str, column: str, holding: str = "") -> list[str]:
     """The values of the ``column=value`` folders under ``root``; none if ``root`` does not exist.
 
     With ``holding``, only folders that contain a file or folder of that name count.
     """
     filesystem, pattern = hadoop_path(spark, f"{root}/{column}=*/{holding}")
-    matches = [status.getPath().toString() for status in filesystem.globStatus(pattern) or []]
+    matches = _path_reader(spark)(filesystem.globStatus(pattern))
     folders = (match.split("/")[-2 if holding else -1] for match in matches)
     return [folder.removeprefix(f"{column}=") for folder in folders]
 
@@ -50,14 +64,16 @@ class Subfolders:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._filesystem, self._root = hadoop_path(spark, root)
         self._path = getattr(spark._jvm, _PATH_CLASS)
+        self._paths_of = _path_reader(spark)
 
     def footprint(self, folder: str) -> str:
-        """The number of a folder's files with the size and name of the first; empty if it has none."""
+        """A digest of all the names of a folder's files, with the size and name of the first; empty if it has none."""
         files = self._filesystem.globStatus(self._path(self._root, f"{folder}/{_DATA_FILES}"))
-        if not files:
+        names = [path.rpartition("/")[2] for path in self._paths_of(files)]
+        if not names:
             return ""
-        first = files[0]
-        return f"{len(files)}/{first.getLen()}/{first.getPath().getName()}"
+        digest = hashlib.sha256("/".join(names).encode()).hexdigest()[:16]
+        return f"{digest}/{files[0].getLen()}/{names[0]}"
 
     def still_holds(self, folder: str, footprint: str) -> bool:
         """Whether the first file of an earlier footprint is still there, which takes no listing."""

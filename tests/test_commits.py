@@ -131,3 +131,16 @@ def test_status_names_what_is_left_to_do_and_changes_nothing(spark, warehouse, m
     ]
     assert cli.main(["status", "--warehouse", warehouse.root], spark) == 0
     assert f"{week(3)}|half_written" in capsys.readouterr().out
+
+
+def test_a_date_in_which_another_program_swapped_a_later_file_is_a_new_generation(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), SCHEMA, max_file_rows=1)
+    table.replace(dated(spark, (0, 1), (0, 2), (0, 3), (1, 4)))
+    before = table.commits.generations([week(0), week(1)])
+
+    last = max(Path(table.path_of(week(0))).glob("*.parquet"))
+    last.with_name("part-corrected.parquet").write_bytes(min(tmp_path.glob(f"ds={week(1)}/*.parquet")).read_bytes())
+    last.unlink()
+
+    after = table.commits.generations([week(0), week(1)])
+    assert [ds for ds in before if before[ds] != after[ds]] == [week(0)]
