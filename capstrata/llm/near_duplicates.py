@@ -38,6 +38,7 @@ from capstrata.llm.arrays import (
     row_sums,
     run_starts,
 )
+from capstrata.llm.salting import salted_join
 from capstrata.llm.tasks import Columns, map_partitions, map_slices, sliced, texts_of
 from capstrata.llm.words import Words
 from capstrata.operators.components import component_roots
@@ -53,13 +54,14 @@ _LINKS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Similarity:
-    """What counts as a near copy, and the sizes of sketches and blocks, which do not change the result."""
+    """What counts as a near copy, and the sizes of sketches, blocks and salts, which do not change the result."""
 
     shingle_words: int = 5
     threshold: float = 0.8
     sketch_size: int = 64
     block_docs: int = 512
     block_shingles: int = 500_000
+    salt_docs: int = 10_000
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -174,8 +176,9 @@ def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """
     entries = sketches.select("doc_id", "n_shingles", F.explode("lists").alias("list"))
     lists = entries.groupBy("list").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
+    lists = materialize(lists.where("length > 1"))
     shared = (
-        entries.join(materialize(lists.where("length > 1")), "list")
+        salted_join(entries, lists, "list", lists, "doc_id", similarity.salt_docs)
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "list", "leader"))).alias("lists"),
@@ -199,8 +202,10 @@ def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """
     entries = documents.withColumn("list", F.explode("lists"))
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
+    homes = entries.select("list", F.col("home").alias("cell")).distinct()
+    lengths = entries.groupBy("list").agg(F.count("*").alias("length"))
     members = materialize(
-        entries.join(entries.select("list", F.col("home").alias("cell")).distinct(), "list")
+        salted_join(entries.drop("lists"), homes, "list", lengths, "doc_id", similarity.salt_docs)
         .where("cell <= home")
         .select("cell", "doc_id", load.alias("load"), "typicality")
         .distinct()

@@ -41,8 +41,8 @@ def hard_texts():
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(), Similarity(3, 0.85, block_docs=16)],
-    ids=["whole cells", "cells cut into blocks"],
+    [Similarity(), Similarity(3, 0.85, block_docs=16), Similarity(salt_docs=8)],
+    ids=["whole cells", "cells cut into blocks", "salted lists"],
 )
 def test_components_equal_those_of_all_pairs(spark, similarity):
     texts = hard_texts()
