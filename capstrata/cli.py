@@ -23,6 +23,7 @@ from capstrata.plans.compaction import MAX_FILE_ROWS, compact_runs
 from capstrata.plans.importing import import_runs as import_run_folders
 from capstrata.queries.catalog import all_queries
 from capstrata.reports.storage import unfinished_dates
+from capstrata.reports.versions import version_changes, version_log
 from capstrata.scratch import scratch_space
 from capstrata.session import get_session
 from capstrata.settings import DEFAULT_RULES, Rules
@@ -142,6 +143,21 @@ def fold_state(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args).state.fold(args.buckets)
 
 
+def state_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the versions of the state table that can be read, compared and restored."""
+    version_log(_warehouse(spark, args).state).orderBy("version").show(MAX_PINNED_ROWS)
+
+
+def state_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the rows that each version of the state table inserted, updated or deleted, as they were and became."""
+    version_changes(_warehouse(spark, args).state, args.since).write.parquet(args.output)
+
+
+def restore_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the state table back to an earlier version. The zones and the audit stay as they are."""
+    _warehouse(spark, args).state.restore(args.version)
+
+
 def salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish what is sound in the runs of a delivery that fail the quality rules."""
     repairs.salvage_runs(_input(spark, args, schemas.QUOTE), _warehouse(spark, args), args.now, _rules(args))
@@ -242,6 +258,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(import_archive, _warehouse_options).add_argument("input", help="folder with one yyyy-MM-dd/raw.json per run")
     add(serve, _warehouse_options).add_argument("name", help="name of the view, as in market.asset_state")
     add(fold_state, _warehouse_options).add_argument("--buckets", type=int, help="a new number of buckets")
+    add(state_versions, _warehouse_options)
+    add(restore_state, _warehouse_options).add_argument("version", type=int)
+
+    command = add(state_changes, _warehouse_options)
+    command.add_argument("output", help="new folder for the changes, as Parquet")
+    command.add_argument("--since", type=int, help="the last version that the consumer has seen")
 
     command = add(compact, _warehouse_options)
     command.add_argument("zone", choices=["processed", "failed", "highcap", "lowcap", "responses"])

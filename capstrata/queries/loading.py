@@ -1,6 +1,7 @@
 """Loads of the current-state table, and reports on them."""
 
 from datetime import timedelta
+from operator import attrgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from capstrata.plans.catch_up import catch_up
 from capstrata.plans.repairs import retract_runs
 from capstrata.plans.serving import load_served
-from capstrata.plans.state_load import load_database, load_quotes, load_snapshots
+from capstrata.plans.state_load import load_database, load_in_steps, load_quotes, load_snapshots
 from capstrata.plans.weekly_load import land_and_load, weekly_load
 from capstrata.queries.trial import TRIAL_TIME, seeded_warehouse, trial_warehouse
-from capstrata.reports import lineage, state
+from capstrata.reports import lineage, state, versions
 from capstrata.scratch import is_local
 from capstrata.sources.database import DatabaseTable
 from capstrata.sources.inputs import read_input
@@ -86,6 +87,30 @@ def retract_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.state.read()
 
 
+def state_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the published runs year by year, and read from the stored versions what each load changed."""
+    warehouse = seeded_warehouse(spark, data_dir)
+    load_in_steps(read_input(spark, data_dir, "published_snapshots"), warehouse, TRIAL_TIME, attrgetter("year"))
+    return versions.version_changes(warehouse.state).selectExpr(
+        "version",
+        "id",
+        "action",
+        "changed",
+        "before.current_price AS old_price",
+        "after.current_price AS new_price",
+        "before.etl_run_id AS old_run_id",
+        "after.etl_run_id AS new_run_id",
+    )
+
+
+def restore_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the published runs year by year, go back to the version before the last load, and return the table."""
+    warehouse = seeded_warehouse(spark, data_dir)
+    load_in_steps(read_input(spark, data_dir, "published_snapshots"), warehouse, TRIAL_TIME, attrgetter("year"))
+    warehouse.state.restore(min(warehouse.state.versions()[-2:]))
+    return warehouse.state.read()
+
+
 def database_upsert(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str = "asset_state"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from capstrata.operators.runs import run_calendar, with_run_facts
 from capstrata.operators.state import cast_to_state_types, latest_per_asset, loadable_rows
 from capstrata.schemas import STATE_DECIMALS
 
-_TRACKED = ("symbol", "name", *STATE_DECIMALS, "subset")
+QUOTED_FIELDS = ("symbol", "name", *STATE_DECIMALS, "subset")
 
 # Holds, without loss, any double that has more than eight decimals and does not round to zero.
 _EXACT_PRICE = "decimal(34,25)"
@@ -36,12 +36,12 @@ def change_feed(state: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The stored row is put before its id's loaded rows, so one window stands for all the upserts.
     """
-    row = F.struct(*_TRACKED, "etl_run_id").alias("row")
+    row = F.struct(*QUOTED_FIELDS, "etl_run_id").alias("row")
     loaded = cast_to_state_types(loadable_rows(snapshots)).select("ds", "id", row)
     timeline = loaded.unionByName(state.select("id", row), allowMissingColumns=True)
     steps = timeline.withColumn("before", previous("row")).where(F.col("ds").isNotNull())
     before = F.col("before")
-    changed = F.when(before.isNull(), F.array()).otherwise(differing_fields(before, F.col("row"), _TRACKED))
+    changed = F.when(before.isNull(), F.array()).otherwise(differing_fields(before, F.col("row"), QUOTED_FIELDS))
     action = F.when(before.isNull(), "insert").when(F.size("changed") > 0, "update").otherwise("unchanged")
     return steps.withColumn("changed", changed).select(
         "ds", "id", action.alias("action"), "changed", before["etl_run_id"].alias("prev_run_id")
@@ -55,7 +55,7 @@ def disagreements(state: DataFrame, snapshots: DataFrame) -> DataFrame:
     name the same run but differ in values. Otherwise the table is 'behind' or 'ahead'; a load would
     overwrite a row that is ahead with older values.
     """
-    row = F.struct(*_TRACKED, "etl_run_id")
+    row = F.struct(*QUOTED_FIELDS, "etl_run_id")
     last_published = cast_to_state_types(latest_per_asset(loadable_rows(snapshots)))
     paired = state.select("id", row.alias("stored")).join(last_published.select("id", row.alias("due")), "id", "full")
     stored, due = F.col("stored"), F.col("due")
@@ -72,7 +72,7 @@ def disagreements(state: DataFrame, snapshots: DataFrame) -> DataFrame:
         finding.alias("finding"),
         stored["etl_run_id"].alias("stored_run_id"),
         due["etl_run_id"].alias("published_run_id"),
-        F.when(in_both, differing_fields(stored, due, _TRACKED)).otherwise(F.array()).alias("differing"),
+        F.when(in_both, differing_fields(stored, due, QUOTED_FIELDS)).otherwise(F.array()).alias("differing"),
     )
 
 

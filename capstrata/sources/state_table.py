@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstrata import schemas
@@ -48,6 +48,12 @@ class _Note(NamedTuple):
     buckets: int = 0
 
 
+def _row_in(note: _Note) -> Column:
+    """Of one id's stored rows, the one that a version shows; null if it has none or has removed it."""
+    row, version = F.struct(*schemas.TRACKED_STATE.names), F.col("version")
+    return F.max_by(F.when(F.expr("is_removed IS NOT TRUE"), row), F.when(version.isin(*note.layers), version))
+
+
 class StateTable:
     """One row per asset, and the list of the runs that were loaded, which change together or not at all.
 
@@ -91,9 +97,33 @@ class StateTable:
         literals = ", ".join(f"STRING(X'{digits}')" for (digits,) in ids)
         return self.tracked().where(f"id IN ({literals})" if ids else "false")
 
-    def loaded_runs(self) -> list[date]:
-        """The runs that the table holds; of those that list an asset, the last gave it its row."""
-        return [date.fromisoformat(ds) for ds in self._note().runs]
+    def changes(self, since: int | None, until: int | None = None) -> DataFrame:
+        """What turns one version into another, earlier or later; ``None`` is the newest.
+
+        Each ``id`` whose ``tracked`` row differs has that row ``before`` and ``after``, null where it
+        is absent, and the ``action`` insert, update or delete. Versions on the same full copy are
+        compared only on the ids written between them. Nothing is shuffled, unless their buckets differ.
+        """
+        old, new = self._note(since), self._note(until)
+        if old.buckets == new.buckets:
+            rows = self._stacked(new._replace(layers=sorted({*old.layers, *new.layers})))
+        else:
+            rows = self._stacked(old).union(self._stacked(new))
+        if old.layers[0] == new.layers[0]:
+            between = F.col("version").isin(set(old.layers) ^ set(new.layers))
+            rows = rows.join(rows.where(between).select("id"), "id", "left_semi")
+        compared = rows.groupBy("id").agg(_row_in(old).alias("before"), _row_in(new).alias("after"))
+        before, after = F.col("before"), F.col("after")
+        action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+        return compared.where(~before.eqNullSafe(after)).select("id", action.alias("action"), before, after)
+
+    def loaded_runs(self, version: int | None = None) -> list[date]:
+        """The runs that the table holds, or held; of those that list an asset, the last gave it its row."""
+        return [date.fromisoformat(ds) for ds in self._note(version).runs]
+
+    def is_full_copy(self, version: int) -> bool:
+        """Whether a version holds all rows itself, and so needs no earlier one."""
+        return len(self._note(version).layers) == 1
 
     def rows_written(self, version: int) -> int:
         """How many rows the files of one version hold."""
@@ -142,6 +172,16 @@ class StateTable:
         staying = self.tracked().join(self.aligned(changes.select("id")), "id", "left_anti")
         self.commit(staying.unionByName(changes.where("is_removed IS NOT TRUE").drop("is_removed")), runs)
 
+    def restore(self, version: int) -> None:
+        """Bring back the rows and the loaded runs of an earlier version, writing only the ids that differ.
+
+        This makes a new version, so readers see it all at once, consumers of ``changes`` learn of it,
+        and it can be undone in turn. Repeating it changes nothing.
+        """
+        values = [f"after.{name}" for name in schemas.TRACKED_STATE.names if name != "id"]
+        way_back = self.changes(None, version).select("id", *values, F.isnull("after").alias("is_removed"))
+        self.commit_changes(way_back, self.loaded_runs(version))
+
     def fold(self, buckets: int | None = None) -> None:
         """Write the table as one full copy, optionally in another number of buckets, unless it is that already."""
         note, buckets = self._note(), buckets or self._buckets()
@@ -195,13 +235,22 @@ class StateTable:
             raise ValueError(f"the name {name} is taken by something other than the table at {self.path}")
 
     def _select(self, note: _Note, columns: Sequence[str]) -> str:
-        """The SQL that reads a version. Its layers are declared on the way, as another session may have made them."""
-        table, (full, *changes) = self._declared(note.buckets), note.layers
-        partitions = " ".join(f"PARTITION (version = {layer})" for layer in note.layers)
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        """The SQL that reads a version."""
+        table, (full, *changes) = self._with_layers(note), note.layers
         template = _LAYERED_SQL if changes else "SELECT {columns} FROM {table} WHERE version = {full}"
         return template.format(columns=", ".join(columns), table=table, full=full, changes=", ".join(map(str, changes)))
 
+    def _stacked(self, note: _Note) -> DataFrame:
+        """The rows of all the layers as they are stored, each with its ``version``."""
+        return self.spark.table(self._with_layers(note)).where(F.col("version").isin(*note.layers))
+
+    def _with_layers(self, note: _Note) -> str:
+        """As ``_declared``. The layers are declared too, as another session may have made them."""
+        table = self._declared(note.buckets)
+        partitions = " ".join(f"PARTITION (version = {layer})" for layer in note.layers)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        return table
+
     def _declared(self, buckets: int) -> str:
         """The catalog's name for the versions that have this many buckets."""
         table = f"capstrata_state_{self._identity()}_{buckets}"
