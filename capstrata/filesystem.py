@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 _DATA_FILES = "[^._]*"
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
-_RECURSIVE = "mapreduce.input.fileinputformat.input.dir.recursive"
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -43,17 +42,25 @@ def partition_values(spark: SparkSession, root: str, column: str, holding: str =
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """One ``file`` per visible file under ``folder``, at any depth, empty ones included.
 
-    The names reach the tasks as input splits, so they enter neither Python nor the plan, and no
-    file is opened.
+    Each folder is listed once, and nothing more is asked about its files: Hadoop's recursive listings
+    also fetch their permissions, which on a mounted disk starts a process per file. The names enter
+    neither Python nor the plan.
     """
-    context = spark.sparkContext
-    settings = context._jsc.hadoopConfiguration()
-    before = settings.get(_RECURSIVE, "false")
-    settings.set(_RECURSIVE, "true")
-    try:
-        names = context._jsc.binaryFiles(folder, context.defaultParallelism).keys().rdd()
-    finally:
-        settings.set(_RECURSIVE, before)
+    context, java, hadoop = spark.sparkContext, spark._jvm.java, spark._jvm.org.apache.hadoop.fs
+    commons = spark._jvm.org.apache.commons.collections4
+    lists, iterators = commons.CollectionUtils, commons.IteratorUtils
+    calling = commons.TransformerUtils.invokerTransformer
+    is_folder = commons.PredicateUtils.asPredicate(calling("isDirectory"))
+    filesystem, pattern = hadoop_path(spark, folder)
+    files, level = java.util.ArrayList(), filesystem.globStatus(pattern)
+    if not level:
+        raise FileNotFoundError(folder)
+    while level:
+        folders = lists.select(iterators.toList(iterators.getIterator(level)), is_folder, java.util.ArrayList(), files)
+        paths = context._gateway.new_array(hadoop.Path, len(folders))
+        java.lang.System.arraycopy(lists.collect(folders, calling("getPath")).toArray(), 0, paths, 0, len(folders))
+        level = filesystem.listStatus(paths, hadoop.GlobFilter(_DATA_FILES))
+    names = context._jsc.parallelize(lists.collect(lists.collect(files, calling("getPath")), calling("toString"))).rdd()
     strings = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(strings.toDF(), spark).toDF("file")
 

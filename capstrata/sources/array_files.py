@@ -13,6 +13,9 @@ from capstrata.sources.json_arrays import JsonArrays, read_json_arrays
 
 _LAST_DATE_FOLDER = r".*[/=](\d{4}-\d\d-\d\d)/"
 
+# A folder of pages has very many files, most of them far too small to repay being split.
+_WHOLE_FILE_BYTES = 1 << 20
+
 
 class ScannedFiles(NamedTuple):
     """The well-formed records of a folder, and a report on everything else in it."""
@@ -28,7 +31,7 @@ def run_of_file() -> Column:
 
 def read_array_files(spark: SparkSession, folder: str) -> JsonArrays:
     """All files under ``folder``, at any depth and of any size, and their elements, each with its ``ds``."""
-    files, elements = read_json_arrays(spark, [folder], ds=run_of_file())
+    files, elements = read_json_arrays(spark, [folder], _WHOLE_FILE_BYTES, ds=run_of_file())
     # Spark lists files of zero bytes but gives no row for them, so a page would go missing unnoticed.
     hollow = list_files(spark, folder).join(files, "file", "left_anti").withColumn("ds", run_of_file())
     return JsonArrays(files.unionByName(hollow, allowMissingColumns=True), elements)

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from capstrata import cli, schemas
+from capstrata.filesystem import list_files
 from capstrata.functions.brackets import counted_length
 from capstrata.functions.json_text import array_elements, array_length
 from capstrata.operators.records import with_id_and_key_count
 from capstrata.plans.extraction import land_responses
 from capstrata.plans.raw_archive import import_archive
 from capstrata.sources import json_arrays
+from capstrata.sources.array_files import read_array_files
 from capstrata.sources.json_arrays import read_json_arrays
 from tests.builders import asset, by_key, frame, records, response, settings, week
 from tests.compare import rows_of
@@ -104,6 +106,52 @@ def test_files_read_alike_wherever_ranges_and_batches_begin(spark, tmp_path, mon
     assert dict(files.select("n", "n_elements").collect()) == lengths
 
 
+def test_files_read_alike_whole_and_in_ranges(spark, tmp_path):
+    chance = random.Random(2)
+    sound = [random_array(chance, chance.randrange(5)) for _ in range(60)]
+    # Made-up edge cases, some of them corrupted on purpose.
+    odd = ["", "null", "{}", "[null]", " [ \n ] ", "\ufeff", "\ufeff[1, 2]", "\ufeff\ufeff[1]", " \ufeff[1]", "[1]\f"]
+    texts = [*sound, *(mutated(chance, text) for text in sound * 3), *BROKEN, *odd, f"[{nested(2000, LONG_NUMBER)}]"]
+    for n, content in enumerate([*(text.encode() for text in texts), b'[{"a": "\xff"}]']):
+        (tmp_path / f"page {n}%.json").write_bytes(content)
+
+    def read(whole_up_to):
+        tables = read_json_arrays(spark, [str(tmp_path)], whole_up_to, name=F.substring_index("file", "/", -1))
+        return [(table.dtypes, sorted(rows_of(table))) for table in tables]
+
+    assert read(0) == read(40) == read(1 << 20)
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    n_files = 50 * context.defaultParallelism
+    for n in range(n_files):
+        (tmp_path / f"{n}.json").write_text(f"[{n}]")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+        try:
+            elements = read_array_files(spark, str(tmp_path)).elements.collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert sorted(int(row.record) for row in elements) == list(range(n_files))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= n_files // 10
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_listing_has_every_visible_file_and_no_folder(spark, tmp_path):
+    visible = ["top.json", "a/b/c/deep +%20.json", "a/page.json._COPYING_"]
+    for name in [*visible, "_SUCCESS", "a/.hidden", "_temporary/page.json", "nothing visible/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    listed = [row.file for row in list_files(spark, str(tmp_path)).collect()]
+    assert sorted(listed) == sorted(f"file:{tmp_path}/{name}" for name in visible)
+
+
 def test_many_tasks_read_one_large_file_and_few_elements_are_shuffled(spark, warehouse, tmp_path, monkeypatch):
     sent = [json.dumps(asset(f"coin-{n}", description='a "list": [1, 2], and {more'), indent=2) for n in range(6000)]
     sent[3000] = nested(20_000, LONG_NUMBER)
