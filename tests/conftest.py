@@ -10,14 +10,12 @@ from capstrata import Warehouse
 from tests.hostile_market import write_hostile_market
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def start_session(scratch: Path) -> SparkSession:
     """A session in a zone with daylight saving, since no result may depend on the zone.
 
     Partitions are never coalesced, so that small inputs are cut into slices as large ones are. A
     task that fails gets a second attempt, as it would on a cluster.
     """
-    scratch = tmp_path_factory.mktemp("spark")
     java_options = [
         # The inputs are too small to repay the JVM's optimizing compiler or a concurrent collector.
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
@@ -42,6 +40,13 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """The session that the tests share."""
+    session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 

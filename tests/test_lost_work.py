@@ -1,5 +1,7 @@
 """Jobs must store the same when tasks die halfway, or when finished shuffle files are lost."""
 
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from capstrata.plans.weekly_load import weekly_load
 from capstrata.sources.inputs import read_input
 from tests.builders import NOW
 from tests.compare import rows_of
+from tests.conftest import start_session
 
 
 def dying_once(rows):
@@ -59,7 +62,12 @@ def test_tasks_that_die_halfway_change_nothing(spark, hostile_dir, tmp_path, job
     assert rows_of(job(lambda name: dying_once(steady(name)), Warehouse(spark, str(tmp_path / "shaky")))) == expected
 
 
-def test_slices_are_recomputed_alike_after_their_shuffle_files_are_lost(spark, hostile_dir):
+def in_own_session(check, scratch, *arguments):
+    with start_session(scratch) as spark:
+        check(spark, *arguments)
+
+
+def check_slices_after_lost_shuffle_files(spark, hostile_dir):
     block_manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
     disks = [Path(folder.getPath()) for folder in block_manager.diskBlockManager().localDirs()]
 
@@ -78,3 +86,15 @@ def test_slices_are_recomputed_alike_after_their_shuffle_files_are_lost(spark, h
 
     assert numbered.collect() == first
     assert lost and len(shuffle_files(shuffle_id)) == len(lost)
+
+
+def test_slices_are_recomputed_alike_after_their_shuffle_files_are_lost(hostile_dir, tmp_path):
+    """Runs in its own process: a failed fetch costs a local session its only block manager for good."""
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        process.submit(in_own_session, check_slices_after_lost_shuffle_files, tmp_path, hostile_dir).result()
+
+
+def test_large_results_still_arrive_after_shuffle_files_were_lost(spark):
+    """A task's result of over 1 MB travels through the block manager, which the test above must leave in place."""
+    digests = spark.range(100_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256))
+    assert digests.toArrow().num_rows == 100_000
